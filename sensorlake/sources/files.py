@@ -78,8 +78,8 @@ def decode_text(body: Column, is_compressed: Column) -> Column:
         except (OSError, EOFError, zlib.error):
             return None
 
-    @F.arrow_udf("binary", F.ArrowUDFType.SCALAR)
-    def gunzip(bodies):
+    @F.arrow_udf("binary")
+    def gunzip(bodies: pa.Array) -> pa.Array:
         return pa.array([inflate(data) for data in bodies.to_pylist()], pa.binary())
 
     plain = F.when(is_compressed, gunzip(F.when(is_compressed, body))).otherwise(body)
