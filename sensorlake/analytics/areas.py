@@ -19,6 +19,7 @@ from sensorlake.analytics.common import (
     partial_means,
     timed,
 )
+from sensorlake.functions import bits
 from sensorlake.functions.clock import is_weekend, local_time
 from sensorlake.model import TEMPERATURE
 from sensorlake.operators.frames import top_per_key
@@ -47,15 +48,14 @@ def city_daily_air(star: Star) -> DataFrame:
 
 def city_daily_climate(star: Star) -> DataFrame:
     """Outdoor temperature range, mean climate and hours with frost per city and UTC day."""
-    # One bit per hour of the day, so that distinct hours can be counted without a second distinct aggregate.
-    frost_bit = F.when(F.col("temperature") < 0, F.expr("shiftleft(1, CAST(pmod(time_id, 24) AS int))")).otherwise(0)
+    frost_hour = F.when(F.col("temperature") < 0, F.pmod("time_id", F.lit(24)))
     per_sensor = (
-        timed(star.temperature, star)
+        timed(star.temperature.withColumn("frost_hour", frost_hour), star)
         .groupBy("location_id", "sensor_id", "day")
         .agg(
             F.min("temperature").alias("lowest"),
             F.max("temperature").alias("highest"),
-            F.bit_or(frost_bit).alias("frost"),
+            F.coalesce(bits.collect("frost_hour"), F.lit(0)).alias("frost"),
             *partial_means(TEMPERATURE.attributes),
         )
     )
@@ -76,7 +76,7 @@ def city_daily_climate(star: Star) -> DataFrame:
 
 
 def area_rollup(star: Star) -> DataFrame:
-    """Monthly particle totals per city, state, country and for the whole network. Finer names are null above a level."""
+    """Monthly particle totals per city, state, country and the whole network. Names finer than a level are null."""
     per_sensor = (
         timed(star.concentration, star, *MONTH)
         .groupBy("location_id", "sensor_id", *MONTH)
@@ -154,6 +154,10 @@ def indoor_outdoor_ratio(star: Star) -> DataFrame:
         indoor.join(cities, "location_id")
         .join(outdoor_levels, [*CITY, "time_id"])
         .groupBy("sensor_id", "location_id")
-        .agg(F.count("*").alias("hour_count"), F.avg("p_1").alias("indoor_mean"), F.avg("outdoor").alias("outdoor_mean"))
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.avg("p_1").alias("indoor_mean"),
+            F.avg("outdoor").alias("outdoor_mean"),
+        )
         .withColumn("ratio", F.try_divide("indoor_mean", "outdoor_mean"))
     )

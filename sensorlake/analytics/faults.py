@@ -80,6 +80,7 @@ def sensor_gains(star: Star, sweeps: int, min_group_size: int, sort_limit: int =
     groupings = (partial(GroupMedian, rows, key, sort_limit) for key in (["city_no", "time_id"], ["sensor_id"]))
     per_hour, per_sensor = together(rows.sparkSession, *groupings)
     for _ in range(sweeps):
-        levelled = per_hour.add(rows, F.col("y") - F.col("offset"), "level").where(F.col("group_size") >= min_group_size)
+        levelled = per_hour.add(rows, F.col("y") - F.col("offset"), "level")
+        levelled = levelled.where(F.col("group_size") >= min_group_size)
         rows = per_sensor.add(levelled, F.col("y") - F.col("level"), "offset")
     return rows.groupBy("sensor_id").agg(F.count("*").alias("row_count"), F.exp(F.max("offset")).alias("gain"))

@@ -100,7 +100,10 @@ def interpolated_surface(star: Star, nodes_per_degree: int, radius_km: float) ->
         location_levels(star, "day")
         .join(weights, "location_id")
         .groupBy("lat_node", "lon_node", "day")
-        .agg(F.count("*").alias("location_count"), F.least(F.greatest(mean, F.min("p_1")), F.max("p_1")).alias("estimate_p_1"))
+        .agg(
+            F.count("*").alias("location_count"),
+            F.least(F.greatest(mean, F.min("p_1")), F.max("p_1")).alias("estimate_p_1"),
+        )
     )
 
 
@@ -131,7 +134,9 @@ def neighbour_outliers(star: Star, neighbours: DataFrame, min_neighbours: int, f
 def pollution_plumes(star: Star, threshold: float) -> DataFrame:
     """Connected patches, through space and time, of one-degree cells whose hourly outdoor p_1 is above a threshold."""
     cells = star.locations.select(
-        "location_id", F.floor("latitude").cast("int").alias("lat_cell"), F.floor("longitude").cast("int").alias("lon_cell")
+        "location_id",
+        F.floor("latitude").cast("int").alias("lat_cell"),
+        F.floor("longitude").cast("int").alias("lon_cell"),
     )
     hour, lat, lon = F.col("time_id"), F.col("lat_cell"), F.col("lon_cell")
     levels = outdoor_p_1(star).join(cells, "location_id").groupBy(hour, lat, lon).agg(F.avg("p_1").alias("p_1"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import timed
+from sensorlake.functions import bits
 from sensorlake.functions.clock import hour_start
 from sensorlake.model import FACT_KEY, FACTS
 from sensorlake.operators.cleaning import READING_KEYS
@@ -28,7 +29,8 @@ def sensor_days(star: Star) -> DataFrame:
 
 def sensor_uptime(star: Star) -> DataFrame:
     """Every sensor's completeness and outages between its first and last hour. Only loaded hours are expected."""
-    reported = reports(star).select("sensor_id", "time_id").distinct().join(_numbered_hours(star), "time_id")
+    blocks = reports(star).groupBy("sensor_id", bits.block("time_id")).agg(bits.collect("time_id").alias("hours"))
+    reported = bits.expand(blocks.repartition("sensor_id"), "hours", "time_id").join(_numbered_hours(star), "time_id")
     missed = F.col("hour_no") - F.lag("hour_no").over(Window.partitionBy("sensor_id").orderBy("hour_no")) - 1
     expected = F.max("hour_no") - F.min("hour_no") + 1
     totals = (
@@ -61,7 +63,8 @@ def network_activity(star: Star) -> DataFrame:
             F.count_if(F.col("day") == F.col("last")).alias("last_seen_sensors"),
         )
     )
-    return counts.withColumn("sensors_so_far", F.sum("new_sensors").over(Window.partitionBy("sensor_type").orderBy("day")))
+    up_to_day = Window.partitionBy("sensor_type").orderBy("day")
+    return counts.withColumn("sensors_so_far", F.sum("new_sensors").over(up_to_day))
 
 
 def sensor_location_history(raw: DataFrame) -> DataFrame:
@@ -85,10 +88,13 @@ def station_lineage(star: Star) -> DataFrame:
     linked = postings.join(homes, "sensor_id").select("location_id", "home")
     locations = linked.groupBy("location_id").agg(F.count_if(F.col("location_id") == F.col("home")).alias("sensors"))
     members = with_component(locations, "location_id", linked, "lineage_id")
-    totals = members.groupBy("lineage_id").agg(F.count("*").alias("location_count"), F.sum("sensors").alias("sensor_count"))
+    totals = members.groupBy("lineage_id").agg(
+        F.count("*").alias("location_count"), F.sum("sensors").alias("sensor_count")
+    )
     return members.join(totals, "lineage_id").select("location_id", "lineage_id", "location_count", "sensor_count")
 
 
 def _numbered_hours(star: Star) -> DataFrame:
-    """The loaded hours numbered in order, in one small task: there are at most 8,784 of them a year."""
-    return star.hours.select("time_id", F.row_number().over(Window.orderBy("time_id")).cast("bigint").alias("hour_no"))
+    """The loaded hours numbered in order. At no more than 8,784 a year, they fit one task and a broadcast."""
+    hour_no = F.row_number().over(Window.orderBy("time_id")).cast("bigint")
+    return F.broadcast(star.hours.select("time_id", hour_no.alias("hour_no")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.network import sensor_days
+from sensorlake.functions import bits
 from sensorlake.operators import cleaning
 from sensorlake.operators.frames import stack
 from sensorlake.operators.links import extract_links, named_sensor_days
@@ -18,15 +19,19 @@ def reading_quality(raw: DataFrame, late_after: timedelta) -> DataFrame:
     """Per arrival day and sensor type, how many readings are clean, dropped for each reason, repeated or mistimed."""
     delay = F.col("staged_at") - F.col("ts")
     judged = cleaning.with_numbers(raw).withColumn("reason", cleaning.first_fault()["reason"])
-    rows, clean = F.count("*"), F.count_if(F.col("reason").isNull())
-    return judged.groupBy(F.col("staged_at").cast("date").alias("staged_day"), "sensor_type").agg(
-        rows.alias("row_count"),
-        clean.alias("clean"),
-        *(F.count_if(F.col("reason") == reason).alias(reason) for reason in cleaning.REASONS),
-        (clean / rows).alias("clean_share"),
-        (rows - F.count_distinct("file_name", "line_no")).alias("repeated"),
-        F.count_if(delay >= F.lit(late_after)).alias("late"),
-        F.count_if(F.col("ts") > F.col("staged_at")).alias("from_future"),
+    outcomes = {"clean": F.col("reason").isNull(), **{reason: F.col("reason") == reason for reason in cleaning.REASONS}}
+    timing = {"late": delay >= F.lit(late_after), "from_future": F.col("ts") > F.col("staged_at")}
+    day = F.col("staged_at").cast("date").alias("staged_day")
+    blocks = judged.groupBy(day, "sensor_type", "file_name", bits.block("line_no")).agg(
+        F.count("*").alias("row_count"),
+        F.bit_count(bits.collect("line_no")).alias("lines"),
+        *(F.count_if(condition).alias(name) for name, condition in {**outcomes, **timing}.items()),
+    )
+    return blocks.groupBy("staged_day", "sensor_type").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", *outcomes)),
+        (F.sum("clean") / F.sum("row_count")).alias("clean_share"),
+        (F.sum("row_count") - F.sum("lines")).alias("repeated"),
+        *(F.sum(name).alias(name) for name in timing),
     )
 
 

@@ -23,7 +23,9 @@ def limit_exceedance_days(star: Star, limit: float, min_hours: int) -> DataFrame
     """Per location and local year: the local days with enough hours, and how many had a mean p_1 above the limit."""
     hourly = location_levels(star, "ts").join(star.locations.select("location_id", "timezone"), "location_id")
     local_day = local_time(F.col("ts"), F.col("timezone")).cast("date")
-    days = hourly.groupBy("location_id", local_day.alias("day")).agg(F.count("*").alias("hours"), F.avg("p_1").alias("p_1"))
+    days = hourly.groupBy("location_id", local_day.alias("day")).agg(
+        F.count("*").alias("hours"), F.avg("p_1").alias("p_1")
+    )
     return (
         days.where(F.col("hours") >= min_hours)
         .groupBy("location_id", F.year("day").alias("local_year"))

@@ -12,7 +12,7 @@ INTEGER = r"\A *[+-]?\d{1,18} *\z"
 NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-TIME = rf"\A{DATE}[T ]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_CLOCK})?\z"
+TIME = rf"{DATE}[T ]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?"
 
 
 def parse_integer(text: Column) -> Column:
@@ -31,8 +31,8 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value, or null if it is infinite or NaN."""
-    return F.when(is_finite(value), value)
+    """The value, or null if it is infinite or NaN. The remainder by infinity tells, and evaluates it only once."""
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
@@ -47,8 +47,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """An ISO date and time as a UTC `timestamp_ntz`. An offset is applied, and text without one means UTC."""
-    sign = F.substring(text, -6, 1)
-    hours, minutes = (F.concat(sign, F.substring(text, start, 2)).try_cast("int") for start in (-5, -2))
-    local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    in_utc = F.when(sign.isin("+", "-"), local - F.make_dt_interval(F.lit(0), hours, minutes))
-    return F.when(text.rlike(TIME), in_utc.otherwise(text.try_cast("timestamp_ntz")))
+    local = F.substring(text, 1, F.length(text) - 6).try_cast("timestamp_ntz")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    in_utc = F.when(text.rlike(rf"\A{TIME}Z?\z"), text.try_cast("timestamp_ntz"))
+    return in_utc.when(text.rlike(rf"\A{TIME}[+-]{_CLOCK}\z"), local - offset)

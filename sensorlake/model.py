@@ -30,8 +30,25 @@ MEASURE_NAMES = tuple(measure.name for measure in MEASURES)
 # Header names without which a sensor file is refused.
 REQUIRED_HEADER = ("sensor_id", "sensor_type", "location", "lat", "lon", "timestamp")
 
+# A data row of a sensor file, split into columns but not cleaned, and when its file arrived.
+RAW_READING = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "sensor_id": "bigint",
+    "sensor_type": "string",
+    "location_id": "bigint",
+    "lat": "double",
+    "lon": "double",
+    "ts": "timestamp_ntz",
+    **{measure.raw_name: "string" for measure in MEASURES},
+    "staged_at": "timestamp_ntz",
+}
+
 FACT_KEY = ("location_id", "time_id", "sensor_id")
 
+# What columns of the time dimension are called in CSV files and in the short SQL view.
+SHORT_TIME_NAMES = {"ts": "timestamp", "cal_year": "year", "cal_month": "month"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""

@@ -37,9 +37,11 @@ def fault_scores(star: Star, threshold: float) -> DataFrame:
     whether it passes the threshold. A score is null where there are too few hours or peers to tell.
     """
     kind = ["measure", "is_indoor", "symptom"]
-    symptoms = pin(_symptoms(star)).unpivot(["sensor_id", "day", "measure", "is_indoor"], list(SYMPTOMS), "symptom", "size")
+    described = ["sensor_id", "day", "measure", "is_indoor"]
+    symptoms = pin(_symptoms(star)).unpivot(described, list(SYMPTOMS), "symptom", "size")
     normal = exact_quantiles(symptoms, kind, "size", _QUARTILES)
-    deviation = (F.col("size") - F.col("typical")) / F.greatest((F.col("upper") - F.col("lower")) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
+    spread = F.greatest((F.col("upper") - F.col("lower")) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
+    deviation = (F.col("size") - F.col("typical")) / spread
     either_way = F.col("symptom").isin("bias", "drift")
     score = F.when(either_way, F.abs(deviation)).when(deviation < 0, 0.0).otherwise(deviation)
     # One row per measure, placement and symptom: forty at most.

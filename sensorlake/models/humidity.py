@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import outdoors
+from sensorlake.model import FACT_KEY
+from sensorlake.runtime import broadcast_if_small, materialize, pin
 from sensorlake.star import Star
 
 # Below these, a variance or the part of one predictor that the other does not explain is only rounding error.
@@ -52,3 +54,18 @@ def fit_humidity_effect(observed: DataFrame, min_rows: int) -> DataFrame:
         by_temperature.alias("temperature_slope"),
         F.sqrt(F.abs(yy - by_humidity * hy - by_temperature * ty)).alias("rms_error"),
     )
+
+
+def correct_for_humidity(star: Star, dry_humidity: float, min_rows: int) -> DataFrame:
+    """Take the fitted effect of humidity above `dry_humidity` out of every outdoor p_1.
+
+    A value stays as it is where the air is drier, the humidity is unknown, or its type shows no rise with humidity.
+    """
+    observed = materialize(observations(star).select(*FACT_KEY, "sensor_type", "p_1", "humidity", "temperature"))
+    rising = fit_humidity_effect(observed, min_rows).where("humidity_slope > 0")
+    slopes = pin(rising.select("sensor_type", "humidity_slope"))
+    inflation = F.col("humidity_slope") * (F.col("humidity") - dry_humidity)
+    dried = F.greatest(F.expm1(F.log1p("p_1") - inflation), F.lit(0.0))
+    return observed.join(broadcast_if_small(slopes, slopes.count()), "sensor_type", "left").select(
+        *FACT_KEY, "humidity", "p_1", F.when(inflation > 0, dried).otherwise(F.col("p_1")).alias("corrected_p_1")
+    )

@@ -27,7 +27,8 @@ def indoor_scores(star: Star, min_hours: int) -> DataFrame:
     counts = sensors.groupBy("fold", "is_indoor").count().collect()
 
     def fit(fold: int) -> LinearModel:
-        indoor, outdoor = (sum(n for other, flag, n in counts if other != fold and flag == label) for label in (True, False))
+        indoor = sum(count for other, is_indoor, count in counts if other != fold and is_indoor)
+        outdoor = sum(count for other, is_indoor, count in counts if other != fold and not is_indoor)
         if not (indoor and outdoor):
             return LinearModel(intercept=math.log((indoor + 1) / (outdoor + 1)))
         training = sensors.where(F.col("fold") != fold).select(

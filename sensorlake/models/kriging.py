@@ -82,7 +82,8 @@ def node_observations(star: Star) -> DataFrame:
 
 def fit_covariance(observed: DataFrame) -> Covariance:
     """Fit the covariance to the mean products of anomalies at a few fixed offsets. Each offset is one equi-join."""
-    lags = F.array(*(F.struct(*(F.lit(n).alias(name) for n, name in zip(lag, ("north", "east", "hours")))) for lag in _LAGS))
+    offsets = F.array(*(F.struct(*map(F.lit, lag)) for lag in _LAGS))
+    lags = offsets.cast("array<struct<north: int, east: int, hours: int>>")
     lat, step = F.col("lat_node") / NODES_PER_DEGREE, 1 / NODES_PER_DEGREE
     shifted = observed.select("*", F.inline(lags)).select(
         "north",
@@ -108,7 +109,7 @@ def fit_covariance(observed: DataFrame) -> Covariance:
 
 
 def krige(observed: DataFrame, covariance: Covariance, reach_km: float) -> DataFrame:
-    """The `level` and `variance` at each node and hour, from the nearby observations of that hour and the one before."""
+    """The `level` and `variance` at each node and hour, from nearby observations of that hour and the one before."""
 
     def tiles(node: str) -> list:
         return [F.floor((F.col(node) + shift) / _TILE) for shift in (-_MARGIN, _MARGIN)]
@@ -154,13 +155,17 @@ def _match_moments(moments: dict) -> Covariance:
     )
 
 
-def _krige_tile(lat_tile: int, lon_tile: int, day_no: int, table: pa.Table, model: Covariance, reach_km: float) -> pa.Table:
+def _krige_tile(
+    lat_tile: int, lon_tile: int, day_no: int, table: pa.Table, model: Covariance, reach_km: float
+) -> pa.Table:
     """Solve the systems of all hours of one tile and day together. Hour 0 below is the last of the day before."""
     column = {name: table[name].to_numpy() for name in table.column_names}
     sites, site = np.unique(np.c_[column["lat_node"], column["lon_node"]], axis=0, return_inverse=True)
     hour = column["time_id"] - day_no * _HOURS + 1
-    counts, anomalies, trend = np.zeros((_HOURS + 1, len(sites))), np.zeros((_HOURS + 1, len(sites))), np.zeros(_HOURS + 1)
-    counts[hour, site], anomalies[hour, site], trend[hour] = column["location_count"], column["anomaly"], column["trend"]
+    (counts, anomalies), trend = np.zeros((2, _HOURS + 1, len(sites))), np.zeros(_HOURS + 1)
+    counts[hour, site] = column["location_count"]
+    anomalies[hour, site] = column["anomaly"]
+    trend[hour] = column["trend"]
     nodes = np.indices((_TILE, _TILE)).reshape(2, -1).T + (lat_tile * _TILE, lon_tile * _TILE)
     to_nodes = _distances_km(sites, nodes)
 

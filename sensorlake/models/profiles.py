@@ -71,4 +71,5 @@ def _split_off(assigned: DataFrame, unused: int) -> DataFrame:
     mixed = extremes.where("lowest != highest").orderBy("cluster_no").first()
     if mixed is None:
         return assigned
-    return assigned.withColumn("cluster_no", F.when(F.col("profile") == F.lit(mixed.highest), unused).otherwise(F.col("cluster_no")))
+    is_copy = F.col("profile") == F.lit(mixed.highest)
+    return assigned.withColumn("cluster_no", F.when(is_copy, unused).otherwise(F.col("cluster_no")))

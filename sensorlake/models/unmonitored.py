@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.analytics.common import location_levels
 from sensorlake.analytics.maps import coordinates
 from sensorlake.models.linear import FOLDS, fit_ridge, fold_of, for_own_fold, from_log_level
+from sensorlake.operators.frames import with_computed
 from sensorlake.runtime import pin
 from sensorlake.star import Star
 
@@ -41,15 +42,14 @@ def estimate_held_out(star: Star) -> DataFrame:
 
 
 def _with_cell_totals(days: DataFrame) -> DataFrame:
-    """Add, for each grid, the sum and the number of the levels in the row's cell on its day, as arrays by fold."""
-    in_fold = [F.when(F.col("fold") == fold, F.col("level")) for fold in range(FOLDS)]
+    """Add, for each grid, the sum and number of the levels in the row's cell and day, as arrays by fold left out."""
+    outside = [F.when(F.col("fold") != fold, F.col("level")) for fold in range(FOLDS)]
+    sums = F.array(*(F.coalesce(F.sum(level), F.lit(0.0)) for level in outside))
+    counts = F.array(*(F.count(level) for level in outside))
     surrounded = days
     for grid, degrees in enumerate(_GRIDS):
         cell = F.struct(F.floor((F.col("latitude") + 90) / degrees), F.floor((F.col("longitude") + 180) / degrees))
-        totals = days.groupBy("day", cell.alias("cell")).agg(
-            F.array(*(F.coalesce(F.sum(level), F.lit(0.0)) for level in in_fold)).alias(f"sums_{grid}"),
-            F.array(*(F.count(level) for level in in_fold)).alias(f"counts_{grid}"),
-        )
+        totals = days.groupBy("day", cell.alias("cell")).agg(sums.alias(f"sums_{grid}"), counts.alias(f"counts_{grid}"))
         surrounded = surrounded.withColumn("cell", cell).join(totals, ["day", "cell"]).drop("cell")
     return surrounded.drop("latitude", "longitude")
 
@@ -58,14 +58,14 @@ def _with_features(rows: DataFrame) -> DataFrame:
     """Add the `estimate` and its refinements from all other locations outside the fold `held_out`; null if none."""
 
     def of_others(totals: str, own: Column) -> Column:
-        usable = sum(F.when(F.col("held_out") != fold, F.col(totals)[fold]).otherwise(0) for fold in range(FOLDS))
-        return usable - F.when(F.col("held_out") != F.col("fold"), own).otherwise(0)
+        return F.col(totals)[F.col("held_out")] - F.when(F.col("held_out") != F.col("fold"), own).otherwise(0)
 
-    for grid in range(len(_GRIDS)):
-        total, count = of_others(f"sums_{grid}", F.col("level")), of_others(f"counts_{grid}", F.lit(1))
-        if grid == 0:
-            rows = rows.withColumn("estimate", F.try_divide(total, count))
-        else:
-            rows = rows.withColumn(f"refinement_{grid}", (total - count * F.col("estimate")) / (count + 1))
-            rows = rows.withColumn("estimate", F.col("estimate") + F.col(f"refinement_{grid}"))
-    return rows
+    totals = [
+        (of_others(f"sums_{grid}", F.col("level")), of_others(f"counts_{grid}", F.lit(1)))
+        for grid in range(len(_GRIDS))
+    ]
+    estimate, refinements = F.try_divide(*totals[0]), {}
+    for name, (total, count) in zip(FEATURES, totals[1:]):
+        refined = (total + estimate) / (count + 1)
+        estimate, refinements[name] = refined, refined - estimate
+    return with_computed(rows, {"estimate": estimate, **refinements})

@@ -50,7 +50,8 @@ def find_alerts(instants: DataFrame, rule: AlertRule, width: timedelta = SLICE)
     stands_alone = F.col("follows_cut") | F.col("precedes_cut") | rule.clears()
     summaries = (
         _with_state(marked, in_slice, rule)
-        .groupBy("sensor_id", "slice", "segment", "clearings", "is_open", "follows_cut", F.when(stands_alone, F.col("ts")))
+        .withColumn("own_ts", F.when(stands_alone, F.col("ts")))
+        .groupBy("sensor_id", "slice", "segment", "clearings", "is_open", "follows_cut", "own_ts")
         .agg(F.min("ts").alias("ts"), F.max("p_1").alias("p_1"), F.bool_or("triggers").alias("triggers"))
         .select("sensor_id", F.when(is_inside, F.col("slice")).alias("part"), "ts", "p_1", "triggers", "follows_cut")
     )

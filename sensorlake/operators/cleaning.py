@@ -48,7 +48,10 @@ def first_fault(measures: Sequence[Measure] = MEASURES) -> dict[str, Column]:
     texts = {measure: F.col(text_column(measure)) for measure in measures}
     checks = [
         *((F.col(key).isNull(), MISSING_KEY, key, None) for key in READING_KEYS),
-        *((texts[m].isNotNull() & finite(F.col(m.name)).isNull(), NOT_A_NUMBER, m.raw_name, texts[m]) for m in measures),
+        *(
+            (texts[m].isNotNull() & finite(F.col(m.name)).isNull(), NOT_A_NUMBER, m.raw_name, texts[m])
+            for m in measures
+        ),
         *((~F.col(m.name).between(m.low, m.high), OUT_OF_RANGE, m.raw_name, texts[m]) for m in measures),
     ]
     columns = {}

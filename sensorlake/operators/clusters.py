@@ -30,13 +30,15 @@ def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int) -> D
     is 'core', one that is close to a core point is 'border' and joins the lowest such cluster, the rest are 'isolated'.
     """
     side = chord_m(radius_m + 0.5) / _CLOSE
-    at = F.struct(*((value / side).alias(axis) for axis, value in position(F.col("latitude"), F.col("longitude")).items()))
+    metres = position(F.col("latitude"), F.col("longitude"))
+    at = F.struct(*((metres[axis] / side).alias(axis) for axis in AXES))
     placed = points.select("id", at.alias("at")).withColumn("cube", _cube(0))
     cubes = _boxes(placed, 0)
     adjacent = pin(_adjacent(cubes))
     contacts = pin(_sparse_contacts(placed, adjacent, min_neighbours))
 
-    loose = contacts.groupBy("id").agg(F.sum("points").alias("points")).where(F.col("points") <= min_neighbours).select("id")
+    surroundings = contacts.groupBy("id").agg(F.sum("points").alias("points"))
+    loose = surroundings.where(F.col("points") <= min_neighbours).select("id")
     core = pin(placed.join(loose, "id", "left_anti"))
     leaders = core.groupBy("cube").agg(F.min("id").alias("leader"))
     clusters = with_component(leaders, "leader", _touching(core, adjacent), "cluster_id").drop("leader")
@@ -62,7 +64,7 @@ def _coarser(cube: Column, halvings: int) -> Column:
 
 
 def _boxes(placed: DataFrame, depth: int) -> DataFrame:
-    """Per cube, the struct `box`: the cube, its size, the corners of its points' extent, its lowest id and that point."""
+    """Per cube, the struct `box`: the cube, its size, its points' extent, its lowest id and that point's position."""
     at = F.col("at")
     box = F.struct(
         "cube",
@@ -113,7 +115,8 @@ def _sparse_contacts(placed: DataFrame, adjacent: DataFrame, min_neighbours: int
     """
     close = _close_points(adjacent.where(F.col("a.size") <= min_neighbours), placed, 0)
     undecided = F.when(F.col("b.size") <= min_neighbours, F.col("other_id"))
-    return close.groupBy("id", F.col("cube_b").alias("cube"), undecided.alias("other_id")).agg(F.count("*").alias("points"))
+    grouped = close.groupBy("id", F.col("cube_b").alias("cube"), undecided.alias("other_id"))
+    return grouped.agg(F.count("*").alias("points"))
 
 
 def _touching(core: DataFrame, adjacent: DataFrame) -> DataFrame:

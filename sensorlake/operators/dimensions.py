@@ -64,7 +64,8 @@ def readdress(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Stored locations with the address and zone that the boundaries give, where they give one, and `changed`."""
     described = (*geocoding.ADDRESS_COLUMNS, "timezone")
     points = locations.withColumns({"lat": F.col("latitude"), "lon": F.col("longitude")})
-    found = geocoding.places(points, boundaries).select("lat", "lon", "has_address", F.struct(*described).alias("found"))
+    places = geocoding.places(points, boundaries)
+    found = places.select("lat", "lon", "has_address", F.struct(*described).alias("found"))
     fresh = {name: F.when(F.col("has_address"), F.col("found")[name]).otherwise(F.col(name)) for name in described}
     fresh["timezone"] = F.coalesce("found.timezone", "timezone")
     unchanged = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in fresh.items()))

@@ -32,7 +32,7 @@ def with_timezone(points: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def places(points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Both lookups in one spatial join: `has_address`, the address and the `timezone` per distinct point in any area."""
+    """Both lookups in one spatial join: `has_address`, address and `timezone` per distinct point in any area."""
     layers = boundaries.where(F.col("layer").isin(ADDRESS_LAYER, TIMEZONE_LAYER))
     winners = containing_areas(points.select("lat", "lon").distinct(), layers)
     areas = winners.groupBy("lat", "lon").agg(

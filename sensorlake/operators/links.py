@@ -29,14 +29,16 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def year_folders(root_pages: DataFrame) -> DataFrame:
     """The distinct `folder` values like '2022/' that root pages link to."""
-    return extract_links(root_pages).where(F.col("href").rlike(YEAR_LINK)).select(F.col("href").alias("folder")).distinct()
+    years = extract_links(root_pages).where(F.col("href").rlike(YEAR_LINK))
+    return years.select(F.col("href").alias("folder")).distinct()
 
 
 def day_folders(pages: DataFrame) -> DataFrame:
     """The day folders that pages (folder, html) link to, with each one's date and number of links."""
     href = F.col("href")
     days = extract_links(pages).where(href.rlike(DAY_LINK))
-    dated = days.select(F.concat("folder", href).alias("folder"), parse_date(F.left(href, F.lit(10))).alias("folder_date"))
+    folder_date = parse_date(F.left(href, F.lit(10)))
+    dated = days.select(F.concat("folder", href).alias("folder"), folder_date.alias("folder_date"))
     return dated.dropna().groupBy("folder", "folder_date").agg(F.count("*").alias("link_count"))
 
 

@@ -38,7 +38,12 @@ def exact_quantiles(
     brackets = pin(counted.withColumn("rank", F.explode(ranks)).where(_holds_rank()))
 
     evenly = F.floor(F.try_divide(number - F.col("low"), F.col("high") - F.col("low")) * _BUCKETS_PER_PASS)
-    while not brackets.where((F.col("size") > sort_limit) & (F.col("low") < F.col("high"))).isEmpty():
+    is_too_full = (F.col("size") > sort_limit) & (F.col("low") < F.col("high"))
+    while True:
+        bracket_count, too_full = brackets.agg(F.count("*"), F.count_if(is_too_full)).first()
+        brackets = broadcast_if_small(brackets, bracket_count)
+        if not too_full:
+            break
         brackets = pin(_narrow(values, brackets, key, evenly))
 
     def quantile(at: Column) -> Column:

@@ -7,6 +7,8 @@ Spark's CSV reader applies one header to all files by position, which would sile
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +61,10 @@ def open_files(files: DataFrame) -> DataFrame:
 
 
 def with_verdict(opened: DataFrame) -> DataFrame:
-    """Add to opened files the struct `verdict`: status, missing_columns, data_rows and, if accepted, the first record."""
+    """Add to opened files the struct `verdict`: status, missing_columns, data_rows and an accepted first record."""
     first_row = with_computed(opened, {"fields": F.split(F.get("lines", 0), SEPARATOR)})
     record = with_computed(first_row, _identity(FIRST_RECORD))
-    unusable = F.col("sensor_id").isNull() | F.col("location_id").isNull() | F.col("lat").isNull() | F.col("lon").isNull()
+    unusable = reduce(or_, (F.col(name).isNull() for name in FIRST_RECORD))
     status = (
         F.when(F.col("missing_columns") != "", "missing_columns")
         .when(F.size("lines") == 0, "no_data")

@@ -25,11 +25,15 @@ def in_slices(rows: DataFrame, key: Sequence[str], width: timedelta) -> tuple[Da
     return rows.withColumn("slice", time_slice(F.col("ts"), width)), ordered, whole
 
 
-def with_surroundings(rows: DataFrame, key: Sequence[str], value: str, reach: int, width: timedelta = SLICE) -> DataFrame:
+def with_surroundings(
+    rows: DataFrame, key: Sequence[str], value: str, reach: int, width: timedelta = SLICE
+) -> DataFrame:
     """The rows that have `reach` others on either side, with the non-null values of them all as `surroundings`."""
 
     def around(window: WindowSpec) -> Column:
-        return F.array(*(F.lead(value, step).over(window) if step else F.col(value) for step in range(-reach, reach + 1)))
+        before = (F.lag(value, step).over(window) for step in range(reach, 0, -1))
+        after = (F.lead(value, step).over(window) for step in range(1, reach + 1))
+        return F.array(*before, value, *after)
 
     sliced, ordered, whole = in_slices(rows, key, width)
     place = F.row_number().over(ordered)
@@ -62,7 +66,8 @@ def all_runs(rows: DataFrame, key: Sequence[str], value: str, width: timedelta =
     joined = ends.groupBy(*key, "run_no", value).agg(*_extent(), F.max_by("next_ts", "first_ts").alias("next_ts"))
     starts = ends.where(F.col("piece_no") == 1).select(*key, "slice", "run_no")
     inner = pieces.where(~_at_an_end()).join(starts, [*key, "slice"])
-    return joined.unionByName(inner.withColumn("run_no", F.col("run_no") + F.col("piece_no") - 1).select(*joined.columns))
+    numbered = inner.withColumn("run_no", F.col("run_no") + F.col("piece_no") - 1)
+    return joined.unionByName(numbered.select(*joined.columns))
 
 
 def carry_forward(rows: DataFrame, key: Sequence[str], value: str, tolerance: timedelta) -> DataFrame:
@@ -121,7 +126,8 @@ def _number_runs(pieces: DataFrame, key: Sequence[str], value: str) -> DataFrame
     """Add the `run_no` within the whole series to pieces, among which must be those at the ends of every slice."""
     ordered = Window.partitionBy(*key).orderBy("first_ts")
     continues = F.col(value).eqNullSafe(F.lag(value).over(ordered))
-    step = F.when(F.col("piece_no") > 1, F.col("piece_no") - F.lag("piece_no").over(ordered)).when(continues, 0).otherwise(1)
+    within_slice = F.col("piece_no") - F.lag("piece_no").over(ordered)
+    step = F.when(F.col("piece_no") > 1, within_slice).when(continues, 0).otherwise(1)
     return pieces.withColumn("step", step).withColumn("run_no", F.sum("step").over(ordered)).drop("step")
 
 

@@ -6,7 +6,7 @@ A file's folder says which table it holds, and its own header says where the col
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import is_weekend
 from sensorlake.functions.parsing import parse_integer, parse_number, parse_time
 from sensorlake.functions.text import data_lines, field_at, header_line, parent_name, slot_of, split_quoted
-from sensorlake.model import FACT_KEY, FACTS, LOCATION, MEASURES, SENSOR, TIME, TableSpec
+from sensorlake.model import FACT_KEY, FACTS, LOCATION, MEASURES, SENSOR, SHORT_TIME_NAMES, TIME, TableSpec
 from sensorlake.operators.frames import with_computed
 
 ROW_ORDER = ("object_key", "line_no")
@@ -23,11 +23,24 @@ FIELD_COUNT = "field_count"
 # The header of each table's files, and the warehouse columns whose name differs there.
 HEADERS: dict[TableSpec, tuple[str, ...]] = {
     SENSOR: ("sensor_id", "sensor_type", "is_indoor"),
-    LOCATION: ("location_id", "latitude", "longitude", "city", "state", "country", "country_code", "zipcode", "timezone"),
+    LOCATION: (
+        "location_id",
+        "latitude",
+        "longitude",
+        "city",
+        "state",
+        "country",
+        "country_code",
+        "zipcode",
+        "timezone",
+    ),
     TIME: ("time_id", "year", "month", "day_of_week", "timestamp"),
     **{spec: (*FACT_KEY, *(m.header_name for m in MEASURES if m.name in spec.columns)) for spec in FACTS},
 }
-COLUMN_NAMES = {"year": "cal_year", "month": "cal_month", "timestamp": "ts", "P1": "p_1", "P2": "p_2"}
+COLUMN_NAMES = {
+    **{short_name: name for name, short_name in SHORT_TIME_NAMES.items()},
+    **{measure.header_name: measure.name for measure in MEASURES},
+}
 
 # Text columns that may be null, and the spellings that mean so.
 _OPTIONAL_TEXT = ("country_code", "zipcode", "timezone")
@@ -58,7 +71,9 @@ def fact_rows(files: DataFrame, specs: Sequence[TableSpec] = FACTS) -> DataFrame
     rows = _split_rows(files, specs, [*FACT_KEY, *(measure.header_name for measure in MEASURES)])
     ids = {name: _parse(name, "bigint") for name in FACT_KEY}
     measures = {
-        name: F.when(F.col("folder") == spec.folder, _parse(name, "double")) for spec in FACTS for name in spec.attributes
+        name: F.when(F.col("folder") == spec.folder, _parse(name, "double"))
+        for spec in FACTS
+        for name in spec.attributes
     }
     label = F.coalesce(*(F.when(F.col("folder") == spec.folder, spec.label) for spec in specs))
     return with_computed(rows, {**ids, **measures}).select(
@@ -76,7 +91,7 @@ def _split_rows(files: DataFrame, specs: Sequence[TableSpec], header_names: Sequ
     wanted = files.withColumn("folder", parent_name(F.col("object_key")))
     wanted = wanted.where(F.col("folder").isin([spec.folder for spec in specs]))
     named = with_computed(wanted, {"names": split_quoted(header_line(F.col("csv_text")))})
-    layout: Mapping[str, Column] = {
+    layout = {
         "width": F.size("names"),
         "slots": F.array(*(slot_of(F.col("names"), name) for name in header_names)),
     }
@@ -85,7 +100,8 @@ def _split_rows(files: DataFrame, specs: Sequence[TableSpec], header_names: Sequ
     )
     fields = F.col("fields")
     texts = (
-        field_at(fields, F.col("slots")[slot]).alias(COLUMN_NAMES.get(name, name)) for slot, name in enumerate(header_names)
+        field_at(fields, F.col("slots")[slot]).alias(COLUMN_NAMES.get(name, name))
+        for slot, name in enumerate(header_names)
     )
     return lines.withColumn("fields", split_quoted(F.col("line"))).select(
         "object_key",
@@ -112,4 +128,5 @@ def _parse(name: str, kind: str) -> Column:
 
 def _fault(required: Sequence[str]) -> Column:
     """'field_count', else the first required column that is unusable, else null."""
-    return F.coalesce(F.when(~F.col("complete"), FIELD_COUNT), *(F.when(F.col(name).isNull(), name) for name in required))
+    unusable = (F.when(F.col(name).isNull(), name) for name in required)
+    return F.coalesce(F.when(~F.col("complete"), FIELD_COUNT), *unusable)

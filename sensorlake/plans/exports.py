@@ -35,7 +35,7 @@ class FactExport:
         self.spark = spark
         batch = Partition("batch_name", "string")
         self.tables = {
-            spec: Table(spark, f"{path}/{spec.folder}", spec.columns, batch, file_format="csv", options=CSV_WRITE_OPTIONS)
+            spec: Table(spark, f"{path}/{spec.folder}", spec.columns, batch, spec.key, "csv", CSV_WRITE_OPTIONS)
             for spec in FACTS
         }
 

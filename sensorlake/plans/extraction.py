@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.text import file_name
 from sensorlake.operators import links
 from sensorlake.operators.frames import outranked, with_computed, without
 from sensorlake.operators.sensor_files import has_required_header
-from sensorlake.runtime import materialize, spread
+from sensorlake.runtime import materialize, settings, spread
 from sensorlake.sources.archive import Archive
-from sensorlake.sources.files import decode_text
+from sensorlake.sources.files import SMALL_FILE_SETTINGS, decode_text
 from sensorlake.sources.lake import DOWNLOAD, MANIFEST, Lake
 from sensorlake.sources.storage import temporary_folder
 
@@ -66,13 +67,16 @@ def download_files(lake: Lake, archive: Archive, manifest: DataFrame, bundle: bo
     The answers are stored before anything else reads them, so the archive is asked once, and what is staged always
     agrees with the statuses. Of accepted files with one name, the one with the lowest url is staged.
     """
-    with temporary_folder(lake.spark, "downloads") as folder:
-        answers = materialize(_judge(archive.fetch(manifest)), folder)
-        accepted = answers.where(F.col("status") == STAGED).withColumn("origin", F.struct("url", "folder"))
-        files = without(spread(accepted, "file_name"), outranked(accepted, "file_name", "origin"))
-        lake.staging.deliver(files, bundle=bundle)
-        stored = lake.downloads.append(answers.withColumn("run_no", F.lit(lake.downloads.version + 1)))
-    return stored.select(*DOWNLOAD)
+    return _stage(lake, archive.fetch(manifest), bundle)
+
+
+def stage_folder(lake: Lake, folder: str, bundle: bool = False) -> DataFrame:
+    """Stage the sensor files found anywhere under a folder, plain or gzip, as if they had been downloaded."""
+    found = lake.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    path = F.col("path")
+    origin = {"folder": F.lit(folder), "url": path, "file_name": file_name(path), "attempts": F.lit(1)}
+    with settings(lake.spark, SMALL_FILE_SETTINGS):
+        return _stage(lake, found.withColumns(origin).withColumnRenamed("content", "body"), bundle)
 
 
 def extract(lake: Lake, archive: Archive, dates: DateRange, bundle: bool = False) -> DataFrame:
@@ -90,6 +94,16 @@ def extract(lake: Lake, archive: Archive, dates: DateRange, bundle: bool = False
     return lake.ledger.folders().join(counts, "folder", "left").fillna(0)
 
 
+def _stage(lake: Lake, fetched: DataFrame, bundle: bool) -> DataFrame:
+    with temporary_folder(lake.spark, "downloads") as folder:
+        answers = materialize(_judge(fetched), folder)
+        accepted = answers.where(F.col("status") == STAGED).withColumn("origin", F.struct("url", "folder"))
+        files = without(spread(accepted, "file_name"), outranked(accepted, "file_name", "origin"))
+        lake.staging.deliver(files, bundle)
+        stored = lake.downloads.append(answers.withColumn("run_no", F.lit(lake.downloads.version + 1)))
+    return stored.select(*DOWNLOAD)
+
+
 def _judge(fetched: DataFrame) -> DataFrame:
     decoded = with_computed(fetched, {"text": decode_text(F.col("body"), F.col("url").endswith(".gz"))})
     text = F.col("text")

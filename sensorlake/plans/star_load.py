@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.analytics.integrity import require_sound_keys
 from sensorlake.functions.clock import day_of_hour
 from sensorlake.model import LOCATION, SENSOR, TIME
 from sensorlake.operators import dimensions
@@ -21,10 +22,6 @@ from sensorlake.sources.lake import Lake
 from sensorlake.sources.storage import temporary_folder
 
 
-class IntegrityError(RuntimeError):
-    """The warehouse holds a key twice, or a fact without one of its dimension rows."""
-
-
 def store_dimensions(lake: Lake, digest: Digest, boundaries: DataFrame, label: str) -> None:
     """Insert the sensors, locations and hours that a batch introduces, and quarantine what it rejects."""
     warehouse, star, records = lake.warehouse, lake.warehouse.star(), digest.accepted_files
@@ -67,7 +64,9 @@ def load_waiting_files(lake: Lake, boundaries: DataFrame) -> DataFrame:
     return tally
 
 
-def run(lake: Lake, archive: Archive, boundaries: DataFrame, start_date: str, end_date: str, bundle: bool = False) -> DataFrame:
+def run(
+    lake: Lake, archive: Archive, boundaries: DataFrame, start_date: str, end_date: str, bundle: bool = False
+) -> DataFrame:
     """The whole run for the days from `start_date` to `end_date`: extract, then load everything that waits."""
     extraction.extract(lake, archive, extraction.DateRange.parse(start_date, end_date), bundle)
     return load_waiting_files(lake, boundaries)
@@ -86,10 +85,9 @@ def replay(lake: Lake, boundaries: DataFrame) -> DataFrame:
     return counted.withColumn("ignored", F.col("offered") - F.col("orphans") - F.col("added"))
 
 
-def rebuild(lake: Lake, boundaries: DataFrame) -> None:
-    """Empty the warehouse, load all staged files into it, retired or waiting, and verify its keys."""
+def rebuild(lake: Lake, boundaries: DataFrame, replace: bool = False) -> None:
+    """Create the tables empty, load all staged files into them, retired or waiting, and verify their keys."""
+    lake.warehouse.create(replace)
     lake.staging.requeue()
-    lake.warehouse.create(replace=True)
     load_waiting_files(lake, boundaries)
-    if problems := lake.warehouse.violations().collect():
-        raise IntegrityError("; ".join(f"{row.table_name}: {row.row_count} x {row.problem}" for row in problems))
+    require_sound_keys(lake.warehouse.star())

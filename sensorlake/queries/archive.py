@@ -48,7 +48,9 @@ def download_and_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.download_files(lake, snapshot.archive, extraction.write_manifests(lake, snapshot.archive))
 
 
-def extract_archive(spark: SparkSession, data_dir: str, start_date: str = START_DATE, end_date: str = END_DATE) -> DataFrame:
+def extract_archive(
+    spark: SparkSession, data_dir: str, start_date: str = START_DATE, end_date: str = END_DATE
+) -> DataFrame:
     """The whole extraction stage; every ledger folder with the counts of this run's downloads."""
     dates, snapshot = DateRange.parse(start_date, end_date), Snapshot(spark, data_dir)
     return extraction.extract(snapshot.restore(ledger=True), snapshot.archive, dates)

@@ -10,7 +10,7 @@ from sensorlake.analytics.lookups import with_dimensions
 from sensorlake.model import DIMENSIONS, FACTS, TABLES, TableSpec
 from sensorlake.operators.dimensions import stack_dimensions
 from sensorlake.operators.facts import FACT_ROW, stack_facts
-from sensorlake.plans import loading, star_load
+from sensorlake.plans import loading, star_load, transformation
 from sensorlake.queries.archive import END_DATE, START_DATE
 from sensorlake.runtime import spread
 from sensorlake.sources.snapshot import Snapshot
@@ -39,6 +39,24 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_facts(lake.warehouse, before)
 
 
+def orphan_fact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting sensor files; the hourly rows that stayed out for want of a sensor or a location, and why."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.restore(TABLES, waiting=True, bundle=True)
+    star_load.load_waiting_files(lake, snapshot.boundaries)
+    return lake.quarantine.orphan_facts.read()
+
+
+def transform_and_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting sensor files by way of the transformed zone; every fact afterwards, and whether it is new."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.restore(TABLES, waiting=True, bundle=True)
+    before = lake.warehouse.versions()
+    transformation.transform(lake, snapshot.boundaries)
+    loading.load(lake)
+    return _all_facts(lake.warehouse, before)
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Stream the waiting files in, with a restart after each delivery; the facts added, and the file behind each."""
     snapshot = Snapshot(spark, data_dir)
@@ -60,7 +78,7 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from nothing out of all staged files; its facts, described by their dimensions."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore(waiting=True, retired=True, bundle=True)
-    star_load.rebuild(lake, snapshot.boundaries)
+    star_load.rebuild(lake, snapshot.boundaries, replace=True)
     star = lake.warehouse.star()
     return _described(stack_facts({spec: star[spec] for spec in FACTS}), lake.warehouse)
 

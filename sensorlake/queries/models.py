@@ -20,6 +20,13 @@ def humidity_effect_model(spark: SparkSession, data_dir: str, min_rows: int = 10
     return humidity.fit_humidity_effect(humidity.observations(open_star(spark, data_dir)), min_rows)
 
 
+def humidity_corrected_particles(
+    spark: SparkSession, data_dir: str, dry_humidity: float = 50.0, min_rows: int = 100
+) -> DataFrame:
+    """Every outdoor p_1, beside what its sensor would have read in air no damper than `dry_humidity` percent."""
+    return humidity.correct_for_humidity(open_star(spark, data_dir), dry_humidity, min_rows)
+
+
 def daily_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Locations grouped by the shape of their daily cycle, such as traffic, heating or background sites."""
     return profiles.cluster_profiles(profiles.daily_profiles(open_star(spark, data_dir)), clusters)

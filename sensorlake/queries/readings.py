@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics import faults, network, quality, series, sketches
 from sensorlake.functions.clock import hour_key
-from sensorlake.model import MEASURE_NAMES
+from sensorlake.model import MEASURE_NAMES, RAW_READING
 from sensorlake.operators import cleaning, dimensions, facts, geocoding
 from sensorlake.runtime import scratch_folder
-from sensorlake.sources.snapshot import RAW_READING, Snapshot
+from sensorlake.sources.snapshot import Snapshot
 from sensorlake.sources.table import Table
 
 
@@ -72,12 +72,16 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_readings: int = 12
     return faults.stuck_runs(_clean(spark, data_dir), min_readings, timedelta(minutes=min_minutes))
 
 
-def reading_spikes(spark: SparkSession, data_dir: str, reach: int = 5, min_jump: float = 10.0, spreads: float = 6.0) -> DataFrame:
+def reading_spikes(
+    spark: SparkSession, data_dir: str, reach: int = 5, min_jump: float = 10.0, spreads: float = 6.0
+) -> DataFrame:
     """Particle readings that are plausible but far from their neighbours in time."""
     return faults.spikes(_clean(spark, data_dir), reach, min_jump, spreads)
 
 
-def approx_measure_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def approx_measure_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """The raw distribution of each measure per sensor type, to judge the plausibility limits by."""
     return sketches.measure_quantiles(Snapshot(spark, data_dir).readings, percents)
 

@@ -67,7 +67,8 @@ def nearest_locations(spark: SparkSession, data_dir: str, count: int = 5, max_di
 
 def neighbour_outliers(spark: SparkSession, data_dir: str, min_neighbours: int = 3, factor: float = 3.0) -> DataFrame:
     """Each location's daily particle level checked against its nearest neighbours."""
-    return maps.neighbour_outliers(open_star(spark, data_dir), nearest_locations(spark, data_dir), min_neighbours, factor)
+    neighbours = nearest_locations(spark, data_dir)
+    return maps.neighbour_outliers(open_star(spark, data_dir), neighbours, min_neighbours, factor)
 
 
 def location_clusters(spark: SparkSession, data_dir: str, radius_m: int = 1000, min_neighbours: int = 2) -> DataFrame:
@@ -80,7 +81,9 @@ def grid_daily_map(spark: SparkSession, data_dir: str, cells_per_degree: Sequenc
     return maps.grid_daily_map(open_star(spark, data_dir), cells_per_degree)
 
 
-def interpolated_surface(spark: SparkSession, data_dir: str, nodes_per_degree: int = 4, radius_km: float = 30.0) -> DataFrame:
+def interpolated_surface(
+    spark: SparkSession, data_dir: str, nodes_per_degree: int = 4, radius_km: float = 30.0
+) -> DataFrame:
     """Daily particle levels between the sensors, by inverse-distance weighting."""
     return maps.interpolated_surface(open_star(spark, data_dir), nodes_per_degree, radius_km)
 
@@ -90,7 +93,9 @@ def pollution_plumes(spark: SparkSession, data_dir: str, threshold: float = DAIL
     return maps.pollution_plumes(open_star(spark, data_dir), threshold)
 
 
-def limit_exceedance_days(spark: SparkSession, data_dir: str, limit: float = DAILY_LIMIT, min_hours: int = 18) -> DataFrame:
+def limit_exceedance_days(
+    spark: SparkSession, data_dir: str, limit: float = DAILY_LIMIT, min_hours: int = 18
+) -> DataFrame:
     """The local days per location and year on which the outdoor particle mean was above a limit."""
     return series.limit_exceedance_days(open_star(spark, data_dir), limit, min_hours)
 
@@ -100,7 +105,9 @@ def rolling_day_means(spark: SparkSession, data_dir: str, hours: int = 24) -> Da
     return series.rolling_means(open_star(spark, data_dir), hours)
 
 
-def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = DAILY_LIMIT, min_hours: int = 3) -> DataFrame:
+def pollution_episodes(
+    spark: SparkSession, data_dir: str, threshold: float = DAILY_LIMIT, min_hours: int = 3
+) -> DataFrame:
     """The stretches in which a location's outdoor particle level stayed high."""
     return series.pollution_episodes(open_star(spark, data_dir), threshold, min_hours)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.runtime import scratch_folder
@@ -49,5 +47,6 @@ def stream_particle_alerts(spark: SparkSession, data_dir: str, deliveries: int =
     return _backfill(spark, data_dir, deliveries, episodes.ParticleAlerts)
 
 
-def _backfill(spark: SparkSession, data_dir: str, deliveries: int, job: Callable[..., ReadingJob], *arguments) -> DataFrame:
-    return feed.replay(Snapshot(spark, data_dir).readings, job(spark, scratch_folder(spark, "stream"), *arguments), deliveries)
+def _backfill(spark: SparkSession, data_dir: str, deliveries: int, kind: type[ReadingJob], *arguments) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), *arguments)
+    return feed.replay(Snapshot(spark, data_dir).readings, job, deliveries)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ SESSION_DEFAULTS = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,12 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session that leaves the setting unset gets a temporary folder instead.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    configured, in_use = (spark.conf.get("spark.checkpoint.dir", None) or "").rstrip("/"), context.getCheckpointDir()
+    if configured:
+        if in_use is None or f"{urlsplit(configured).path}/" not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sensorlake-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="sensorlake-")).as_uri())
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

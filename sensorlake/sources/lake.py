@@ -23,6 +23,15 @@ FILE_OUTCOME = {
     "concentration_rows": "bigint",
     "temperature_rows": "bigint",
 }
+DAILY_SUMMARY = {
+    "location_id": "bigint",
+    "day": "date",
+    "fact_rows": "bigint",
+    "mean_p_1": "double",
+    "max_p_1": "double",
+    "mean_p_2": "double",
+    "max_p_2": "double",
+}
 
 
 class Ledger:
@@ -55,8 +64,8 @@ class Quarantine:
         point = {"location_id": "bigint", "latitude": "double", "longitude": "double"}
         self.readings = Table(spark, f"{path}/readings", {"file_name": "string", **line, **FAULT_COLUMNS})
         self.unplaced_locations = Table(spark, f"{path}/unplaced_locations", {**point, "file_name": "string"})
-        self.malformed_rows = Table(spark, f"{path}/malformed_rows", {"object_key": "string", **line, "fault": "string"})
-        self.orphan_facts = Table(spark, f"{path}/orphan_facts", {**FACT_ROW, "file_name": "string", "reason": "string"})
+        self.malformed_rows = Table(spark, f"{path}/malformed", {"object_key": "string", **line, "fault": "string"})
+        self.orphan_facts = Table(spark, f"{path}/orphans", {**FACT_ROW, "file_name": "string", "reason": "string"})
 
 
 class Lake:
@@ -73,3 +82,10 @@ class Lake:
         self.zone = TransformedZone(spark, f"{path}/transformed")
         self.warehouse = Warehouse(spark, f"{path}/warehouse")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        self.daily_summary = Table(spark, f"{path}/summary", DAILY_SUMMARY, Partition("day", "date"), ["location_id"])
+
+    def tables(self) -> list[Table]:
+        """Every stored table of the lake."""
+        parts = (self, self.ledger, self.staging, self.quarantine)
+        members = (member for part in parts for member in vars(part).values())
+        return [*self.warehouse.tables.values(), *(member for member in members if isinstance(member, Table))]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import file_name
-from sensorlake.model import FACTS, MEASURES, TABLES, TableSpec, ddl
+from sensorlake.model import FACTS, RAW_READING, TABLES, TableSpec, ddl
 from sensorlake.runtime import scratch_folder, spread
 from sensorlake.sources.archive import RecordedArchive
+from sensorlake.sources.boundaries import BOUNDARY
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.staging import RETIRED_PREFIX, WAITING_PREFIX
 from sensorlake.sources.storage import Folder
@@ -23,26 +24,6 @@ from sensorlake.star import Star
 
 ARCHIVE_ROOT = "https://archive.example/"
 
-RAW_READING = {
-    "file_name": "string",
-    "line_no": "bigint",
-    "sensor_id": "bigint",
-    "sensor_type": "string",
-    "location_id": "bigint",
-    "lat": "double",
-    "lon": "double",
-    "ts": "timestamp_ntz",
-    **{measure.raw_name: "string" for measure in MEASURES},
-    "staged_at": "timestamp_ntz",
-}
-BOUNDARY = {
-    "area_id": "bigint",
-    "layer": "string",
-    "priority": "int",
-    "rings": "array<array<struct<lon: double, lat: double>>>",
-    "address": "struct<city: string, state: string, country: string, country_code: string, postcode: string>",
-    "timezone": "string",
-}
 SCHEMAS = {
     "listing_pages": {"page_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "html": "string"},
     "folder_ledger": {"folder": "string", "processed": "boolean"},
@@ -106,6 +87,8 @@ class Snapshot:
     ) -> Lake:
         """A new lake, in scratch space unless `path` is given, with copies of some warehouse tables and the parts
         asked for. Staged files are restored one by one, or with `bundle` many to an object."""
+        if path and Folder(self.spark, path).names():
+            raise FileExistsError(f"{path} is not empty.")
         lake = Lake(self.spark, path or scratch_folder(self.spark, "lake"))
         for spec in tables:
             lake.warehouse.tables[spec].start_from(self.path(spec.name))

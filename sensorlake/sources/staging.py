@@ -28,6 +28,9 @@ from sensorlake.sources.table import Table
 # A file's key is one of these followed by its name.
 WAITING_PREFIX, RETIRED_PREFIX = "files/new/", "files/processed/"
 
+# Spark keeps the listing of a folder in one process, which limits how many single files a delivery should have.
+MAX_LOOSE_FILES = 100_000
+
 _FILE_COLUMNS = {"delivery": "string", "file_name": "string", "csv_text": "string"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -72,9 +75,13 @@ class StagingArea:
         self._journal = Journal(spark, f"{path}/journal")
 
     def deliver(self, files: DataFrame, bundle: bool = False, retired: bool = False) -> None:
-        """Stage files (file_name, csv_text) with distinct names, unchanged. All of them appear at once, or none."""
+        """Stage files (file_name, csv_text) with distinct names, unchanged. A batch load sees all of them or none.
+
+        They are bundled on request, and whenever they are too many to be listed one by one.
+        """
         state = self._state()
-        delivery = Delivery(f"{state.version + 1:08d}-{uuid.uuid4().hex[:8]}", loose=not bundle)
+        loose = not bundle and files.count() <= MAX_LOOSE_FILES
+        delivery = Delivery(f"{state.version + 1:08d}-{uuid.uuid4().hex[:8]}", loose)
         rest = files.select("file_name", "csv_text")
         if delivery.loose:
             rest = write_text_files(rest, Folder(self.spark, f"{self.path}/files/{delivery.name}").uri)

@@ -121,10 +121,20 @@ class Table:
             return None
         return sorted({part.value for part in contents.parts if part.version > version})
 
+    def unused_folders(self) -> list[str]:
+        """The folders that have been replaced, or that a stopped job left. While no job runs, they can be deleted."""
+        listed = {part.path for part in self._contents().parts}
+        partly_listed = {path.partition("/")[0] for path in listed} - listed
+        found = []
+        for name in Folder(self.spark, f"{self.path}/data").names():
+            leaves = Folder(self.spark, f"{self.path}/data/{name}").names() if name in partly_listed else None
+            found += [name] if leaves is None else [f"{name}/{leaf}" for leaf in leaves if "=" in leaf]
+        return [f"{self.path}/data/{path}" for path in found if path not in listed]
+
     def start_from(self, parquet_path: str | None = None) -> None:
         """Make the table empty, or a copy of a Parquet table that shares its files and never changes them."""
-        version = self.version
-        self._publish(_Contents(version=version, base=parquet_path, replaced_in=version + 1))
+        version, base = self.version, parquet_path and Folder(self.spark, parquet_path).uri
+        self._publish(_Contents(version=version, base=base, replaced_in=version + 1))
 
     def drop(self) -> None:
         """Take every folder off the list. The table no longer exists until it is started again."""

@@ -7,9 +7,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.model import DIMENSIONS, FACT_KEY, FACTS, TABLES, TableSpec
-from sensorlake.operators.facts import stack_facts, with_missing_parent
-from sensorlake.operators.frames import first_per_key, stack
+from sensorlake.model import FACTS, TABLES, TableSpec
+from sensorlake.operators.facts import stack_facts
+from sensorlake.operators.frames import first_per_key
 from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
 from sensorlake.star import Star
 
@@ -86,19 +86,3 @@ class Warehouse:
         winners = first_per_key(rows, key, order) if order else rows
         unseen = winners.join(table.read(days).select(*key), key, "left_anti")
         table.append(unseen.withColumn("load_no", F.lit(table.version + 1)))
-
-    def violations(self) -> DataFrame:
-        """The `row_count` per `table_name` and `problem` of repeated keys and of facts without a dimension row."""
-        star = self.star()
-        repeated = (
-            star[spec]
-            .groupBy(*spec.key)
-            .count()
-            .where("count > 1")
-            .select(F.lit(spec.label).alias("table_name"), F.lit("repeated_key").alias("problem"))
-            for spec in TABLES
-        )
-        facts = stack_facts({spec: star[spec] for spec in FACTS}).select("fact_table", *FACT_KEY)
-        orphans = with_missing_parent(facts, {spec: star[spec] for spec in DIMENSIONS}).dropna(subset="reason")
-        problems = stack([*repeated, orphans.selectExpr("fact_table AS table_name", "reason AS problem")])
-        return problems.groupBy("table_name", "problem").agg(F.count("*").alias("row_count"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sensorlake.model import CONCENTRATION, LOCATION, SENSOR, TABLES, TEMPERATURE, TIME, TableSpec
+from sensorlake.model import CONCENTRATION, LOCATION, SENSOR, SHORT_TIME_NAMES, TABLES, TEMPERATURE, TIME, TableSpec
 
 
 class Star:
@@ -42,6 +42,9 @@ class Star:
         return self[TEMPERATURE]
 
     def register_views(self) -> None:
-        """Make the tables available to `spark.sql` under their names."""
+        """Make the tables available to `spark.sql` under their names, and under the short names sensor, location,
+        time, concentration and temperature. The view `time` calls its columns timestamp, year and month."""
         for spec in TABLES:
-            self[spec].select(*spec.columns).createOrReplaceTempView(spec.name)
+            rows = self[spec].select(*spec.columns)
+            rows.createOrReplaceTempView(spec.name)
+            rows.withColumnsRenamed(SHORT_TIME_NAMES).createOrReplaceTempView(spec.label)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.functions.clock import as_instant, moment
-from sensorlake.model import ddl
+from sensorlake.model import RAW_READING, ddl
 from sensorlake.runtime import settings
 from sensorlake.sources.files import SMALL_FILE_SETTINGS
-from sensorlake.sources.snapshot import RAW_READING
 from sensorlake.sources.table import Partition, Table
 
 # A reading is timely if it is staged at or after the time it was measured, and less than this much later.
@@ -24,9 +24,6 @@ MAX_DELAY = timedelta(hours=72)
 BY_SETTLED = Partition("settled", "boolean")
 UNSETTLED = ("false",)
 
-# No job here emits anything because the watermark moved, so a batch without input would be wasted.
-_STREAM_SETTINGS = {**SMALL_FILE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 class StreamJob(ABC):
     """Streaming queries that keep their checkpoints and their output under one `path`, and resume from there."""
@@ -39,24 +36,28 @@ class StreamJob(ABC):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries over a streaming source, by name, ready to be started."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Run a batch at an interval such as '1 minute'; without one, process what has arrived and then stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings(self.spark, _STREAM_SETTINGS):
-            return [
-                writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").trigger(**trigger).start()
-                for name, writer in self.writers(source).items()
-            ]
-
     def run(self, source: DataFrame, every: str | None = None) -> None:
-        """`start`, and wait for the end. If one query fails, the others are stopped."""
-        queries = self.start(source, every)
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        """Process what has arrived and stop, or go on with a batch at an interval such as '1 minute'.
+
+        If one of the job's queries fails, the others are stopped.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with settings(self.spark, self._settings()), ExitStack() as running:
+            queries = []
+            for name, writer in self.writers(source).items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}"))
+                running.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
+
+    def _settings(self) -> dict[str, str]:
+        return {
+            **SMALL_FILE_SETTINGS,
+            # By default the file source looks up each file of a batch in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            # No job here emits anything because the watermark moved, so a batch without input would be wasted.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
 
 
 class ReadingJob(StreamJob):
@@ -86,8 +87,9 @@ class ReadingJob(StreamJob):
         if self.is_done(batch_id):
             batch.write.format("noop").mode("append").save()
         else:
-            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-            self.apply(batch, batch_id)
+            # Spark turns adaptive execution off for a stream with state; the batch work that follows can use it.
+            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                self.apply(batch, batch_id)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"output": self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(self.process)}

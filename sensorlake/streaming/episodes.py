@@ -27,7 +27,8 @@ class SensorSessions(TimelyReadingJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self._gap = gap
-        columns = {"sensor_id": "bigint", "start_ts": "timestamp_ntz", "end_ts": "timestamp_ntz", "reading_count": "bigint"}
+        period = {"start_ts": "timestamp_ntz", "end_ts": "timestamp_ntz"}
+        columns = {"sensor_id": "bigint", **period, "reading_count": "bigint"}
         self.output = Table(spark, f"{path}/sessions", columns, BY_SETTLED)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ class ParticleAlerts(TimelyReadingJob):
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = AlertRule()):
         super().__init__(spark, path)
         self._rule = rule
-        columns = {"sensor_id": "bigint", "opened_ts": "timestamp_ntz", "closed_ts": "timestamp_ntz", "peak_p_1": "double"}
+        period = {"opened_ts": "timestamp_ntz", "closed_ts": "timestamp_ntz"}
+        columns = {"sensor_id": "bigint", **period, "peak_p_1": "double"}
         self.output = Table(spark, f"{path}/alerts", columns, BY_SETTLED)
         self.recent = Table(spark, f"{path}/recent", {"sensor_id": "bigint", "ts": "timestamp_ntz", "p_1": "double"})
 

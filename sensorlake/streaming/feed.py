@@ -9,24 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import moment
-from sensorlake.model import ddl
-from sensorlake.sources.snapshot import RAW_READING
+from sensorlake.model import RAW_READING, ddl
 from sensorlake.streaming.base import ReadingJob
 
+# The borders between deliveries are chosen among this many values. Where they fall has no effect on any result.
+_CUT_CANDIDATES = 1000
+
 
 def reading_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw readings in the Parquet files that arrive in a folder, oldest file first."""
-    return spark.readStream.schema(ddl(RAW_READING)).options(
-        **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    ).parquet(inbox)
+    reader = spark.readStream.schema(ddl(RAW_READING))
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> Iterator[DataFrame]:
     """All rows in up to `parts` consecutive ranges of a non-null text or time column. Equal values stay together."""
-    is_text = dict(rows.dtypes)[arrival] == "string"
-    ranges = rows.select(arrival).distinct().repartitionByRange(parts, arrival)
-    starts = sorted(row[0] for row in ranges.groupBy(F.spark_partition_id()).agg(F.min(arrival).alias("start")).select("start").collect())
-    cuts = [F.lit(start) if is_text else moment(start) for start in starts[1:]]
+    drawn = sorted(row[0] for row in rows.select(arrival).distinct().orderBy(F.xxhash64(arrival)).take(_CUT_CANDIDATES))
+    starts = [drawn[place] for place in sorted({len(drawn) * part // parts for part in range(parts)} - {0})]
+    cuts = [F.lit(start) if isinstance(start, str) else moment(start) for start in starts]
     for start, end in pairwise([None, *cuts, None]):
         part = rows if start is None else rows.where(F.col(arrival) >= start)
         yield part if end is None else part.where(F.col(arrival) < end)

@@ -35,9 +35,10 @@ class FileIngest(StreamJob):
         self._boundaries = boundaries
         self.waiting_facts = Table(lake.spark, f"{self.path}/waiting_facts", lake.quarantine.orphan_facts.columns)
 
-    def ingest(self, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> None:
-        """Load what has arrived and stop, or keep loading at an interval."""
+    def ingest(self, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> DataFrame:
+        """Load what has arrived, or keep loading at an interval. Returns the facts that still wait at the end."""
         self.run(self._lake.staging.stream(files_per_batch), every)
+        return self.waiting_facts.read()
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"load": source.writeStream.foreachBatch(self.load_batch)}
@@ -48,7 +49,8 @@ class FileIngest(StreamJob):
         with digested(lake, distinct_files) as digest, temporary_folder(lake.spark, "facts") as folder:
             store_dimensions(lake, digest, self._boundaries, f"ingest-{batch_id:08d}")
             earlier = self.waiting_facts.read().drop("reason")
-            offered = materialize(check_parents(lake, route(digest.hourly.drop("reading_count")).unionByName(earlier)), folder)
+            candidates = route(digest.hourly.drop("reading_count")).unionByName(earlier)
+            offered = materialize(check_parents(lake, candidates), folder)
             insert_facts(lake.warehouse, offered.where(F.col("reason").isNull()), ["file_name"])
             orphans = offered.where(F.col("reason").isNotNull())
             self.waiting_facts.replace(orphans.dropDuplicates(["fact_table", *FACT_KEY, "file_name"]))

@@ -31,7 +31,8 @@ class HourlyMeans(ReadingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.output = Table(spark, f"{path}/hours", {**dict.fromkeys(FACT_KEY, "bigint"), **self._TOTALS}, BY_DAY_OF_HOUR)
+        columns = {**dict.fromkeys(FACT_KEY, "bigint"), **self._TOTALS}
+        self.output = Table(spark, f"{path}/hours", columns, BY_DAY_OF_HOUR)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return clean_readings(raw).withColumn("time_id", hour_key(F.col("ts"))).select(*FACT_KEY, *MEASURE_NAMES)
@@ -80,7 +81,8 @@ class CurrentValues(ReadingJob):
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         clean = clean_readings(raw.where(F.col("ts") <= F.col("staged_at")))
-        values = clean.unpivot(["sensor_id", *self._RECENCY, *self._PLACE], list(MEASURE_NAMES), "measure", "latest_value")
+        kept = ["sensor_id", *self._RECENCY, *self._PLACE]
+        values = clean.unpivot(kept, list(MEASURE_NAMES), "measure", "latest_value")
         return values.where(F.col("latest_value").isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

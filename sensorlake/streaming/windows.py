@@ -80,8 +80,9 @@ class ParticleClimatePairs(TimelyReadingJob):
             return with_event_time(clean, f"{name}_time", [F.col("location_id").alias(f"{name}_location"), *own])
 
         particles = side("particle", "p1", "p_1").withColumn("particle_slice", time_slice(F.col("particle_ts"), width))
-        reached = F.sequence(*(time_slice(end, width) for end in (F.col("climate_ts") - tolerance, F.col("climate_ts") + tolerance)))
-        climate = side("climate", "temperature", "temperature", "humidity").withColumn("climate_slice", F.explode(reached))
+        earliest, latest = F.col("climate_ts") - tolerance, F.col("climate_ts") + tolerance
+        reached = F.explode(F.sequence(time_slice(earliest, width), time_slice(latest, width)))
+        climate = side("climate", "temperature", "temperature", "humidity").withColumn("climate_slice", reached)
         matches = (
             (F.col("particle_location") == F.col("climate_location"))
             & (F.col("particle_slice") == F.col("climate_slice"))

@@ -8,19 +8,28 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorlake.model import ddl
+from sensorlake.queries import sql
 from sensorlake.sources.snapshot import SCHEMAS
 
 
 def frame(spark: SparkSession, columns: Mapping[str, str] | str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A small DataFrame from tuples, or from dicts in which a missing column is null."""
     schema = StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns))
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_snapshot(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+    """A snapshot with the given rows, in which all other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, columns in SCHEMAS.items():
+        pq.write_table(_arrow_table(StructType.fromDDL(ddl(columns)), tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -59,10 +68,21 @@ def assert_same_rows(actual, expected) -> None:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     table = actual.toArrow()
-    assert [(field.name, field.type) for field in table.schema] == [(field.name, field.type) for field in expected.schema]
+    assert table.schema.names == expected.schema.names
+    assert table.schema.types == expected.schema.types
     assert_same_rows(table, expected)
 
 
+def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
+    """A result equals what the SQL statement of that name gives on a snapshot."""
+    assert_same_table(result, connect(folder).sql(sql.statement(name)).to_arrow_table())
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _agree(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
