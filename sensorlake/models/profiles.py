@@ -53,10 +53,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
+    """Spark's k-means fails unless its seeding finds as many different profiles as there are clusters. Each seeding
+    step finds at least one more, and where there are no more than that, each simply is a cluster."""
+    some = sorted(row.profile for row in profiles.select("profile").distinct().take(clusters + 1))
+    if len(some) <= clusters:
+        place = F.array_position(F.lit(some).cast("array<array<double>>"), F.col("profile"))
+        return profiles.withColumn("cluster_no", (place - 1).cast("int"))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    starts = (KMeans(predictionCol="cluster_no", k=clusters, maxIter=100, seed=seed) for seed in range(_STARTS))
+    k_means = partial(KMeans, predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100)
+    starts = (k_means(seed=seed) for seed in range(_STARTS))
     models = together(profiles.sparkSession, *(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned, sizes = best.transform(vectors), best.summary.clusterSizes

@@ -39,7 +39,7 @@ def test_day_folders_need_a_real_date_and_nothing_else(spark):
 def test_verdicts(spark):
     texts = {
         "empty": "",
-        "wrong case": KEYS.replace("lat", "LAT").replace("sensor_id", "﻿sensor_id"),
+        "wrong case": KEYS.replace("lat", "LAT").replace("sensor_id", "\ufeffsensor_id"),
         "header only": f"{KEYS}\r\n\r\n",
         "blank lat": f"{KEYS}\n1;A;2;;4;x\n1;A;2;3;4;x",
         "reordered": "lon;lat;timestamp;location;sensor_id;lat;sensor_type\n\n400;3;never;2;1",

@@ -43,7 +43,7 @@ def test_runs(spark, width):
             runs.append((sensor, number, group[0][1], group[0][0], group[-1][0], len(group), following[0][0]))
     rows, span = as_frame(spark, series), timedelta(minutes=30)
     assert_same_rows(sequences.all_runs(rows, ["sensor_id"], "p_1", width), runs)
-    long = [(key, value, first, last, n) for key, _, value, first, last, n, _ in runs if n >= 6 and last - first >= span]
+    long = [(id, value, first, last, n) for id, _, value, first, last, n, _ in runs if n >= 6 and last - first >= span]
     assert_same_rows(sequences.long_runs(rows, ["sensor_id"], "p_1", 6, span, width), long)
 
 

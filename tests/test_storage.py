@@ -91,8 +91,8 @@ def test_the_schema_is_replaced_only_on_request(spark, lake):
 
 def test_any_text_is_staged_unchanged_under_any_name(spark, tmp_path):
     # Awkward names and texts, made up for the test.
-    names = ["plain.csv", "plain.csv.gz", "_hidden.csv", ".dot", "..", "a b:c?.csv", "ü%20.csv", "x" * 300, "a._COPYING_"]
-    texts = {**{name: f"﻿{name}\r\n\x00" for name in names}, "empty.csv": ""}
+    names = ["plain.csv", "plain.csv.gz", "_hidden", ".dot", "..", "a b:c?.csv", "ü%20.csv", "x" * 300, "a._COPYING_"]
+    texts = {**{name: f"\ufeff{name}\r\n\x00" for name in names}, "empty.csv": ""}
     area = staging.StagingArea(spark, str(tmp_path / "staging area"))
     area.deliver(examples.files(spark, texts))
     assert dict(area.next_batch().files.collect()) == texts
