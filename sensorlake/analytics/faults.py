@@ -14,7 +14,7 @@ from sensorlake.operators.cleaning import first_arrivals
 from sensorlake.operators.frames import with_computed
 from sensorlake.operators.quantiles import SORT_LIMIT, GroupMedian
 from sensorlake.operators.sequences import long_runs, with_surroundings
-from sensorlake.runtime import together
+from sensorlake.runtime import materialize, together
 from sensorlake.star import Star
 
 
@@ -74,7 +74,7 @@ def sensor_gains(star: Star, sweeps: int, min_group_size: int, sort_limit: int =
     cities = places.join(places.groupBy(*CITY).agg(F.min("location_id").alias("city_no")), list(CITY))
     rows = (
         outdoor_p_1(star)
-        .join(cities.select("location_id", "city_no"), "location_id")
+        .join(materialize(cities.select("location_id", "city_no")), "location_id")
         .select("city_no", "time_id", "sensor_id", F.log1p("p_1").alias("y"), F.lit(0.0).alias("offset"))
     )
     groupings = (partial(GroupMedian, rows, key, sort_limit) for key in (["city_no", "time_id"], ["sensor_id"]))

@@ -94,11 +94,12 @@ def nodes_near(points: DataFrame, nodes_per_degree: int, radius_km: float) -> Da
 def interpolated_surface(star: Star, nodes_per_degree: int, radius_km: float) -> DataFrame:
     """Daily outdoor p_1 at grid nodes, weighted by inverse squared distance; distances under 1 km count as 1 km."""
     weight = 1 / F.pow(F.greatest("km", F.lit(1.0)), 2)
+    # Spark's size estimates ignore `explode`, so the join below is kept from broadcasting the weights.
     weights = nodes_near(coordinates(star), nodes_per_degree, radius_km).withColumn("weight", weight)
     mean = F.sum(F.col("weight") * F.col("p_1")) / F.sum("weight")
     return (
         location_levels(star, "day")
-        .join(weights, "location_id")
+        .join(weights.hint("merge"), "location_id")
         .groupBy("lat_node", "lon_node", "day")
         .agg(
             F.count("*").alias("location_count"),

@@ -29,21 +29,25 @@ def sensor_days(star: Star) -> DataFrame:
 
 def sensor_uptime(star: Star) -> DataFrame:
     """Every sensor's completeness and outages between its first and last hour. Only loaded hours are expected."""
-    blocks = reports(star).groupBy("sensor_id", bits.block("time_id")).agg(bits.collect("time_id").alias("hours"))
-    reported = bits.expand(blocks.repartition("sensor_id"), "hours", "time_id").join(_numbered_hours(star), "time_id")
-    missed = F.col("hour_no") - F.lag("hour_no").over(Window.partitionBy("sensor_id").orderBy("hour_no")) - 1
-    expected = F.max("hour_no") - F.min("hour_no") + 1
+    numbered = reports(star).join(_numbered_hours(star), "time_id")
+    blocks = numbered.groupBy("sensor_id", bits.block("hour_no")).agg(
+        bits.collect("hour_no").alias("hours"), F.min("time_id").alias("first"), F.max("time_id").alias("last")
+    )
+    previous = F.lag(bits.highest("hours")).over(Window.partitionBy("sensor_id").orderBy("block"))
+    since_previous = F.coalesce(bits.lowest("hours") - previous - 1, F.lit(0))
+    outages = F.array_remove(F.array_append(bits.gaps("hours").cast("array<bigint>"), since_previous), 0)
+    reported, expected = F.sum(F.bit_count("hours")), F.max(bits.highest("hours")) - F.min(bits.lowest("hours")) + 1
     totals = (
-        reported.withColumn("missed", missed)
+        blocks.withColumn("outages", outages)
         .groupBy("sensor_id")
         .agg(
-            hour_start(F.min("time_id")).alias("first_ts"),
-            hour_start(F.max("time_id")).alias("last_ts"),
-            F.count("*").alias("reported_hours"),
+            hour_start(F.min("first")).alias("first_ts"),
+            hour_start(F.max("last")).alias("last_ts"),
+            reported.alias("reported_hours"),
             expected.alias("expected_hours"),
-            (F.count("*") / expected).alias("uptime"),
-            F.count_if(F.col("missed") > 0).alias("outage_count"),
-            F.max("missed").alias("longest_outage"),
+            (reported / expected).alias("uptime"),
+            F.sum(F.size("outages")).alias("outage_count"),
+            F.max(F.array_max("outages")).alias("longest_outage"),
         )
     )
     counts = ["reported_hours", "expected_hours", "outage_count", "longest_outage"]

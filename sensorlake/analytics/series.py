@@ -39,12 +39,18 @@ def limit_exceedance_days(star: Star, limit: float, min_hours: int) -> DataFrame
 
 def rolling_means(star: Star, hours: int) -> DataFrame:
     """For every particle fact, its series' means over the trailing `hours` of clock time, its own included."""
-    trailing = Window.partitionBy(*SERIES).orderBy("time_id").rangeBetween(1 - hours, Window.currentRow)
+    ordered = Window.partitionBy(*SERIES).orderBy("time_id")
+
+    def trailing(total: Column) -> Column:
+        """The difference of two running totals. Spark would add up a sliding frame anew for every row."""
+        now, then = (total.over(ordered.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -hours))
+        return now - F.coalesce(then, F.lit(0))
+
     return timed(star.concentration, star, "ts").select(
         *SERIES,
         "ts",
-        F.count("*").over(trailing).alias("hour_count"),
-        *(F.avg(name).over(trailing).alias(f"mean_{name}") for name in PARTICLES),
+        trailing(F.count("*")).alias("hour_count"),
+        *(F.try_divide(trailing(F.sum(name)), trailing(F.count(name))).alias(f"mean_{name}") for name in PARTICLES),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -229,6 +230,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.function is None:
         _print_queries()
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sensorlake").setLevel(logging.INFO)
     try:
         result = args.function(SparkSession.getActiveSession() or start_session(), args)
     except (ValueError, ConnectionError, FileExistsError, TablesExistError) as error:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,20 @@ def collect(name: str) -> Column:
     return F.bit_or(F.expr(f"shiftleft(1L, CAST(`{name}` & 63 AS int))"))
 
 
-def expand(blocks: DataFrame, word: str, name: str) -> DataFrame:
-    """Each row with a `block` once for every value in its word, which becomes the column `name`."""
-    candidates = blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-    members = candidates.where(F.bit_get(word, "bit") == 1)
-    return members.withColumn(name, F.shiftleft("block", 6) + F.col("bit")).drop("block", word, "bit")
+def highest(word: str) -> Column:
+    """The highest value in the word of a row's `block`."""
+    return F.shiftleft("block", 6) + F.length(F.bin(word)) - 1
+
+
+def lowest(word: str) -> Column:
+    """The lowest value in the word of a row's `block`."""
+    return highest(word) - F.length(_from_highest_to_lowest(word)) + 1
+
+
+def gaps(word: str) -> Column:
+    """The lengths of the runs of absent values between a word's lowest and highest."""
+    return F.transform(F.regexp_extract_all(_from_highest_to_lowest(word), F.lit("0+"), 0), lambda gap: F.length(gap))
+
+
+def _from_highest_to_lowest(word: str) -> Column:
+    return F.rtrim(F.bin(word), F.lit("0"))

@@ -18,7 +18,7 @@ from sensorlake.analytics.common import location_levels
 from sensorlake.functions.clock import hour_start
 from sensorlake.functions.sphere import EARTH_RADIUS_M, distance_m
 from sensorlake.models.linear import from_log_level
-from sensorlake.runtime import pin
+from sensorlake.runtime import fixed_task_count, pin
 from sensorlake.star import Star
 
 NODES_PER_DEGREE = 2
@@ -125,8 +125,8 @@ def krige(observed: DataFrame, covariance: Covariance, reach_km: float) -> DataF
         .withColumn("day_no", F.explode(F.sequence(*days)))
     )
     # The rows are small and the work per row is large, so their size must not decide the number of tasks.
-    key, tasks = ("lat_tile", "lon_tile", "day_no"), observed.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return shared.repartition(int(tasks), *key).groupBy(*key).applyInArrow(map_tile, _MAPPED)
+    key, tasks = ("lat_tile", "lon_tile", "day_no"), fixed_task_count(observed.sparkSession)
+    return shared.repartition(tasks, *key).groupBy(*key).applyInArrow(map_tile, _MAPPED)
 
 
 def _match_moments(moments: dict) -> Covariance:

@@ -9,7 +9,7 @@ from sensorlake.analytics.common import location_levels
 from sensorlake.analytics.maps import coordinates
 from sensorlake.models.linear import FOLDS, fit_ridge, fold_of, for_own_fold, from_log_level
 from sensorlake.operators.frames import with_computed
-from sensorlake.runtime import pin
+from sensorlake.runtime import broadcast_if_small, pin
 from sensorlake.star import Star
 
 # Ever finer grids, in degrees. The first has one cell for the whole globe.
@@ -46,11 +46,18 @@ def _with_cell_totals(days: DataFrame) -> DataFrame:
     outside = [F.when(F.col("fold") != fold, F.col("level")) for fold in range(FOLDS)]
     sums = F.array(*(F.coalesce(F.sum(level), F.lit(0.0)) for level in outside))
     counts = F.array(*(F.count(level) for level in outside))
+    cells = [
+        F.struct(F.floor((F.col("latitude") + 90) / degrees), F.floor((F.col("longitude") + 180) / degrees))
+        for degrees in _GRIDS
+    ]
+    in_cells = days.select("*", F.posexplode(F.array(*cells)).alias("grid", "cell"))
+    totals = pin(in_cells.groupBy("grid", "day", "cell").agg(sums.alias("sums"), counts.alias("counts")))
+    sizes = dict(totals.groupBy("grid").count().collect())
     surrounded = days
-    for grid, degrees in enumerate(_GRIDS):
-        cell = F.struct(F.floor((F.col("latitude") + 90) / degrees), F.floor((F.col("longitude") + 180) / degrees))
-        totals = days.groupBy("day", cell.alias("cell")).agg(sums.alias(f"sums_{grid}"), counts.alias(f"counts_{grid}"))
-        surrounded = surrounded.withColumn("cell", cell).join(totals, ["day", "cell"]).drop("cell")
+    for grid, cell in enumerate(cells):
+        of_grid = totals.where(F.col("grid") == grid).drop("grid").toDF("day", "cell", f"sums_{grid}", f"counts_{grid}")
+        of_grid = broadcast_if_small(of_grid, sizes.get(grid, 0))
+        surrounded = surrounded.withColumn("cell", cell).join(of_grid, ["day", "cell"]).drop("cell")
     return surrounded.drop("latitude", "longitude")
 
 

@@ -53,8 +53,8 @@ def locate_new(first_records: DataFrame, known: DataFrame, boundaries: DataFrame
     offers = first_records.select("location_id", "lat", "lon", "file_name")
     unseen = offers.join(known.select("location_id"), "location_id", "left_anti")
     points = unseen.groupBy("location_id", "lat", "lon").agg(F.min("file_name").alias("file_name"))
-    placed = points.join(geocoding.places(points, boundaries), ["lat", "lon"], "left").fillna({"has_address": False})
-    winners = first_per_key(placed, ["location_id"], [F.desc("has_address"), "file_name"])
+    placed = geocoding.with_place(points, boundaries).withColumn("has_address", geocoding.has_address())
+    winners = first_per_key(placed, ["location_id"], [F.desc("has_address"), "file_name"]).select("*", "place.*")
     return winners.withColumnsRenamed({"lat": "latitude", "lon": "longitude"}).select(
         *LOCATION.columns, "has_address", "file_name"
     )
@@ -62,15 +62,15 @@ def locate_new(first_records: DataFrame, known: DataFrame, boundaries: DataFrame
 
 def readdress(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Stored locations with the address and zone that the boundaries give, where they give one, and `changed`."""
-    described = (*geocoding.ADDRESS_COLUMNS, "timezone")
     points = locations.withColumns({"lat": F.col("latitude"), "lon": F.col("longitude")})
-    places = geocoding.places(points, boundaries)
-    found = places.select("lat", "lon", "has_address", F.struct(*described).alias("found"))
-    fresh = {name: F.when(F.col("has_address"), F.col("found")[name]).otherwise(F.col(name)) for name in described}
-    fresh["timezone"] = F.coalesce("found.timezone", "timezone")
+    fresh = {
+        name: F.when(geocoding.has_address(), F.col("place")[name]).otherwise(F.col(name))
+        for name in geocoding.ADDRESS_COLUMNS
+    }
+    fresh["timezone"] = F.coalesce("place.timezone", "timezone")
     unchanged = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in fresh.items()))
-    joined = points.join(found, ["lat", "lon"], "left")
-    return joined.withColumns({**fresh, "changed": ~unchanged}).select(*locations.columns, "changed")
+    placed = geocoding.with_place(points, boundaries)
+    return placed.withColumns({**fresh, "changed": ~unchanged}).select(*locations.columns, "changed")
 
 
 def stack_dimensions(tables: Mapping[TableSpec, DataFrame], extra: Sequence[str] = ()) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import is_finite
+from sensorlake.operators.frames import stack
 from sensorlake.operators.polygons import containing_areas
 
+# A layer is named after the column of the boundaries that its areas fill.
 ADDRESS_LAYER, TIMEZONE_LAYER = "address", "timezone"
 ADDRESS_COLUMNS = ("city", "state", "country", "country_code", "zipcode")
 
@@ -18,43 +20,41 @@ def measured_points(readings: DataFrame) -> DataFrame:
     return usable.groupBy("lat", "lon").agg(F.count("*").alias("reading_count"))
 
 
-def reverse_geocode(points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """The area_id and address of those distinct points (lat, lon) that some address area holds."""
-    winners = containing_areas(points, boundaries.where(F.col("layer") == ADDRESS_LAYER))
-    return winners.join(_addresses(boundaries), "area_id").select("lat", "lon", "area_id", *ADDRESS_COLUMNS)
+def with_place(points: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Add to distinct rows with a point (lat, lon) the struct `place`: its area_id, its address and its timezone.
 
+    In each layer the area with the lowest priority wins, then that with the lowest id. Outside every address area,
+    area_id is null. An unknown city, state or country is '', and no town or village stands in for a city.
+    """
+    areas = boundaries.select("area_id", F.struct("layer", "priority", ADDRESS_LAYER, TIMEZONE_LAYER).alias("area"))
+    holding = containing_areas(points, boundaries).join(areas, "area_id")
 
-def with_timezone(points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Add the `timezone` to distinct points (lat, lon); it is null outside every zone."""
-    winners = containing_areas(points, boundaries.where(F.col("layer") == TIMEZONE_LAYER))
-    zones = winners.join(_zones(boundaries), "area_id").select("lat", "lon", "timezone")
-    return points.join(zones, ["lat", "lon"], "left")
-
-
-def places(points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Both lookups in one spatial join: `has_address`, address and `timezone` per distinct point in any area."""
-    layers = boundaries.where(F.col("layer").isin(ADDRESS_LAYER, TIMEZONE_LAYER))
-    winners = containing_areas(points.select("lat", "lon").distinct(), layers)
-    areas = winners.groupBy("lat", "lon").agg(
-        F.max(F.when(F.col("layer") == ADDRESS_LAYER, F.col("area_id"))).alias("area_id"),
-        F.max(F.when(F.col("layer") == TIMEZONE_LAYER, F.col("area_id"))).alias("zone_id"),
-    )
-    return (
-        areas.join(_addresses(boundaries), "area_id", "left")
-        .join(_zones(boundaries).withColumnRenamed("area_id", "zone_id"), "zone_id", "left")
-        .select("lat", "lon", F.col("area_id").isNotNull().alias("has_address"), *ADDRESS_COLUMNS, "timezone")
+    def winner(layer: str) -> Column:
+        return F.min(F.when(F.col("area.layer") == layer, F.struct("area.priority", "area_id", f"area.{layer}")))
+
+    address = winner(ADDRESS_LAYER)["address"]
+    place = F.struct(
+        winner(ADDRESS_LAYER)["area_id"].alias("area_id"),
+        *(F.coalesce(address[name], F.lit("")).alias(name) for name in ("city", "state", "country")),
+        address["country_code"].alias("country_code"),
+        address["postcode"].alias("zipcode"),
+        winner(TIMEZONE_LAYER)["timezone"].alias("timezone"),
     )
+    return stack([holding, points]).groupBy(*points.columns).agg(place.alias("place"))
 
 
-def _addresses(boundaries: DataFrame) -> DataFrame:
-    """An unknown city, state or country is '', and no town or village stands in for a city."""
-    return boundaries.where(F.col("layer") == ADDRESS_LAYER).select(
-        "area_id",
-        *(F.coalesce(f"address.{name}", F.lit("")).alias(name) for name in ("city", "state", "country")),
-        "address.country_code",
-        F.col("address.postcode").alias("zipcode"),
-    )
+def has_address() -> Column:
+    """For a row of `with_place`: whether some address area holds its point."""
+    return F.col("place.area_id").isNotNull()
 
 
-def _zones(boundaries: DataFrame) -> DataFrame:
-    return boundaries.where(F.col("layer") == TIMEZONE_LAYER).select("area_id", "timezone")
+def reverse_geocode(points: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The area_id and address of those distinct points (lat, lon) that have one."""
+    placed = with_place(points.select("lat", "lon"), boundaries.where(F.col("layer") == ADDRESS_LAYER))
+    return placed.where(has_address()).select("lat", "lon", "place.*").drop("timezone")
+
+
+def with_timezone(points: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Add the `timezone` to distinct rows with a point (lat, lon); it is null outside every zone."""
+    placed = with_place(points, boundaries.where(F.col("layer") == TIMEZONE_LAYER))
+    return placed.select(*points.columns, "place.timezone")

@@ -33,7 +33,9 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> Da
     # Of points that coincide, only the lowest ids can be among anyone's nearest.
     targets = _in_cubes(top_per_key(placed, AXES, ["id"], count + 1, "copy_no"), 1, top_level)
     targets = targets.select("cube", F.col("id").alias("neighbour_id"), F.struct(*AXES).alias("there"))
-    offers = probes.select("cube", "id_limit").distinct().join(targets, "cube").where("neighbour_id <= id_limit")
+    # Spark's size estimates ignore `explode`, so these joins are kept from broadcasting what only seems small.
+    wanted = probes.select("cube", "id_limit").distinct()
+    offers = wanted.join(targets.hint("merge"), "cube").where("neighbour_id <= id_limit").hint("merge")
 
     chord = norm(F.col(axis) - F.col("there")[axis] for axis in AXES)
     pairs = (

@@ -20,40 +20,38 @@ _GRID_LIMIT = 512.0
 
 
 def containing_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """For each point (lat, lon) and `layer`, the `area_id` of the most specific area that holds the point.
+    """Each of the distinct rows with a point (lat, lon), once with the `area_id` of every area that holds it.
 
-    An area (area_id, layer, priority, rings) holds a point if an odd number of its edges have exactly one end strictly
-    north of it and pass strictly east of it. So holes are outside, ring direction does not matter, and a point on a
-    border belongs to one side only. The lowest priority wins, then the lowest area_id. Points must be distinct.
+    An area (area_id, rings) holds a point if an odd number of its edges have exactly one end strictly north of it and
+    pass strictly east of it. So holes are outside, ring direction does not matter, and a point on a border belongs to
+    one side only.
     """
     outlines = _outlines(areas)
     lat, lon = F.col("lat"), F.col("lon")
-    probes = points.select("lat", "lon", F.explode(F.lit(list(_CELL_DEGREES))).alias("cell_size"))
+    probes = points.withColumn("cell_size", F.explode(F.lit(list(_CELL_DEGREES))))
     candidates = (
         probes.withColumns({"cell_x": _cell(lon), "cell_y": _cell(lat)})
         .join(_covered_cells(outlines), ["cell_size", "cell_x", "cell_y"])
         .where((lat >= F.col("south")) & (lat < F.col("north")) & lon.between(F.col("west"), F.col("east")))
-        .select("lat", "lon", "layer", "priority", "area_id", _band(lat).alias("band"))
+        .select(*points.columns, "area_id", _band(lat).alias("band"))
     )
-    spans_latitude = (F.col("low_lat") <= lat) & (lat < F.col("high_lat"))
-    passes_east = (F.col("low_lon") - lon) * (F.col("high_lat") - lat) > (F.col("high_lon") - lon) * (
-        F.col("low_lat") - lat
-    )
-    holding = (
+    low, high = F.col("low"), F.col("high")
+    spans_latitude = (low["lat"] <= lat) & (lat < high["lat"])
+    passes_east = (low["lon"] - lon) * (high["lat"] - lat) > (high["lon"] - lon) * (low["lat"] - lat)
+    return (
         candidates.join(_banded_edges(outlines), ["area_id", "band"])
         .where(spans_latitude & passes_east)
-        .groupBy("lat", "lon", "layer", "priority", "area_id")
+        .groupBy(*points.columns, "area_id")
         .agg(F.bit_xor(F.lit(1)).alias("odd"))
         .where("odd = 1")
+        .drop("odd")
     )
-    winner = F.min(F.struct("priority", "area_id"))["area_id"]
-    return holding.groupBy("lat", "lon", "layer").agg(winner.alias("area_id"))
 
 
 def _outlines(areas: DataFrame) -> DataFrame:
     vertices = F.flatten("rings")
     boxed = with_computed(
-        areas.select("area_id", "layer", "priority", "rings"),
+        areas.select("area_id", "rings"),
         {
             "west": F.array_min(vertices["lon"]),
             "east": F.array_max(vertices["lon"]),
@@ -79,14 +77,14 @@ def _covered_cells(outlines: DataFrame) -> DataFrame:
 def _banded_edges(outlines: DataFrame) -> DataFrame:
     """Every edge that is not horizontal, from its southern to its northern end, once per band that it reaches."""
     area = ("area_id", "south", "north", "bands")
-    rings = outlines.select(*area, F.explode("rings").alias("ring"))
-    corners = rings.select(*area, "ring", F.posexplode("ring").alias("slot", "start"))
-    start, end = F.col("start"), F.coalesce(F.get("ring", F.col("slot") + 1), F.get("ring", 0))
+    rings = outlines.select(*area, F.explode("rings").alias("start")).where(F.size("start") > 1)
+    rotated = F.concat(F.slice("start", 2, F.size("start")), F.slice("start", 1, 1))
+    sides = rings.select(*area, F.inline(F.arrays_zip("start", rotated)).alias("start", "end"))
+    start, end = F.col("start"), F.col("end")
     rising = start["lat"] < end["lat"]
-    low, high = F.when(rising, start).otherwise(end), F.when(rising, end).otherwise(start)
-    ends = {"low_lon": low["lon"], "low_lat": low["lat"], "high_lon": high["lon"], "high_lat": high["lat"]}
-    edges = with_computed(corners, ends).where(F.col("low_lat") < F.col("high_lat"))
-    reached = F.sequence(_band(F.col("low_lat")), _band(F.col("high_lat")))
+    ends = {"low": F.when(rising, start).otherwise(end), "high": F.when(rising, end).otherwise(start)}
+    edges = sides.where(start["lat"] != end["lat"]).withColumns(ends)
+    reached = F.sequence(_band(F.col("low.lat")), _band(F.col("high.lat")))
     return edges.select("area_id", *ends, F.explode(reached).alias("band"))
 
 

@@ -23,7 +23,7 @@ def exact_quantiles(
     rows: DataFrame, key: Sequence[str], value: str, fractions: Mapping[str, float], sort_limit: int = SORT_LIMIT
 ) -> DataFrame:
     """Per group, its `value_count` and one column per fraction q: the value at position q * (n - 1) of the sorted
-    values, interpolated linearly. Values must be finite and keys not null.
+    values, interpolated linearly. Keys must not be null, and values must be finite and the same on every pass.
 
     This takes two passes over the rows, and a further one for every 4096-fold by which a bucket is too full.
     """

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import time_slice
+from sensorlake.runtime import pin
 
 SLICE = timedelta(hours=6)
 
@@ -60,7 +61,7 @@ def long_runs(
 
 def all_runs(rows: DataFrame, key: Sequence[str], value: str, width: timedelta = SLICE) -> DataFrame:
     """Every longest run of equal values: key, run_no from 1, value, first_ts, last_ts, length and the `next_ts`."""
-    pieces = _pieces(rows, key, value, width)
+    pieces = pin(_pieces(rows, key, value, width))
     following = F.coalesce("next_ts", F.lead("first_ts").over(Window.partitionBy(*key).orderBy("first_ts")))
     ends = _number_runs(pieces.where(_at_an_end()), key, value).withColumn("next_ts", following)
     joined = ends.groupBy(*key, "run_no", value).agg(*_extent(), F.max_by("next_ts", "first_ts").alias("next_ts"))

@@ -58,7 +58,7 @@ def write_manifests(lake: Lake, archive: Archive) -> DataFrame:
     pending = lake.ledger.pending()
     folders = lake.manifests.partitions_of(pending)
     lake.manifests.replace_partitions(links.data_files(archive.pages(pending), archive.root_url), folders)
-    return lake.manifests.read(folders)
+    return lake.manifests.read(folders).select(*MANIFEST)
 
 
 def download_files(lake: Lake, archive: Archive, manifest: DataFrame, bundle: bool = False) -> DataFrame:

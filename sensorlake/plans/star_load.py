@@ -47,7 +47,7 @@ def load_waiting_files(lake: Lake, boundaries: DataFrame) -> DataFrame:
     the files are retired last, so a rerun after a stop finds them again and inserts just what is missing.
     """
     batch = lake.staging.next_batch()
-    with digested(lake, batch.files) as digest, temporary_folder(lake.spark, "facts") as folder:
+    with digested(lake, lake.staging.files(batch)) as digest, temporary_folder(lake.spark, "facts") as folder:
         store_dimensions(lake, digest, boundaries, batch.label)
         offered = materialize(check_parents(lake, route(digest.hourly.drop("reading_count"))), folder)
         is_orphan = F.col("reason").isNotNull()

@@ -74,7 +74,7 @@ def write_locations(lake: Lake, records: DataFrame, boundaries: DataFrame, label
 def transform_measurements(lake: Lake) -> Delivery:
     """The measurements' part of `transform` on its own. The files keep waiting."""
     batch = lake.staging.next_batch()
-    with digested(lake, batch.files) as digest:
+    with digested(lake, lake.staging.files(batch)) as digest:
         delivery, _ = together(
             lake.spark,
             lambda: write_measurements(lake, digest, batch.label),
@@ -86,13 +86,13 @@ def transform_measurements(lake: Lake) -> Delivery:
 def transform_sensors(lake: Lake) -> Delivery:
     """The sensors' part of `transform` on its own. The files keep waiting."""
     batch = lake.staging.next_batch()
-    return write_sensors(lake, first_records(batch.files), batch.label)
+    return write_sensors(lake, first_records(lake.staging.files(batch)), batch.label)
 
 
 def transform_locations(lake: Lake, boundaries: DataFrame) -> Delivery:
     """The locations' part of `transform` on its own. The files keep waiting."""
     batch = lake.staging.next_batch()
-    return write_locations(lake, first_records(batch.files), boundaries, batch.label)
+    return write_locations(lake, first_records(lake.staging.files(batch)), boundaries, batch.label)
 
 
 def transform(lake: Lake, boundaries: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def transform(lake: Lake, boundaries: DataFrame) -> DataFrame:
     and takes the place of whatever the stopped run had written.
     """
     batch = lake.staging.next_batch()
-    with digested(lake, batch.files) as digest:
+    with digested(lake, lake.staging.files(batch)) as digest:
         *_, outcomes = together(
             lake.spark,
             lambda: write_locations(lake, digest.accepted_files, boundaries, batch.label),

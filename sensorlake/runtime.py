@@ -65,7 +65,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like `pin`, but as Parquet, for large results of which each reader needs only some columns."""
+    """Like `pin`, but as Parquet: readers can skip columns, and the optimizer learns the true size."""
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "rows")
     rows.write.parquet(folder)
@@ -78,9 +78,14 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits and costly rows. A large scan is not shuffled."""
+    """Give every core an even share of a small scan whose rows are costly. One of many splits is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def fixed_task_count(spark: SparkSession) -> int:
+    """For a shuffle that adaptive execution cannot resize: `spark.sql.shuffle.partitions` if set, else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -43,13 +43,22 @@ def read_text_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return as_text_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders)))
 
 
+def can_write_text_files(folder_uri: str) -> bool:
+    """Whether Python can reach a folder, as it must to write single files. Spark itself reaches more file systems."""
+    try:
+        FileSystem.from_uri(_for_arrow(folder_uri))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def write_text_files(files: DataFrame, folder_uri: str) -> DataFrame:
     """Write each row's `csv_text` to a file called `file_name`, from the executors, once the result is computed.
 
     The result holds the rows that cannot be files of their own: those that are empty or have an unusual name. A file
     gets its name only when it is complete, so a task can be lost and tried again.
     """
-    target = quote(re.sub(r"^s3[an]:", "s3:", folder_uri), safe=":/@")
+    target = _for_arrow(folder_uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(target)
@@ -91,3 +100,7 @@ def read_csv(spark: SparkSession, folders: Sequence[str], columns: Mapping[str,
     # With Spark's default null marker a quoted "" would be read as null too; no text equals this one.
     options = {"nullValue": uuid.uuid4().hex, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.schema(ddl(columns)).options(**CSV_WRITE_OPTIONS, **options, lineSep="\n").csv(list(folders))
+
+
+def _for_arrow(hadoop_uri: str) -> str:
+    return quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe=":/@")

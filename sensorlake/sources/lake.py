@@ -32,6 +32,7 @@ DAILY_SUMMARY = {
     "mean_p_2": "double",
     "max_p_2": "double",
 }
+_BY_FOLDER = Partition("listing", "string", lambda: F.concat(F.lit("/"), "folder"))
 
 
 class Ledger:
@@ -75,7 +76,7 @@ class Lake:
         self.spark = spark
         self.path = path = path.rstrip("/")
         self.ledger = Ledger(spark, f"{path}/ledger")
-        self.manifests = Table(spark, f"{path}/manifests", MANIFEST, Partition("folder", "string"), file_format="json")
+        self.manifests = Table(spark, f"{path}/manifests", MANIFEST, _BY_FOLDER, file_format="json")
         self.downloads = Table(spark, f"{path}/downloads", {**DOWNLOAD, "run_no": "int"})
         self.staging = StagingArea(spark, f"{path}/staging")
         self.file_outcomes = Table(spark, f"{path}/file_outcomes", FILE_OUTCOME)

@@ -10,6 +10,7 @@ files is one small write that cannot half succeed, and a run lists only what wai
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,10 +22,19 @@ from pyspark.sql import functions as F
 from sensorlake.functions.text import file_name, parent_name
 from sensorlake.model import ddl
 from sensorlake.operators.frames import no_rows, outranked, stack, without
-from sensorlake.sources.files import as_text_files, read_text_files, write_text_files
+from sensorlake.runtime import settings
+from sensorlake.sources.files import (
+    SMALL_FILE_SETTINGS,
+    as_text_files,
+    can_write_text_files,
+    read_text_files,
+    write_text_files,
+)
 from sensorlake.sources.storage import Folder, Journal
 from sensorlake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # A file's key is one of these followed by its name.
 WAITING_PREFIX, RETIRED_PREFIX = "files/new/", "files/processed/"
 
@@ -50,7 +60,6 @@ class Batch:
 
     label: str
     deliveries: Sequence[Delivery]
-    files: DataFrame
 
 
 @dataclass
@@ -77,22 +86,28 @@ class StagingArea:
     def deliver(self, files: DataFrame, bundle: bool = False, retired: bool = False) -> None:
         """Stage files (file_name, csv_text) with distinct names, unchanged. A batch load sees all of them or none.
 
-        They are bundled on request, and whenever they are too many to be listed one by one.
+        They are bundled on request, and whenever they cannot be written, or are too many to be listed, one by one.
         """
-        state = self._state()
-        loose = not bundle and files.count() <= MAX_LOOSE_FILES
-        delivery = Delivery(f"{state.version + 1:08d}-{uuid.uuid4().hex[:8]}", loose)
+        folder = Folder(self.spark, f"{self.path}/files").uri
+        loose = not bundle and can_write_text_files(folder) and files.count() <= MAX_LOOSE_FILES
+        delivery = Delivery(f"{self._state().version + 1:08d}-{uuid.uuid4().hex[:8]}", loose)
         rest = files.select("file_name", "csv_text")
         if delivery.loose:
-            rest = write_text_files(rest, Folder(self.spark, f"{self.path}/files/{delivery.name}").uri)
+            rest = write_text_files(rest, f"{folder}/{delivery.name}")
         rest.withColumn("delivery", F.lit(delivery.name)).write.parquet(f"{self.path}/bundles/{delivery.name}")
+        state = self._state()
         (state.retired if retired else state.waiting).append(delivery)
         self._publish(state)
+        log.info("Staged delivery %s", delivery.name)
 
     def next_batch(self) -> Batch:
-        """All waiting files (file_name, csv_text)."""
+        """All deliveries that wait now."""
         state = self._state()
-        return Batch(f"batch-{state.batch_no:06d}", state.waiting, self._read(state.waiting))
+        return Batch(f"batch-{state.batch_no:06d}", state.waiting)
+
+    def files(self, batch: Batch | None = None) -> DataFrame:
+        """The files (file_name, csv_text) of a batch, or all that wait now."""
+        return self._read((batch or self.next_batch()).deliveries)
 
     def listing(self) -> DataFrame:
         """Every waiting or retired file, as (object_key, csv_text)."""
@@ -114,6 +129,7 @@ class StagingArea:
         state.retired += [replace(delivery, batches=[*delivery.batches, batch.label]) for delivery in batch.deliveries]
         state.batch_no += 1
         self._publish(state)
+        log.info("Retired %s, which had %d deliveries", batch.label, len(done))
 
     def requeue(self) -> None:
         """Make every retired file wait again, in place of any waiting file with its name."""
@@ -149,19 +165,26 @@ class StagingArea:
         files = self.spark.read.schema(ddl(_FILE_COLUMNS)).parquet(*bundles)
         if loose := [f"{self.path}/files/{delivery.name}" for delivery in deliveries if delivery.loose]:
             files = files.unionByName(_by_delivery(read_text_files(self.spark, loose)))
+        with settings(self.spark, SMALL_FILE_SETTINGS):
+            return _latest(self._unrefused(files, deliveries), deliveries).select("file_name", "csv_text")
 
+    def _unrefused(self, files: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
         members: dict[str, list[str]] = {}
         for delivery in deliveries:
             for label in delivery.batches:
                 members.setdefault(label, []).append(delivery.name)
-        if members:
-            delivery_of = F.explode(_lookup(members, "array<string>", "batch")).alias("delivery")
-            files = without(files, self.refused.read().select(delivery_of, "file_name"))
-        if len(deliveries) > 1:
-            ages = {delivery.name: age for age, delivery in enumerate(reversed(deliveries))}
-            files = files.withColumn("age", _lookup(ages, "int", "delivery"))
-            files = without(files, outranked(files, "file_name", "age"))
-        return files.select("file_name", "csv_text")
+        if not members:
+            return files
+        delivery_of = F.explode(_lookup(members, "array<string>", "batch")).alias("delivery")
+        return without(files, self.refused.read().select(delivery_of, "file_name"))
+
+
+def _latest(files: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    if len(deliveries) == 1:
+        return files
+    ages = {delivery.name: age for age, delivery in enumerate(reversed(deliveries))}
+    aged = files.withColumn("age", _lookup(ages, "int", "delivery"))
+    return without(aged, outranked(aged, "file_name", "age"))
 
 
 def _by_delivery(text_files: DataFrame) -> DataFrame:

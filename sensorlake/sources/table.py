@@ -6,9 +6,10 @@ midway therefore leaves the table as it was, and "replacing" rows only takes the
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from urllib.parse import unquote
 
@@ -20,6 +21,8 @@ from sensorlake.model import ddl
 from sensorlake.operators.frames import conform, no_rows
 from sensorlake.sources.storage import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -43,6 +46,8 @@ def by_day_of(timestamp: str) -> Partition:
 
 @dataclass(frozen=True)
 class _Part:
+    """A folder of rows: its partition value, the version that wrote it and the label that it was given."""
+
     path: str
     value: str | None
     version: int
@@ -51,6 +56,8 @@ class _Part:
 
 @dataclass
 class _Contents:
+    """A journal entry. `base` is a Parquet table elsewhere whose rows count too, but for the hidden partitions."""
+
     version: int = 0
     parts: list[_Part] = field(default_factory=list)
     base: str | None = None
@@ -59,6 +66,14 @@ class _Contents:
     progress: int | None = None
     dropped: bool = False
 
+    def swap(self, partitions: Collection[str] | None, added: list[_Part]) -> None:
+        """Take some partitions, or all, off the list, and put new parts on it."""
+        if partitions is None:
+            self.parts, self.base, self.base_hidden = added, None, []
+        else:
+            self.parts = [part for part in self.parts if part.value not in partitions] + added
+            self.base_hidden = sorted({*self.base_hidden, *partitions}) if self.base else []
+
 
 class Table:
     """A stored table with a declared schema, for one writer at a time. Partition values are given as text."""
@@ -152,10 +167,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], progress: int | None = None) -> None:
         """Drop what the given partitions hold and add `rows`, in one step."""
         contents = self._contents()
-        added = self._write(self._balanced(rows), contents.version + 1)
-        contents.parts = [part for part in contents.parts if part.value not in partitions] + added
-        if contents.base:
-            contents.base_hidden = sorted({*contents.base_hidden, *partitions})
+        contents.swap(partitions, self._write(self._balanced(rows), contents.version + 1))
         self._publish(contents, progress)
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
@@ -173,11 +185,9 @@ class Table:
         before, after = rows.count(), self._read_parts(added).count()
         if before != after:
             raise RuntimeError(f"Compacting {self.path} turned {before} rows into {after}; the table is unchanged.")
-        if partitions is None:
-            contents.parts, contents.base, contents.base_hidden = added, None, []
-        else:
-            contents.parts = [part for part in contents.parts if part.value not in partitions] + added
-            contents.base_hidden = sorted({*contents.base_hidden, *partitions}) if contents.base else []
+        # The rows are the same, so the partitions do not count as newly written.
+        written_in = {part.value: part.version for part in contents.parts}
+        contents.swap(partitions, [replace(part, version=written_in.get(part.value, 0)) for part in added])
         self._publish(contents)
 
     @cached_property
@@ -193,6 +203,7 @@ class Table:
         if progress is not None:
             contents.progress = progress
         self._journal.publish(contents.version, asdict(contents))
+        log.info("Committed version %d of %s", contents.version, self.path)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Size the files evenly: adaptive execution merges small partitions and splits one that is large."""

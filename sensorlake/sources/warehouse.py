@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from sensorlake.operators.frames import first_per_key
 from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
 from sensorlake.star import Star
 
+log = logging.getLogger(__name__)
+
 # Stored beside a table's own columns: the table versions that added and last corrected a row, and a fact's source.
 DIMENSION_AUDIT = {"load_no": "int", "correction_no": "int"}
 FACT_AUDIT = {**DIMENSION_AUDIT, "file_name": "string"}
@@ -32,16 +35,18 @@ class Warehouse:
             audit, partition = (FACT_AUDIT, BY_DAY_OF_HOUR) if spec in FACTS else (DIMENSION_AUDIT, None)
             self.tables[spec] = Table(spark, f"{path}/{spec.name}", {**spec.columns, **audit}, partition, spec.key)
 
-    def existing_tables(self) -> list[TableSpec]:
-        return [spec for spec, table in self.tables.items() if table.exists]
+    def existing_tables(self) -> dict[TableSpec, int]:
+        """The tables that exist, with their number of rows."""
+        return {spec: table.read().count() for spec, table in self.tables.items() if table.exists}
 
     def create(self, replace: bool = False) -> None:
         """Create the five tables empty. Facts go first and come last, so none is ever without its dimensions."""
         existing = self.existing_tables()
         if existing and not replace:
-            names = ", ".join(spec.name for spec in existing)
+            names = ", ".join(f"{spec.name} ({rows} rows)" for spec, rows in existing.items())
             raise TablesExistError(f"These tables exist and are only dropped on request: {names}.")
         for spec in reversed(existing):
+            log.info("Dropping %s with its %d rows", spec.name, existing[spec])
             self.tables[spec].drop()
         for spec in TABLES:
             self.tables[spec].start_from()

@@ -21,7 +21,7 @@ from sensorlake.functions.text import file_name, parent_name
 from sensorlake.model import FACTS, TABLES, TableSpec, ddl
 from sensorlake.operators.frames import no_rows, stack
 from sensorlake.operators.table_files import file_columns
-from sensorlake.runtime import together
+from sensorlake.runtime import spread, together
 from sensorlake.sources.files import CSV_WRITE_OPTIONS, read_csv, read_text_files
 from sensorlake.sources.storage import Folder, Journal
 
@@ -80,7 +80,7 @@ class TransformedZone:
         """The waiting files (object_key, csv_text) of some tables."""
         frames = [no_rows(self.spark, _FILE_COLUMNS)]
         if bundles := self._folders(deliveries, specs, bundled=True):
-            frames.append(self.spark.read.schema(ddl(_FILE_COLUMNS)).parquet(*bundles))
+            frames.append(spread(self.spark.read.schema(ddl(_FILE_COLUMNS)).parquet(*bundles), "object_key"))
         if folders := self._folders(deliveries, specs, bundled=False):
             key = F.substring_index("path", "/", -3).alias("object_key")
             frames.append(read_text_files(self.spark, folders).select(key, "csv_text"))

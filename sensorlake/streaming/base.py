@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.functions.clock import as_instant, moment
 from sensorlake.model import RAW_READING, ddl
-from sensorlake.runtime import settings
+from sensorlake.runtime import fixed_task_count, settings
 from sensorlake.sources.files import SMALL_FILE_SETTINGS
 from sensorlake.sources.table import Partition, Table
 
@@ -53,6 +53,7 @@ class StreamJob(ABC):
     def _settings(self) -> dict[str, str]:
         return {
             **SMALL_FILE_SETTINGS,
+            "spark.sql.shuffle.partitions": str(fixed_task_count(self.spark)),
             # By default the file source looks up each file of a batch in a task of its own.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
             # No job here emits anything because the watermark moved, so a batch without input would be wasted.

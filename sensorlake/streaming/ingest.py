@@ -36,8 +36,11 @@ class FileIngest(StreamJob):
         self.waiting_facts = Table(lake.spark, f"{self.path}/waiting_facts", lake.quarantine.orphan_facts.columns)
 
     def ingest(self, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> DataFrame:
-        """Load what has arrived, or keep loading at an interval. Returns the facts that still wait at the end."""
-        self.run(self._lake.staging.stream(files_per_batch), every)
+        """Load and retire what has arrived, or keep loading at an interval. Returns the facts that still wait."""
+        staging = self._lake.staging
+        arrived = staging.next_batch()
+        self.run(staging.stream(files_per_batch), every)
+        staging.retire(arrived)
         return self.waiting_facts.read()
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:

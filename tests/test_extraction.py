@@ -122,7 +122,7 @@ def test_a_mirror_is_crawled_and_a_failed_file_keeps_its_folder_pending(spark, l
 
     first = [("2022-03-01/", True, 3, 2, 1, 0), ("2022/2022-03-02/", False, 4, 1, 0, 3)]
     assert_same_rows(extraction.extract(lake, mirror, dates), first)
-    assert dict(lake.staging.next_batch().files.collect()) == {"a.csv": TEXT, "b.csv.gz": TEXT}
+    assert dict(lake.staging.files().collect()) == {"a.csv": TEXT, "b.csv.gz": TEXT}
 
     write_listing(nested, "absent.csv")
     (nested / "absent.csv").write_bytes(TEXT.encode())

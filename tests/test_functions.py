@@ -97,8 +97,9 @@ def test_distance_crosses_longitude_180(spark):
     assert spark.range(1).select(across).first()[0] == pytest.approx(111_194.93, abs=0.01)
 
 
-def test_bit_blocks_hold_exactly_the_distinct_values(spark):
-    values = [-65, -64, -1, 0, 0, 63, 64, 2**40]
+def test_bit_blocks_give_the_extent_and_gaps_of_their_values(spark):
+    values = [-65, -64, -1, 2, 2, 3, 7, 9, 64, 2**40]
     rows = frame(spark, "n bigint", [(value,) for value in values])
     blocks = rows.groupBy(bits.block("n")).agg(bits.collect("n").alias("word"))
-    assert sorted(row.n for row in bits.expand(blocks, "word", "n").collect()) == sorted(set(values))
+    found = blocks.select(bits.lowest("word"), bits.highest("word"), bits.gaps("word")).collect()
+    assert sorted(found) == [(-65, -65, []), (-64, -1, [62]), (2, 9, [1, 3]), (64, 64, []), (2**40, 2**40, [])]

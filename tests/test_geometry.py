@@ -38,17 +38,12 @@ def test_point_in_polygon_equals_exact_arithmetic(spark):
     scales = (1 / 128, 1 / 4, 4, 32)
     shapes = [[ring(scale, draw.choice((3, 5, 40))) for _ in range(rings)] for scale in scales for rings in (1, 1, 2)]
     shapes += [[], [[]], [square(-2, -2, 2, 2), square(-1, -1, 1, 1)], [square(-1e9, -1e9, 1e9, 1e9)]]
-    areas = [
-        {"area_id": number, "layer": f"layer {number % 5}", "priority": number // 8, "rings": rings}
-        for number, rings in enumerate(shapes)
-    ]
+    areas = [{"area_id": number, "rings": rings} for number, rings in enumerate(shapes)]
     points = {(y * scale, x * scale) for scale in scales for y in range(-9, 10) for x in range(-9, 10)} | {(1e300, 0)}
 
-    expected = {}
-    for area in reversed(areas):
-        expected |= {(lat, lon, area["layer"]): area["area_id"] for lat, lon in points if holds(area, lat, lon)}
+    expected = [(lat, lon, area["area_id"]) for area in areas for lat, lon in points if holds(area, lat, lon)]
     found = containing_areas(frame(spark, "lat double, lon double", points), frame(spark, BOUNDARY, areas))
-    assert {(row.lat, row.lon, row.layer): row.area_id for row in found.collect()} == expected
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_geojson_features_serve_as_boundaries(spark, tmp_path):
@@ -64,9 +59,10 @@ def test_geojson_features_serve_as_boundaries(spark, tmp_path):
     lines = ({"properties": own, "geometry": {"type": kind, "coordinates": shape}} for own, kind, shape in features)
     path.write_text("\n".join(map(json.dumps, lines)))
     points = frame(spark, "lat double, lon double", [(0.5, lon) for lon in (0.5, 1.5, 2.5, 3.5)])
+    placed = geocoding.with_place(points, read_boundaries(spark, str(path)))
     assert_same_rows(
-        geocoding.places(points, read_boundaries(spark, str(path))).select("lon", "city", "state", "timezone"),
-        [(0.5, "A", "", "UTC"), (1.5, None, None, "UTC"), (2.5, "A", "", None)],
+        placed.select("lon", "place.area_id", "place.city", "place.timezone"),
+        [(0.5, 1, "A", "UTC"), (1.5, None, "", "UTC"), (2.5, 1, "A", None), (3.5, None, "", None)],
     )
 
 

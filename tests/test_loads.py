@@ -8,7 +8,7 @@ from sensorlake.analytics import integrity
 from sensorlake.model import CONCENTRATION, DIMENSIONS, RAW_READING, SENSOR
 from sensorlake.plans import exports, loading, maintenance, star_load, transformation
 from sensorlake.queries import sql, upkeep
-from sensorlake.sources.database import Database
+from sensorlake.sources.database import embedded_database
 from sensorlake.star import Star
 from sensorlake.streaming.ingest import FileIngest
 from tests import examples
@@ -86,6 +86,7 @@ def test_a_streamed_fact_waits_for_its_location_across_restarts(spark, lake, sto
     assert_same_rows(stored_facts(lake), [("concentration", 7, -1, 1, None, None, None, 1.0, None)])
     assert_same_rows(lake.staging.refused.read().select("file_name"), [("b.csv",)])
 
+    assert lake.staging.files().count() == 0
     versions = lake.warehouse.versions()
     FileIngest(lake, boundaries).ingest()
     assert lake.warehouse.versions() == versions
@@ -138,8 +139,14 @@ def test_an_export_rewrites_only_the_days_that_changed(spark, loaded_lake, tmp_p
     assert [table.version for table in export.tables.values()] == [2, 1]
 
 
-def test_the_database_gets_each_row_once_and_enforces_foreign_keys(spark, loaded_lake, tmp_path):
-    star, database = loaded_lake.warehouse.star(), Database.embedded(spark, str(tmp_path / "database"))
+@pytest.fixture
+def database(spark, tmp_path):
+    with embedded_database(spark, str(tmp_path / "database")) as opened:
+        yield opened
+
+
+def test_the_database_gets_each_row_once_and_enforces_foreign_keys(spark, loaded_lake, database):
+    star = loaded_lake.warehouse.star()
     changed = frame(spark, CONCENTRATION.columns, [(328, 72456, 10, 1 / 3, None)])
     exports.publish(Star(lambda spec: changed if spec is CONCENTRATION else star[spec]), database)
     exports.publish(star, database)

@@ -95,7 +95,7 @@ def test_any_text_is_staged_unchanged_under_any_name(spark, tmp_path):
     texts = {**{name: f"\ufeff{name}\r\n\x00" for name in names}, "empty.csv": ""}
     area = staging.StagingArea(spark, str(tmp_path / "staging area"))
     area.deliver(examples.files(spark, texts))
-    assert dict(area.next_batch().files.collect()) == texts
+    assert dict(area.files().collect()) == texts
     loose = {path.name: path.read_bytes().decode() for path in files_under(tmp_path / "staging area" / "files")}
     assert loose == {name: texts[name] for name in names[:2]}
 
@@ -104,7 +104,7 @@ def test_too_many_files_are_bundled(spark, lake, monkeypatch):
     monkeypatch.setattr(staging, "MAX_LOOSE_FILES", 2)
     lake.staging.deliver(examples.files(spark))
     assert not Path(lake.staging.path, "files").exists()
-    assert dict(lake.staging.next_batch().files.collect()) == examples.FILES
+    assert dict(lake.staging.files().collect()) == examples.FILES
 
 
 def test_files_are_replaced_retired_and_requeued(spark, lake):
@@ -113,7 +113,7 @@ def test_files_are_replaced_retired_and_requeued(spark, lake):
     area.deliver(examples.files(spark, {"a": "first", "b": "first"}), bundle=True)
     area.deliver(examples.files(spark, {"b": "second"}), bundle=True)
     batch = area.next_batch()
-    assert dict(batch.files.collect()) == {"a": "first", "b": "second"}
+    assert dict(area.files(batch).collect()) == {"a": "first", "b": "second"}
 
     area.deliver(examples.files(spark, {"a": "meanwhile", "c": "meanwhile"}), bundle=True)
     area.refuse(batch.label, frame(spark, "file_name string, reason string", [("b", "no_data")]))
@@ -125,7 +125,7 @@ def test_files_are_replaced_retired_and_requeued(spark, lake):
         "files/processed/b": "retired",
     }
     area.requeue()
-    assert dict(area.next_batch().files.collect()) == {"a": "first", "b": "retired", "c": "meanwhile"}
+    assert dict(area.files().collect()) == {"a": "first", "b": "retired", "c": "meanwhile"}
 
 
 def test_csv_in_the_zone_reads_back_without_loss(spark, lake):
