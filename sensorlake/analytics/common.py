@@ -18,9 +18,14 @@ MONTH = ("cal_year", "cal_month")
 PARTICLES = ("p_1", "p_2")
 
 
+def outdoor_sensors(star: Star) -> DataFrame:
+    """The ids of the sensors that are not flagged as indoor."""
+    return star.sensors.where(~F.col("is_indoor")).select("sensor_id")
+
+
 def outdoors(facts: DataFrame, star: Star) -> DataFrame:
-    """The facts of sensors that are not flagged as indoor."""
-    return facts.join(star.sensors.where(~F.col("is_indoor")).select("sensor_id"), "sensor_id", "left_semi")
+    """The facts of outdoor sensors."""
+    return facts.join(outdoor_sensors(star), "sensor_id")
 
 
 def timed(rows: DataFrame, star: Star, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake.analytics.common import CITY, named_places, outdoor_p_1
 from sensorlake.model import FACT_KEY, MEASURE_NAMES
 from sensorlake.operators.cleaning import first_arrivals
-from sensorlake.operators.frames import with_computed
+from sensorlake.operators.frames import join_summary, with_computed
 from sensorlake.operators.quantiles import SORT_LIMIT, GroupMedian
 from sensorlake.operators.sequences import long_runs, with_surroundings
 from sensorlake.runtime import materialize, together
@@ -71,7 +71,7 @@ def sensor_gains(star: Star, sweeps: int, min_group_size: int, sort_limit: int =
     """
     places = named_places(star, "city")
     # The rows are shuffled twice per sweep, so they carry a number for their city in place of its three names.
-    cities = places.join(places.groupBy(*CITY).agg(F.min("location_id").alias("city_no")), list(CITY))
+    cities = join_summary(places, places.groupBy(*CITY).agg(F.min("location_id").alias("city_no")), CITY)
     rows = (
         outdoor_p_1(star)
         .join(materialize(cities.select("location_id", "city_no")), "location_id")

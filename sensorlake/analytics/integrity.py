@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.model import DIMENSIONS, FACTS, TABLES, TableSpec
 from sensorlake.operators.facts import with_missing_parent
 from sensorlake.operators.frames import stack
+from sensorlake.runtime import materialize
 from sensorlake.star import Star
 
 
@@ -17,7 +18,7 @@ class IntegrityError(RuntimeError):
 
 def key_report(star: Star) -> DataFrame:
     """Per table: its row_count, its repeated_rows beyond the first of each key, and its orphan_rows."""
-    ids = {spec: star[spec].select(*spec.key).distinct() for spec in DIMENSIONS}
+    ids = {spec: materialize(star[spec].select(*spec.key).distinct()) for spec in DIMENSIONS}
 
     def check(spec: TableSpec) -> DataFrame:
         keys = star[spec].groupBy(*spec.key).agg(F.count("*").alias("rows"))

@@ -77,8 +77,9 @@ def count_locations(star: Star, within: Slice, by: str) -> DataFrame:
 
 def active_sensor_types(star: Star, within: Slice) -> DataFrame:
     """The distinct (sensor_type, location_id) with particle facts in a slice."""
-    active = within.facts(star, CONCENTRATION).select("sensor_id", "location_id").distinct()
-    return active.join(star.sensors, "sensor_id").select("sensor_type", "location_id").distinct()
+    active = within.facts_in_time(star, CONCENTRATION).select("sensor_id", "location_id").distinct()
+    typed = active.join(within.locations(star), "location_id").join(star.sensors, "sensor_id")
+    return typed.select("sensor_type", "location_id").distinct()
 
 
 def particle_series(star: Star, within: Slice, limit: int) -> DataFrame:

@@ -12,6 +12,7 @@ from sensorlake.analytics.common import PARTICLES, location_levels, outdoor_p_1,
 from sensorlake.functions.sphere import EARTH_RADIUS_M, distance_m
 from sensorlake.operators.clusters import density_clusters
 from sensorlake.operators.components import with_component
+from sensorlake.operators.frames import join_summary
 from sensorlake.operators.neighbours import nearest_neighbours
 from sensorlake.runtime import pin
 from sensorlake.star import Star
@@ -50,7 +51,7 @@ def location_clusters(star: Star, radius_m: int, min_neighbours: int) -> DataFra
     members = pin(density_clusters(points, radius_m, min_neighbours).withColumnRenamed("id", "location_id"))
     clustered, isolated = members.dropna(subset="cluster_id"), members.where(F.col("cluster_id").isNull())
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return isolated.unionByName(clustered.join(sizes, "cluster_id"), allowMissingColumns=True)
+    return isolated.unionByName(join_summary(clustered, sizes, ["cluster_id"]), allowMissingColumns=True)
 
 
 def grid_daily_map(star: Star, cells_per_degree: Sequence[int]) -> DataFrame:

@@ -11,7 +11,7 @@ from sensorlake.functions.clock import hour_start
 from sensorlake.model import FACT_KEY, FACTS
 from sensorlake.operators.cleaning import READING_KEYS
 from sensorlake.operators.components import with_component
-from sensorlake.operators.frames import stack
+from sensorlake.operators.frames import join_summary, stack
 from sensorlake.operators.sequences import all_runs
 from sensorlake.runtime import pin
 from sensorlake.star import Star
@@ -89,13 +89,13 @@ def station_lineage(star: Star) -> DataFrame:
     postings = pin(reports(star).select("location_id", "sensor_id").distinct())
     # Linking every location of a sensor to its lowest connects them all without listing their pairs.
     homes = postings.groupBy("sensor_id").agg(F.min("location_id").alias("home"))
-    linked = postings.join(homes, "sensor_id").select("location_id", "home")
+    linked = join_summary(postings, homes, ["sensor_id"]).select("location_id", "home")
     locations = linked.groupBy("location_id").agg(F.count_if(F.col("location_id") == F.col("home")).alias("sensors"))
     members = with_component(locations, "location_id", linked, "lineage_id")
     totals = members.groupBy("lineage_id").agg(
         F.count("*").alias("location_count"), F.sum("sensors").alias("sensor_count")
     )
-    return members.join(totals, "lineage_id").select("location_id", "lineage_id", "location_count", "sensor_count")
+    return join_summary(members, totals, ["lineage_id"]).select("location_id", *totals.columns)
 
 
 def _numbered_hours(star: Star) -> DataFrame:

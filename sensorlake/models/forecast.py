@@ -45,7 +45,9 @@ def _steps(star: Star) -> DataFrame:
 
     facts = timed(outdoor_p_1(star), star, "ts").join(star.locations.select("location_id", "timezone"), "location_id")
     local_hour = F.hour(local_time(F.col("ts"), F.col("timezone")))
-    lagged = facts.withColumns({"level": F.log1p("p_1"), "local_hour": local_hour}).select(
+    # Left to itself, Spark would keep the partitioning of a shuffled join by location, in which one site can be huge.
+    series = facts.withColumn("local_hour", local_hour).repartition(*SERIES)
+    lagged = series.withColumn("level", F.log1p("p_1")).select(
         *SERIES,
         "time_id",
         "ts",

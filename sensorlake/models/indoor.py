@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.models.linear import FOLDS, LinearModel, fold_of, for_own_fold
+from sensorlake.operators.frames import join_summary
 from sensorlake.runtime import pin, together
 from sensorlake.star import Star
 
@@ -53,7 +54,7 @@ def _features(star: Star, min_hours: int) -> DataFrame:
     weather = facts.groupBy(*region_hour).agg(F.avg("temperature").alias("air"), F.avg("humidity").alias("dampness"))
     own_swing, weather_swing = F.stddev_pop("temperature") + 0.1, F.stddev_pop("air") + 0.1
     return (
-        facts.join(weather, region_hour)
+        join_summary(facts, weather, region_hour)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("hours"),

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import outdoor_p_1, timed
+from sensorlake.analytics.common import merged_means, outdoor_p_1, partial_means, timed
 from sensorlake.functions.clock import local_time
 from sensorlake.runtime import pin, together
 from sensorlake.star import Star
@@ -21,13 +21,15 @@ _STARTS = 4
 
 def daily_profiles(star: Star) -> DataFrame:
     """Per location that has all 24 local hours, the `profile`: its mean log(1 + p_1) by hour, less their own mean."""
-    facts = timed(outdoor_p_1(star), star, "ts").join(star.locations.select("location_id", "timezone"), "location_id")
+    levels = outdoor_p_1(star).withColumn("level", F.log1p("p_1"))
+    hours = levels.groupBy("location_id", "time_id").agg(*partial_means(["level"]))
+    zoned = timed(hours, star, "ts").join(star.locations.select("location_id", "timezone"), "location_id")
     local_hour = F.hour(local_time(F.col("ts"), F.col("timezone")))
     days = (
-        facts.groupBy("location_id", local_hour.alias("hour"))
-        .agg(F.avg(F.log1p("p_1")).alias("level"))
+        zoned.groupBy("location_id", local_hour.alias("hour"))
+        .agg(*merged_means(["level"]))
         .groupBy("location_id")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "level")))["level"].alias("levels"))
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "mean_level")))["mean_level"].alias("levels"))
         .where(F.size("levels") == HOURS)
     )
     centred = days.withColumn("mean", F.aggregate("levels", F.lit(0.0), lambda total, level: total + level) / HOURS)

@@ -2,7 +2,7 @@
 
 This is the large-star, small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
 which needs a number of passes that is polylogarithmic in the number of nodes. After each pass every task also
-contracts the edges that it happens to hold, which costs no shuffle and often saves several passes.
+merges the edges that it happens to hold into stars, which costs no shuffle and often saves several passes.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.frames import join_summary
 from sensorlake.runtime import pin
 
 _LINK = "node bigint, parent bigint"
@@ -28,9 +29,9 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) ->
 def _stars(edges: DataFrame) -> DataFrame:
     """A link to the lowest node of its component for every node but that one. A link always points downward."""
     ends = edges.columns
-    links = _contract(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
+    links = _merge_locally(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     while not _is_settled(links):
-        links = _contract(_small_star(_large_star(links)))
+        links = _merge_locally(_small_star(_large_star(links)))
     return links
 
 
@@ -41,20 +42,22 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at its parent's lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    joined = join_summary(links, grandparents, ["parent"], "left")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its other parents, to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_lowest_parents(links), "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    joined = join_summary(links, _lowest_parents(links), ["node"])
+    return joined.select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    return pin(links.where("node != parent").distinct().mapInArrow(_contract_partition, _LINK))
+def _merge_locally(links: DataFrame) -> DataFrame:
+    return pin(links.where("node != parent").distinct().mapInArrow(_merge_partition, _LINK))
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = list(batches)
     if not held:
         return
@@ -73,6 +76,5 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _is_settled(links: DataFrame) -> bool:
     """Whether every component is a star: a node that has a parent appears in that one link only."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
-    return ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links")).where(
-        "is_child = 1 AND links > 1"
-    ).isEmpty()
+    nodes = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    return nodes.where("is_child = 1 AND links > 1").isEmpty()

@@ -7,30 +7,31 @@ readings collapse into their hour, while the header line and each faulty line st
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import hour_key
-from sensorlake.model import FACT_KEY, MEASURE_NAMES
+from sensorlake.model import FACT_KEY, MEASURE_NAMES, MEASURES, Measure
 from sensorlake.operators import cleaning, sensor_files
 from sensorlake.operators.frames import with_computed
 
 _HEADER_LINE_NO = 0
 
 
-def digest_rows(files: DataFrame) -> DataFrame:
+def digest_rows(files: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """The rows behind a `Digest` of files (file_name, csv_text), whose names must be distinct."""
     judged = sensor_files.with_verdict(sensor_files.open_files(files))
     accepted = F.col("verdict.status") == sensor_files.ACCEPTED
     numbered = F.when(accepted, F.array_prepend("lines", "")).otherwise(F.array(F.lit("")))
     lines = judged.select("file_name", "slots", "verdict", F.posexplode(numbered).alias("line_no", "line"))
-    readings = cleaning.with_numbers(sensor_files.raw_fields(lines, cleaning.READING_KEYS))
-    readings = with_computed(readings, {"clean": cleaning.is_clean()})
+    readings = cleaning.with_numbers(sensor_files.raw_fields(lines, cleaning.READING_KEYS), measures)
+    readings = with_computed(readings, {"clean": cleaning.is_clean(measures)})
 
     clean, is_header = F.col("clean"), F.col("line_no") == _HEADER_LINE_NO
-    fault = F.struct(*(value.alias(name) for name, value in cleaning.first_fault().items()), "line")
+    fault = F.struct(*(value.alias(name) for name, value in cleaning.first_fault(measures).items()), "line")
     groups = {
         "location_id": F.when(clean, F.col("location_id")),
         "time_id": F.when(clean, hour_key(F.col("ts"))),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import hour_start, is_weekend
 from sensorlake.model import DIMENSIONS, LOCATION, TableSpec
 from sensorlake.operators import geocoding
-from sensorlake.operators.frames import first_per_key, stack
+from sensorlake.operators.frames import first_per_key, stack, unseen
 
 # The word in a file's name that marks an indoor sensor.
 INDOOR_MARK = "indoor"
@@ -37,9 +37,8 @@ def time_rows(rows: DataFrame) -> DataFrame:
 
 def new_sensors(first_records: DataFrame, known: DataFrame) -> DataFrame:
     """The sensors that files introduce beyond the `known` ids, each as its file with the lowest name describes it."""
-    offers = first_records.select("sensor_id", "sensor_type", "file_name")
-    unseen = offers.join(known.select("sensor_id"), "sensor_id", "left_anti")
-    return first_per_key(unseen, ["sensor_id"], ["file_name"]).select(
+    offers = first_per_key(first_records.select("sensor_id", "sensor_type", "file_name"), ["sensor_id"], ["file_name"])
+    return unseen(offers, known, ["sensor_id"]).select(
         "sensor_id", "sensor_type", F.col("file_name").contains(INDOOR_MARK).alias("is_indoor")
     )
 
@@ -50,9 +49,8 @@ def locate_new(first_records: DataFrame, known: DataFrame, boundaries: DataFrame
     Of a location's offers, the lowest file name among those with an address wins. Known locations are dropped before
     the spatial join, so its cost follows the growth of the network and not its size.
     """
-    offers = first_records.select("location_id", "lat", "lon", "file_name")
-    unseen = offers.join(known.select("location_id"), "location_id", "left_anti")
-    points = unseen.groupBy("location_id", "lat", "lon").agg(F.min("file_name").alias("file_name"))
+    offers = first_records.groupBy("location_id", "lat", "lon").agg(F.min("file_name").alias("file_name"))
+    points = unseen(offers, known, ["location_id"])
     placed = geocoding.with_place(points, boundaries).withColumn("has_address", geocoding.has_address())
     winners = first_per_key(placed, ["location_id"], [F.desc("has_address"), "file_name"]).select("*", "place.*")
     return winners.withColumnsRenamed({"lat": "latitude", "lon": "longitude"}).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import hour_key
 from sensorlake.model import FACT_KEY, FACTS, MEASURE_NAMES, TableSpec
-from sensorlake.operators.frames import stack
+from sensorlake.operators.frames import join_summary, stack
 
 FACT_ROW = {"fact_table": "string", **dict.fromkeys(FACT_KEY, "bigint"), **dict.fromkeys(MEASURE_NAMES, "double")}
 
@@ -69,7 +69,7 @@ def align(particles: DataFrame, climate: DataFrame) -> DataFrame:
     place_and_hour = ["location_id", "time_id"]
     particles = particles.withColumnRenamed("sensor_id", "particle_sensor_id")
     climate = climate.withColumnRenamed("sensor_id", "climate_sensor_id")
-    alone = climate.join(particles.select(*place_and_hour).distinct(), place_and_hour, "left_anti")
+    alone = join_summary(climate, particles.select(*place_and_hour).distinct(), place_and_hour, "left_anti")
     return stack([particles.join(climate, place_and_hour, "left"), alone])
 
 

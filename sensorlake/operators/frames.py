@@ -53,10 +53,28 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same key, in such a way that a hot key is split over many tasks.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle, and an aggregate that is already
+    partitioned by the key does not. So the summary, which is the small side, gives up its partitioning first.
+    """
+    return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
+
+
+def unseen(reduced: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `known` lacks, for rows that have been reduced to few per key.
+
+    Catalyst would move an anti join below that reduction, where a hot key is still whole. It leaves a left join alone.
+    """
+    marked = reduced.join(known.select(*key, F.lit(True).alias("_known")), list(key), "left")
+    return marked.where(F.col("_known").isNull()).drop("_known")
+
+
 def outranked(rows: DataFrame, key: str, rank: str) -> DataFrame:
     """The (key, rank) pairs for which the same key also comes with a lower rank."""
     contested = rows.groupBy(key).agg(F.min(rank).alias("_best"), F.count("*").alias("_rows")).where("_rows > 1")
-    return rows.select(key, rank).join(contested, key).where(F.col(rank) > F.col("_best")).select(key, rank)
+    return join_summary(rows.select(key, rank), contested, [key]).where(F.col(rank) > F.col("_best")).select(key, rank)
 
 
 def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:

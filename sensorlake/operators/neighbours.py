@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.sphere import AXES, arc_m, norm, position
-from sensorlake.operators.frames import top_per_key
+from sensorlake.operators.frames import join_summary, top_per_key
 from sensorlake.runtime import pin
 
 # A cube's side is 2 ** level metres. At the finest level all points of a cube are less than half a metre apart.
@@ -69,7 +69,7 @@ def _with_reach(placed: DataFrame, count: int, max_distance_m: int, top_level: i
     )
     to_far_corner = norm(F.greatest(F.col(a) - F.col(f"min_{a}"), F.col(f"max_{a}") - F.col(a)) for a in AXES)
     bound = F.when(F.col("size").isNotNull(), _whole_metres(to_far_corner))
-    bounded = members.join(full_cubes, "cube", "left").withColumn("bound", bound)
+    bounded = join_summary(members, full_cubes, ["cube"], "left").withColumn("bound", bound)
     return bounded.groupBy("id", *AXES).agg(
         F.least(F.min("bound"), F.lit(max_distance_m)).alias("reach"),
         F.min(F.when(F.col("bound") == 0, F.col("id_limit")).otherwise(_NO_LIMIT)).alias("id_limit"),

@@ -25,7 +25,7 @@ from sensorlake.sources.zone import Delivery
 def digested(lake: Lake, files: DataFrame) -> Iterator[Digest]:
     """Read and parse sensor files once, and keep their digest in shared storage for the length of a block."""
     with temporary_folder(lake.spark, "digest") as folder:
-        rows = digest_rows(files)
+        rows = digest_rows(files, lake.measures)
         with settings(files.sparkSession, SMALL_FILE_SETTINGS):
             rows.write.parquet(folder)
         yield Digest(lake.spark.read.schema(rows.schema).parquet(folder))

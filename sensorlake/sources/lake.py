@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.model import MEASURES, Measure
 from sensorlake.operators.cleaning import FAULT_COLUMNS
 from sensorlake.operators.facts import FACT_ROW
 from sensorlake.sources.staging import StagingArea
@@ -70,10 +73,14 @@ class Quarantine:
 
 
 class Lake:
-    """The stored state of one installation. `path` may be on any file system that all executors reach."""
+    """The stored state of one installation. `path` may be on any file system that all executors reach.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `measures` are the five measures with the plausible ranges by which its loads clean readings.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, measures: Sequence[Measure] = MEASURES):
         self.spark = spark
+        self.measures = measures
         self.path = path = path.rstrip("/")
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.manifests = Table(spark, f"{path}/manifests", MANIFEST, _BY_FOLDER, file_format="json")

@@ -209,7 +209,7 @@ class Table:
         """Size the files evenly: adaptive execution merges small partitions and splits one that is large."""
         if self.partition:
             return conform(self.partition.add_to(rows), self.columns).hint("rebalance", self.partition.name)
-        return conform(rows, self.columns).hint("rebalance")
+        return conform(rows, self.columns).hint("rebalance", next(iter(self.columns)))
 
     def _write(self, rows: DataFrame, version: int, label: str | None = None) -> list[_Part]:
         name = f"write=v{version:06d}-{uuid.uuid4().hex[:8]}"

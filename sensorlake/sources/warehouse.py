@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.model import FACTS, TABLES, TableSpec
 from sensorlake.operators.facts import stack_facts
-from sensorlake.operators.frames import first_per_key
+from sensorlake.operators.frames import first_per_key, unseen
 from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
 from sensorlake.star import Star
 
@@ -87,7 +87,6 @@ class Warehouse:
         `order` picks the winner among rows with one key; without it, keys must be distinct. For a fact table, `days`
         must cover all rows: only those days' stored keys are read.
         """
-        table, key = self.tables[spec], list(spec.key)
-        winners = first_per_key(rows, key, order) if order else rows
-        unseen = winners.join(table.read(days).select(*key), key, "left_anti")
-        table.append(unseen.withColumn("load_no", F.lit(table.version + 1)))
+        table = self.tables[spec]
+        winners = first_per_key(rows, spec.key, order) if order else rows
+        table.append(unseen(winners, table.read(days), spec.key).withColumn("load_no", F.lit(table.version + 1)))

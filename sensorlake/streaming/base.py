@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.functions.clock import as_instant, moment
 from sensorlake.model import RAW_READING, ddl
-from sensorlake.runtime import fixed_task_count, settings
+from sensorlake.runtime import BROADCAST_ROW_LIMIT, fixed_task_count, settings
 from sensorlake.sources.files import SMALL_FILE_SETTINGS
 from sensorlake.sources.table import Partition, Table
 
@@ -24,6 +24,8 @@ MAX_DELAY = timedelta(hours=72)
 BY_SETTLED = Partition("settled", "boolean")
 UNSETTLED = ("false",)
 
+_SALTS = 64
+
 
 class StreamJob(ABC):
     """Streaming queries that keep their checkpoints and their output under one `path`, and resume from there."""
@@ -121,6 +123,19 @@ def with_event_time(timely: DataFrame, name: str, columns: Sequence[str | Column
     return rows.withWatermark(name, f"{MAX_DELAY // timedelta(seconds=1) + 1} seconds")
 
 
+def look_up(readings: DataFrame, dimension: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Inner join of streaming readings with a static table that has one row per key.
+
+    Nothing splits a hot key at run time in a stream with state. So a table that is too large to broadcast is salted:
+    it is repeated, and each reading picks one of the copies.
+    """
+    if dimension.count() <= row_limit:
+        return readings.join(F.broadcast(dimension), key)
+    copies = dimension.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = readings.withColumn("salt", F.pmod(F.hash("file_name", "line_no"), F.lit(_SALTS)))
+    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def horizon(timely: DataFrame) -> Column | None:
     """The time at or before which no timely reading can follow a batch with `staged_at`; None if it is empty."""
     latest = timely.agg(F.max("staged_at")).first()[0]

@@ -7,13 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import CITY, named_places, outdoors
+from sensorlake.analytics.common import CITY, named_places, outdoor_sensors
 from sensorlake.functions.clock import from_instant, time_slice
 from sensorlake.operators.cleaning import clean_readings
 from sensorlake.runtime import pin
 from sensorlake.sources.table import Table, by_day_of
 from sensorlake.star import Star
-from sensorlake.streaming.base import TimelyReadingJob, with_event_time
+from sensorlake.streaming.base import TimelyReadingJob, look_up, with_event_time
 
 
 class CitySlidingMeans(TimelyReadingJob):
@@ -35,8 +35,9 @@ class CitySlidingMeans(TimelyReadingJob):
         self.output = Table(spark, f"{path}/windows", columns, by_day_of("window_start"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        particles = outdoors(clean_readings(raw.where(F.col("p1").isNotNull())), self._star)
-        placed = particles.join(named_places(self._star, "city"), "location_id")
+        particles = clean_readings(raw.where(F.col("p1").isNotNull()))
+        outdoor = look_up(particles, outdoor_sensors(self._star), "sensor_id")
+        placed = look_up(outdoor, named_places(self._star, "city"), "location_id")
         return (
             with_event_time(placed, "event_time", [*CITY, "p_1"])
             .groupBy(*CITY, F.window("event_time", f"{self._hours} hours", "1 hour"))

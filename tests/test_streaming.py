@@ -7,7 +7,7 @@ import pytest
 
 from sensorlake.sources.snapshot import Snapshot
 from sensorlake.streaming import episodes, feed, readings, windows
-from sensorlake.streaming.base import TimelyReadingJob
+from sensorlake.streaming.base import TimelyReadingJob, look_up
 from tests.support import assert_matches_sql, assert_same_rows, connect, write_snapshot
 
 START = datetime(2023, 3, 8)
@@ -83,3 +83,9 @@ def test_alerts_survive_a_stop_between_their_two_tables(spark, snapshot, tmp_pat
     job.run(feed.reading_stream(spark, inbox))
     assert_matches_sql(job.result(), "stream_particle_alerts", snapshot.folder)
     assert job.recent.read().count() < 1000
+
+
+def test_a_salted_lookup_equals_a_plain_join(snapshot):
+    sensors = snapshot.star.sensors.where("NOT is_indoor").select("sensor_id")
+    salted = look_up(snapshot.readings, sensors, "sensor_id", row_limit=0)
+    assert_same_rows(salted, snapshot.readings.join(sensors, "sensor_id"))
