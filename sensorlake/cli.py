@@ -75,7 +75,7 @@ def create_schema(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("snapshot", "--lake")
 def restore(spark: SparkSession, args: Namespace) -> None:
-    """Start a new lake from a snapshot."""
+    """Start a new lake from a snapshot. The lake goes on reading the snapshot's ledger and warehouse files."""
     parts = {"ledger": True, "waiting": True, "retired": True, "transformed": True}
     Snapshot(spark, args.snapshot).restore(TABLES, **parts, bundle=True, path=args.lake)
 

@@ -16,7 +16,7 @@ from sensorlake.operators.sensor_files import has_required_header
 from sensorlake.runtime import materialize, settings, spread
 from sensorlake.sources.archive import Archive
 from sensorlake.sources.files import SMALL_FILE_SETTINGS, decode_text
-from sensorlake.sources.lake import DOWNLOAD, MANIFEST, Lake
+from sensorlake.sources.lake import MANIFEST, Lake
 from sensorlake.sources.storage import temporary_folder
 
 STAGED, REJECTED, FAILED = STATUSES = ("staged", "rejected", "failed")
@@ -99,9 +99,8 @@ def _stage(lake: Lake, fetched: DataFrame, bundle: bool) -> DataFrame:
         answers = materialize(_judge(fetched), folder)
         accepted = answers.where(F.col("status") == STAGED).withColumn("origin", F.struct("url", "folder"))
         files = without(spread(accepted, "file_name"), outranked(accepted, "file_name", "origin"))
-        lake.staging.deliver(files, bundle)
-        stored = lake.downloads.append(answers.withColumn("run_no", F.lit(lake.downloads.version + 1)))
-    return stored.select(*DOWNLOAD)
+        delivery = lake.staging.deliver(files, bundle)
+        return lake.downloads.record(answers, delivery.name)
 
 
 def _judge(fetched: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def load_waiting_files(lake: Lake, boundaries: DataFrame) -> DataFrame:
         *_, tally = together(
             lake.spark,
             partial(insert_facts, lake.warehouse, offered.where(~is_orphan), ["file_name"]),
-            partial(lake.quarantine.orphan_facts.append, offered.where(is_orphan), batch.label),
+            partial(lake.quarantine.orphan_facts.record, offered.where(is_orphan), batch.label),
             partial(pin, tally),
         )
     lake.staging.retire(batch)

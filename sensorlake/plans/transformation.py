@@ -41,15 +41,15 @@ def quarantine_rejects(lake: Lake, digest: Digest, label: str) -> None:
     """Store the refused files and the dropped readings of a batch, each with its reason."""
     together(
         lake.spark,
-        lambda: lake.staging.refuse(label, digest.refused_files),
-        lambda: lake.quarantine.readings.append(digest.faulty_readings, label),
+        lambda: lake.staging.refused.record(digest.refused_files, label),
+        lambda: lake.quarantine.readings.record(digest.faulty_readings, label),
     )
 
 
 def place_locations(lake: Lake, records: DataFrame, known: DataFrame, boundaries: DataFrame, label: str) -> DataFrame:
     """The new locations that have an address. Those without one are reported, and tried again when they next appear."""
     located = pin(dimensions.locate_new(records, known, boundaries))
-    lake.quarantine.unplaced_locations.append(located.where(~F.col("has_address")), label)
+    lake.quarantine.unplaced_locations.record(located.where(~F.col("has_address")), label)
     return located.where("has_address")
 
 
@@ -109,7 +109,7 @@ def transform(lake: Lake, boundaries: DataFrame) -> DataFrame:
             lambda: write_measurements(lake, digest, batch.label),
             lambda: write_sensors(lake, digest.accepted_files, batch.label),
             lambda: quarantine_rejects(lake, digest, batch.label),
-            lambda: lake.file_outcomes.append(_outcomes(digest), batch.label),
+            lambda: lake.file_outcomes.record(_outcomes(digest), batch.label),
         )
     lake.staging.retire(batch)
     return outcomes

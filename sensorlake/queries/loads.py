@@ -44,7 +44,7 @@ def orphan_fact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore(TABLES, waiting=True, bundle=True)
     star_load.load_waiting_files(lake, snapshot.boundaries)
-    return lake.quarantine.orphan_facts.read()
+    return lake.quarantine.orphan_facts.read().drop("batch")
 
 
 def transform_and_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,10 +97,10 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Apply session settings for the length of a block. One that has its value already is left to whoever set it."""
+    before = {name: old for name, value in values.items() if (old := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:

@@ -11,12 +11,13 @@ from sensorlake.model import MEASURES, Measure
 from sensorlake.operators.cleaning import FAULT_COLUMNS
 from sensorlake.operators.facts import FACT_ROW
 from sensorlake.sources.staging import StagingArea
-from sensorlake.sources.table import Partition, Table
+from sensorlake.sources.table import Partition, Report, Table
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.sources.zone import TransformedZone
 
 MANIFEST = {"folder": "string", "url": "string", "file_name": "string"}
 DOWNLOAD = {**MANIFEST, "status": "string", "attempts": "int", "text_sha256": "string"}
+ORPHAN = {**FACT_ROW, "file_name": "string", "reason": "string"}
 FILE_OUTCOME = {
     "object_key": "string",
     "outcome": "string",
@@ -66,10 +67,10 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str):
         line = {"line_no": "bigint", "line": "string"}
         point = {"location_id": "bigint", "latitude": "double", "longitude": "double"}
-        self.readings = Table(spark, f"{path}/readings", {"file_name": "string", **line, **FAULT_COLUMNS})
-        self.unplaced_locations = Table(spark, f"{path}/unplaced_locations", {**point, "file_name": "string"})
-        self.malformed_rows = Table(spark, f"{path}/malformed", {"object_key": "string", **line, "fault": "string"})
-        self.orphan_facts = Table(spark, f"{path}/orphans", {**FACT_ROW, "file_name": "string", "reason": "string"})
+        self.readings = Report(spark, f"{path}/readings", {"file_name": "string", **line, **FAULT_COLUMNS})
+        self.unplaced_locations = Report(spark, f"{path}/unplaced_locations", {**point, "file_name": "string"})
+        self.malformed_rows = Report(spark, f"{path}/malformed", {"object_key": "string", **line, "fault": "string"})
+        self.orphan_facts = Report(spark, f"{path}/orphans", ORPHAN)
 
 
 class Lake:
@@ -84,9 +85,9 @@ class Lake:
         self.path = path = path.rstrip("/")
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.manifests = Table(spark, f"{path}/manifests", MANIFEST, _BY_FOLDER, file_format="json")
-        self.downloads = Table(spark, f"{path}/downloads", {**DOWNLOAD, "run_no": "int"})
+        self.downloads = Report(spark, f"{path}/downloads", DOWNLOAD)
         self.staging = StagingArea(spark, f"{path}/staging")
-        self.file_outcomes = Table(spark, f"{path}/file_outcomes", FILE_OUTCOME)
+        self.file_outcomes = Report(spark, f"{path}/file_outcomes", FILE_OUTCOME)
         self.zone = TransformedZone(spark, f"{path}/transformed")
         self.warehouse = Warehouse(spark, f"{path}/warehouse")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")

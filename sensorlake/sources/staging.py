@@ -31,7 +31,7 @@ from sensorlake.sources.files import (
     write_text_files,
 )
 from sensorlake.sources.storage import Folder, Journal
-from sensorlake.sources.table import Table
+from sensorlake.sources.table import Report
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,7 @@ WAITING_PREFIX, RETIRED_PREFIX = "files/new/", "files/processed/"
 MAX_LOOSE_FILES = 100_000
 
 _FILE_COLUMNS = {"delivery": "string", "file_name": "string", "csv_text": "string"}
+_REFUSAL = {"file_name": "string", "reason": "string", "missing_columns": "string"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -76,14 +77,10 @@ class StagingArea:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.refused = Table(
-            spark,
-            f"{path}/refused",
-            {"batch": "string", "file_name": "string", "reason": "string", "missing_columns": "string"},
-        )
+        self.refused = Report(spark, f"{path}/refused", _REFUSAL)
         self._journal = Journal(spark, f"{path}/journal")
 
-    def deliver(self, files: DataFrame, bundle: bool = False, retired: bool = False) -> None:
+    def deliver(self, files: DataFrame, bundle: bool = False, retired: bool = False) -> Delivery:
         """Stage files (file_name, csv_text) with distinct names, unchanged. A batch load sees all of them or none.
 
         They are bundled on request, and whenever they cannot be written, or are too many to be listed, one by one.
@@ -99,6 +96,7 @@ class StagingArea:
         (state.retired if retired else state.waiting).append(delivery)
         self._publish(state)
         log.info("Staged delivery %s", delivery.name)
+        return delivery
 
     def next_batch(self) -> Batch:
         """All deliveries that wait now."""
@@ -117,10 +115,6 @@ class StagingArea:
             for prefix, deliveries in ((WAITING_PREFIX, state.waiting), (RETIRED_PREFIX, state.retired))
         )
 
-    def refuse(self, label: str, files: DataFrame) -> None:
-        """Quarantine a batch's refused files (file_name, reason, missing_columns)."""
-        self.refused.append(files.withColumn("batch", F.lit(label)), label)
-
     def retire(self, batch: Batch) -> None:
         """Record that a batch's results are safe. Its files count as retired from now on, except the refused ones."""
         state = self._state()

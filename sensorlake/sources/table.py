@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
@@ -23,6 +24,9 @@ from sensorlake.sources.storage import Folder, Journal
 
 log = logging.getLogger(__name__)
 
+# The most folders that appends may pile up in one partition.
+MAX_PARTS = 100
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -158,6 +162,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None, progress: int | None = None) -> DataFrame:
         """Add rows and return them as stored. A retry with the same `label` takes the place of the earlier attempt."""
+        self._merge_fragments(label)
         contents = self._contents()
         added = self._write(self._balanced(rows), contents.version + 1, label)
         contents.parts = [part for part in contents.parts if label is None or part.label != label] + added
@@ -205,6 +210,13 @@ class Table:
         self._journal.publish(contents.version, asdict(contents))
         log.info("Committed version %d of %s", contents.version, self.path)
 
+    def _merge_fragments(self, label: str | None) -> None:
+        """Compact the partitions that many appends have split up, unless a retry is about to replace one of those."""
+        parts = self._contents().parts
+        fragmented = [value for value, count in Counter(part.value for part in parts).items() if count >= MAX_PARTS]
+        if fragmented and (label is None or all(part.label != label for part in parts)):
+            self.compact(fragmented if self.partition else None)
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Size the files evenly: adaptive execution merges small partitions and splits one that is large."""
         if self.partition:
@@ -243,3 +255,14 @@ class Table:
         if partitions is not None:
             return rows.where(among(set(partitions) - set(contents.base_hidden)))
         return rows.where(~among(contents.base_hidden)) if contents.base_hidden else rows
+
+
+class Report(Table):
+    """What each batch of a job found, such as its rejects, with the `batch` in a column of its own."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
+        super().__init__(spark, path, {**columns, "batch": "string"})
+
+    def record(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store a batch's rows, in place of any from an earlier attempt at it, and return them as stored."""
+        return self.append(rows.withColumn("batch", F.lit(batch)), label=batch).drop("batch")

@@ -13,7 +13,7 @@ from sensorlake.plans.loading import insert_facts
 from sensorlake.plans.star_load import check_parents, store_dimensions
 from sensorlake.plans.transformation import digested
 from sensorlake.runtime import materialize
-from sensorlake.sources.lake import Lake
+from sensorlake.sources.lake import ORPHAN, Lake
 from sensorlake.sources.storage import temporary_folder
 from sensorlake.sources.table import Table
 from sensorlake.streaming.base import StreamJob
@@ -33,7 +33,7 @@ class FileIngest(StreamJob):
         super().__init__(lake.spark, f"{lake.path}/ingest")
         self._lake = lake
         self._boundaries = boundaries
-        self.waiting_facts = Table(lake.spark, f"{self.path}/waiting_facts", lake.quarantine.orphan_facts.columns)
+        self.waiting_facts = Table(lake.spark, f"{self.path}/waiting_facts", ORPHAN)
 
     def ingest(self, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> DataFrame:
         """Load and retire what has arrived, or keep loading at an interval. Returns the facts that still wait."""

@@ -1,14 +1,29 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sensorlake.queries import catalog, sql
 from tests.support import assert_matches_sql
 
-QUERIES = catalog()
+QUERIES = {name: query for name, query in catalog().items() if sql.has_statement(name)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected queries run a few at a time, since on small tables each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, name, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, name, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -69,6 +69,14 @@ def test_retries_and_stopped_writes_leave_no_trace_in_the_rows_and_remove_no_fil
     assert in_use == {path.rpartition("/")[2] for path in table.read().inputFiles()} and len(in_use) == 2
 
 
+def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("sensorlake.sources.table.MAX_PARTS", 2)
+    for number, label in enumerate("abbc"):
+        table.append(frame(spark, COLUMNS, [(number, label)]), label, progress=number)
+    assert_same_rows(table.read().drop("day"), [(0, "a"), (2, "b"), (3, "c")])
+    assert len(table.read().inputFiles()) == 2 and table.progress == 3
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed_after_use(spark):
     with temporary_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)
@@ -116,7 +124,7 @@ def test_files_are_replaced_retired_and_requeued(spark, lake):
     assert dict(area.files(batch).collect()) == {"a": "first", "b": "second"}
 
     area.deliver(examples.files(spark, {"a": "meanwhile", "c": "meanwhile"}), bundle=True)
-    area.refuse(batch.label, frame(spark, "file_name string, reason string", [("b", "no_data")]))
+    area.refused.record(frame(spark, "file_name string, reason string", [("b", "no_data")]), batch.label)
     area.retire(batch)
     assert dict(area.listing().collect()) == {
         "files/new/a": "meanwhile",
