@@ -26,6 +26,8 @@ from sensorlake.streaming import episodes, feed, readings, windows
 from sensorlake.streaming.base import ReadingJob
 from sensorlake.streaming.ingest import FileIngest
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _LIVE_VIEWS: dict[str, Callable[[Lake, str], ReadingJob]] = {
@@ -84,7 +86,10 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Download the archive's files for a range of days and load them into the warehouse."""
     lake, boundaries = Lake(spark, args.lake), read_boundaries(spark, args.boundaries)
-    return star_load.run(lake, _archive(spark, args.archive), boundaries, args.start_date, args.end_date, args.bundle)
+    tally = star_load.run(lake, _archive(spark, args.archive), boundaries, args.start_date, args.end_date, args.bundle)
+    if pending := lake.ledger.pending().count():
+        log.warning("%d folders are incomplete and will be tried again by the next run", pending)
+    return tally
 
 
 @command("--lake", "--archive", "--start-date", "--end-date", "--bundle")
@@ -159,10 +164,11 @@ def refresh_summary(spark: SparkSession, args: Namespace) -> None:
 
 @command("--lake", "--days")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the warehouse into few, well sorted files."""
-    warehouse = Lake(spark, args.lake).warehouse
-    maintenance.compact_dimensions(warehouse)
-    maintenance.compact_facts(warehouse, args.days)
+    """Rewrite the warehouse into few, well sorted files, and bundle the retired sensor files."""
+    lake = Lake(spark, args.lake)
+    maintenance.compact_dimensions(lake.warehouse)
+    maintenance.compact_facts(lake.warehouse, args.days)
+    lake.staging.bundle_retired()
 
 
 @command("--lake")

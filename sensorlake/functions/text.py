@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_ALL = 2**31 - 2
 
 
 def file_name(path: Column) -> Column:
@@ -25,9 +26,8 @@ def header_line(text: Column) -> Column:
 
 def data_lines(text: Column) -> Column:
     """The non-empty lines after the first, each without a final carriage return."""
-    ended = F.concat(text, F.lit("\n"))
-    body = F.substr(ended, F.instr(ended, "\n"))
-    return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    lines = F.when(text.contains("\r"), F.split(text, r"\r?\n|\r\z")).otherwise(F.split(text, "\n"))
+    return F.array_remove(F.slice(lines, 2, _ALL), "")
 
 
 def split_quoted(line: Column) -> Column:

@@ -7,11 +7,12 @@ number. Observations are averaged per node first, so every kriging system has a
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import location_levels
@@ -27,6 +28,8 @@ _NODES_AROUND = 360 * NODES_PER_DEGREE
 _TILE, _MARGIN, _HOURS = 4, 2, 24
 # The offsets (north, east, hours) between the observations from which the covariance is estimated.
 _LAGS = ((0, 0, 0), (0, 0, 1), (0, 1, 0), (1, 0, 0), (0, 1, 1), (1, 0, 1), (0, 3, 0), (3, 0, 0), (0, 6, 0), (6, 0, 0))
+# What is assumed where the network is too thin to tell, and limits that keep the systems well conditioned.
+_DEFAULT_RANGE_KM, _MIN_VARIANCE, _MAX_PERSISTENCE = 200.0, 0.01, 0.99
 # The half width of a central 90 percent interval, in standard deviations.
 _Z_90 = 1.645
 _MAPPED = "lat_node bigint, lon_node bigint, time_id bigint, location_count bigint, level double, variance double"
@@ -111,7 +114,7 @@ def fit_covariance(observed: DataFrame) -> Covariance:
 def krige(observed: DataFrame, covariance: Covariance, reach_km: float) -> DataFrame:
     """The `level` and `variance` at each node and hour, from nearby observations of that hour and the one before."""
 
-    def tiles(node: str) -> list:
+    def tiles(node: str) -> list[Column]:
         return [F.floor((F.col(node) + shift) / _TILE) for shift in (-_MARGIN, _MARGIN)]
 
     def map_tile(key: tuple, table: pa.Table) -> pa.Table:
@@ -126,35 +129,42 @@ def krige(observed: DataFrame, covariance: Covariance, reach_km: float) -> DataF
     )
     # The rows are small and the work per row is large, so their size must not decide the number of tasks.
     key, tasks = ("lat_tile", "lon_tile", "day_no"), fixed_task_count(observed.sparkSession)
-    return shared.repartition(tasks, *key).groupBy(*key).applyInArrow(map_tile, _MAPPED)
+    mapped = shared.repartition(tasks, *key).groupBy(*key).applyInArrow(map_tile, _MAPPED)
+    return mapped.where(F.abs("lat_node") <= 90 * NODES_PER_DEGREE)
 
 
-def _match_moments(moments: dict) -> Covariance:
-    """Where the network is too thin to tell, half the variance goes to the field, with a range of 200 km."""
-    total = max(moments[0, 0, 0].product, 1e-2) if moments else 1e-2
-    field, range_km = total / 2, 200.0
-    apart = [row for (*_, hours), row in moments.items() if hours == 0 and row.km > 1 and row.product > 0]
-    if len(apart) >= 3:
-        km, product, pairs = np.array([(row.km, row.product, row.pairs) for row in apart]).T
-        slope, intercept = np.polyfit(km, np.log(product), 1, w=np.sqrt(pairs))
-        field, range_km = np.clip(np.exp(intercept), 0.1 * total, 0.9 * total), 1 / np.clip(-slope, 1 / 2000, 1 / 20)
+def _match_moments(moments: Mapping[tuple, Row]) -> Covariance:
+    """What neighbouring nodes share is the field; the rest of a node's own variance is local error."""
 
     def mean_product(*lags: tuple, default: float) -> float:
         found = [moments[lag].product for lag in lags if lag in moments]
         return max(sum(found) / len(found), 1e-9) if found else default
 
-    lagged, level = mean_product((0, 1, 1), (1, 0, 1), default=0.9), mean_product((0, 1, 0), (1, 0, 0), default=1.0)
-    persistence = min(lagged / level, 0.99)
+    total = max(mean_product((0, 0, 0), default=0.0), _MIN_VARIANCE)
+    field, range_km = _fit_decay([row for row in moments.values() if row.hours == 0], total)
+    an_hour_apart = mean_product((0, 1, 1), (1, 0, 1), default=_MAX_PERSISTENCE)
+    persistence = min(an_hour_apart / mean_product((0, 1, 0), (1, 0, 0), default=1.0), _MAX_PERSISTENCE)
     local_persistence = (mean_product((0, 0, 1), default=0.0) - persistence * field) / (total - field)
     return Covariance(
-        field_variance=float(field),
-        range_km=float(range_km),
+        field_variance=field,
+        range_km=range_km,
         field_persistence=persistence,
-        local_variance=float((total - field) / (moments[0, 0, 0].sparseness if moments else 1.0)),
-        local_persistence=float(np.clip(local_persistence, 0.0, 0.99)),
+        local_variance=(total - field) / (moments[0, 0, 0].sparseness if moments else 1.0),
+        local_persistence=min(max(local_persistence, 0.0), _MAX_PERSISTENCE),
     )
 
 
+def _fit_decay(moments: Sequence[Row], total: float) -> tuple[float, float]:
+    """The field's variance and range, from a line through the logarithm of the covariance against distance."""
+    apart = [(row.km, row.product, row.pairs) for row in moments if row.km > 1 and row.product > 0]
+    if len(apart) < 3:
+        return total / 2, _DEFAULT_RANGE_KM
+    km, product, pairs = np.array(apart).T
+    slope, intercept = np.polyfit(km, np.log(product), 1, w=np.sqrt(pairs))
+    decay = np.clip(-slope, 0.1 / _DEFAULT_RANGE_KM, 10 / _DEFAULT_RANGE_KM)
+    return float(np.clip(np.exp(intercept), 0.1 * total, 0.9 * total)), float(1 / decay)
+
+
 def _krige_tile(
     lat_tile: int, lon_tile: int, day_no: int, table: pa.Table, model: Covariance, reach_km: float
 ) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import logging
 import time
 import urllib.error
 import urllib.request
@@ -18,6 +19,8 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from sensorlake.operators.frames import first_per_key
 from sensorlake.runtime import pin
 
+log = logging.getLogger(__name__)
+
 # How often a url is requested before it counts as failed.
 MAX_ATTEMPTS = 5
 
@@ -115,7 +118,10 @@ class WebArchive:
 
     def pages(self, folders: DataFrame) -> DataFrame:
         fetched = self.fetch(folders.select("folder", F.concat(F.lit(self.root_url), "folder").alias("url")))
-        return pin(fetched.select("folder", F.make_valid_utf8(F.col("body").cast("string")).alias("html")))
+        pages = pin(fetched.select("folder", F.make_valid_utf8(F.col("body").cast("string")).alias("html")))
+        if unanswered := pages.where(F.col("html").isNull()).count():
+            log.warning("%d listing pages of %s did not answer; repeat the run for them", unanswered, self.root_url)
+        return pages
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         answer = [StructField("attempts", IntegerType()), StructField("body", BinaryType())]

@@ -95,6 +95,5 @@ class Lake:
 
     def tables(self) -> list[Table]:
         """Every stored table of the lake."""
-        parts = (self, self.ledger, self.staging, self.quarantine)
-        members = (member for part in parts for member in vars(part).values())
-        return [*self.warehouse.tables.values(), *(member for member in members if isinstance(member, Table))]
+        records = [self.ledger.entries, self.manifests, self.downloads, self.file_outcomes, self.staging.refused]
+        return [*records, *vars(self.quarantine).values(), *self.warehouse.tables.values(), self.daily_summary]

@@ -30,7 +30,7 @@ from sensorlake.sources.files import (
     read_text_files,
     write_text_files,
 )
-from sensorlake.sources.storage import Folder, Journal
+from sensorlake.sources.storage import ConcurrentWriteError, Folder, Journal
 from sensorlake.sources.table import Report
 
 log = logging.getLogger(__name__)
@@ -85,13 +85,7 @@ class StagingArea:
 
         They are bundled on request, and whenever they cannot be written, or are too many to be listed, one by one.
         """
-        folder = Folder(self.spark, f"{self.path}/files").uri
-        loose = not bundle and can_write_text_files(folder) and files.count() <= MAX_LOOSE_FILES
-        delivery = Delivery(f"{self._state().version + 1:08d}-{uuid.uuid4().hex[:8]}", loose)
-        rest = files.select("file_name", "csv_text")
-        if delivery.loose:
-            rest = write_text_files(rest, f"{folder}/{delivery.name}")
-        rest.withColumn("delivery", F.lit(delivery.name)).write.parquet(f"{self.path}/bundles/{delivery.name}")
+        delivery = self._write(files, bundle)
         state = self._state()
         (state.retired if retired else state.waiting).append(delivery)
         self._publish(state)
@@ -131,6 +125,17 @@ class StagingArea:
         state.waiting, state.retired = state.waiting + state.retired, []
         self._publish(state)
 
+    def bundle_retired(self) -> None:
+        """Copy the retired files that lie one by one into a bundle, so that a replay need not list them all."""
+        retired = self._state().retired
+        first = next((place for place, delivery in enumerate(retired) if delivery.loose), None)
+        if first is not None:
+            bundled, state = self._write(self._read(retired[first:]), bundle=True), self._state()
+            if state.retired[: len(retired)] != retired:
+                raise ConcurrentWriteError(f"Another job requeued the files of {self.path}.")
+            state.retired[first : len(retired)] = [bundled]
+            self._publish(state)
+
     def stream(self, files_per_batch: int) -> DataFrame:
         """The files (delivery, file_name, csv_text) as they arrive, apart from deliveries that are retired by now."""
 
@@ -151,6 +156,16 @@ class StagingArea:
         state.version += 1
         self._journal.publish(state.version, asdict(state))
 
+    def _write(self, files: DataFrame, bundle: bool) -> Delivery:
+        folder = Folder(self.spark, f"{self.path}/files").uri
+        loose = not bundle and can_write_text_files(folder) and files.count() <= MAX_LOOSE_FILES
+        delivery = Delivery(f"{self._state().version + 1:08d}-{uuid.uuid4().hex[:8]}", loose)
+        rest = files.select("file_name", "csv_text")
+        if loose:
+            rest = write_text_files(rest, f"{folder}/{delivery.name}")
+        rest.withColumn("delivery", F.lit(delivery.name)).write.parquet(f"{self.path}/bundles/{delivery.name}")
+        return delivery
+
     def _read(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """The files of the deliveries, less the refused and the replaced ones. Finding those reads only names."""
         if not deliveries:

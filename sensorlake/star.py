@@ -42,8 +42,10 @@ class Star:
         return self[TEMPERATURE]
 
     def register_views(self) -> None:
-        """Make the tables available to `spark.sql` under their names, and under the short names sensor, location,
-        time, concentration and temperature. The view `time` calls its columns timestamp, year and month."""
+        """Make the tables, as they are now, available to `spark.sql` under their names and their short labels.
+
+        The view `time` calls its columns timestamp, year and month.
+        """
         for spec in TABLES:
             rows = self[spec].select(*spec.columns)
             rows.createOrReplaceTempView(spec.name)

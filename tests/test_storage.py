@@ -8,6 +8,7 @@ import pytest
 from sensorlake.model import LOCATION, TIME
 from sensorlake.runtime import shared_folder
 from sensorlake.sources import staging
+from sensorlake.sources.files import write_text_files
 from sensorlake.sources.storage import ConcurrentWriteError, Journal, temporary_folder
 from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
 from sensorlake.sources.warehouse import TablesExistError
@@ -108,6 +109,13 @@ def test_any_text_is_staged_unchanged_under_any_name(spark, tmp_path):
     assert loose == {name: texts[name] for name in names[:2]}
 
 
+def test_tasks_that_write_files_can_be_repeated(spark, tmp_path):
+    left_over = write_text_files(examples.files(spark), f"file:{tmp_path}")
+    assert left_over.collect() == left_over.collect() == [("2023-04-08_dust_sensor_15.csv", "")]
+    written = {path.name: path.read_bytes().decode() for path in files_under(tmp_path)}
+    assert written == {name: text for name, text in examples.FILES.items() if text}
+
+
 def test_too_many_files_are_bundled(spark, lake, monkeypatch):
     monkeypatch.setattr(staging, "MAX_LOOSE_FILES", 2)
     lake.staging.deliver(examples.files(spark))
@@ -118,7 +126,7 @@ def test_too_many_files_are_bundled(spark, lake, monkeypatch):
 def test_files_are_replaced_retired_and_requeued(spark, lake):
     area = lake.staging
     area.deliver(examples.files(spark, {"a": "retired", "b": "retired"}), bundle=True, retired=True)
-    area.deliver(examples.files(spark, {"a": "first", "b": "first"}), bundle=True)
+    area.deliver(examples.files(spark, {"a": "first", "b": "first"}))
     area.deliver(examples.files(spark, {"b": "second"}), bundle=True)
     batch = area.next_batch()
     assert dict(area.files(batch).collect()) == {"a": "first", "b": "second"}
@@ -132,7 +140,9 @@ def test_files_are_replaced_retired_and_requeued(spark, lake):
         "files/processed/a": "first",
         "files/processed/b": "retired",
     }
+    area.bundle_retired()
     area.requeue()
+    assert not any(delivery.loose for delivery in area.next_batch().deliveries)
     assert dict(area.files().collect()) == {"a": "first", "b": "retired", "c": "meanwhile"}
 
 
