@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import CITY, named_places, outdoor_p_1
 from sensorlake.model import FACT_KEY, MEASURE_NAMES
-from sensorlake.operators.cleaning import first_arrivals
+from sensorlake.operators.cleaning import clean_readings, clean_readings_with, first_arrivals
 from sensorlake.operators.frames import join_summary, with_computed
 from sensorlake.operators.quantiles import SORT_LIMIT, GroupMedian
 from sensorlake.operators.sequences import long_runs, with_surroundings
@@ -18,9 +18,9 @@ from sensorlake.runtime import materialize, together
 from sensorlake.star import Star
 
 
-def stuck_runs(clean: DataFrame, min_readings: int, min_span: timedelta) -> DataFrame:
-    """The runs in which a sensor repeated one value of a measure often enough and for long enough."""
-    readings = first_arrivals(clean, MEASURE_NAMES)
+def stuck_runs(raw: DataFrame, min_readings: int, min_span: timedelta) -> DataFrame:
+    """The runs in which a sensor repeated one clean value of a measure often enough and for long enough."""
+    readings = first_arrivals(clean_readings(raw), MEASURE_NAMES)
     values = readings.unpivot(["sensor_id", "ts"], list(MEASURE_NAMES), "measure", "value").dropna(subset="value")
     return long_runs(values, ["sensor_id", "measure"], "value", min_readings, min_span).select(
         "sensor_id",
@@ -32,12 +32,12 @@ def stuck_runs(clean: DataFrame, min_readings: int, min_span: timedelta) -> Data
     )
 
 
-def spikes(clean: DataFrame, reach: int, min_jump: float, spreads: float) -> DataFrame:
-    """A Hampel filter: the p_1 readings that are far from the median of the `reach` readings on either side.
+def spikes(raw: DataFrame, reach: int, min_jump: float, spreads: float) -> DataFrame:
+    """A Hampel filter: the clean p_1 readings that are far from the median of the `reach` readings on either side.
 
     Far means by more than `min_jump`, and by more than `spreads` times the median absolute deviation among them.
     """
-    readings = first_arrivals(clean.where(F.col("p_1").isNotNull()), ["p_1"])
+    readings = first_arrivals(clean_readings_with(raw, "p_1"), ["p_1"])
     surrounded = with_surroundings(readings, ["sensor_id"], "p_1", reach)
     median = F.col("local_median")
     jump = F.abs(F.col("p_1") - median)

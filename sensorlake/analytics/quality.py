@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.network import sensor_days
 from sensorlake.functions import bits
+from sensorlake.functions.text import file_name
 from sensorlake.operators import cleaning
 from sensorlake.operators.frames import stack
 from sensorlake.operators.links import extract_links, named_sensor_days
@@ -39,7 +40,7 @@ def reconcile(pages: DataFrame, waiting_files: DataFrame, star: Star) -> DataFra
     """Per day, how many sensors' files the archive lists, and how many of them are loaded, waiting or missing."""
     sightings = {
         "offered": named_sensor_days(extract_links(pages.select("html")), F.col("href")),
-        "staged": named_sensor_days(waiting_files, F.col("file_name")),
+        "staged": named_sensor_days(waiting_files, file_name(F.col("file_name"))),
         "stored": sensor_days(star),
     }
     seen = (

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import PARTICLES, location_levels, timed
 from sensorlake.functions.clock import hour_start, local_time
-from sensorlake.operators.sequences import carry_forward
-from sensorlake.runtime import materialize
+from sensorlake.operators.cleaning import READING_KEYS, clean_readings_with
+from sensorlake.operators.sequences import as_of_join
 from sensorlake.star import Star
 
 SERIES = ("location_id", "sensor_id")
@@ -90,16 +90,12 @@ def fill_hourly_gaps(star: Star, max_gap_hours: int) -> DataFrame:
     )
 
 
-def with_latest_humidity(clean: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Every particle reading with the latest `humidity` at its location, if that is no older than `tolerance`.
+def with_latest_humidity(raw: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Every clean particle reading with the latest clean `humidity` at its location, if no older than `tolerance`.
 
-    The as-of lookup runs over each location's distinct instants, so any number of sensors at one site add no pairs.
-    Ties go to the lowest sensor, file and line.
+    Of several humidities for one instant, that of the lowest sensor, file and line counts.
     """
-    columns, instant = ("file_name", "line_no", "sensor_id", "location_id", "ts", "p_1"), ["location_id", "ts"]
-    readings = materialize(clean.where(F.coalesce("p_1", "humidity").isNotNull()).select(*columns, "humidity"))
-    candidate = F.when(F.col("humidity").isNotNull(), F.struct("sensor_id", "file_name", "line_no", "humidity"))
-    instants = readings.groupBy(*instant).agg(F.min(candidate)["humidity"].alias("humidity"))
-    latest = carry_forward(instants, ["location_id"], "humidity", tolerance).dropna(subset="humidity")
-    particles = readings.where(F.col("p_1").isNotNull()).select(*columns)
-    return particles.join(latest, instant, "left").select(*columns, "humidity", "humidity_ts")
+    particles = clean_readings_with(raw, "p_1").select("file_name", "line_no", *READING_KEYS, "p_1")
+    first = F.min(F.struct("sensor_id", "file_name", "line_no", "humidity"))["humidity"]
+    humidities = clean_readings_with(raw, "humidity").groupBy("location_id", "ts").agg(first.alias("humidity"))
+    return as_of_join(particles, humidities, ["location_id"], "humidity", tolerance)

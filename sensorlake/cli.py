@@ -19,6 +19,7 @@ from sensorlake.runtime import start_session
 from sensorlake.sources.archive import Archive, WebArchive
 from sensorlake.sources.boundaries import read_boundaries
 from sensorlake.sources.database import Database
+from sensorlake.sources.files import read_text_files
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.snapshot import Snapshot, open_star
 from sensorlake.sources.warehouse import TablesExistError
@@ -113,6 +114,13 @@ def transform(spark: SparkSession, args: Namespace) -> DataFrame:
     return outcomes.groupBy("outcome").count()
 
 
+@command("folder", "--lake")
+def import_transformed(spark: SparkSession, args: Namespace) -> None:
+    """Take CSV files in folders sensors, locations, time, concentration and temperature into the transformed zone."""
+    files = read_text_files(spark, [args.folder]).withColumnRenamed("path", "object_key")
+    Lake(spark, args.lake).zone.import_files(files)
+
+
 @command("--lake")
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the transformed zone into the warehouse."""

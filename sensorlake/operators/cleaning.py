@@ -67,6 +67,12 @@ def clean_readings(raw: DataFrame, measures: Sequence[Measure] = MEASURES) -> Da
     return with_numbers(keyed, measures).where(is_clean(measures)).drop(*map(text_column, measures))
 
 
+def clean_readings_with(raw: DataFrame, name: str) -> DataFrame:
+    """The clean readings that have the measure `name`. The others are skipped in the scan and never parsed."""
+    raw_name = next(measure.raw_name for measure in MEASURES if measure.name == name)
+    return clean_readings(raw.where(F.col(raw_name).isNotNull()))
+
+
 def faulty_readings(raw: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """Exactly the readings that `clean_readings` drops, as they came, with the `FAULT_COLUMNS`."""
     faulty = with_numbers(raw, measures).where(~is_clean(measures)).withColumns(first_fault(measures))

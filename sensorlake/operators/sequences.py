@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import time_slice
+from sensorlake.operators.frames import stack
 from sensorlake.runtime import pin
 
 SLICE = timedelta(hours=6)
@@ -71,26 +72,27 @@ def all_runs(rows: DataFrame, key: Sequence[str], value: str, width: timedelta =
     return joined.unionByName(numbered.select(*joined.columns))
 
 
-def carry_forward(rows: DataFrame, key: Sequence[str], value: str, tolerance: timedelta) -> DataFrame:
-    """Replace `value` by the latest non-null one at most `tolerance` earlier, and add that one's `<value>_ts`.
+def as_of_join(rows: DataFrame, series: DataFrame, key: Sequence[str], value: str, tolerance: timedelta) -> DataFrame:
+    """Add to rows the latest `value` of their key's series at most `tolerance` before their ts, and its `<value>_ts`.
 
-    A value near the end of a slice is copied into the next, so slices need nothing from each other.
+    Any number of rows may share a ts: the lookup is done once per distinct instant. A value near the end of a slice
+    is copied into the next, so slices need nothing from each other.
     """
     width, ts = 4 * max(tolerance, timedelta(minutes=15)), F.col("ts")
-    sliced, ordered, _ = in_slices(rows, key, width)
-    reached = time_slice(ts + F.lit(tolerance), width)
-    slices = F.sequence("slice", F.when(F.col(value).isNotNull(), reached).otherwise(F.col("slice")))
-    copies = sliced.select(*rows.columns, F.posexplode(slices).alias("copy_no", "slice"))
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = copies.withColumns(
-        {
-            "_ts": F.last(F.when(F.col(value).isNotNull(), ts), ignorenulls=True).over(so_far),
-            "_value": F.last(value, ignorenulls=True).over(so_far),
-        }
+    probes, in_slice, _ = in_slices(rows.select(*key, "ts").distinct(), key, width)
+    offers = series.select(
+        *key,
+        "ts",
+        F.struct(value, ts.alias(f"{value}_ts")).alias("offer"),
+        F.explode(F.sequence(time_slice(ts, width), time_slice(ts + F.lit(tolerance), width))).alias("slice"),
+    )
+    latest = (
+        stack([probes, offers])
+        .withColumn("latest", F.last("offer", ignorenulls=True).over(in_slice))
+        .where(F.col("offer").isNull() & (ts - F.col(f"latest.{value}_ts") <= F.lit(tolerance)))
+        .select(*key, "ts", "latest.*")
     )
-    is_recent = ts - F.col("_ts") <= F.lit(tolerance)
-    carried = {value: F.when(is_recent, F.col("_value")), f"{value}_ts": F.when(is_recent, F.col("_ts"))}
-    return latest.where("copy_no = 0").withColumns(carried).select(*rows.columns, f"{value}_ts")
+    return rows.join(latest, [*key, "ts"], "left").select(*rows.columns, value, f"{value}_ts")
 
 
 def _pieces(rows: DataFrame, key: Sequence[str], value: str, width: timedelta) -> DataFrame:

@@ -1,7 +1,8 @@
 """The transformed zone's file format: comma-separated rows of one warehouse table under a header.
 
-A file's folder says which table it holds, and its own header says where the columns are. Files come as rows
-(object_key, csv_text), and every data row of them is accounted for: typed, or marked with the `fault` it has.
+A file's folder says which table it holds, and its own header says where the columns are. A line break always ends a
+row, even between quotes. Files come as rows (object_key, csv_text), and every data row of them is accounted for: typed,
+or marked with the `fault` it has.
 """
 
 from __future__ import annotations

@@ -64,19 +64,19 @@ def sensor_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_humidity_for_particles(spark: SparkSession, data_dir: str, tolerance_minutes: int = 30) -> DataFrame:
     """Every particle reading with the most recent humidity measured at its location."""
-    return series.with_latest_humidity(_clean(spark, data_dir), timedelta(minutes=tolerance_minutes))
+    return series.with_latest_humidity(Snapshot(spark, data_dir).readings, timedelta(minutes=tolerance_minutes))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_readings: int = 12, min_minutes: int = 60) -> DataFrame:
     """The long runs in which a sensor repeats one value."""
-    return faults.stuck_runs(_clean(spark, data_dir), min_readings, timedelta(minutes=min_minutes))
+    return faults.stuck_runs(Snapshot(spark, data_dir).readings, min_readings, timedelta(minutes=min_minutes))
 
 
 def reading_spikes(
     spark: SparkSession, data_dir: str, reach: int = 5, min_jump: float = 10.0, spreads: float = 6.0
 ) -> DataFrame:
     """Particle readings that are plausible but far from their neighbours in time."""
-    return faults.spikes(_clean(spark, data_dir), reach, min_jump, spreads)
+    return faults.spikes(Snapshot(spark, data_dir).readings, reach, min_jump, spreads)
 
 
 def approx_measure_quantiles(

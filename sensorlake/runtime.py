@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -38,7 +39,7 @@ def start_session(master: str | None = None, overrides: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach: `spark.checkpoint.dir`.
 
-    Only a single-machine session that leaves the setting unset gets a temporary folder instead.
+    Only a single-machine session that leaves the setting unset gets a temporary folder, until the program ends.
     """
     context = spark.sparkContext
     configured, in_use = (spark.conf.get("spark.checkpoint.dir", None) or "").rstrip("/"), context.getCheckpointDir()
@@ -49,7 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
     if in_use is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="sensorlake-")).as_uri())
+        own_folder = tempfile.TemporaryDirectory(prefix="sensorlake-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(Path(own_folder.name).as_uri())
     return context.getCheckpointDir()
 
 

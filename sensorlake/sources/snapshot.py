@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.text import file_name
 from sensorlake.model import FACTS, RAW_READING, TABLES, TableSpec, ddl
 from sensorlake.runtime import scratch_folder, spread
 from sensorlake.sources.archive import RecordedArchive
@@ -104,7 +103,8 @@ class Snapshot:
 
     def _staged_under(self, prefix: str) -> DataFrame:
         files = self.staged_files.where(F.col("object_key").startswith(prefix))
-        return spread(files.select(file_name(F.col("object_key")).alias("file_name"), "csv_text"), "file_name")
+        name = F.substr("object_key", F.lit(len(prefix) + 1))
+        return spread(files.select(name.alias("file_name"), "csv_text"), "file_name")
 
     def _warehouse_table(self, spec: TableSpec) -> DataFrame:
         rows = self.table(spec.name)

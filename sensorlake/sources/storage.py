@@ -93,7 +93,7 @@ class Journal:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new scratch folder for the length of a block. It is the only kind of path that this library removes."""
+    """A new scratch folder for the length of a block. It is made here, and removed when the block ends."""
     folder = Folder(spark, scratch_folder(spark, purpose))
     try:
         yield folder.uri

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # The most folders that appends may pile up in one partition.
 MAX_PARTS = 100
+# What Spark calls the folder of rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which `rows` would fall: one value per folder, however many rows there are."""
         values = self.partition.add_to(rows).select(self.partition.name).distinct()
-        return sorted(row[0] for row in values.dropna().select(F.col(self.partition.name).cast("string")).collect())
+        texts = values.select(F.col(self.partition.name).cast("string")).fillna(_NULL_PARTITION)
+        return sorted(row[0] for row in texts.collect())
 
     def partitions_written_since(self, version: int) -> list[str] | None:
         """The partitions written after a version, or None if the table has since been replaced as a whole."""
@@ -249,7 +252,7 @@ class Table:
             return rows
 
         def among(values: Collection[str]) -> Column:
-            return F.col(self.partition.name).isin([F.lit(value).cast(self.partition.kind) for value in values])
+            return F.col(self.partition.name).isin([F.lit(value).try_cast(self.partition.kind) for value in values])
 
         rows = self.partition.add_to(rows)
         if partitions is not None:

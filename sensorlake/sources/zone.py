@@ -39,6 +39,8 @@ class Delivery:
 
 
 class TransformedZone:
+    """Deliveries are named in the order of their writing, so the lowest key of two is that of the earlier file."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -46,6 +48,7 @@ class TransformedZone:
         self._lock = threading.Lock()
 
     def waiting(self) -> list[Delivery]:
+        """The deliveries with anything left to load, oldest first."""
         return [Delivery(**entry) for entry in self._journal.latest()[1].get("waiting", [])]
 
     def deliver(self, tables: Mapping[TableSpec, DataFrame], label: str | None = None) -> Delivery:
@@ -135,5 +138,5 @@ class TransformedZone:
 def _layout(spec: TableSpec) -> dict[str, str]:
     """The format's header, then what else it takes to read the rows back whole. A load ignores those columns."""
     columns = file_columns(spec)
-    further = [name for name in spec.columns if name not in columns.values()] + ["file_name"] * (spec in FACTS)
-    return {**columns, **{name: name for name in further}}
+    carried = [*spec.columns, "file_name"] if spec in FACTS else spec.columns
+    return {**columns, **{name: name for name in carried if name not in columns.values()}}

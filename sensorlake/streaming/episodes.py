@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import time_slice
 from sensorlake.operators.alerts import AlertRule, find_alerts, merge_sessions
-from sensorlake.operators.cleaning import clean_readings
+from sensorlake.operators.cleaning import clean_readings_with
 from sensorlake.operators.frames import stack
 from sensorlake.runtime import pin
 from sensorlake.sources.table import Table
@@ -63,7 +63,7 @@ class ParticleAlerts(TimelyReadingJob):
         self.recent = Table(spark, f"{path}/recent", {"sensor_id": "bigint", "ts": "timestamp_ntz", "p_1": "double"})
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return clean_readings(raw.where(F.col("p1").isNotNull())).select("sensor_id", "ts", "p_1", "staged_at")
+        return clean_readings_with(raw, "p_1").select("sensor_id", "ts", "p_1", "staged_at")
 
     def is_done(self, batch_id: int) -> bool:
         return has_applied(self.recent, batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import CITY, named_places, outdoor_sensors
 from sensorlake.functions.clock import from_instant, time_slice
-from sensorlake.operators.cleaning import clean_readings
+from sensorlake.operators.cleaning import clean_readings_with
 from sensorlake.runtime import pin
 from sensorlake.sources.table import Table, by_day_of
 from sensorlake.star import Star
@@ -35,8 +35,7 @@ class CitySlidingMeans(TimelyReadingJob):
         self.output = Table(spark, f"{path}/windows", columns, by_day_of("window_start"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        particles = clean_readings(raw.where(F.col("p1").isNotNull()))
-        outdoor = look_up(particles, outdoor_sensors(self._star), "sensor_id")
+        outdoor = look_up(clean_readings_with(raw, "p_1"), outdoor_sensors(self._star), "sensor_id")
         placed = look_up(outdoor, named_places(self._star, "city"), "location_id")
         return (
             with_event_time(placed, "event_time", [*CITY, "p_1"])
@@ -75,15 +74,15 @@ class ParticleClimatePairs(TimelyReadingJob):
         ts, tolerance = F.col("ts"), F.lit(self._tolerance)
         width = max(2 * self._tolerance, timedelta(minutes=1))
 
-        def side(name: str, measure: str, *columns: str) -> DataFrame:
-            own = [F.col("sensor_id").alias(f"{name}_sensor_id"), ts.alias(f"{name}_ts"), *columns]
-            clean = clean_readings(raw.where(F.col(measure).isNotNull()))
+        def side(name: str, measure: str, *others: str) -> DataFrame:
+            own = [F.col("sensor_id").alias(f"{name}_sensor_id"), ts.alias(f"{name}_ts"), measure, *others]
+            clean = clean_readings_with(raw, measure)
             return with_event_time(clean, f"{name}_time", [F.col("location_id").alias(f"{name}_location"), *own])
 
-        particles = side("particle", "p1", "p_1").withColumn("particle_slice", time_slice(F.col("particle_ts"), width))
+        particles = side("particle", "p_1").withColumn("particle_slice", time_slice(F.col("particle_ts"), width))
         earliest, latest = F.col("climate_ts") - tolerance, F.col("climate_ts") + tolerance
         reached = F.explode(F.sequence(time_slice(earliest, width), time_slice(latest, width)))
-        climate = side("climate", "temperature", "temperature", "humidity").withColumn("climate_slice", reached)
+        climate = side("climate", "temperature", "humidity").withColumn("climate_slice", reached)
         matches = (
             (F.col("particle_location") == F.col("climate_location"))
             & (F.col("particle_slice") == F.col("climate_slice"))

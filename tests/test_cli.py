@@ -3,6 +3,7 @@ import gzip
 import pytest
 
 from sensorlake import cli
+from sensorlake.model import SENSOR
 from tests import examples
 from tests.support import assert_same_rows
 
@@ -32,6 +33,27 @@ def test_from_a_folder_of_files_to_an_answer(spark, lake, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 5
 
 
+def test_transformed_files_from_elsewhere_are_loaded_and_exported_once(loaded_lake, tmp_path):
+    texts = {
+        "sensors/20.csv": "sensor_id,sensor_type,is_indoor\n20,NEW,True\n",
+        "temperature/batch.csv": "sensor_id,temperature,location_id,time_id\n20,-7.5,328,72456\n20,1.0,328\n",
+    }
+    for key, text in texts.items():
+        (tmp_path / "files" / key).parent.mkdir(parents=True)
+        (tmp_path / "files" / key).write_text(text)
+    cli.main(["import-transformed", str(tmp_path / "files"), "--lake", loaded_lake.path])
+    cli.main(["load", "--lake", loaded_lake.path])
+    added = ("temperature", 328, 72456, 20, -7.5, None, None, None, None)
+    assert_same_rows(examples.stored_facts(loaded_lake), [*examples.FACT_ROWS, added])
+    malformed = loaded_lake.quarantine.malformed_rows.read().select("line", "fault")
+    assert_same_rows(malformed, [("20,1.0,328", "field_count")])
+
+    for _ in range(2):
+        cli.main(["export-dimensions", "--lake", loaded_lake.path])
+    exported = loaded_lake.zone.read_rows(loaded_lake.zone.waiting(), SENSOR)
+    assert_same_rows(exported, [*examples.SENSOR_ROWS, (20, "NEW", True)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -58,13 +58,15 @@ def test_surroundings(spark, width):
     assert_same_rows(sequences.with_surroundings(as_frame(spark, series), ["sensor_id"], "p_1", 5, width), expected)
 
 
-def test_carry_forward(spark):
+def test_as_of_join(spark):
     series, tolerance, expected = make_series([None, None, 1.0, 2.0]), timedelta(minutes=30), []
     for sensor, readings in series.items():
         for ts, _ in readings:
             recent = [(value, at) for at, value in readings if value is not None and ts - tolerance <= at <= ts]
-            expected.append((sensor, ts, *(recent[-1] if recent else (None, None))))
-    assert_same_rows(sequences.carry_forward(as_frame(spark, series), ["sensor_id"], "p_1", tolerance), expected)
+            expected += [(sensor, ts, *(recent[-1] if recent else (None, None)))] * 2
+    rows = as_frame(spark, series)
+    joined = sequences.as_of_join(rows.union(rows).drop("p_1"), rows.dropna(), ["sensor_id"], "p_1", tolerance)
+    assert_same_rows(joined, expected)
 
 
 @pytest.mark.parametrize(("width", "streak"), [(WIDTHS[0], 3), (WIDTHS[1], 3), (WIDTHS[0], 5), (WIDTHS[1], 1)])
