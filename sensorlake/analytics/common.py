@@ -16,6 +16,8 @@ from sensorlake.star import Star
 CITY = ("country", "state", "city")
 MONTH = ("cal_year", "cal_month")
 PARTICLES = ("p_1", "p_2")
+REGION = ("lat_cell", "lon_cell")
+SERIES = ("location_id", "sensor_id")
 
 
 def outdoor_sensors(star: Star) -> DataFrame:
@@ -41,6 +43,12 @@ def named_places(star: Star, *required: str) -> DataFrame:
     return places
 
 
+def regions(star: Star, degrees: int) -> DataFrame:
+    """The cell of each location on a square grid."""
+    lat_cell, lon_cell = (F.floor(F.col(name) / degrees).cast("int") for name in ("latitude", "longitude"))
+    return star.locations.select("location_id", lat_cell, lon_cell).toDF("location_id", *REGION)
+
+
 def outdoor_p_1(star: Star) -> DataFrame:
     """The particle facts of outdoor sensors that have a p_1."""
     return outdoors(star.concentration.where(F.col("p_1").isNotNull()), star)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import PARTICLES, location_levels, outdoor_p_1, outdoors, timed
+from sensorlake.analytics.common import PARTICLES, location_levels, outdoor_p_1, outdoors, regions, timed
 from sensorlake.functions.sphere import EARTH_RADIUS_M, distance_m
 from sensorlake.operators.clusters import density_clusters
 from sensorlake.operators.components import with_component
@@ -135,11 +135,7 @@ def neighbour_outliers(star: Star, neighbours: DataFrame, min_neighbours: int, f
 
 def pollution_plumes(star: Star, threshold: float) -> DataFrame:
     """Connected patches, through space and time, of one-degree cells whose hourly outdoor p_1 is above a threshold."""
-    cells = star.locations.select(
-        "location_id",
-        F.floor("latitude").cast("int").alias("lat_cell"),
-        F.floor("longitude").cast("int").alias("lon_cell"),
-    )
+    cells = regions(star, degrees=1)
     hour, lat, lon = F.col("time_id"), F.col("lat_cell"), F.col("lon_cell")
     levels = outdoor_p_1(star).join(cells, "location_id").groupBy(hour, lat, lon).agg(F.avg("p_1").alias("p_1"))
     high = pin(timed(levels.where(F.col("p_1") > threshold), star, "ts").withColumn("node", _cell_hour(hour, lat, lon)))

@@ -10,14 +10,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import PARTICLES, location_levels, timed
+from sensorlake.analytics.common import PARTICLES, SERIES, location_levels, timed
 from sensorlake.functions.clock import hour_start, local_time
 from sensorlake.operators.cleaning import READING_KEYS, clean_readings_with
 from sensorlake.operators.sequences import as_of_join
 from sensorlake.star import Star
 
-SERIES = ("location_id", "sensor_id")
-
 
 def limit_exceedance_days(star: Star, limit: float, min_hours: int) -> DataFrame:
     """Per location and local year: the local days with enough hours, and how many had a mean p_1 above the limit."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import PARTICLES
-from sensorlake.model import FACT_KEY, FACTS
-from sensorlake.operators.frames import stack
+from sensorlake.analytics.common import PARTICLES, REGION, SERIES, regions
+from sensorlake.model import FACTS, TableSpec
+from sensorlake.operators.frames import join_summary, stack
 from sensorlake.operators.quantiles import GroupMedian, exact_quantiles
 from sensorlake.runtime import pin
 from sensorlake.star import Star
@@ -17,11 +17,14 @@ SYMPTOMS = ("bias", "drift", "noise", "stuck")
 _REGION_DEGREES = 2
 _MIN_PEERS = 3
 _MIN_HOURS = 6
+_MIN_JUMP = 1e-3
 _QUARTILES = {"lower": 0.25, "typical": 0.5, "upper": 0.75}
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# The least spread that is assumed, for a symptom that nearly all sensors share, such as never being stuck.
+# The least spread that is assumed for noise and stuck values, and for the offsets of each measure: in °C, percent, Pa
+# and as logarithms. Without it, a network that agrees very well would flag differences that do not matter.
 _MIN_SPREAD = 0.05
+_MIN_OFFSET_SPREAD = {"temperature": 0.5, "humidity": 2.0, "pressure": 100.0, "p_1": 0.1, "p_2": 0.1}
 
 
 def fault_scores(star: Star, threshold: float) -> DataFrame:
@@ -40,10 +43,11 @@ def fault_scores(star: Star, threshold: float) -> DataFrame:
     described = ["sensor_id", "day", "measure", "is_indoor"]
     symptoms = pin(_symptoms(star)).unpivot(described, list(SYMPTOMS), "symptom", "size")
     normal = exact_quantiles(symptoms, kind, "size", _QUARTILES)
-    spread = F.greatest((F.col("upper") - F.col("lower")) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
+    is_offset = F.col("symptom").isin("bias", "drift")
+    floors = (F.when(is_offset & (F.col("measure") == name), least) for name, least in _MIN_OFFSET_SPREAD.items())
+    spread = F.greatest((F.col("upper") - F.col("lower")) / _NORMAL_IQR, F.lit(_MIN_SPREAD), *floors)
     deviation = (F.col("size") - F.col("typical")) / spread
-    either_way = F.col("symptom").isin("bias", "drift")
-    score = F.when(either_way, F.abs(deviation)).when(deviation < 0, 0.0).otherwise(deviation)
+    score = F.when(is_offset, F.abs(deviation)).when(deviation < 0, 0.0).otherwise(deviation)
     # One row per measure, placement and symptom: forty at most.
     scored = symptoms.join(F.broadcast(normal), kind, "left").withColumn("score", score)
 
@@ -57,38 +61,47 @@ def fault_scores(star: Star, threshold: float) -> DataFrame:
     )
 
 
-def _hourly_values(star: Star) -> DataFrame:
-    """One row per fact and measure, with its region. Particle values are logarithms, as their errors are factors."""
-    values = stack(star[spec].unpivot([*FACT_KEY, "day"], spec.attributes, "measure", "value") for spec in FACTS)
-    regions = star.locations.select(
-        "location_id", *(F.floor(F.col(name) / _REGION_DEGREES).alias(name) for name in ("latitude", "longitude"))
-    )
-    scaled = F.when(F.col("measure").isin(*PARTICLES), F.log1p("value")).otherwise(F.col("value"))
-    return (
-        values.withColumn("value", scaled)
-        .dropna(subset="value")
-        .join(regions, "location_id")
-        .join(star.sensors.select("sensor_id", "is_indoor"), "sensor_id")
-    )
+def _symptoms(star: Star) -> DataFrame:
+    """Offsets are taken from the region's hourly mean, which is cheap, and then from the median of the region's daily
+    offsets, so that a faulty sensor's pull on that mean is not held against its neighbours."""
+    days = pin(stack(_daily_behaviour(star, spec) for spec in FACTS))
+    compared = days.where(F.col("offset").isNotNull())
+    peers = GroupMedian(compared, [*REGION, "day", "measure", "is_indoor"])
+    centred = stack([peers.add(compared, F.col("offset"), "consensus"), days.where(F.col("offset").isNull())])
+    bias = F.when(F.col("group_size") >= _MIN_PEERS, F.col("offset") - F.col("consensus"))
+    earlier_days = Window.partitionBy(*SERIES, "measure").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return centred.withColumn("bias", bias).withColumn("drift", F.col("bias") - F.avg("bias").over(earlier_days))
 
 
-def _symptoms(star: Star) -> DataFrame:
-    values = _hourly_values(star)
-    peers = GroupMedian(values, ["latitude", "longitude", "time_id", "measure", "is_indoor"])
-    series = ("sensor_id", "location_id", "measure", "is_indoor")
-    ordered = Window.partitionBy(*series).orderBy("time_id")
-    follows_on = F.lag("time_id").over(ordered) == F.col("time_id") - 1
-    hours = peers.add(values, F.col("value"), "consensus").select(
-        *series,
-        "day",
-        F.when(F.col("group_size") >= _MIN_PEERS, F.col("value") - F.col("consensus")).alias("offset"),
-        F.when(follows_on, F.abs(F.col("value") - F.lag("value").over(ordered))).alias("jump"),
+def _daily_behaviour(star: Star, spec: TableSpec) -> DataFrame:
+    """Per series, day and measure: its mean `offset` from the region, and its `noise` and `stuck` share.
+
+    Particle values count as logarithms, since their errors are factors.
+    """
+    region_hour = [*REGION, "time_id", "is_indoor"]
+    facts = (
+        star[spec]
+        .withColumns({name: F.log1p(name) for name in spec.attributes if name in PARTICLES})
+        .join(regions(star, _REGION_DEGREES), "location_id")
+        .join(star.sensors.select("sensor_id", "is_indoor"), "sensor_id")
     )
-    has_jumps = F.count("jump") >= _MIN_HOURS
-    days = hours.groupBy(*series, "day").agg(
-        F.when(F.count("offset") >= _MIN_HOURS, F.avg("offset")).alias("bias"),
-        F.when(has_jumps, F.log(F.avg("jump") + 1e-3)).alias("noise"),
-        F.when(has_jumps, F.avg((F.col("jump") == 0).cast("double"))).alias("stuck"),
+    means = facts.groupBy(*region_hour).agg(*(F.avg(name).alias(f"mean_{name}") for name in spec.attributes))
+    ordered = Window.partitionBy(*SERIES).orderBy("time_id")
+    follows_on = F.lag("time_id").over(ordered) == F.col("time_id") - 1
+    hours = join_summary(facts, means, region_hour).withColumns(
+        {f"previous_{name}": F.when(follows_on, F.lag(name).over(ordered)) for name in spec.attributes}
     )
-    earlier_days = Window.partitionBy(*series).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return days.withColumn("drift", F.col("bias") - F.avg("bias").over(earlier_days))
+
+    def behaviour(name: str) -> Column:
+        jump = F.abs(F.col(name) - F.col(f"previous_{name}"))
+        has_jumps = F.count(jump) >= _MIN_HOURS
+        described = F.struct(
+            F.when(F.count(name) >= _MIN_HOURS, F.avg(F.col(name) - F.col(f"mean_{name}"))).alias("offset"),
+            F.when(has_jumps, F.log(F.avg(jump) + _MIN_JUMP)).alias("noise"),
+            F.when(has_jumps, F.avg((jump == 0).cast("double"))).alias("stuck"),
+        )
+        return described.alias(name)
+
+    sensor_day = [*SERIES, *REGION, "is_indoor", "day"]
+    days = hours.groupBy(*sensor_day).agg(*map(behaviour, spec.attributes))
+    return days.unpivot(sensor_day, spec.attributes, "measure", "found").select(*sensor_day, "measure", "found.*")

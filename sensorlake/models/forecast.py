@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import outdoor_p_1, timed
-from sensorlake.analytics.series import SERIES
+from sensorlake.analytics.common import SERIES, outdoor_p_1, timed
 from sensorlake.functions.clock import local_time, moment
 from sensorlake.models.linear import fit_ridge, from_log_level
 from sensorlake.runtime import materialize

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.analytics.common import REGION, regions
 from sensorlake.models.linear import FOLDS, LinearModel, fold_of, for_own_fold
 from sensorlake.operators.frames import join_summary
 from sensorlake.runtime import pin, together
@@ -46,11 +47,8 @@ def indoor_scores(star: Star, min_hours: int) -> DataFrame:
 def _features(star: Star, min_hours: int) -> DataFrame:
     """A room is warmer, drier and steadier than the weather around it, and follows it less. The weather is the mean of
     all sensors in a region, whatever their flags, so that no label finds its way into a feature."""
-    regions = star.locations.select(
-        "location_id", *(F.floor(F.col(name) / _REGION_DEGREES).alias(name) for name in ("latitude", "longitude"))
-    )
-    facts = star.temperature.where(F.col("temperature").isNotNull()).join(regions, "location_id")
-    region_hour = ["latitude", "longitude", "time_id"]
+    facts = star.temperature.where(F.col("temperature").isNotNull()).join(regions(star, _REGION_DEGREES), "location_id")
+    region_hour = [*REGION, "time_id"]
     weather = facts.groupBy(*region_hour).agg(F.avg("temperature").alias("air"), F.avg("humidity").alias("dampness"))
     own_swing, weather_swing = F.stddev_pop("temperature") + 0.1, F.stddev_pop("air") + 0.1
     return (

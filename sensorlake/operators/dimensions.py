@@ -35,10 +35,10 @@ def time_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def new_sensors(first_records: DataFrame, known: DataFrame) -> DataFrame:
-    """The sensors that files introduce beyond the `known` ids, each as its file with the lowest name describes it."""
+def sensor_rows(first_records: DataFrame) -> DataFrame:
+    """One row of the sensor dimension per sensor, as its file with the lowest name describes it."""
     offers = first_per_key(first_records.select("sensor_id", "sensor_type", "file_name"), ["sensor_id"], ["file_name"])
-    return unseen(offers, known, ["sensor_id"]).select(
+    return offers.select(
         "sensor_id", "sensor_type", F.col("file_name").contains(INDOOR_MARK).alias("is_indoor")
     )
 

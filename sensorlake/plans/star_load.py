@@ -28,7 +28,7 @@ def store_dimensions(lake: Lake, digest: Digest, boundaries: DataFrame, label: s
     together(
         lake.spark,
         lambda: warehouse.insert_new(LOCATION, place_locations(lake, records, star.locations, boundaries, label)),
-        lambda: warehouse.insert_new(SENSOR, dimensions.new_sensors(records, star.sensors)),
+        lambda: warehouse.insert_new(SENSOR, dimensions.sensor_rows(records)),
         lambda: warehouse.insert_new(TIME, dimensions.time_rows(digest.hourly)),
         lambda: quarantine_rejects(lake, digest, label),
     )

@@ -12,6 +12,7 @@ from sensorlake.model import FACTS, LOCATION, SENSOR, TIME, TableSpec
 from sensorlake.operators import dimensions
 from sensorlake.operators.digest import Digest, digest_rows
 from sensorlake.operators.facts import has_measure
+from sensorlake.operators.frames import unseen
 from sensorlake.operators.sensor_files import ACCEPTED, validate_files
 from sensorlake.runtime import pin, settings, together
 from sensorlake.sources.files import SMALL_FILE_SETTINGS
@@ -62,7 +63,8 @@ def write_measurements(lake: Lake, digest: Digest, label: str) -> Delivery:
 def write_sensors(lake: Lake, records: DataFrame, label: str) -> Delivery:
     """Write the sensors that neither the warehouse nor the transformed zone has."""
     label = f"{label}/sensors"
-    return lake.zone.deliver({SENSOR: dimensions.new_sensors(records, _known_ids(lake, SENSOR, label))}, label)
+    new = unseen(dimensions.sensor_rows(records), _known_ids(lake, SENSOR, label), SENSOR.key)
+    return lake.zone.deliver({SENSOR: new}, label)
 
 
 def write_locations(lake: Lake, records: DataFrame, boundaries: DataFrame, label: str) -> Delivery:
