@@ -66,4 +66,5 @@ def partial_means(measures: Sequence[str]) -> list[Column]:
 
 
 def merged_means(measures: Sequence[str]) -> list[Column]:
+    """The `mean_<measure>` columns, from rows with `partial_means`."""
     return [F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(f"mean_{name}") for name in measures]

@@ -28,14 +28,17 @@ class Slice:
 
     @classmethod
     def of_day(cls, day: date, **conditions) -> Slice:
+        """The slice of one UTC day."""
         start = datetime.combine(day, time())
         return cls(start=start, end=start + timedelta(days=1), **conditions)
 
     def hours(self, star: Star) -> DataFrame:
+        """The slice's rows of the time dimension."""
         hours = self._within_range(star.hours)
         return hours if self.year is None else hours.where(F.col("cal_year") == self.year)
 
     def locations(self, star: Star) -> DataFrame:
+        """The slice's rows of the location dimension."""
         locations = star.locations
         for name in ("country", "city", "location_id"):
             if getattr(self, name) is not None:

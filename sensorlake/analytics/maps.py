@@ -19,6 +19,7 @@ from sensorlake.star import Star
 
 
 def coordinates(star: Star) -> DataFrame:
+    """The id, latitude and longitude of every location."""
     return star.locations.select("location_id", "latitude", "longitude")
 
 

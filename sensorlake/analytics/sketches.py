@@ -21,6 +21,7 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def location_sketch_table(spark: SparkSession, path: str) -> Table:
+    """A stored table for `daily_location_sketches`."""
     return Table(spark, path, {"country": "string", "day": "date", "locations": "binary"})
 
 

@@ -22,9 +22,11 @@ class AlertRule:
     streak: int = 3
 
     def clears(self) -> Column:
+        """Whether a row's value closes an open alert."""
         return F.col("p_1") <= self.low
 
     def completes_streak(self, ordered: WindowSpec) -> Column:
+        """Whether a row and those just before it make a streak of high values."""
         values = [F.col("p_1"), *(F.lag("p_1", step, self.high).over(ordered) for step in range(1, self.streak))]
         return reduce(and_, (value > self.high for value in values))
 

@@ -58,10 +58,12 @@ class Digest:
 
     @property
     def accepted_files(self) -> DataFrame:
+        """The verdicts that have a first record."""
         return self.verdicts.where(F.col("status") == sensor_files.ACCEPTED)
 
     @property
     def refused_files(self) -> DataFrame:
+        """The other files, as (file_name, reason, missing_columns)."""
         refused = self.verdicts.where(F.col("status") != sensor_files.ACCEPTED)
         return refused.select("file_name", F.col("status").alias("reason"), "missing_columns")
 

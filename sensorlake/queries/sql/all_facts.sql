@@ -1,3 +1,4 @@
+-- Both stored fact tables in one shape.
 SELECT 'concentration' AS fact_table, location_id, time_id, sensor_id,
     NULL::DOUBLE AS temperature, NULL::DOUBLE AS humidity, NULL::DOUBLE AS pressure, p_1, p_2
 FROM fact_concentration

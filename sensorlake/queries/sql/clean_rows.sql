@@ -1,2 +1,3 @@
 -- uses: judged_readings
+-- The raw readings without a fault, with numeric measures.
 SELECT * FROM judged_readings WHERE reason IS NULL

@@ -1,3 +1,4 @@
+-- Outdoor particle facts with the mean outdoor humidity (h) and temperature (t) of their location and hour.
 SELECT location_id, time_id, sensor_id, sensor_type, p_1, ln(1 + p_1) AS y, h, t
 FROM fact_concentration
 JOIN dim_sensor USING (sensor_id)

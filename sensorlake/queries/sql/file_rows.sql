@@ -1,4 +1,5 @@
 -- uses: file_lines
+-- The typed data rows of the sensor files that have the required header.
 WITH split AS (
     SELECT object_key, file_name, names, generate_subscripts(data_lines, 1) AS line_no,
         string_split(unnest(data_lines), ';') AS fields
@@ -29,10 +30,12 @@ WITH split AS (
             '^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *$', 1
         ) AS DOUBLE),
         TRY_CAST(written.clock AS TIMESTAMP) - to_minutes(coalesce(
-            TRY_CAST(written.sign || written.hours AS BIGINT) * 60 + TRY_CAST(written.sign || written.minutes AS BIGINT), 0
+            TRY_CAST(written.sign || written.hours AS BIGINT) * 60
+                + TRY_CAST(written.sign || written.minutes AS BIGINT), 0
         )) AS ts
     FROM texts
 )
 SELECT object_key, file_name, names, line_no, sensor_type, sensor_id, location_id, ts,
-    nullif(nullif(COLUMNS(['lat', 'lon', 'temperature', 'humidity', 'pressure', 'p_1', 'p_2']), 'inf'::DOUBLE), '-inf'::DOUBLE)
+    nullif(nullif(COLUMNS(['lat', 'lon', 'temperature', 'humidity', 'pressure', 'p_1', 'p_2']), 'inf'::DOUBLE),
+        '-inf'::DOUBLE)
 FROM typed

@@ -1,4 +1,5 @@
 -- uses: file_lines, file_rows
+-- Whether each sensor file is accepted, and its first record if so.
 WITH judged AS (
     SELECT files.object_key, files.file_name, coalesce(array_to_string(missing, ','), '') AS missing_columns,
         CASE

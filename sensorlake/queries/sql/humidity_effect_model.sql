@@ -4,7 +4,8 @@ WITH freed AS (
     FROM climate_observations WHERE h IS NOT NULL AND t IS NOT NULL
     WINDOW same_type AS (PARTITION BY sensor_type)
 ), by_humidity AS (
-    SELECT *, if(var_pop(h_beyond_t) OVER same_type > 1e-12, regr_slope(y, h_beyond_t) OVER same_type, NULL) AS humidity_slope
+    SELECT *, if(var_pop(h_beyond_t) OVER same_type > 1e-12, regr_slope(y, h_beyond_t) OVER same_type, NULL)
+        AS humidity_slope
     FROM freed WINDOW same_type AS (PARTITION BY sensor_type)
 ), fitted AS (
     SELECT *, regr_slope(y - humidity_slope * h, t) OVER same_type AS temperature_slope,

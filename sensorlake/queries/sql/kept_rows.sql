@@ -1,4 +1,5 @@
 -- uses: file_rows, file_verdicts
+-- The clean readings of accepted sensor files.
 SELECT *, date_diff('hour', TIMESTAMP '2015-01-01', date_trunc('hour', ts)) AS time_id
 FROM file_rows SEMI JOIN (SELECT object_key FROM file_verdicts WHERE status = 'accepted') USING (object_key)
 WHERE sensor_id IS NOT NULL AND location_id IS NOT NULL AND ts IS NOT NULL

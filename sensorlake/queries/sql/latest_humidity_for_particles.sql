@@ -5,7 +5,8 @@ WITH latest AS (
     JOIN clean_rows AS damp
         ON damp.location_id = probes.location_id AND damp.ts BETWEEN probes.ts - INTERVAL 30 MINUTE AND probes.ts
     WHERE humidity IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY probes.location_id, probes.ts ORDER BY damp.ts DESC, sensor_id, file_name, line_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY probes.location_id, probes.ts
+        ORDER BY damp.ts DESC, sensor_id, file_name, line_no) = 1
 )
 SELECT file_name, line_no, sensor_id, location_id, ts, p_1, latest.humidity, humidity_ts
 FROM clean_rows LEFT JOIN latest USING (location_id, ts)

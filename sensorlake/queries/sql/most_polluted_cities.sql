@@ -7,7 +7,8 @@ WITH cities AS (
     )
     GROUP BY ALL
 )
-SELECT cal_year, cal_month, country, CAST(row_number() OVER ranking AS INTEGER) AS city_rank, state, city, location_count, mean_p_1
+SELECT cal_year, cal_month, country, CAST(row_number() OVER ranking AS INTEGER) AS city_rank, state, city,
+    location_count, mean_p_1
 FROM cities
 WINDOW ranking AS (PARTITION BY cal_year, cal_month, country ORDER BY round(mean_p_1, 6) DESC, state, city)
 QUALIFY city_rank <= 5

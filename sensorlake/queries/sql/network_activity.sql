@@ -9,5 +9,6 @@ WITH active AS (
         count(*) FILTER (day = last_day) AS last_seen_sensors
     FROM active JOIN lives USING (sensor_id, sensor_type) GROUP BY ALL
 )
-SELECT *, (SELECT count(*) FROM lives WHERE lives.sensor_type = counts.sensor_type AND first_day <= day) AS sensors_so_far
+SELECT *, (SELECT count(*) FROM lives WHERE lives.sensor_type = counts.sensor_type AND first_day <= day)
+    AS sensors_so_far
 FROM counts

@@ -1,4 +1,5 @@
 -- uses: transform_measurements, sensors_after_load, locations_after_load
+-- The hourly means of the sensor files, routed to the fact tables and marked if they are orphans.
 SELECT fact_table, location_id, time_id, sensor_id, temperature, humidity, pressure, p_1, p_2, file_name,
     sensor_id NOT IN (SELECT sensor_id FROM sensors_after_load)
         OR location_id NOT IN (SELECT location_id FROM locations_after_load) AS is_orphan

@@ -16,7 +16,8 @@ WITH RECURSIVE high AS (
     UNION
     SELECT origin, other FROM reached JOIN touching USING (node)
 )
-SELECT min(ts) AS start_ts, arg_min(lat_cell, node) AS lat_cell, arg_min(lon_cell, node) AS lon_cell, max(ts) AS last_ts,
+SELECT min(ts) AS start_ts, arg_min(lat_cell, node) AS lat_cell, arg_min(lon_cell, node) AS lon_cell,
+    max(ts) AS last_ts,
     count(*) AS cell_hours, count(DISTINCT (lat_cell, lon_cell)) AS cell_count, max(level) AS peak_p_1
 FROM high JOIN (SELECT node, min(origin) AS plume FROM reached GROUP BY ALL) USING (node)
 GROUP BY plume

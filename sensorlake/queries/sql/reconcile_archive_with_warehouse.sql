@@ -4,7 +4,8 @@ WITH names AS (
     UNION ALL
     SELECT 'staged', string_split(object_key, '/')[-1] FROM staged_files WHERE starts_with(object_key, 'files/new/')
 ), sightings AS (
-    SELECT source, TRY_CAST(name[:10] AS DATE) AS day, TRY_CAST(regexp_extract(name, '_sensor_([0-9]+)', 1) AS BIGINT) AS sensor_id
+    SELECT source, TRY_CAST(name[:10] AS DATE) AS day,
+        TRY_CAST(regexp_extract(name, '_sensor_([0-9]+)', 1) AS BIGINT) AS sensor_id
     FROM names
     WHERE regexp_full_match(name, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[A-Za-z0-9]+_sensor_[0-9]{1,18}(_indoor)?\.csv(\.gz)?')
     UNION ALL

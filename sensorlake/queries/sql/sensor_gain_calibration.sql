@@ -7,7 +7,8 @@ WITH RECURSIVE kept AS (
     SELECT 0, sensor_id, count(*), 0::DOUBLE FROM kept GROUP BY sensor_id
     UNION ALL
     SELECT sweep + 1, sensor_id, count(*), median(y - level)
-    FROM (SELECT *, median(y - shift) OVER (PARTITION BY city_hour) AS level FROM kept JOIN polish USING (sensor_id) WHERE sweep < 5)
+    FROM (SELECT *, median(y - shift) OVER (PARTITION BY city_hour) AS level FROM kept JOIN polish USING (sensor_id)
+        WHERE sweep < 5)
     GROUP BY sweep, sensor_id
 )
 SELECT sensor_id, row_count, exp(shift) AS gain FROM polish WHERE sweep = 5

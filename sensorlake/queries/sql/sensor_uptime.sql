@@ -11,7 +11,8 @@ WITH reported AS (
     FROM (SELECT sensor_id, reports_so_far, count(*) AS missed FROM expected WHERE is_reported IS NULL GROUP BY ALL)
     GROUP BY ALL
 )
-SELECT sensor_id, min(ts) AS first_ts, max(ts) AS last_ts, count(is_reported) AS reported_hours, count(ts) AS expected_hours,
+SELECT sensor_id, min(ts) AS first_ts, max(ts) AS last_ts, count(is_reported) AS reported_hours,
+    count(ts) AS expected_hours,
     count(is_reported) / nullif(count(ts), 0) AS uptime, coalesce(max(outages), 0) AS outage_count,
     coalesce(max(longest), 0) AS longest_outage
 FROM dim_sensor LEFT JOIN expected USING (sensor_id) LEFT JOIN outages USING (sensor_id)

@@ -4,4 +4,5 @@ WITH gaps AS (
 ), numbered AS (
     SELECT *, count(*) FILTER (follows_silence) OVER (PARTITION BY sensor_id ORDER BY ts) AS session_no FROM gaps
 )
-SELECT sensor_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS reading_count FROM numbered GROUP BY sensor_id, session_no
+SELECT sensor_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS reading_count FROM numbered
+GROUP BY sensor_id, session_no

@@ -10,6 +10,7 @@ FROM file_lines
 JOIN file_verdicts USING (object_key, file_name)
 LEFT JOIN (SELECT file_name, count(*) AS kept FROM kept_rows GROUP BY ALL) USING (file_name)
 LEFT JOIN (
-    SELECT file_name, count(coalesce(p_1, p_2)) AS particles, count(coalesce(temperature, humidity, pressure)) AS climate
+    SELECT file_name, count(coalesce(p_1, p_2)) AS particles,
+        count(coalesce(temperature, humidity, pressure)) AS climate
     FROM transform_measurements GROUP BY ALL
 ) USING (file_name)

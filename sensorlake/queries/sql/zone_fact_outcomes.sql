@@ -1,4 +1,5 @@
 -- uses: zone_rows, load_dimensions, all_facts
+-- Every transformed fact row, with the reason why a load leaves it out, if any.
 WITH checked AS (
     SELECT object_key, line_no, fact_table, location_id, time_id, sensor_id, temperature, humidity, pressure, p_1, p_2,
         CASE

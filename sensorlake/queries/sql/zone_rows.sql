@@ -1,4 +1,5 @@
 -- uses: zone_cells
+-- One typed row per data row of the transformed files.
 SELECT object_key, folder, line_no, is_complete,
     max(as_integer) FILTER (name = 'sensor_id') AS sensor_id,
     max(as_integer) FILTER (name = 'location_id') AS location_id,

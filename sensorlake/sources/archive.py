@@ -83,6 +83,7 @@ class Downloader:
     read: Callable[[str, float], bytes] = read_url
 
     def download(self, url: str) -> tuple[int, bytes | None]:
+        """The number of attempts made and the body, which is None if all of them failed."""
         for attempt in range(1, MAX_ATTEMPTS + 1):
             if attempt > 1:
                 time.sleep(self.first_pause * 2 ** (attempt - 2))

@@ -50,6 +50,7 @@ class Ledger:
         return self.entries.read().groupBy("folder").agg(F.bool_or("processed").alias("processed"))
 
     def pending(self) -> DataFrame:
+        """The folders that are not processed yet, whatever their date."""
         return self.folders().where(~F.col("processed")).select("folder")
 
     def register(self, folders: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ class Ledger:
         return self.entries.append(unseen.withColumn("processed", F.lit(False))).select("folder")
 
     def mark_processed(self, folders: DataFrame) -> None:
+        """Record that all files of some folders have been downloaded."""
         self.entries.append(folders.select("folder", F.lit(True).alias("processed")))
 
 

@@ -67,10 +67,12 @@ class Snapshot:
 
     @property
     def waiting_files(self) -> DataFrame:
+        """The files (file_name, csv_text) that are not loaded yet."""
         return self._staged_under(WAITING_PREFIX)
 
     @property
     def retired_files(self) -> DataFrame:
+        """The files (file_name, csv_text) that earlier runs loaded."""
         return self._staged_under(RETIRED_PREFIX)
 
     def restore(

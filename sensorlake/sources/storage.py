@@ -82,6 +82,7 @@ class Journal:
         return version, json.loads(text)
 
     def publish(self, version: int, document: dict[str, Any]) -> None:
+        """Commit the version after the latest. If another job got there first, raise a `ConcurrentWriteError`."""
         text = json.dumps(document)
         self._folder.publish_text(self._name(version), text)
         self._seen = (version, text)

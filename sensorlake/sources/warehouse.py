@@ -52,6 +52,7 @@ class Warehouse:
             self.tables[spec].start_from()
 
     def versions(self) -> dict[TableSpec, int]:
+        """Where each table stands now, to ask later what a job has changed."""
         return {spec: table.version for spec, table in self.tables.items()}
 
     def star(self) -> Star:

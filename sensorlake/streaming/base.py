@@ -83,6 +83,7 @@ class ReadingJob(StreamJob):
         return rows.drop(self.output.partition.name) if self.output.partition else rows
 
     def is_done(self, batch_id: int) -> bool:
+        """Whether everything that a batch writes has been committed."""
         return has_applied(self.output, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,6 +114,7 @@ class TimelyReadingJob(ReadingJob):
 
 
 def has_applied(table: Table, batch_id: int) -> bool:
+    """Whether a table already reflects a batch."""
     progress = table.progress
     return progress is not None and progress >= batch_id
 

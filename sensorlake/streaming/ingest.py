@@ -47,6 +47,7 @@ class FileIngest(StreamJob):
         return {"load": source.writeStream.foreachBatch(self.load_batch)}
 
     def load_batch(self, files: DataFrame, batch_id: int) -> None:
+        """Store a batch's dimensions, then its facts and the waiting ones that they admit, then what still waits."""
         lake = self._lake
         distinct_files = first_per_key(files, ["file_name"], [F.desc("delivery")]).drop("delivery")
         with digested(lake, distinct_files) as digest, temporary_folder(lake.spark, "facts") as folder:
