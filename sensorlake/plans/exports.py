@@ -13,7 +13,7 @@ from sensorlake.model import DIMENSIONS, FACTS, TABLES, TableSpec
 from sensorlake.operators.facts import fingerprints, stack_facts
 from sensorlake.operators.frames import stack
 from sensorlake.plans.maintenance import measure_magnitude
-from sensorlake.runtime import pin, together
+from sensorlake.runtime import pin, settings, together
 from sensorlake.sources.database import Database
 from sensorlake.sources.files import CSV_WRITE_OPTIONS
 from sensorlake.sources.table import Partition, Table
@@ -70,8 +70,10 @@ def export_dimensions(star: Star, zone: TransformedZone) -> Delivery:
 def publish(star: Star, database: Database) -> None:
     """Send the database the rows whose keys it lacks, dimensions before facts. Rows that it has are never updated."""
     database.create_missing_tables()
-    for specs in (DIMENSIONS, FACTS):
-        together(database.spark, *(partial(_publish_table, database, spec, star[spec]) for spec in specs))
+    # Some databases fold column names to upper case.
+    with settings(database.spark, {"spark.sql.caseSensitive": "false"}):
+        for specs in (DIMENSIONS, FACTS):
+            together(database.spark, *(partial(_publish_table, database, spec, star[spec]) for spec in specs))
 
 
 def published_totals(database: Database) -> DataFrame:

@@ -8,6 +8,7 @@ from sensorlake.analytics import integrity
 from sensorlake.model import CONCENTRATION, DIMENSIONS, RAW_READING, SENSOR
 from sensorlake.plans import exports, loading, maintenance, star_load, transformation
 from sensorlake.queries import sql, upkeep
+from sensorlake.runtime import settings
 from sensorlake.sources.database import embedded_database
 from sensorlake.star import Star
 from sensorlake.streaming.ingest import FileIngest
@@ -149,7 +150,8 @@ def test_the_database_gets_each_row_once_and_enforces_foreign_keys(spark, loaded
     star = loaded_lake.warehouse.star()
     changed = frame(spark, CONCENTRATION.columns, [(328, 72456, 10, 1 / 3, None)])
     exports.publish(Star(lambda spec: changed if spec is CONCENTRATION else star[spec]), database)
-    exports.publish(star, database)
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        exports.publish(star, database)
     assert_same_rows(database.read(CONCENTRATION), [(328, 72456, 10, 1 / 3, None), (328, 72457, 10, 1000.0, 0.0)])
     for spec in DIMENSIONS:
         assert_same_rows(database.read(spec), star[spec])
