@@ -18,6 +18,7 @@ from sensorlake.operators.frames import join_summary
 from sensorlake.runtime import pin
 
 _LINK = "node bigint, parent bigint"
+_LINKS_AT_ONCE = 1_000_000
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -58,19 +59,32 @@ def _merge_locally(links: DataFrame) -> DataFrame:
 
 
 def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = list(batches)
-    if not held:
-        return
-    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+    """Merge a bounded number of links at a time. Whatever that leaves apart, the next pass joins."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield _merged(held)
+            held = []
+    if held:
+        yield _merged(held)
+
+
+def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
     ids, numbered = np.unique(ends, return_inverse=True)
-    left, right = numbered.reshape(2, -1)
-    root = np.arange(len(ids))
+    parents = ids[lowest_connected(*numbered.reshape(2, -1), len(ids))]
+    return pa.record_batch({"node": ids[ids != parents], "parent": parents[ids != parents]})
+
+
+def lowest_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """Inside one task: for each of the nodes numbered from 0, the lowest one that the edges connect it to."""
+    root = np.arange(node_count)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    linked = ids != ids[root]
-    yield pa.record_batch({"node": ids[linked], "parent": ids[root][linked]})
+    return root
 
 
 def _is_settled(links: DataFrame) -> bool:
