@@ -40,6 +40,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def row_key() -> Column:
+    """A hash that tells documents apart even where `doc_id` is null or repeated."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows with about `SLICE_BYTES` of text each. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import regex
@@ -37,6 +38,18 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return scramble(combined)
 
 
+def ngram_hashes_at(hashes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """The same hashes as `ngram_hashes`, for only the runs at some positions."""
+    powers = np.array([1] + [_BASE] * (n - 1), dtype=np.uint64).cumprod()[::-1]
+    return scramble(hashes[starts[:, None] + np.arange(n)] @ powers)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, in order. For integers, sorting is several times faster than `numpy.unique`."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 class SpanHasher:
     """Hashes ordered, disjoint spans of an array by their content, from prefix sums of a polynomial."""
 
@@ -84,6 +97,9 @@ class Words:
     def of(self, text: int) -> np.ndarray:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
+    def by_text(self) -> list[np.ndarray]:
+        return [self.hashes[start:end] for start, end in pairwise(self.bounds.tolist())]
+
     def characters(self, text: int, first_word: int, end_word: int) -> tuple[int, int]:
         """The half-open range of code points that a half-open range of a text's words covers."""
         base, origin = self.bounds[text], self.origins[text]
