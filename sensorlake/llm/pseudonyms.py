@@ -45,6 +45,15 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] | None = None
     rows and all other columns pass through, and no rows give no rows. Whoever can read the job's plans can undo the
     pseudonyms, so guard its event logs like the key.
     """
+
+    def row(result: Column) -> Column:
+        return F.struct("*").withField("text", result["text"]).withField("pseudonyms", result["pseudonyms"])
+
+    return docs.select(F.inline(F.transform(F.array(pseudonymized(F.col("text"), key, kinds)), row)))
+
+
+def pseudonymized(text: Column, key: str, kinds: Collection[str] | None = None) -> Column:
+    """The expression behind `pseudonymize`: a struct of the new `text` and its `pseudonyms`."""
     known = {form.kind for form in FORMATS}
     if not key or not set(kinds or ()) <= known:
         raise ValueError(f"Pseudonyms need a key, and kinds among {sorted(known)}.")
@@ -52,17 +61,15 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] | None = None
     secret = hashlib.sha256(key.encode()).hexdigest()
     alternatives = "|".join(dict.fromkeys(form.pattern for form in formats))
     pattern = rf"(?<![0-9A-Za-z])(?<![0-9]\.)(?:{alternatives})(?![0-9A-Za-z]|\.[0-9])"
-    text = F.col("text")
 
     def spliced(found: Column) -> Column:
         pieces = F.zip_with(F.split(text, pattern), found["value"], lambda gap, value: F.concat_ws("", gap, value))
         rewritten = F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
         written = F.filter(found, lambda one: one["kind"].isNotNull())
-        return F.struct("*").withField("text", rewritten).withField("pseudonyms", written)
+        return F.struct(rewritten.alias("text"), written.alias("pseudonyms"))
 
     matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    found = F.transform(matches, lambda value: _replacement(value, formats, secret))
-    return docs.select(F.inline(F.transform(F.array(found), spliced)))
+    return _let(F.transform(matches, lambda value: _replacement(value, formats, secret)), spliced)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

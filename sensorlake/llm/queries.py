@@ -9,12 +9,14 @@ from __future__ import annotations
 import os
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import mixing, pseudonyms, token_counts
+from sensorlake.llm import decontamination, jaccard, mixing, passages, pseudonyms, quality, token_counts, toxicity
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2
+TOXIC_SCORE = 0.7
+JUNK, OFFENSIVE, GOOD = range(3)
 PSEUDONYM_KEY_SETTING = "spark.sensorlake.pseudonym.secret"
 
 
@@ -30,6 +32,51 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or "public trial key"
 
 
+def is_held_out() -> Column:
+    """The third of the documents whose labels no model sees, and on which the models can be measured."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decontamination.questions_and_answers(read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, and how much of their question and answer."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade (0 junk, 1 well written but toxic, 2 good), and its probability of being good."""
+    docs = read_table(spark, data_dir, "documents")
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, OFFENSIVE).otherwise(GOOD)
+    ratings = training_labels(spark, data_dir).dropna(subset="quality").select("doc_id", grade.alias("grade"))
+    graded = quality.with_quality(docs, quality.fit_quality(docs, ratings), min_grade=GOOD)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "keep")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that rejects it."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(spark, toxicity.fit_toxicity(docs, training_labels(spark, data_dir)))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (scored.score >= TOXIC_SCORE).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and the number of documents that it is linked to."""
+    return jaccard.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that repeat an earlier document's, exactly or nearly."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes of each document, no source being read more than twice."""
     docs = read_table(spark, data_dir, "documents")
