@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import PARTICLES, REGION, SERIES, regions
+from sensorlake.analytics.common import PARTICLES, REGION, SERIES, partial_means, regions
 from sensorlake.model import FACTS, TableSpec
-from sensorlake.operators.frames import join_summary, stack
+from sensorlake.operators.frames import first_per_key, join_summary, stack
 from sensorlake.operators.quantiles import GroupMedian, exact_quantiles
 from sensorlake.runtime import pin
 from sensorlake.star import Star
@@ -15,6 +17,8 @@ from sensorlake.star import Star
 SYMPTOMS = ("bias", "drift", "noise", "stuck")
 
 _REGION_DEGREES = 2
+# A sensor with too few peers in its region is compared in one that is so many times as wide. The last is the globe.
+_WIDTHS = (1, 4, 16, 256)
 _MIN_PEERS = 3
 _MIN_HOURS = 6
 _MIN_JUMP = 1e-3
@@ -30,25 +34,25 @@ _MIN_OFFSET_SPREAD = {"temperature": 0.5, "humidity": 2.0, "pressure": 100.0, "p
 def fault_scores(star: Star, threshold: float) -> DataFrame:
     """One row per sensor and day, with a score per symptom in robust standard deviations from normal behaviour.
 
-    - bias: the sensor reads above or below the median of its region.
+    - bias: the sensor reads above or below the median of its region, which is widened until it has enough peers.
     - drift: that offset differs from what it was on the sensor's earlier days.
     - noise: its values jump from hour to hour.
     - stuck: its values stay the same from hour to hour.
 
-    What is normal is learned per measure, indoors and outdoors apart, as the median and spread over all sensor-days.
+    What is normal is learned per measure, placement and width of region, as the median and spread of all sensor-days.
     `fault_score` is the highest score, `main_fault` and `worst_measure` say where it comes from, and `is_suspect`
     whether it passes the threshold. A score is null where there are too few hours or peers to tell.
     """
-    kind = ["measure", "is_indoor", "symptom"]
-    described = ["sensor_id", "day", "measure", "is_indoor"]
+    kind, is_offset = ["measure", "is_indoor", "symptom", "width"], F.col("symptom").isin("bias", "drift")
+    described = ["sensor_id", "day", "measure", "is_indoor", "width"]
     symptoms = pin(_symptoms(star)).unpivot(described, list(SYMPTOMS), "symptom", "size")
+    symptoms = symptoms.withColumn("width", F.when(is_offset, F.col("width")).otherwise(0))
     normal = exact_quantiles(symptoms, kind, "size", _QUARTILES)
-    is_offset = F.col("symptom").isin("bias", "drift")
     floors = (F.when(is_offset & (F.col("measure") == name), least) for name, least in _MIN_OFFSET_SPREAD.items())
     spread = F.greatest((F.col("upper") - F.col("lower")) / _NORMAL_IQR, F.lit(_MIN_SPREAD), *floors)
     deviation = (F.col("size") - F.col("typical")) / spread
     score = F.when(is_offset, F.abs(deviation)).when(deviation < 0, 0.0).otherwise(deviation)
-    # One row per measure, placement and symptom: forty at most.
+    # One row per measure, placement, symptom and width: a hundred at most.
     scored = symptoms.join(F.broadcast(normal), kind, "left").withColumn("score", score)
 
     worst = F.max(F.when(F.col("score").isNotNull(), F.struct("score", "symptom", "measure")))
@@ -65,16 +69,37 @@ def _symptoms(star: Star) -> DataFrame:
     """Offsets are taken from the region's hourly mean, which is cheap, and then from the median of the region's daily
     offsets, so that a faulty sensor's pull on that mean is not held against its neighbours."""
     days = pin(stack(_daily_behaviour(star, spec) for spec in FACTS))
-    compared = days.where(F.col("offset").isNotNull())
-    peers = GroupMedian(compared, [*REGION, "day", "measure", "is_indoor"])
-    centred = stack([peers.add(compared, F.col("offset"), "consensus"), days.where(F.col("offset").isNull())])
+    widened = days.select("*", F.inline("offsets")).drop("offsets")
+    widened = widened.withColumns(dict(zip(REGION, _wider_region(F.col("width")))))
+    compared = widened.where(F.col("offset").isNotNull())
+    peers = GroupMedian(compared, ["width", *REGION, "day", "measure", "is_indoor"])
+    centred = stack([peers.add(compared, F.col("offset"), "consensus"), widened.where(F.col("offset").isNull())])
     bias = F.when(F.col("group_size") >= _MIN_PEERS, F.col("offset") - F.col("consensus"))
-    earlier_days = Window.partitionBy(*SERIES, "measure").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return centred.withColumn("bias", bias).withColumn("drift", F.col("bias") - F.avg("bias").over(earlier_days))
+    series = Window.partitionBy(*SERIES, "measure", "width").orderBy("day")
+    drift = F.col("bias") - F.avg("bias").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    judged = centred.withColumn("bias", bias).repartition(*SERIES).withColumn("drift", drift)
+    return first_per_key(judged, [*SERIES, "measure", "day"], [F.isnull("bias"), "width"])
+
+
+def _wider_region(width: Column) -> list[Column]:
+    """The cell of a coarser grid. Cells are counted from the south-west, so the widest grid has a single one."""
+    return [F.floor((F.col(name) + 180 // _REGION_DEGREES) / width) for name in REGION]
+
+
+def _regional_means(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per region, hour and placement: each measure's mean at every width. The grid bounds the rows of an hour."""
+    cells = facts.groupBy(*REGION, "time_id", "is_indoor").agg(*partial_means(measures)).repartition("time_id")
+    areas = [Window.partitionBy("time_id", "is_indoor", *_wider_region(F.lit(width))) for width in _WIDTHS]
+
+    def means(name: str) -> Column:
+        total, count = F.sum(f"sum_{name}"), F.sum(f"n_{name}")
+        return F.array(*(F.try_divide(total.over(area), count.over(area)) for area in areas))
+
+    return cells.select(*REGION, "time_id", "is_indoor", *(means(name).alias(f"means_{name}") for name in measures))
 
 
 def _daily_behaviour(star: Star, spec: TableSpec) -> DataFrame:
-    """Per series, day and measure: its mean `offset` from the region, and its `noise` and `stuck` share.
+    """Per series, day and measure: its mean `offsets` from ever wider regions, and its `noise` and `stuck` share.
 
     Particle values count as logarithms, since their errors are factors.
     """
@@ -85,7 +110,7 @@ def _daily_behaviour(star: Star, spec: TableSpec) -> DataFrame:
         .join(regions(star, _REGION_DEGREES), "location_id")
         .join(star.sensors.select("sensor_id", "is_indoor"), "sensor_id")
     )
-    means = facts.groupBy(*region_hour).agg(*(F.avg(name).alias(f"mean_{name}") for name in spec.attributes))
+    means = _regional_means(facts, spec.attributes)
     ordered = Window.partitionBy(*SERIES).orderBy("time_id")
     follows_on = F.lag("time_id").over(ordered) == F.col("time_id") - 1
     hours = join_summary(facts, means, region_hour).withColumns(
@@ -95,8 +120,10 @@ def _daily_behaviour(star: Star, spec: TableSpec) -> DataFrame:
     def behaviour(name: str) -> Column:
         jump = F.abs(F.col(name) - F.col(f"previous_{name}"))
         has_jumps = F.count(jump) >= _MIN_HOURS
+        gaps = (F.avg(F.col(name) - F.col(f"means_{name}")[at]) for at in range(len(_WIDTHS)))
+        offsets = (F.when(F.count(name) >= _MIN_HOURS, gap).alias("offset") for gap in gaps)
         described = F.struct(
-            F.when(F.count(name) >= _MIN_HOURS, F.avg(F.col(name) - F.col(f"mean_{name}"))).alias("offset"),
+            F.array(*map(F.struct, (F.lit(width).alias("width") for width in _WIDTHS), offsets)).alias("offsets"),
             F.when(has_jumps, F.log(F.avg(jump) + _MIN_JUMP)).alias("noise"),
             F.when(has_jumps, F.avg((jump == 0).cast("double"))).alias("stuck"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import outdoors
 from sensorlake.model import FACT_KEY
+from sensorlake.operators.frames import join_summary
 from sensorlake.runtime import broadcast_if_small, materialize, pin
 from sensorlake.star import Star
 
@@ -24,7 +25,7 @@ def observations(star: Star) -> DataFrame:
     )
     types = star.sensors.where(~F.col("is_indoor")).select("sensor_id", "sensor_type")
     particles = star.concentration.where(F.col("p_1").isNotNull()).join(types, "sensor_id")
-    return particles.join(climate, ["location_id", "time_id"], "left")
+    return join_summary(particles, climate, ["location_id", "time_id"], "left")
 
 
 def fit_humidity_effect(observed: DataFrame, min_rows: int) -> DataFrame:

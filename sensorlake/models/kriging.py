@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import location_levels
 from sensorlake.functions.clock import hour_start
-from sensorlake.functions.sphere import EARTH_RADIUS_M, distance_m
+from sensorlake.functions.sphere import EARTH_RADIUS_M, arc_m, distance_m
 from sensorlake.models.linear import from_log_level
 from sensorlake.runtime import fixed_task_count, pin
 from sensorlake.star import Star
 
 NODES_PER_DEGREE = 2
 _NODES_AROUND = 360 * NODES_PER_DEGREE
-# One task maps a tile of nodes for a day, from the observations in the tile and in a margin around it.
-_TILE, _MARGIN, _HOURS = 4, 2, 24
+# One task maps a tile of nodes for a day, from the observations in the tile and in a margin around it. The margin
+# covers the reach at any latitude, and has at least two nodes, so that a short reach does not worsen the estimates.
+_TILE, _LEAST_MARGIN, _HOURS = 4, 2, 24
 # The offsets (north, east, hours) between the observations from which the covariance is estimated.
 _LAGS = ((0, 0, 0), (0, 0, 1), (0, 1, 0), (1, 0, 0), (0, 1, 1), (1, 0, 1), (0, 3, 0), (3, 0, 0), (0, 6, 0), (6, 0, 0))
 # What is assumed where the network is too thin to tell, and limits that keep the systems well conditioned.
@@ -47,21 +48,30 @@ class Covariance:
 
 
 def surface_with_uncertainty(star: Star, reach_km: float) -> DataFrame:
-    """Per hour and grid node within `reach_km` of an observed node: the estimate, its 90 percent interval, the standard
-    deviation of its logarithm, and the `sensor_benefit`: the variance that one more sensor there would remove."""
+    """Per hour and grid node within `reach_km` of an observed node: the estimate and two 90 percent intervals.
+
+    `low_p_1` and `high_p_1` bound what a location there would report. `field_low_p_1` and `field_high_p_1` bound the
+    smooth level of the area, without a location's own error. `log_sd` is the standard deviation behind the first, and
+    `sensor_benefit` the variance of the field that one more sensor there would remove.
+    """
     observed = node_observations(star)
     covariance = fit_covariance(observed)
     level, variance = F.col("level"), F.col("variance")
+    predictive = variance + covariance.local_variance
+    bounds = (
+        from_log_level(level + sign * _Z_90 * F.sqrt(spread)).alias(f"{kind}{side}_p_1")
+        for kind, spread in (("", predictive), ("field_", variance))
+        for side, sign in (("low", -1), ("high", 1))
+    )
     return krige(observed, covariance, reach_km).select(
         (F.col("lat_node") / NODES_PER_DEGREE).alias("latitude"),
         (F.col("lon_node") / NODES_PER_DEGREE - 180).alias("longitude"),
         hour_start(F.col("time_id")).alias("ts"),
         "location_count",
         from_log_level(level).alias("estimate_p_1"),
-        from_log_level(level - _Z_90 * F.sqrt(variance)).alias("low_p_1"),
-        from_log_level(level + _Z_90 * F.sqrt(variance)).alias("high_p_1"),
-        F.sqrt(variance).alias("log_sd"),
-        (variance * variance / (variance + covariance.local_variance)).alias("sensor_benefit"),
+        *bounds,
+        F.sqrt(predictive).alias("log_sd"),
+        (variance * variance / predictive).alias("sensor_benefit"),
     )
 
 
@@ -114,17 +124,20 @@ def fit_covariance(observed: DataFrame) -> Covariance:
 def krige(observed: DataFrame, covariance: Covariance, reach_km: float) -> DataFrame:
     """The `level` and `variance` at each node and hour, from nearby observations of that hour and the one before."""
 
-    def tiles(node: str) -> list[Column]:
-        return [F.floor((F.col(node) + shift) / _TILE) for shift in (-_MARGIN, _MARGIN)]
+    def tiles(node: str, radians: Column) -> Column:
+        margin = F.greatest(F.ceil(F.degrees(radians) * NODES_PER_DEGREE), F.lit(_LEAST_MARGIN))
+        return F.sequence(*(F.floor((F.col(node) + shift) / _TILE) for shift in (-margin, margin)))
 
     def map_tile(key: tuple, table: pa.Table) -> pa.Table:
         return _krige_tile(*(part.as_py() for part in key), table, covariance, reach_km)
 
     days = (F.floor((F.col("time_id") + shift) / _HOURS) for shift in (0, 1))
+    reach, lat = arc_m(F.lit(reach_km * 1000.0)) / EARTH_RADIUS_M, F.radians(F.abs("lat_node") / NODES_PER_DEGREE)
+    sideways = F.when(lat + reach < F.pi() / 2, F.asin(F.sin(reach) / F.cos(lat))).otherwise(F.pi())
+    around = F.transform(tiles("lon_node", sideways), lambda tile: F.pmod(tile, F.lit(_NODES_AROUND // _TILE)))
     shared = (
-        observed.withColumn("lat_tile", F.explode(F.sequence(*tiles("lat_node"))))
-        .withColumn("lon_tile", F.explode(F.sequence(*tiles("lon_node"))))
-        .withColumn("lon_tile", F.pmod("lon_tile", F.lit(_NODES_AROUND // _TILE)))
+        observed.withColumn("lat_tile", F.explode(tiles("lat_node", reach)))
+        .withColumn("lon_tile", F.explode(F.array_distinct(around)))
         .withColumn("day_no", F.explode(F.sequence(*days)))
     )
     # The rows are small and the work per row is large, so their size must not decide the number of tasks.

@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.analytics.common import location_levels, outdoor_p_1, regions
 from sensorlake.functions.clock import first_hour_from
-from sensorlake.model import CONCENTRATION, SENSOR
+from sensorlake.model import CONCENTRATION, LOCATION, SENSOR
 from sensorlake.models import anomalies, forecast, humidity, indoor, kriging, profiles, unmonitored
 from sensorlake.sources.snapshot import Snapshot
 from sensorlake.star import Star
 from tests.support import assert_same_rows, frame
 
+OBSERVED = "lat_node bigint, lon_node bigint, time_id bigint, location_count bigint, trend double, anomaly double"
+
 
 @pytest.fixture(scope="module")
 def star(spark, data_dir) -> Star:
@@ -72,6 +75,16 @@ def test_humidity_fit_recovers_a_plane_and_admits_when_there_is_none(spark):
     assert fits == {"plane": pytest.approx((1, 0.02, -0.01, 0), abs=1e-7), "collinear": unknown, "constant": unknown}
 
 
+def lloyd(points: np.ndarray, seed: int) -> float:
+    """The cost of plain k-means from one random start."""
+    centres = np.random.default_rng(seed).choice(points, 4, replace=False)
+    for _ in range(20):
+        squares = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        centres = np.stack([points[nearest == number].mean(axis=0) for number in set(nearest)])
+    return squares.min(axis=1).sum()
+
+
 def test_profiles_lie_nearest_to_their_own_cluster(star):
     shapes = profiles.daily_profiles(star)
     rows = as_pandas(profiles.cluster_profiles(shapes, 4), "location_id")
@@ -80,6 +93,8 @@ def test_profiles_lie_nearest_to_their_own_cluster(star):
     distances = np.linalg.norm(points[:, None] - centres[None], axis=2)
     assert np.allclose(points.mean(axis=1), 0) and np.allclose(rows.amplitude, np.ptp(points, axis=1))
     assert np.allclose(rows.centre_distance, distances.min(axis=1))
+    assert len(points) >= 50
+    assert (rows.centre_distance**2).sum() <= 1.5 * min(lloyd(points, seed) for seed in range(200))
 
 
 @pytest.mark.parametrize(
@@ -114,7 +129,33 @@ def test_planted_faults_are_found(star):
         assert scores.loc[(sensor, day), f"{symptom}_score"] > 5 and scores.loc[(sensor, day), "is_suspect"]
 
 
-def test_kriging_predicts_held_out_nodes_within_its_intervals(star):
+def test_a_bias_is_found_where_a_sensor_has_no_neighbours(star):
+    """The fault is made up for the test."""
+    day = date(2023, 4, 4)
+    series = outdoor_p_1(star).where(F.col("day") == day).groupBy("location_id", "sensor_id").count()
+    cells = as_pandas(series.join(regions(star, 2), "location_id"), "sensor_id")
+    alone = cells[~cells.duplicated(["lat_cell", "lon_cell"], keep=False) & (cells["count"] > 20)].sensor_id.iloc[0]
+    planted = altered(star, CONCENTRATION, "p_1", f"if(day = '{day}' AND sensor_id = {alone}, p_1 * 30, p_1)")
+    scores = as_pandas(anomalies.fault_scores(planted, 5.0), "sensor_id").set_index(["sensor_id", "day"])
+    assert scores.loc[(alone, day), "bias_score"] > 5 and scores.bias_score.isna().mean() < 0.05
+
+
+def test_kriging_predicts_held_out_nodes_within_its_returned_intervals(spark, data_dir):
+    star = Snapshot(spark, data_dir.replace("sf0.01", "sf0.1")).star
+    node = [(F.floor(F.col(name) * 2 + 0.5) / 2).alias(name) for name in ("latitude", "longitude")]
+    held_out = F.pmod(F.hash(*node), F.lit(5)) == 0
+    known = Star(lambda spec: star[spec].where(~held_out) if spec is LOCATION else star[spec])
+    unknown = star.locations.where(held_out).select("location_id", *node)
+    actual = location_levels(star, "ts").join(unknown, "location_id")
+    rows = as_pandas(kriging.surface_with_uncertainty(known, 60).join(actual, ["latitude", "longitude", "ts"]), "ts")
+    assert 0.85 < rows.p_1.between(rows.low_p_1, rows.high_p_1).mean() < 0.95
+    assert (rows.low_p_1 <= rows.field_low_p_1).all() and (rows.field_high_p_1 <= rows.high_p_1).all()
+    level = np.log1p(rows.p_1)
+    baseline = (level - level.groupby(rows.ts).transform("mean")).abs().mean()
+    assert (np.log1p(rows.estimate_p_1) - level).abs().mean() < baseline
+
+
+def test_kriging_beats_the_hourly_mean_on_held_out_nodes(star):
     observed, held_out = kriging.node_observations(star), F.pmod(F.hash("lat_node", "lon_node"), F.lit(5)) == 0
     covariance = kriging.fit_covariance(observed.where(~held_out))
     mapped = kriging.krige(observed.where(~held_out), covariance, 120).drop("location_count")
@@ -124,9 +165,17 @@ def test_kriging_predicts_held_out_nodes_within_its_intervals(star):
     assert (error < 1.645 * np.sqrt(rows.variance + covariance.local_variance / rows.location_count)).mean() > 0.8
 
 
+@pytest.mark.parametrize(("latitude", "reach_km"), [(70, 60), (50, 200), (-89.5, 60)])
+def test_kriging_maps_every_node_within_reach(spark, latitude, reach_km):
+    site, grid = (int(2 * latitude), 1), np.indices((361, 720)).reshape(2, -1).T - (180, 0)
+    observed = frame(spark, OBSERVED, [(*site, 0, 1, 3.0, 1.0)])
+    mapped = kriging.krige(observed, kriging.Covariance(1, 100, 0.5, 2, 0.5), reach_km)
+    in_reach = grid[kriging._distances_km(np.array([site]), grid)[0] <= reach_km]
+    assert_same_rows(mapped.select("lat_node", "lon_node"), in_reach.tolist())
+
+
 def test_kriging_one_observation_has_a_closed_form_on_both_sides_of_longitude_180(spark):
-    columns = "lat_node bigint, lon_node bigint, time_id bigint, location_count bigint, trend double, anomaly double"
-    observed = frame(spark, columns, [(0, 0, 23, 2, 3.0, 1.0)])
+    observed = frame(spark, OBSERVED, [(0, 0, 23, 2, 3.0, 1.0)])
     mapped = kriging.krige(observed, kriging.Covariance(1, 100, 0.5, 2, 0.5), 60)
     related = float(np.exp(-2 * 6371 * np.sin(np.radians(0.25)) / 100))
     around = [(*node, 23, 0, 3 + related / 2, 1 - related**2 / 2) for node in ((1, 0), (-1, 0), (0, 1), (0, 719))]
