@@ -22,7 +22,7 @@ from sensorlake.analytics.common import (
 from sensorlake.functions import bits
 from sensorlake.functions.clock import is_weekend, local_time
 from sensorlake.model import TEMPERATURE
-from sensorlake.operators.frames import top_per_key
+from sensorlake.operators.frames import join_summary, top_per_key
 from sensorlake.operators.quantiles import exact_quantiles
 from sensorlake.star import Star
 
@@ -151,8 +151,7 @@ def indoor_outdoor_ratio(star: Star) -> DataFrame:
         star.sensors.where("is_indoor").select("sensor_id"), "sensor_id", "left_semi"
     )
     return (
-        indoor.join(cities, "location_id")
-        .join(outdoor_levels, [*CITY, "time_id"])
+        join_summary(indoor.join(cities, "location_id"), outdoor_levels, [*CITY, "time_id"])
         .groupBy("sensor_id", "location_id")
         .agg(
             F.count("*").alias("hour_count"),

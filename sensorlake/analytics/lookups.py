@@ -48,18 +48,22 @@ class Slice:
     def facts_in_time(self, star: Star, spec: TableSpec) -> DataFrame:
         """A table's facts in the slice's hours, with their `ts`.
 
-        What is known of the ids is repeated on the fact table itself, where it prunes days and reaches the scan. The
-        day is also in the join key, so that a condition on the calendar prunes days once the hours are known.
+        What is known of the ids is repeated on the fact table itself, where it prunes days and reaches the scan. For
+        a year, that is its first and last hour in the time dimension.
         """
-        facts = self._within_range(star[spec])
-        if self.start is not None:
-            facts = facts.where(F.col("day") >= self.start.date())
-        if self.end is not None:
-            facts = facts.where(F.col("day") <= (self.end - timedelta.resolution).date())
+        first, end = (bound and first_hour_from(bound) for bound in (self.start, self.end))
+        if self.year is not None and None in (first, end):
+            # The calendar bounds the hours of a year.
+            hours = [row.time_id for row in self.hours(star).select("time_id").collect()]
+            first, end = min(hours, default=0), max(hours, default=-1) + 1
+        facts, time_id, day = star[spec], F.col("time_id"), F.col("day")
+        if first is not None:
+            facts = facts.where((time_id >= first) & (day >= day_of_hour(F.lit(first))))
+        if end is not None:
+            facts = facts.where((time_id < end) & (day <= day_of_hour(F.lit(end - 1))))
         if self.location_id is not None:
             facts = facts.where(F.col("location_id") == self.location_id)
-        hours = self.hours(star).select("time_id", day_of_hour(F.col("time_id")).alias("day"), "ts")
-        return facts.join(hours, ["time_id", "day"])
+        return facts.join(self.hours(star).select("time_id", "ts"), "time_id")
 
     def facts(self, star: Star, spec: TableSpec) -> DataFrame:
         """A table's facts in the slice, with their `ts` and their location's columns."""

@@ -64,19 +64,25 @@ def test_loaded_hours_come_newest_first(spark, data_dir):
     assert hours == sorted(hours, reverse=True)
 
 
+def fact_scan(result) -> str:
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return next(node for node in plan.split("\n\n") if "Scan parquet" in node and "fact_concentration" in node)
+
+
 def test_slices_prune_days_and_reach_the_scan(spark, data_dir):
     warehouse = Snapshot(spark, data_dir).restore(TABLES).warehouse
     maintenance.compact_facts(warehouse)
-
-    def fact_scan(result) -> str:
-        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-        return next(node for node in plan.split("\n\n") if "Scan parquet" in node and "PartitionFilters" in node)
-
     scan = fact_scan(lookups.particle_series(warehouse.star(), Slice.of_day(date(2023, 4, 8), location_id=328), 100))
     assert ">= 2023-04-08" in scan and "<= 2023-04-08" in scan
     assert "EqualTo(location_id,328)" in scan and "GreaterThanOrEqual(time_id,72456)" in scan
     scan = fact_scan(lookups.count_locations(warehouse.star(), Slice(year=2022), by="country"))
-    assert "dynamicpruning" in scan and "struct<location_id:bigint,time_id:bigint>" in scan
+    assert "<= 2022-12-31" in scan and "struct<location_id:bigint,time_id:bigint>" in scan
+
+
+@pytest.mark.parametrize("name", ["locations_by_country", "locations_by_city"])
+def test_a_year_reaches_the_scan_of_tables_that_are_not_split_by_day(spark, data_dir, name):
+    scan = fact_scan(catalog()[name](spark, data_dir))
+    assert "GreaterThanOrEqual(time_id,70128)" in scan and "LessThan(time_id," in scan
 
 
 def test_location_sketches_are_close(spark, data_dir):
