@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.frames import join_summary
 from sensorlake.star import Star
 
 CITY = ("country", "state", "city")
@@ -43,6 +44,13 @@ def named_places(star: Star, *required: str) -> DataFrame:
     return places
 
 
+def numbered_cities(star: Star) -> DataFrame:
+    """For each location with a known city, the `city_id`: the lowest location_id in that city."""
+    places = named_places(star, "city")
+    lowest = places.groupBy(*CITY).agg(F.min("location_id").alias("city_id"))
+    return join_summary(places, lowest, CITY).select("location_id", "city_id")
+
+
 def regions(star: Star, degrees: int) -> DataFrame:
     """The cell of each location on a square grid."""
     lat_cell, lon_cell = (F.floor(F.col(name) / degrees).cast("int") for name in ("latitude", "longitude"))

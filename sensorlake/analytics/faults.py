@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import CITY, named_places, outdoor_p_1
+from sensorlake.analytics.common import numbered_cities, outdoor_p_1
 from sensorlake.model import FACT_KEY, MEASURE_NAMES
 from sensorlake.operators.cleaning import clean_readings, clean_readings_with, first_arrivals
 from sensorlake.operators.frames import join_summary, with_computed
+from sensorlake.operators.polish import Grouping, median_polish
 from sensorlake.operators.quantiles import SORT_LIMIT, GroupMedian
 from sensorlake.operators.sequences import long_runs, with_surroundings
-from sensorlake.runtime import materialize, together
+from sensorlake.runtime import materialize
 from sensorlake.star import Star
 
+_CITY_HOUR = ("city_id", "time_id")
+_SENSORS_PER_BLOCK = 64
+
 
 def stuck_runs(raw: DataFrame, min_readings: int, min_span: timedelta) -> DataFrame:
     """The runs in which a sensor repeated one clean value of a measure often enough and for long enough."""
@@ -69,18 +72,14 @@ def sensor_gains(star: Star, sweeps: int, min_group_size: int, sort_limit: int =
     log(1 + p_1) is taken as a level per city and hour plus an offset per sensor. Each sweep sets the levels to the
     median of what the offsets leave, and then the offsets to the median of what the levels leave.
     """
-    places = named_places(star, "city")
-    # The rows are shuffled twice per sweep, so they carry a number for their city in place of its three names.
-    cities = join_summary(places, places.groupBy(*CITY).agg(F.min("location_id").alias("city_no")), CITY)
-    rows = (
-        outdoor_p_1(star)
-        .join(materialize(cities.select("location_id", "city_no")), "location_id")
-        .select("city_no", "time_id", "sensor_id", F.log1p("p_1").alias("y"), F.lit(0.0).alias("offset"))
-    )
-    groupings = (partial(GroupMedian, rows, key, sort_limit) for key in (["city_no", "time_id"], ["sensor_id"]))
-    per_hour, per_sensor = together(rows.sparkSession, *groupings)
-    for _ in range(sweeps):
-        levelled = per_hour.add(rows, F.col("y") - F.col("offset"), "level")
-        levelled = levelled.where(F.col("group_size") >= min_group_size)
-        rows = per_sensor.add(levelled, F.col("y") - F.col("level"), "offset")
-    return rows.groupBy("sensor_id").agg(F.count("*").alias("row_count"), F.exp(F.max("offset")).alias("gain"))
+    placed = outdoor_p_1(star).join(materialize(numbered_cities(star)), "location_id")
+    rows = placed.select(*_CITY_HOUR, "sensor_id", F.log1p("p_1").alias("y"))
+    thin = rows.groupBy(*_CITY_HOUR).count().where(F.col("count") < min_group_size)
+    homes = materialize(rows.groupBy("sensor_id").agg(F.min("city_id").alias("home")))
+    teams = homes.groupBy("home").agg(F.ceil(F.count("*") / _SENSORS_PER_BLOCK).alias("teams"))
+    kept = join_summary(rows, thin, _CITY_HOUR, "left_anti").join(join_summary(homes, teams, ["home"]), "sensor_id")
+    # The hours of a city's day need the same offsets, and the sensors of a city the same levels.
+    hours = Grouping(_CITY_HOUR, F.struct("city_id", F.floor(F.col("time_id") / 24)))
+    sensors = Grouping(["sensor_id"], F.struct("home", F.pmod(F.xxhash64("sensor_id"), "teams")))
+    offsets = median_polish(materialize(kept), hours, sensors, sweeps, sort_limit)
+    return offsets.select("sensor_id", F.col("value_count").alias("row_count"), F.exp("effect").alias("gain"))

@@ -13,7 +13,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.model import RAW_READING, TABLES, ddl
-from sensorlake.plans import exports, extraction, loading, maintenance, star_load, transformation
+from sensorlake.plans import (
+    exports,
+    extraction,
+    loading,
+    maintenance,
+    publishing,
+    reclaiming,
+    star_load,
+    transformation,
+)
 from sensorlake.queries import catalog
 from sensorlake.runtime import start_session
 from sensorlake.sources.archive import Archive, WebArchive
@@ -50,6 +59,7 @@ _ARGUMENTS = {
     "--end-date": {"required": True, "help": "last day, YYYY-MM-DD"},
     "--bundle": {"action": "store_true", "help": "stage many files per object, as suits a backfill"},
     "--replace": {"action": "store_true", "help": "drop the tables if they exist"},
+    "--database": {"default": "default", "help": "the database of Spark's catalog that names the tables"},
     "--every": {"help": "keep running at an interval such as '1 minute'; otherwise stop when caught up"},
     "--days": {"nargs": "+", "help": "only these days, YYYY-MM-DD"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
@@ -68,17 +78,22 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("--lake", "--replace")
+@command("--lake", "--replace", "--database")
 def create_schema(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Create the five warehouse tables, empty."""
-    warehouse = Lake(spark, args.lake).warehouse
-    warehouse.create(args.replace)
-    return maintenance.describe_schema(warehouse)
+    """Create the five warehouse tables, empty, and enter them in Spark's catalog."""
+    Lake(spark, args.lake).warehouse.create(args.replace, args.database)
+    return maintenance.describe_schema(spark, args.database)
+
+
+@command("--lake", "--database")
+def register_tables(spark: SparkSession, args: Namespace) -> None:
+    """Enter the tables of an existing warehouse in Spark's catalog."""
+    Lake(spark, args.lake).warehouse.sql.register(args.database)
 
 
 @command("snapshot", "--lake")
 def restore(spark: SparkSession, args: Namespace) -> None:
-    """Start a new lake from a snapshot. The lake goes on reading the snapshot's ledger and warehouse files."""
+    """Start a new lake from a snapshot."""
     parts = {"ledger": True, "waiting": True, "retired": True, "transformed": True}
     Snapshot(spark, args.snapshot).restore(TABLES, **parts, bundle=True, path=args.lake)
 
@@ -101,6 +116,14 @@ def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     return folders.where("listed > 0 OR NOT processed")
 
 
+@command("--lake", "--archive", "--bundle")
+def resume(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Finish the pending folders one by one, asking only for the files that the staging area lacks."""
+    lake, archive = Lake(spark, args.lake), _archive(spark, args.archive)
+    statuses = extraction.download_pending(lake, archive, args.bundle, keep_staged=True, folders_per_commit=1)
+    return statuses.groupBy("folder", "status").count()
+
+
 @command("folder", "--lake", "--bundle")
 def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage the sensor files under a folder."""
@@ -127,6 +150,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     loading.load(Lake(spark, args.lake))
 
 
+@command("--lake")
+def reclaim(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the orphans of loaded transformed files, and list those files in the lake's table `reclaimable`."""
+    return reclaiming.reclaim(Lake(spark, args.lake)).groupBy("action").sum("size_bytes", "orphan_rows")
+
+
 @command("--lake", "--boundaries")
 def load_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the waiting sensor files straight into the warehouse."""
@@ -181,10 +210,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @command("--lake")
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """Print the table folders that are no longer needed. Deleting them is left to you."""
-    for table in Lake(spark, args.lake).tables():
-        for folder in table.unused_folders():
-            print(folder)
+    """Print the folders that are no longer needed. Deleting them is left to you."""
+    for folder in Lake(spark, args.lake).unused_folders():
+        print(folder)
 
 
 @command("folder", "--data")
@@ -203,10 +231,15 @@ def export_dimensions(spark: SparkSession, args: Namespace) -> None:
 @command("jdbc_url", "--data")
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send the warehouse to a database, logging in with SENSORLAKE_DB_USER and SENSORLAKE_DB_PASSWORD if set."""
-    login = {name: value for name in ("user", "password") if (value := os.getenv(f"SENSORLAKE_DB_{name.upper()}"))}
-    database = Database(spark, args.jdbc_url, login)
-    exports.publish(open_star(spark, args.data), database)
-    return exports.published_totals(database)
+    database = _database(spark, args.jdbc_url)
+    publishing.publish(open_star(spark, args.data), database)
+    return publishing.published_totals(database)
+
+
+@command("jdbc_url", "--lake")
+def load_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the transformed zone into a database that `publish` has set up. Run it before `load` clears the zone."""
+    return publishing.load_increment(Lake(spark, args.lake), _database(spark, args.jdbc_url))
 
 
 @command("view", "inbox", "--lake", "--every")
@@ -277,6 +310,11 @@ def _archive(spark: SparkSession, location: str) -> Archive:
     return Snapshot(spark, location).archive
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    login = {name: value for name in ("user", "password") if (value := os.getenv(f"SENSORLAKE_DB_{name.upper()}"))}
+    return Database(spark, url, login)
+
+
 def _parameters(function: Callable) -> dict[str, object]:
     return {name: parameter.default for name, parameter in list(inspect.signature(function).parameters.items())[2:]}
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ HOUR = timedelta(hours=1)
 _EPOCH_DAY = (EPOCH.date() - date(1970, 1, 1)).days
 
 
+def now() -> datetime:
+    """The present time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A naive datetime as a `timestamp_ntz` literal."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -41,6 +48,22 @@ def day_of_hour(time_id: Column) -> Column:
     return F.date_from_unix_date((F.floor(time_id / 24) + _EPOCH_DAY).try_cast("int"))
 
 
+def day_number(day: str) -> int:
+    """The days from the epoch to a date of any year, written as Spark does."""
+    return int((np.datetime64(day, "D") - np.datetime64(EPOCH, "D")).astype(int))
+
+
+def is_hour_of(time_id: Column, day_numbers: Iterable[int]) -> Column:
+    """Whether an hour lies on one of some days, as ranges of time_id, which Parquet checks against its statistics."""
+    days = set(day_numbers)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+    ranges = [(time_id >= 24 * first) & (time_id < 24 * (last + 1)) for first, last in zip(firsts, lasts)]
+    # Joining them in pairs keeps the expression shallow.
+    while len(ranges) > 1:
+        ranges.append(ranges.pop(0) | ranges.pop(0))
+    return ranges[0] if ranges else F.lit(False)
+
+
 def time_slice(ts: Column, width: timedelta) -> Column:
     """The number of the stretch of time, `width` whole minutes long, in which `ts` falls."""
     return F.floor((hour_key(ts) * 60 + F.minute(ts)) / (width // timedelta(minutes=1)))

@@ -53,6 +53,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def every_nth(values: DataFrame, step: int) -> list:
+    """The values of a single column that end a run of `step` in sorted order, but for the very last value."""
+    total, value = values.count(), values.columns[0]
+    if total <= step:
+        return []
+    # These ids count up without gaps inside each range of the sort.
+    place = ("spark_partition_id() AS part", "monotonically_increasing_id() AS id")
+    placed = pin(values.orderBy(value).selectExpr(value, *place))
+    ranges = placed.groupBy("part").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+    shifts = ranges.selectExpr("part", "sum(size) OVER (ORDER BY part) - last_id AS shift")
+    ends = placed.join(F.broadcast(shifts), "part").where(f"(id + shift) % {step} = 0 AND id + shift < {total}")
+    return sorted(row[value] for row in ends.collect())
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate by the same key, in such a way that a hot key is split over many tasks.
 

@@ -1,27 +1,20 @@
-"""Copies of the warehouse for other systems: CSV files and a relational database."""
+"""Copies of the warehouse as CSV files, for other systems."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.model import DIMENSIONS, FACTS, TABLES, TableSpec
+from sensorlake.model import DIMENSIONS, FACTS, TableSpec
 from sensorlake.operators.facts import fingerprints, stack_facts
-from sensorlake.operators.frames import stack
-from sensorlake.plans.maintenance import measure_magnitude
-from sensorlake.runtime import pin, settings, together
-from sensorlake.sources.database import Database
+from sensorlake.runtime import pin, together
 from sensorlake.sources.files import CSV_WRITE_OPTIONS
 from sensorlake.sources.table import Partition, Table
 from sensorlake.sources.zone import Delivery, TransformedZone
 from sensorlake.star import Star
 
-PUBLISH_ATTEMPTS = 3
-
 
 def fingerprint_days(star: Star, spec: TableSpec) -> DataFrame:
     """One row (day, row_count, fingerprint) per UTC day of a fact table."""
@@ -40,8 +33,8 @@ class FactExport:
         }
 
     def write(self, star: Star) -> None:
-        """Make the export equal the facts. A retry takes the place of the batches that it had begun, a day that has
-        changed replaces its earlier batch, and one that has not is left as it is."""
+        """Make the export equal the facts. A day that has changed replaces its earlier batch, and one that has not is
+        left as it is. Only complete batches appear, so any CSV reader finds each row once, also after a retry."""
         together(self.spark, *(partial(self._write, star, spec) for spec in FACTS))
 
     def read(self) -> DataFrame:
@@ -55,10 +48,10 @@ class FactExport:
         if exported != wanted:
             # One row per calendar day, however large the table.
             missing = F.broadcast(batches.where(F.col("batch_name").isin(sorted(wanted - exported))))
-            table.replace_partitions(_dated(star, spec).join(missing, "day"), exported - wanted)
+            table.replace(_dated(star, spec).join(missing, "day"), exported - wanted)
 
 
-def export_dimensions(star: Star, zone: TransformedZone) -> Delivery:
+def export_dimensions(star: Star, zone: TransformedZone) -> list[Delivery]:
     """Write to the transformed zone those dimension rows that it holds neither as `<id>.csv` nor from an export."""
     waiting, missing = zone.waiting(), {}
     for spec in DIMENSIONS:
@@ -67,41 +60,5 @@ def export_dimensions(star: Star, zone: TransformedZone) -> Delivery:
     return zone.deliver(missing)
 
 
-def publish(star: Star, database: Database) -> None:
-    """Send the database the rows whose keys it lacks, dimensions before facts. Rows that it has are never updated."""
-    database.create_missing_tables()
-    # Some databases fold column names to upper case.
-    with settings(database.spark, {"spark.sql.caseSensitive": "false"}):
-        for specs in (DIMENSIONS, FACTS):
-            together(database.spark, *(partial(_publish_table, database, spec, star[spec]) for spec in specs))
-
-
-def published_totals(database: Database) -> DataFrame:
-    """Per table, from what the database holds: its rows, its null cells and, for facts, a checksum of the measures."""
-
-    def totals(spec: TableSpec) -> DataFrame:
-        magnitude = F.coalesce(F.sum(measure_magnitude(spec)), F.lit(0.0)) if spec in FACTS else F.lit(None)
-        return database.read(spec).agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            sum(F.count_if(F.col(name).isNull()) for name in spec.columns).alias("null_cells"),
-            magnitude.cast("double").alias("measure_sum"),
-        )
-
-    return stack(together(database.spark, *(partial(totals, spec) for spec in TABLES)))
-
-
 def _dated(star: Star, spec: TableSpec) -> DataFrame:
     return star[spec].join(star.hours.select("time_id"), "time_id", "left_semi")
-
-
-def _publish_table(database: Database, spec: TableSpec, rows: DataFrame) -> None:
-    """A task that is lost just after its commit would collide with its own rows when Spark repeats it, so a failure
-    is answered by asking the database again which keys are missing."""
-    for attempt in range(1, PUBLISH_ATTEMPTS + 1):
-        try:
-            database.insert(spec, rows.join(database.read(spec).select(*spec.key), list(spec.key), "left_anti"))
-            return
-        except (Py4JJavaError, PySparkException):
-            if attempt == PUBLISH_ATTEMPTS:
-                raise

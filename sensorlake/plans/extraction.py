@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.text import file_name
 from sensorlake.operators import links
-from sensorlake.operators.frames import outranked, with_computed, without
+from sensorlake.operators.frames import no_rows, outranked, stack, with_computed, without
 from sensorlake.operators.sensor_files import has_required_header
-from sensorlake.runtime import materialize, settings, spread
+from sensorlake.runtime import materialize, pin, settings, spread
 from sensorlake.sources.archive import Archive
 from sensorlake.sources.files import SMALL_FILE_SETTINGS, decode_text
-from sensorlake.sources.lake import MANIFEST, Lake
+from sensorlake.sources.lake import DOWNLOAD, MANIFEST, Lake
 from sensorlake.sources.storage import temporary_folder
 
 STAGED, REJECTED, FAILED = STATUSES = ("staged", "rejected", "failed")
+PRESENT = "present"
+FOLDERS_PER_COMMIT = 7
 
 
 @dataclass(frozen=True)
@@ -53,54 +56,97 @@ def register_folders(lake: Lake, archive: Archive, dates: DateRange) -> DataFram
     return lake.ledger.register(discover_folders(archive).where(F.col("folder_date").between(dates.start, dates.end)))
 
 
-def write_manifests(lake: Lake, archive: Archive) -> DataFrame:
-    """List the data files of every pending folder, whatever its date, and return the manifests as stored."""
+def write_manifests(lake: Lake, archive: Archive) -> list[str]:
+    """List the data files of every pending folder, whatever its date. Returns the manifests that have any, in order."""
     pending = lake.ledger.pending()
-    folders = lake.manifests.partitions_of(pending)
-    lake.manifests.replace_partitions(links.data_files(archive.pages(pending), archive.root_url), folders)
-    return lake.manifests.read(folders).select(*MANIFEST)
-
-
-def download_files(lake: Lake, archive: Archive, manifest: DataFrame, bundle: bool = False) -> DataFrame:
-    """Fetch every url of a manifest, stage the files that have the required header, and return a status per url.
-
-    The answers are stored before anything else reads them, so the archive is asked once, and what is staged always
-    agrees with the statuses. Of accepted files with one name, the one with the lowest url is staged.
+    listings = lake.manifests.partitions_of(pending)
+    lake.manifests.replace(links.data_files(archive.pages(pending), archive.root_url), listings)
+    return sorted(lake.manifests.partitions().intersection(listings))
+
+
+def download_pending(
+    lake: Lake,
+    archive: Archive,
+    bundle: bool = False,
+    keep_staged: bool = False,
+    folders_per_commit: int = FOLDERS_PER_COMMIT,
+) -> DataFrame:
+    """Fetch the files of all pending folders, stage those that have the required header, and return a status per url.
+
+    Files, statuses and ledger marks are stored every `folders_per_commit` folders, so a stop loses no more than those.
+    A folder is marked once none of its urls has failed, and a later run asks again only for the failed ones. With
+    `keep_staged`, a url whose file name is waiting or retired already is `present` and is not asked for at all.
     """
-    return _stage(lake, archive.fetch(manifest), bundle)
+    listings = write_manifests(lake, archive)
+    tried, present = lake.downloads.partitions().intersection(listings), no_rows(lake.spark, MANIFEST)
+    run = 1 + (lake.downloads.read(tried).agg(F.max("last_run")).first()[0] if tried else 0)
+    if keep_staged:
+        present = materialize(lake.manifests.read(listings).join(lake.staging.file_names(), "file_name", "left_semi"))
+    for start in range(0, len(listings), folders_per_commit):
+        group = listings[start : start + folders_per_commit]
+        urls = _with_last_status(lake, group, present)
+        is_due = F.col("status").isNull() | (F.col("status") == FAILED)
+        fetched = archive.fetch(urls.where(is_due).select(*MANIFEST, F.col("attempts").alias("earlier_attempts")))
+        with temporary_folder(lake.spark, "downloads") as folder:
+            # Stored before anything reads them, so the archive is asked once and the statuses tell what was staged.
+            answers = materialize(_judge(fetched.withColumn("attempts", F.expr("earlier_attempts + attempts"))), folder)
+            _stage(lake, answers, lake.downloads.read({*listings[:start], *_same_days(group)}), bundle)
+            lake.downloads.replace(stack([urls.where(~is_due), answers.withColumn("last_run", F.lit(run))]), group)
+        folders = lake.downloads.read(group).groupBy("folder").agg(F.bool_or(F.col("status") == FAILED).alias(FAILED))
+        lake.ledger.mark_processed(folders.where(~F.col(FAILED)))
+    return lake.downloads.read(listings).select(*DOWNLOAD)
 
 
 def stage_folder(lake: Lake, folder: str, bundle: bool = False) -> DataFrame:
     """Stage the sensor files found anywhere under a folder, plain or gzip, as if they had been downloaded."""
     found = lake.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv*")
     path = F.col("path")
-    origin = {"folder": F.lit(folder), "url": path, "file_name": file_name(path), "attempts": F.lit(1)}
-    with settings(lake.spark, SMALL_FILE_SETTINGS):
-        return _stage(lake, found.withColumns(origin).withColumnRenamed("content", "body"), bundle)
+    origin = {"folder": F.lit(""), "url": path, "file_name": file_name(path), "attempts": F.lit(1)}
+    with settings(lake.spark, SMALL_FILE_SETTINGS), temporary_folder(lake.spark, "downloads") as scratch:
+        answers = materialize(_judge(found.withColumns(origin).withColumnRenamed("content", "body")), scratch)
+        _stage(lake, answers, no_rows(lake.spark, DOWNLOAD), bundle)
+        lake.downloads.append(answers)
+        return pin(answers.drop("csv_text"))
 
 
-def extract(lake: Lake, archive: Archive, dates: DateRange, bundle: bool = False) -> DataFrame:
+def extract(
+    lake: Lake, archive: Archive, dates: DateRange, bundle: bool = False, folders_per_commit: int = FOLDERS_PER_COMMIT
+) -> DataFrame:
     """Register the requested folders, download all pending ones, and mark those in which no download failed.
 
-    Returns one row per ledger folder, with how many urls this run listed, staged, rejected and failed. A folder that
-    lists nothing stays pending, since its page may simply not have been reachable.
+    Returns one row per ledger folder, with how many urls this run listed and how many of those are staged, rejected
+    and failed. A folder that lists nothing stays pending, since its page may simply not have been reachable.
     """
     register_folders(lake, archive, dates)
-    statuses = download_files(lake, archive, write_manifests(lake, archive), bundle)
+    statuses = download_pending(lake, archive, bundle, folders_per_commit=folders_per_commit)
     counts = statuses.groupBy("folder").agg(
         F.count("*").alias("listed"), *(F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
     )
-    lake.ledger.mark_processed(counts.where(F.col(FAILED) == 0))
     return lake.ledger.folders().join(counts, "folder", "left").fillna(0)
 
 
-def _stage(lake: Lake, fetched: DataFrame, bundle: bool) -> DataFrame:
-    with temporary_folder(lake.spark, "downloads") as folder:
-        answers = materialize(_judge(fetched), folder)
-        accepted = answers.where(F.col("status") == STAGED).withColumn("origin", F.struct("url", "folder"))
-        files = without(spread(accepted, "file_name"), outranked(accepted, "file_name", "origin"))
-        delivery = lake.staging.deliver(files, bundle)
-        return lake.downloads.record(answers, delivery.name)
+def _with_last_status(lake: Lake, listings: Sequence[str], present: DataFrame) -> DataFrame:
+    """The entries of some manifests with what is known of them. A url that is new has no status."""
+    key = list(MANIFEST)
+    urls = lake.manifests.read(listings).join(lake.downloads.read(listings).select(*DOWNLOAD), key, "left")
+    urls = urls.join(present.select(*key, F.lit(PRESENT).alias("found")), key, "left")
+    return urls.withColumn("status", F.coalesce("status", "found")).select(*DOWNLOAD).fillna(0)
+
+
+def _same_days(listings: Sequence[str]) -> set[str]:
+    """Some folders' manifests, and those that the same days have at the archive's root or under their year."""
+    days = [listing.split("/")[-2] for listing in listings]
+    return {*listings, *(f"{year}/{day}/" for day in days for year in ("", f"/{day[:4]}"))}
+
+
+def _stage(lake: Lake, answers: DataFrame, earlier: DataFrame, bundle: bool) -> None:
+    """Of accepted files with one name, here or among `earlier` downloads, only that with the lowest url is staged."""
+    accepted, staged = (
+        rows.where(F.col("status") == STAGED).withColumn("origin", F.struct("url", "folder"))
+        for rows in (answers, earlier)
+    )
+    beaten = outranked(stack([accepted, staged]), "file_name", "origin")
+    lake.staging.deliver(without(spread(accepted, "file_name"), beaten), bundle)
 
 
 def _judge(fetched: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.integrity import require_sound_keys
-from sensorlake.functions.clock import day_of_hour
+from sensorlake.functions.clock import day_of_hour, now
 from sensorlake.model import LOCATION, SENSOR, TIME
 from sensorlake.operators import dimensions
 from sensorlake.operators.digest import Digest
@@ -19,18 +19,19 @@ from sensorlake.plans.transformation import digested, place_locations, quarantin
 from sensorlake.runtime import materialize, pin, together
 from sensorlake.sources.archive import Archive
 from sensorlake.sources.lake import Lake
+from sensorlake.sources.staging import Batch
 from sensorlake.sources.storage import temporary_folder
 
 
-def store_dimensions(lake: Lake, digest: Digest, boundaries: DataFrame, label: str) -> None:
+def store_dimensions(lake: Lake, digest: Digest, boundaries: DataFrame, batch: Batch) -> None:
     """Insert the sensors, locations and hours that a batch introduces, and quarantine what it rejects."""
-    warehouse, star, records = lake.warehouse, lake.warehouse.star(), digest.accepted_files
+    warehouse, known, records = lake.warehouse, lake.warehouse.star().locations, digest.accepted_files
     together(
         lake.spark,
-        lambda: warehouse.insert_new(LOCATION, place_locations(lake, records, star.locations, boundaries, label)),
+        lambda: warehouse.insert_new(LOCATION, place_locations(lake, records, known, boundaries, batch.label)),
         lambda: warehouse.insert_new(SENSOR, dimensions.sensor_rows(records)),
         lambda: warehouse.insert_new(TIME, dimensions.time_rows(digest.hourly)),
-        lambda: quarantine_rejects(lake, digest, label),
+        lambda: quarantine_rejects(lake, digest, batch),
     )
 
 
@@ -48,7 +49,7 @@ def load_waiting_files(lake: Lake, boundaries: DataFrame) -> DataFrame:
     """
     batch = lake.staging.next_batch()
     with digested(lake, lake.staging.files(batch)) as digest, temporary_folder(lake.spark, "facts") as folder:
-        store_dimensions(lake, digest, boundaries, batch.label)
+        store_dimensions(lake, digest, boundaries, batch)
         offered = materialize(check_parents(lake, route(digest.hourly.drop("reading_count"))), folder)
         is_orphan = F.col("reason").isNotNull()
         tally = offered.groupBy("fact_table", day_of_hour(F.col("time_id")).alias("day")).agg(
@@ -77,17 +78,17 @@ def replay(lake: Lake, boundaries: DataFrame) -> DataFrame:
 
     Returns, per fact table and day, the rows `offered` and how many of them were `orphans`, `added` or `ignored`.
     """
-    before = lake.warehouse.versions()
+    start = now()
     lake.staging.requeue()
     tally = load_waiting_files(lake, boundaries)
-    added = lake.warehouse.facts_added_since(before).groupBy("fact_table", "day").agg(F.count("*").alias("added"))
+    added = lake.warehouse.facts_added_since(start).groupBy("fact_table", "day").agg(F.count("*").alias("added"))
     counted = tally.join(added, ["fact_table", "day"], "left").fillna(0)
     return counted.withColumn("ignored", F.col("offered") - F.col("orphans") - F.col("added"))
 
 
 def rebuild(lake: Lake, boundaries: DataFrame, replace: bool = False) -> None:
     """Create the tables empty, load all staged files into them, retired or waiting, and verify their keys."""
-    lake.warehouse.create(replace)
+    lake.warehouse.create(replace, database=None)
     lake.staging.requeue()
     load_waiting_files(lake, boundaries)
     require_sound_keys(lake.warehouse.star())

@@ -14,10 +14,9 @@ from sensorlake.operators.digest import Digest, digest_rows
 from sensorlake.operators.facts import has_measure
 from sensorlake.operators.frames import unseen
 from sensorlake.operators.sensor_files import ACCEPTED, validate_files
-from sensorlake.runtime import pin, settings, together
-from sensorlake.sources.files import SMALL_FILE_SETTINGS
+from sensorlake.runtime import materialize, pin, together
 from sensorlake.sources.lake import Lake
-from sensorlake.sources.staging import RETIRED_PREFIX, WAITING_PREFIX
+from sensorlake.sources.staging import RETIRED_PREFIX, WAITING_PREFIX, Batch
 from sensorlake.sources.storage import temporary_folder
 from sensorlake.sources.zone import Delivery
 
@@ -26,24 +25,20 @@ from sensorlake.sources.zone import Delivery
 def digested(lake: Lake, files: DataFrame) -> Iterator[Digest]:
     """Read and parse sensor files once, and keep their digest in shared storage for the length of a block."""
     with temporary_folder(lake.spark, "digest") as folder:
-        rows = digest_rows(files, lake.measures)
-        with settings(files.sparkSession, SMALL_FILE_SETTINGS):
-            rows.write.parquet(folder)
-        yield Digest(lake.spark.read.schema(rows.schema).parquet(folder))
+        yield Digest(materialize(digest_rows(files, lake.measures), folder))
 
 
 def first_records(files: DataFrame) -> DataFrame:
     """The first record of each accepted file, for jobs that need no readings and so no digest."""
-    with settings(files.sparkSession, SMALL_FILE_SETTINGS):
-        return pin(validate_files(files).where(F.col("status") == ACCEPTED))
+    return pin(validate_files(files).where(F.col("status") == ACCEPTED))
 
 
-def quarantine_rejects(lake: Lake, digest: Digest, label: str) -> None:
+def quarantine_rejects(lake: Lake, digest: Digest, batch: Batch) -> None:
     """Store the refused files and the dropped readings of a batch, each with its reason."""
     together(
         lake.spark,
-        lambda: lake.staging.refused.record(digest.refused_files, label),
-        lambda: lake.quarantine.readings.record(digest.faulty_readings, label),
+        lambda: lake.staging.refuse(digest.refused_files, batch),
+        lambda: lake.quarantine.readings.record(digest.faulty_readings, batch.label),
     )
 
 
@@ -54,44 +49,43 @@ def place_locations(lake: Lake, records: DataFrame, known: DataFrame, boundaries
     return located.where("has_address")
 
 
-def write_measurements(lake: Lake, digest: Digest, label: str) -> Delivery:
+def write_measurements(lake: Lake, digest: Digest, label: str) -> list[Delivery]:
     """Write each hourly mean to the fact tables of which it has a measure, and a time row per hour."""
     facts = {spec: digest.hourly.where(has_measure(spec)) for spec in FACTS}
-    return lake.zone.deliver({TIME: dimensions.time_rows(digest.hourly), **facts}, f"{label}/measurements")
+    return lake.zone.deliver({TIME: dimensions.time_rows(digest.hourly), **facts}, label)
 
 
-def write_sensors(lake: Lake, records: DataFrame, label: str) -> Delivery:
+def write_sensors(lake: Lake, records: DataFrame, label: str) -> list[Delivery]:
     """Write the sensors that neither the warehouse nor the transformed zone has."""
-    label = f"{label}/sensors"
     new = unseen(dimensions.sensor_rows(records), _known_ids(lake, SENSOR, label), SENSOR.key)
     return lake.zone.deliver({SENSOR: new}, label)
 
 
-def write_locations(lake: Lake, records: DataFrame, boundaries: DataFrame, label: str) -> Delivery:
+def write_locations(lake: Lake, records: DataFrame, boundaries: DataFrame, label: str) -> list[Delivery]:
     """Write the locations that neither the warehouse nor the transformed zone has, with address and time zone."""
-    known = _known_ids(lake, LOCATION, f"{label}/locations")
-    return lake.zone.deliver({LOCATION: place_locations(lake, records, known, boundaries, label)}, f"{label}/locations")
+    known = _known_ids(lake, LOCATION, label)
+    return lake.zone.deliver({LOCATION: place_locations(lake, records, known, boundaries, label)}, label)
 
 
-def transform_measurements(lake: Lake) -> Delivery:
+def transform_measurements(lake: Lake) -> list[Delivery]:
     """The measurements' part of `transform` on its own. The files keep waiting."""
     batch = lake.staging.next_batch()
     with digested(lake, lake.staging.files(batch)) as digest:
-        delivery, _ = together(
+        deliveries, _ = together(
             lake.spark,
             lambda: write_measurements(lake, digest, batch.label),
-            lambda: quarantine_rejects(lake, digest, batch.label),
+            lambda: quarantine_rejects(lake, digest, batch),
         )
-    return delivery
+    return deliveries
 
 
-def transform_sensors(lake: Lake) -> Delivery:
+def transform_sensors(lake: Lake) -> list[Delivery]:
     """The sensors' part of `transform` on its own. The files keep waiting."""
     batch = lake.staging.next_batch()
     return write_sensors(lake, first_records(lake.staging.files(batch)), batch.label)
 
 
-def transform_locations(lake: Lake, boundaries: DataFrame) -> Delivery:
+def transform_locations(lake: Lake, boundaries: DataFrame) -> list[Delivery]:
     """The locations' part of `transform` on its own. The files keep waiting."""
     batch = lake.staging.next_batch()
     return write_locations(lake, first_records(lake.staging.files(batch)), boundaries, batch.label)
@@ -105,20 +99,20 @@ def transform(lake: Lake, boundaries: DataFrame) -> DataFrame:
     """
     batch = lake.staging.next_batch()
     with digested(lake, lake.staging.files(batch)) as digest:
-        *_, outcomes = together(
+        together(
             lake.spark,
             lambda: write_locations(lake, digest.accepted_files, boundaries, batch.label),
             lambda: write_measurements(lake, digest, batch.label),
             lambda: write_sensors(lake, digest.accepted_files, batch.label),
-            lambda: quarantine_rejects(lake, digest, batch.label),
+            lambda: quarantine_rejects(lake, digest, batch),
             lambda: lake.file_outcomes.record(_outcomes(digest), batch.label),
         )
     lake.staging.retire(batch)
-    return outcomes
+    return lake.file_outcomes.read([batch.label]).drop("batch")
 
 
 def _known_ids(lake: Lake, spec: TableSpec, own_label: str) -> DataFrame:
-    others = [delivery for delivery in lake.zone.waiting() if delivery.label != own_label]
+    others = [delivery for delivery in lake.zone.waiting() if delivery.batch != own_label]
     stored, on_their_way = lake.warehouse.tables[spec].read(), lake.zone.read_rows(others, spec)
     return stored.select(*spec.key).unionByName(on_their_way.select(*spec.key))
 

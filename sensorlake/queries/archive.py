@@ -9,6 +9,7 @@ from sensorlake.analytics import quality
 from sensorlake.operators import links
 from sensorlake.plans import extraction
 from sensorlake.plans.extraction import DateRange
+from sensorlake.sources.lake import MANIFEST
 from sensorlake.sources.snapshot import Snapshot
 
 START_DATE, END_DATE = "2022-03-01", "2022-03-02"
@@ -38,14 +39,14 @@ def index_archive_folders(
 def list_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON manifest for every pending folder; the entries as read back."""
     snapshot = Snapshot(spark, data_dir)
-    return extraction.write_manifests(snapshot.restore(ledger=True), snapshot.archive)
+    lake = snapshot.restore(ledger=True)
+    return lake.manifests.read(extraction.write_manifests(lake, snapshot.archive)).select(*MANIFEST)
 
 
 def download_and_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download, check and stage the files of every pending folder; the status of each url."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.restore(ledger=True)
-    return extraction.download_files(lake, snapshot.archive, extraction.write_manifests(lake, snapshot.archive))
+    return extraction.download_pending(snapshot.restore(ledger=True), snapshot.archive).drop("last_run")
 
 
 def extract_archive(
@@ -56,6 +57,18 @@ def extract_archive(
     return extraction.extract(snapshot.restore(ledger=True), snapshot.archive, dates)
 
 
+def resume_extraction(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Finish a stopped extraction folder by folder, asking only for what is not staged; the status of each url."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.restore(ledger=True, waiting=True, retired=True, bundle=True)
+    for _ in range(runs):
+        extraction.download_pending(lake, snapshot.archive, keep_staged=True, folders_per_commit=1)
+    urls = lake.downloads.read().join(lake.ledger.folders(), "folder")
+    return urls.selectExpr(
+        "folder", "url", "status", "last_run", "attempts AS requests", "text_sha256", "processed AS folder_processed"
+    )
+
+
 def reconcile_archive_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many of the archive's sensor files are loaded, waiting or missing."""
     snapshot = Snapshot(spark, data_dir)

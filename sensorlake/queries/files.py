@@ -40,8 +40,8 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and average the waiting files into fact files; the hourly means as read back from those."""
     lake = Snapshot(spark, data_dir).restore(waiting=True)
-    delivery = transformation.transform_measurements(lake)
-    written = stack(lake.zone.read_rows([delivery], spec) for spec in FACTS)
+    deliveries = transformation.transform_measurements(lake)
+    written = stack(lake.zone.read_rows(deliveries, spec) for spec in FACTS)
     return written.groupBy("file_name", *FACT_KEY).agg(*(F.max(name).alias(name) for name in MEASURE_NAMES))
 
 
@@ -49,13 +49,13 @@ def transform_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode the locations that waiting files introduce and write them as CSV; the rows as read back."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore([LOCATION], waiting=True, bundle=True)
-    return lake.zone.read_rows([transformation.transform_locations(lake, snapshot.boundaries)], LOCATION)
+    return lake.zone.read_rows(transformation.transform_locations(lake, snapshot.boundaries), LOCATION)
 
 
 def transform_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sensors that waiting files introduce as CSV; the rows as read back."""
     lake = Snapshot(spark, data_dir).restore([SENSOR], waiting=True, bundle=True)
-    return lake.zone.read_rows([transformation.transform_sensors(lake)], SENSOR)
+    return lake.zone.read_rows(transformation.transform_sensors(lake), SENSOR)
 
 
 def transform_and_retire_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.analytics.lookups import with_dimensions
-from sensorlake.model import DIMENSIONS, FACTS, TABLES, TableSpec
+from sensorlake.functions.clock import now
+from sensorlake.model import DIMENSIONS, FACTS, TABLES
 from sensorlake.operators.dimensions import stack_dimensions
 from sensorlake.operators.facts import FACT_ROW, stack_facts
-from sensorlake.plans import loading, star_load, transformation
+from sensorlake.plans import loading, reclaiming, star_load, transformation
 from sensorlake.queries.archive import END_DATE, START_DATE
 from sensorlake.runtime import spread
 from sensorlake.sources.snapshot import Snapshot
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.feed import in_arrival_order
-from sensorlake.streaming.ingest import FileIngest
+from sensorlake.streaming.ingest import FILES_PER_BATCH, FileIngest
 
 
 def run_archive_to_warehouse(
@@ -25,18 +26,18 @@ def run_archive_to_warehouse(
     """The whole run, from the archive to the star schema; the facts that it added, described by their dimensions."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore(TABLES, ledger=True, waiting=True, bundle=True)
-    before = lake.warehouse.versions()
+    start = now()
     star_load.run(lake, snapshot.archive, snapshot.boundaries, start_date, end_date)
-    return _described(lake.warehouse.facts_added_since(before), lake.warehouse)
+    return _described(lake.warehouse.facts_added_since(start), lake.warehouse)
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting sensor files straight into all five tables; every fact afterwards, and whether it is new."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore(TABLES, waiting=True)
-    before = lake.warehouse.versions()
+    start = now()
     star_load.load_waiting_files(lake, snapshot.boundaries)
-    return _all_facts(lake.warehouse, before)
+    return _all_facts(lake.warehouse, start)
 
 
 def orphan_fact_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,21 +52,23 @@ def transform_and_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting sensor files by way of the transformed zone; every fact afterwards, and whether it is new."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore(TABLES, waiting=True, bundle=True)
-    before = lake.warehouse.versions()
+    start = now()
     transformation.transform(lake, snapshot.boundaries)
     loading.load(lake)
-    return _all_facts(lake.warehouse, before)
+    return _all_facts(lake.warehouse, start)
 
 
-def ingest_new_files(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def ingest_new_files(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the waiting files in, with a restart after each delivery; the facts added, and the file behind each."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.restore(TABLES)
-    before = lake.warehouse.versions()
+    start = now()
     for files in in_arrival_order(snapshot.waiting_files, "file_name", deliveries):
         lake.staging.deliver(files)
-        FileIngest(lake, snapshot.boundaries).ingest()
-    return lake.warehouse.facts_added_since(before).select(*FACT_ROW, "file_name")
+        FileIngest(lake, snapshot.boundaries).ingest(files_per_batch)
+    return lake.warehouse.facts_added_since(start).select(*FACT_ROW, "file_name")
 
 
 def replay_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +89,17 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transformed sensor, location and time files; every dimension row afterwards, and whether it is new."""
     lake = Snapshot(spark, data_dir).restore(DIMENSIONS, transformed=True)
-    before = lake.warehouse.versions()
+    start = now()
     loading.load_dimensions(lake)
-    return stack_dimensions({spec: lake.warehouse.read_since(spec, before) for spec in DIMENSIONS}, ["is_new"])
+    return stack_dimensions({spec: lake.warehouse.read_since(spec, start) for spec in DIMENSIONS}, ["is_new"])
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loading stage, from transformed files; every fact afterwards, and whether it is new."""
     lake = Snapshot(spark, data_dir).restore(TABLES, transformed=True)
-    before = lake.warehouse.versions()
+    start = now()
     loading.load(lake)
-    return _all_facts(lake.warehouse, before)
+    return _all_facts(lake.warehouse, start)
 
 
 def audit_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +108,15 @@ def audit_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.audit(spread(snapshot.table("transformed_files"), "object_key"), snapshot.star)
 
 
-def _all_facts(warehouse: Warehouse, before: Mapping[TableSpec, int]) -> DataFrame:
-    return stack_facts({spec: warehouse.read_since(spec, before) for spec in FACTS}, ["is_new"])
+def reclaim_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transformed files, save their orphans and list what can go; each file's size and fate."""
+    lake = Snapshot(spark, data_dir).restore(TABLES, transformed=True)
+    loading.load(lake)
+    return reclaiming.reclaim(lake)
+
+
+def _all_facts(warehouse: Warehouse, start: datetime) -> DataFrame:
+    return stack_facts({spec: warehouse.read_since(spec, start) for spec in FACTS}, ["is_new"])
 
 
 def _described(facts: DataFrame, warehouse: Warehouse) -> DataFrame:

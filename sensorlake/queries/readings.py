@@ -25,8 +25,8 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reading that cleaning drops, whole; the reason and the offending field of each."""
     quarantine = Table(spark, scratch_folder(spark, "faulty-readings"), {**RAW_READING, **cleaning.FAULT_COLUMNS})
-    stored = quarantine.append(cleaning.faulty_readings(Snapshot(spark, data_dir).readings))
-    return stored.select("file_name", "line_no", *cleaning.FAULT_COLUMNS)
+    quarantine.append(cleaning.faulty_readings(Snapshot(spark, data_dir).readings))
+    return quarantine.read().select("file_name", "line_no", *cleaning.FAULT_COLUMNS)
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.analytics import areas, faults, maps, network, series, sketches
+from sensorlake.analytics import areas, faults, lags, maps, network, series, sketches
 from sensorlake.runtime import scratch_folder
 from sensorlake.sources.snapshot import open_star
 
@@ -117,6 +117,13 @@ def fill_hourly_gaps(spark: SparkSession, data_dir: str, max_gap_hours: int = 3)
     return series.fill_hourly_gaps(open_star(spark, data_dir), max_gap_hours)
 
 
+def city_lead_lag(
+    spark: SparkSession, data_dir: str, radius_km: float = 500.0, max_lag: int = 12, min_hours: int = 48
+) -> DataFrame:
+    """How nearby cities' hourly particle levels correlate at different delays, to see which give early warning."""
+    return lags.city_lead_lag(open_star(spark, data_dir), radius_km, max_lag, min_hours)
+
+
 def sensor_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's completeness and outages over the loaded hours."""
     return network.sensor_uptime(open_star(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -75,6 +75,19 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
+    """Like `materialize`, but for the length of a block Spark knows the rows to be partitioned by `key`."""
+    spark, name = rows.sparkSession, f"default.sensorlake_{uuid.uuid4().hex[:12]}"
+    buckets, folder = fixed_task_count(spark), scratch_folder(spark, "buckets")
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *order)
+    writer.saveAsTable(name, "parquet", path=folder)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow rows whose counted number allows it; beyond the limit they are joined by shuffle."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
@@ -100,7 +113,10 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block. One that has its value already is left to whoever set it."""
+    """Apply session settings for the length of a block. One that has its value already is left to whoever set it.
+
+    Threads share their session, so a job does this once, around all of its work and never inside `together`.
+    """
     before = {name: old for name, value in values.items() if (old := spark.conf.get(name, None)) != value}
     for name in before:
         spark.conf.set(name, values[name])

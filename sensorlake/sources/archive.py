@@ -57,10 +57,12 @@ class RecordedArchive:
         return self.listings().join(wanted, "url").select("folder", "html")
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        answered = self.responses().where(F.col("attempt").between(1, MAX_ATTEMPTS) & (F.col("http_status") == 200))
-        first = first_per_key(answered.select("url", "attempt", "body"), ["url"], ["attempt"])
-        attempts = F.coalesce(F.col("attempt").cast("int"), F.lit(MAX_ATTEMPTS))
-        return requests.join(first, "url", "left").select(*requests.columns, attempts.alias("attempts"), "body")
+        """Requests also say how many `earlier_attempts` there have been, and the recording goes on from there."""
+        answers = self.responses().where("http_status = 200").selectExpr("url AS answered", "attempt", "body")
+        number = F.col("attempt") - F.col("earlier_attempts")
+        tried = requests.join(answers, (F.col("url") == F.col("answered")) & number.between(1, MAX_ATTEMPTS), "left")
+        attempts = F.coalesce(number.cast("int"), F.lit(MAX_ATTEMPTS)).alias("attempts")
+        return first_per_key(tried, requests.columns, ["attempt"]).select(*requests.columns, attempts, "body")
 
 
 def read_url(url: str, timeout: float) -> bytes:

@@ -7,17 +7,22 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import compress
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.model import ddl
+from sensorlake.runtime import fixed_task_count
 
 # Names that every file system can hold and that Spark does not treat as hidden.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}(?<!_)")
+_SUB_FOLDERS = 256
+_BYTES_AT_ONCE = 4 << 20
 
 # Sensor files are tiny. At Spark's default of 4 MB for opening a file, a task would read only a few dozen of them.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(64 * 1024)}
@@ -33,49 +38,97 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def as_text_files(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's `binaryFile` source as (path, csv_text)."""
-    return binary_files.select("path", F.col("content").cast("string").alias("csv_text"))
-
-
 def read_text_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """One row (path, csv_text) per file in the folders. Spark does not see files that are empty."""
-    return as_text_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders)))
-
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
+    return files.select("path", F.col("content").cast("string").alias("csv_text"))
 
-def can_write_text_files(folder_uri: str) -> bool:
-    """Whether Python can reach a folder, as it must to write single files. Spark itself reaches more file systems."""
-    try:
-        FileSystem.from_uri(_for_arrow(folder_uri))
-    except (pa.ArrowException, OSError):
-        return False
-    return True
 
+class HashedFiles:
+    """Single files under a folder, spread over sub-folders by a hash of their name. Executors do all the work.
 
-def write_text_files(files: DataFrame, folder_uri: str) -> DataFrame:
-    """Write each row's `csv_text` to a file called `file_name`, from the executors, once the result is computed.
-
-    The result holds the rows that cannot be files of their own: those that are empty or have an unusual name. A file
-    gets its name only when it is complete, so a task can be lost and tried again.
+    Python must be able to reach the folder. Spark itself reaches more file systems, and can keep bundles on those.
     """
-    target = _for_arrow(folder_uri)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(target)
-        system.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        for batch in batches:
-            left_over = []
-            for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-                content = text.as_buffer()
-                left_over.append(not (content.size and _PLAIN_NAME.fullmatch(name)))
-                if not left_over[-1]:
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(content)
-                    system.move(draft, f"{folder}/{name}")
-            yield batch.filter(pa.array(left_over, pa.bool_()))
-
-    return files.mapInArrow(write, files.schema)
+
+    def __init__(self, folder_uri: str):
+        self._uri = _for_arrow(folder_uri)
+        try:
+            FileSystem.from_uri(self._uri)
+        except (pa.ArrowException, OSError) as error:
+            raise ValueError(f"Single files cannot be kept at {folder_uri}; ask for bundles instead.") from error
+
+    def write(self, files: DataFrame) -> DataFrame:
+        """Write rows (file_name, csv_text) once the result is computed, which keeps a text only if its name is unfit.
+
+        A file gets its name only when it is complete, so a task can be lost and tried again.
+        """
+
+        def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(self._uri)
+            draft = f".{uuid.uuid4().hex}"
+            for batch in batches:
+                names = batch["file_name"].to_pylist()
+                is_plain = [_PLAIN_NAME.fullmatch(name) is not None for name in names]
+                for name, text in compress(zip(names, batch["csv_text"]), is_plain):
+                    system.create_dir(folder := _sub_folder(root, name))
+                    with system.open_output_stream(f"{folder}/{draft}", compression=None) as stream:
+                        stream.write(text.as_buffer())
+                    system.move(f"{folder}/{draft}", f"{folder}/{name}")
+                left = pc.if_else(pa.array(is_plain, pa.bool_()), None, batch["csv_text"])
+                yield pa.record_batch({"file_name": batch["file_name"], "csv_text": left})
+
+        return files.mapInArrow(write_all, "file_name string, csv_text string")
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """(file_name, csv_text) for rows (file_name, folder), each `folder` holding hashed files below this one."""
+
+        def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(self._uri)
+            for batch in batches:
+                rows, size = [], 0
+                for count, (name, folder) in enumerate(zip(*batch.to_pydict().values()), 1):
+                    with system.open_input_file(f"{_sub_folder(f'{root}/{folder}', name)}/{name}") as stream:
+                        rows.append({"file_name": name, "content": stream.read()})
+                    size += len(rows[-1]["content"])
+                    if size > _BYTES_AT_ONCE or count == len(batch):
+                        yield pa.RecordBatch.from_pylist(rows)
+                        rows, size = [], 0
+
+        # Names are tiny beside their files, so their size must not decide the number of tasks.
+        shares = listed.select("file_name", "folder").repartition(fixed_task_count(listed.sparkSession), "file_name")
+        opened = shares.mapInArrow(read_all, "file_name string, content binary")
+        return opened.select("file_name", F.col("content").cast("string").alias("csv_text"))
+
+    def move_in(self, names: DataFrame, source_uri: str) -> None:
+        """Move those of the named entries of another folder here that are files. This can be repeated."""
+        source = FileSystem.from_uri(_for_arrow(source_uri))[1]
+
+        def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(self._uri)
+            for batch in batches:
+                for name in batch["file_name"].to_pylist():
+                    paths = [f"{source}/{name}", f"{_sub_folder(root, name)}/{name}"]
+                    if [found.type for found in system.get_file_info(paths)] == [FileType.File, FileType.NotFound]:
+                        system.create_dir(_sub_folder(root, name))
+                        system.move(*paths)
+                yield batch
+
+        names.mapInArrow(move_all, names.schema).write.format("noop").mode("append").save()
+
+    def names(self, spark: SparkSession) -> DataFrame:
+        """The `file_name` of every file here. Tasks list the sub-folders side by side."""
+
+        def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(self._uri)
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                if found := system.get_file_info(FileSelector(f"{root}/{number:02x}", allow_not_found=True)):
+                    yield pa.record_batch({"file_name": [file.base_name for file in found]})
+
+        return spark.range(_SUB_FOLDERS).mapInArrow(list_all, "file_name string")
+
+
+def _sub_folder(root: str, name: str) -> str:
+    return f"{root}/{zlib.crc32(name.encode()) % _SUB_FOLDERS:02x}"
 
 
 def decode_text(body: Column, is_compressed: Column) -> Column:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from sensorlake.model import MEASURES, Measure
 from sensorlake.operators.cleaning import FAULT_COLUMNS
 from sensorlake.operators.facts import FACT_ROW
+from sensorlake.runtime import pin
 from sensorlake.sources.staging import StagingArea
 from sensorlake.sources.table import Partition, Report, Table
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.sources.zone import TransformedZone
 
 MANIFEST = {"folder": "string", "url": "string", "file_name": "string"}
-DOWNLOAD = {**MANIFEST, "status": "string", "attempts": "int", "text_sha256": "string"}
+# `attempts` counts a url's requests in all runs, and `last_run` says which of its folder's runs made the last one.
+DOWNLOAD = {**MANIFEST, "status": "string", "attempts": "int", "text_sha256": "string", "last_run": "int"}
 ORPHAN = {**FACT_ROW, "file_name": "string", "reason": "string"}
 FILE_OUTCOME = {
     "object_key": "string",
@@ -55,8 +57,9 @@ class Ledger:
 
     def register(self, folders: DataFrame) -> DataFrame:
         """Add, as pending, those of the distinct folders that are not there yet, and return them."""
-        unseen = folders.select("folder").join(self.entries.read(), "folder", "left_anti")
-        return self.entries.append(unseen.withColumn("processed", F.lit(False))).select("folder")
+        unseen = pin(folders.select("folder").join(self.entries.read(), "folder", "left_anti"))
+        self.entries.append(unseen.withColumn("processed", F.lit(False)))
+        return unseen
 
     def mark_processed(self, folders: DataFrame) -> None:
         """Record that all files of some folders have been downloaded."""
@@ -87,15 +90,19 @@ class Lake:
         self.path = path = path.rstrip("/")
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.manifests = Table(spark, f"{path}/manifests", MANIFEST, _BY_FOLDER, file_format="json")
-        self.downloads = Report(spark, f"{path}/downloads", DOWNLOAD)
+        self.downloads = Table(spark, f"{path}/downloads", DOWNLOAD, _BY_FOLDER)
         self.staging = StagingArea(spark, f"{path}/staging")
         self.file_outcomes = Report(spark, f"{path}/file_outcomes", FILE_OUTCOME)
         self.zone = TransformedZone(spark, f"{path}/transformed")
         self.warehouse = Warehouse(spark, f"{path}/warehouse")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self.daily_summary = Table(spark, f"{path}/summary", DAILY_SUMMARY, Partition("day", "date"), ["location_id"])
+        self.summarised_files = Table(spark, f"{path}/summarised_files", {"day": "string", "signature": "string"})
+        self.reclaimable = Report(spark, f"{path}/reclaimable", {"path": "string", "size_bytes": "bigint"})
 
-    def tables(self) -> list[Table]:
-        """Every stored table of the lake."""
+    def unused_folders(self) -> list[str]:
+        """What has been replaced, or left by stopped jobs, in any part of the lake."""
         records = [self.ledger.entries, self.manifests, self.downloads, self.file_outcomes, self.staging.refused]
-        return [*records, *vars(self.quarantine).values(), *self.warehouse.tables.values(), self.daily_summary]
+        summaries = [self.daily_summary, self.summarised_files, self.reclaimable]
+        tables = [*records, *vars(self.quarantine).values(), *self.warehouse.tables.values(), *summaries]
+        return [folder for part in (self.staging, self.zone, *tables) for folder in part.unused_folders()]

@@ -7,18 +7,19 @@ there, so it can be rehearsed on real data while the snapshot stays as it is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.model import FACTS, RAW_READING, TABLES, TableSpec, ddl
-from sensorlake.runtime import scratch_folder, spread
+from sensorlake.runtime import scratch_folder, spread, together
 from sensorlake.sources.archive import RecordedArchive
 from sensorlake.sources.boundaries import BOUNDARY
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.staging import RETIRED_PREFIX, WAITING_PREFIX
 from sensorlake.sources.storage import Folder
-from sensorlake.sources.table import BY_DAY_OF_HOUR
+from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
 from sensorlake.star import Star
 
 ARCHIVE_ROOT = "https://archive.example/"
@@ -86,15 +87,19 @@ class Snapshot:
         bundle: bool = False,
         path: str | None = None,
     ) -> Lake:
-        """A new lake, in scratch space unless `path` is given, with copies of some warehouse tables and the parts
-        asked for. Staged files are restored one by one, or with `bundle` many to an object."""
+        """A new lake with some warehouse tables and the parts asked for.
+
+        Staged files are restored one by one, or with `bundle` many to an object. A lake at `path` gets copies of the
+        tables. Without a path it lies in scratch space, and only borrows their rows.
+        """
         if path and Folder(self.spark, path).names():
             raise FileExistsError(f"{path} is not empty.")
         lake = Lake(self.spark, path or scratch_folder(self.spark, "lake"))
-        for spec in tables:
-            lake.warehouse.tables[spec].start_from(self.path(spec.name))
+        originals = {lake.warehouse.tables[spec]: self.table(spec.name) for spec in tables}
         if ledger:
-            lake.ledger.entries.start_from(self.path("folder_ledger"))
+            originals[lake.ledger.entries] = self.table("folder_ledger")
+        fill = Table.append if path else Table.borrow
+        together(self.spark, *(partial(fill, table, rows) for table, rows in originals.items()))
         if waiting:
             lake.staging.deliver(self.waiting_files, bundle)
         if retired:

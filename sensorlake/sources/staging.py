@@ -1,36 +1,28 @@
 """The staging area: downloaded sensor files that wait to be loaded, or have been and are retired.
 
-Files arrive in deliveries and then stay where they are. A journal says which deliveries wait, so retiring a million
-files is one small write that cannot half succeed, and a run lists only what waits instead of the whole history.
+    files/new/<file name>                         the inbox, into which any producer may put a whole file
+    files/new/<delivery>/files/<xx>/<file name>   files that arrived together, spread over 256 folders
+    files/new/<delivery>/index/*.parquet          their names, and the text of those that are bundled
+    files/processed/<delivery>/...                the same, once retired
 
-    files/<delivery>/<file name>    one file each
-    bundles/<delivery>/*.parquet    many files per object, for backfills and for files that cannot stand alone
+Tasks open files by the names in the index, so no process ever lists a delivery, however large it is. A delivery
+appears, and is retired, by one rename, and a load looks only at what waits instead of at the whole history.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+import threading
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.text import file_name, parent_name
 from sensorlake.model import ddl
 from sensorlake.operators.frames import no_rows, outranked, stack, without
-from sensorlake.runtime import settings
-from sensorlake.sources.files import (
-    SMALL_FILE_SETTINGS,
-    as_text_files,
-    can_write_text_files,
-    read_text_files,
-    write_text_files,
-)
-from sensorlake.sources.storage import ConcurrentWriteError, Folder, Journal
+from sensorlake.sources.files import HashedFiles
+from sensorlake.sources.storage import TIMED_NAME, Folder, timed_name
 from sensorlake.sources.table import Report
 
 log = logging.getLogger(__name__)
@@ -38,168 +30,172 @@ log = logging.getLogger(__name__)
 # A file's key is one of these followed by its name.
 WAITING_PREFIX, RETIRED_PREFIX = "files/new/", "files/processed/"
 
-# Spark keeps the listing of a folder in one process, which limits how many single files a delivery should have.
-MAX_LOOSE_FILES = 100_000
-
-_FILE_COLUMNS = {"delivery": "string", "file_name": "string", "csv_text": "string"}
-_REFUSAL = {"file_name": "string", "reason": "string", "missing_columns": "string"}
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """Files that arrived together. `batches` are the loads that they have been through."""
-
-    name: str
-    loose: bool
-    batches: Sequence[str] = ()
+_INDEX = {"file_name": "string", "csv_text": "string"}
+_REFUSAL = {"file_name": "string", "reason": "string", "missing_columns": "string", "deliveries": "array<string>"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """What waited when a load began. Its `label` stays the same until it is retired, so a rerun can be recognised."""
+    """Waiting deliveries, or only their files with a name above `after` and up to `last`.
 
-    label: str
-    deliveries: Sequence[Delivery]
+    Its `label` stays the same until it is retired, so a rerun can be recognised.
+    """
 
-
-@dataclass
-class _State:
-    version: int = 0
-    batch_no: int = 1
-    waiting: list[Delivery] = field(default_factory=list)
-    retired: list[Delivery] = field(default_factory=list)
+    label: str
+    deliveries: Sequence[str]
+    after: str | None = None
+    last: str | None = None
 
 
 class StagingArea:
-    """Of files with one name, the one in the later delivery replaces the other."""
+    """Of files with one name, the one in the later delivery replaces the other, unless it is refused."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.refused = Report(spark, f"{path}/refused", _REFUSAL)
-        self._journal = Journal(spark, f"{path}/journal")
+        self._root = Folder(spark, path)
+        self._new, self._processed = self._root / WAITING_PREFIX, self._root / RETIRED_PREFIX
+        self._lock = threading.Lock()
 
-    def deliver(self, files: DataFrame, bundle: bool = False, retired: bool = False) -> Delivery:
-        """Stage files (file_name, csv_text) with distinct names, unchanged. A batch load sees all of them or none.
+    def deliver(self, files: DataFrame, bundle: bool = False, retired: bool = False) -> None:
+        """Stage files (file_name, csv_text) with distinct names, unchanged. A load sees all of them or none.
 
-        They are bundled on request, and whenever they cannot be written, or are too many to be listed, one by one.
+        With `bundle`, many are kept in one Parquet object. So are, always, those whose name no file can have.
         """
-        delivery = self._write(files, bundle)
-        state = self._state()
-        (state.retired if retired else state.waiting).append(delivery)
-        self._publish(state)
-        log.info("Staged delivery %s", delivery.name)
-        return delivery
+        attempt, index = self._attempt(), files.select(*_INDEX)
+        (index if bundle else HashedFiles((attempt / "files").uri).write(index)).write.parquet((attempt / "index").uri)
+        with self._lock:
+            self._take_in_inbox()
+            attempt.move_to((self._processed if retired else self._new) / timed_name())
 
     def next_batch(self) -> Batch:
-        """All deliveries that wait now."""
-        state = self._state()
-        return Batch(f"batch-{state.batch_no:06d}", state.waiting)
+        """All that waits now, the inbox included."""
+        with self._lock:
+            self._take_in_inbox()
+            deliveries = self._waiting()
+        return Batch(deliveries[0] if deliveries else "empty", deliveries)
+
+    def is_waiting(self, batch: Batch) -> bool:
+        with self._lock:
+            return set(batch.deliveries) <= set(self._waiting())
 
     def files(self, batch: Batch | None = None) -> DataFrame:
         """The files (file_name, csv_text) of a batch, or all that wait now."""
-        return self._read((batch or self.next_batch()).deliveries)
+        return self._files(WAITING_PREFIX, batch or self.next_batch())
+
+    def file_names(self, batch: Batch | None = None) -> DataFrame:
+        """The `file_name` of every file of a batch, or of every waiting or retired one, whatever its text."""
+        batches = {WAITING_PREFIX: batch} if batch else self._everything()
+        return stack(self._index(prefix, batch) for prefix, batch in batches.items()).select("file_name")
 
     def listing(self) -> DataFrame:
         """Every waiting or retired file, as (object_key, csv_text)."""
-        state = self._state()
         return stack(
-            self._read(deliveries).select(F.concat(F.lit(prefix), "file_name").alias("object_key"), "csv_text")
-            for prefix, deliveries in ((WAITING_PREFIX, state.waiting), (RETIRED_PREFIX, state.retired))
+            self._files(prefix, batch).select(F.concat(F.lit(prefix), "file_name").alias("object_key"), "csv_text")
+            for prefix, batch in self._everything().items()
         )
 
+    def refuse(self, files: DataFrame, batch: Batch) -> None:
+        """Quarantine files (file_name, reason, missing_columns) of a batch, with the deliveries that it is made of."""
+        identities = F.split(F.lit(" ".join(map(_identity, batch.deliveries))), " ")
+        self.refused.record(files.withColumn("deliveries", identities), batch.label)
+
     def retire(self, batch: Batch) -> None:
-        """Record that a batch's results are safe. Its files count as retired from now on, except the refused ones."""
-        state = self._state()
-        done = {delivery.name for delivery in batch.deliveries}
-        state.waiting = [delivery for delivery in state.waiting if delivery.name not in done]
-        state.retired += [replace(delivery, batches=[*delivery.batches, batch.label]) for delivery in batch.deliveries]
-        state.batch_no += 1
-        self._publish(state)
-        log.info("Retired %s, which had %d deliveries", batch.label, len(done))
+        """Move a batch's deliveries to the retired ones. A note in the last one makes that all or nothing."""
+        if batch.deliveries:
+            last = batch.deliveries[-1]
+            with self._lock:
+                (self._new / last / "loads").publish_text(last, "\n".join(batch.deliveries))
+                self._waiting()
+            log.info("Retired %d deliveries", len(batch.deliveries))
 
     def requeue(self) -> None:
         """Make every retired file wait again, in place of any waiting file with its name."""
-        state = self._state()
-        state.waiting, state.retired = state.waiting + state.retired, []
-        self._publish(state)
+        for name in self._everything()[RETIRED_PREFIX].deliveries:
+            (self._processed / name).move_to(self._new / timed_name(_identity(name)))
 
     def bundle_retired(self) -> None:
-        """Copy the retired files that lie one by one into a bundle, so that a replay need not list them all."""
-        retired = self._state().retired
-        first = next((place for place, delivery in enumerate(retired) if delivery.loose), None)
-        if first is not None:
-            bundled, state = self._write(self._read(retired[first:]), bundle=True), self._state()
-            if state.retired[: len(retired)] != retired:
-                raise ConcurrentWriteError(f"Another job requeued the files of {self.path}.")
-            state.retired[first : len(retired)] = [bundled]
-            self._publish(state)
-
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The files (delivery, file_name, csv_text) as they arrive, apart from deliveries that are retired by now."""
-
-        def source(file_format: str, schema: str, folder: str) -> DataFrame:
-            reader = self.spark.readStream.format(file_format).schema(schema)
-            return reader.option("maxFilesPerTrigger", files_per_batch).load(f"{self.path}/{folder}/*")
-
-        files = _by_delivery(as_text_files(source("binaryFile", _BINARY_FILE, "files")))
-        arrivals = files.unionByName(source("parquet", ddl(_FILE_COLUMNS), "bundles"))
-        return arrivals.where(~F.col("delivery").isin([delivery.name for delivery in self._state().retired]))
-
-    def _state(self) -> _State:
-        _, document = self._journal.latest()
-        lists = {name: [Delivery(**entry) for entry in document.get(name, [])] for name in ("waiting", "retired")}
-        return _State(**{**document, **lists})
-
-    def _publish(self, state: _State) -> None:
-        state.version += 1
-        self._journal.publish(state.version, asdict(state))
-
-    def _write(self, files: DataFrame, bundle: bool) -> Delivery:
-        folder = Folder(self.spark, f"{self.path}/files").uri
-        loose = not bundle and can_write_text_files(folder) and files.count() <= MAX_LOOSE_FILES
-        delivery = Delivery(f"{self._state().version + 1:08d}-{uuid.uuid4().hex[:8]}", loose)
-        rest = files.select("file_name", "csv_text")
-        if loose:
-            rest = write_text_files(rest, f"{folder}/{delivery.name}")
-        rest.withColumn("delivery", F.lit(delivery.name)).write.parquet(f"{self.path}/bundles/{delivery.name}")
-        return delivery
-
-    def _read(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """The files of the deliveries, less the refused and the replaced ones. Finding those reads only names."""
-        if not deliveries:
-            return no_rows(self.spark, _FILE_COLUMNS).drop("delivery")
-        bundles = [f"{self.path}/bundles/{delivery.name}" for delivery in deliveries]
-        files = self.spark.read.schema(ddl(_FILE_COLUMNS)).parquet(*bundles)
-        if loose := [f"{self.path}/files/{delivery.name}" for delivery in deliveries if delivery.loose]:
-            files = files.unionByName(_by_delivery(read_text_files(self.spark, loose)))
-        with settings(self.spark, SMALL_FILE_SETTINGS):
-            return _latest(self._unrefused(files, deliveries), deliveries).select("file_name", "csv_text")
-
-    def _unrefused(self, files: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-        members: dict[str, list[str]] = {}
-        for delivery in deliveries:
-            for label in delivery.batches:
-                members.setdefault(label, []).append(delivery.name)
-        if not members:
-            return files
-        delivery_of = F.explode(_lookup(members, "array<string>", "batch")).alias("delivery")
-        return without(files, self.refused.read().select(delivery_of, "file_name"))
-
-
-def _latest(files: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    if len(deliveries) == 1:
-        return files
-    ages = {delivery.name: age for age, delivery in enumerate(reversed(deliveries))}
-    aged = files.withColumn("age", _lookup(ages, "int", "delivery"))
-    return without(aged, outranked(aged, "file_name", "age"))
-
-
-def _by_delivery(text_files: DataFrame) -> DataFrame:
-    path = F.col("path")
-    return text_files.select(parent_name(path).alias("delivery"), file_name(path).alias("file_name"), "csv_text")
-
-
-def _lookup(values: Mapping[str, Any], kind: str, key: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")[F.col(key)]
+        """Copy the retired files that lie one by one into a bundle, so that a replay need not open them all."""
+        retired = list(self._everything()[RETIRED_PREFIX].deliveries)
+        while retired and not (self._processed / retired[0]).has("files"):
+            retired.pop(0)
+        if retired:
+            self.deliver(self._files(RETIRED_PREFIX, Batch("", retired)), bundle=True, retired=True)
+            for name in retired:
+                (self._processed / name).move_to(self._root / "bundled" / name)
+
+    def unused_folders(self) -> list[str]:
+        """The deliveries that were never completed, or have been bundled. While no job runs, they can be deleted."""
+        return (self._root / "attempts").uris() + (self._root / "bundled").uris()
+
+    def _attempt(self) -> Folder:
+        return self._root / "attempts" / timed_name()
+
+    def _everything(self) -> dict[str, Batch]:
+        return {WAITING_PREFIX: self.next_batch(), RETIRED_PREFIX: Batch("", self._processed.names())}
+
+    def _waiting(self) -> list[str]:
+        """The waiting deliveries, oldest first, once those that a note declares retired have been moved."""
+        names = [name for name in self._new.names() if TIMED_NAME.fullmatch(name)]
+        for noted in [name for name in names if self._new.has(f"{name}/loads/{name}")]:
+            for name in self._new.read_text(f"{noted}/loads/{noted}").split():
+                if name in names:
+                    (self._new / name).move_to(self._processed / timed_name(_identity(name)))
+                    names.remove(name)
+        return names
+
+    def _take_in_inbox(self) -> None:
+        """Make a delivery of the plain files in the inbox, after finishing one that a stopped job had begun."""
+        intake, inbox = self._root / "intake", self._new.uri
+        if intake.exists():
+            self._deliver_intake(intake)
+        names = [name for name in self._new.names() if not TIMED_NAME.fullmatch(name)]
+        if any(Folder(self.spark, f"{inbox}/{name}").is_file() for name in names):
+            listed = self.spark.createDataFrame([(name,) for name in names], "file_name string")
+            HashedFiles((intake / "files").uri).move_in(listed, inbox)
+            self._deliver_intake(intake)
+
+    def _deliver_intake(self, intake: Folder) -> None:
+        if not intake.has("index"):
+            index = self._attempt()
+            HashedFiles((intake / "files").uri).names(self.spark).write.parquet(index.uri)
+            index.move_to(intake / "index")
+        intake.move_to(self._new / timed_name())
+
+    def _index(self, prefix: str, batch: Batch) -> DataFrame:
+        """A batch's index, with each row's `folder`, its `delivery` and its `age`, which is lowest for the latest."""
+        if batch.deliveries:
+            paths = [f"{self.path}/{prefix}{name}/index" for name in batch.deliveries]
+            folder = F.expr("split_part(_metadata.file_path, '/', -3)")
+            rows = self.spark.read.schema(ddl(_INDEX)).parquet(*paths).withColumn("folder", folder)
+        else:
+            rows = no_rows(self.spark, {**_INDEX, "folder": "string"})
+        rows = rows if batch.after is None else rows.where(F.col("file_name") > batch.after)
+        rows = rows if batch.last is None else rows.where(F.col("file_name") <= batch.last)
+        age = "-CAST(split_part(folder, '-', 1) AS decimal(20)) AS age"
+        return rows.selectExpr("*", "split_part(folder, '-', 2) AS delivery", age)
+
+    def _unrefused(self, prefix: str, batch: Batch) -> DataFrame:
+        """The index without the files that earlier loads refused."""
+        index = self._index(prefix, batch)
+        if not any(self._root.has(f"{prefix}{name}/loads") for name in batch.deliveries):
+            return index
+        earlier = self.refused.read().where(F.col("batch") != batch.label)
+        return without(index, earlier.select(F.explode("deliveries").alias("delivery"), "file_name"))
+
+    def _files(self, prefix: str, batch: Batch) -> DataFrame:
+        """The files, less the refused and the replaced ones. Finding those reads only names."""
+        index = self._unrefused(prefix, batch)
+        if len(batch.deliveries) > 1:
+            index = without(index, outranked(index, "file_name", "age"))
+        if not any(self._root.has(f"{prefix}{name}/files") for name in batch.deliveries):
+            return index.select(*_INDEX)
+        single = index.where("csv_text IS NULL").selectExpr("file_name", "concat(folder, '/files') AS folder")
+        opened = HashedFiles((self._root / prefix).uri).read(single)
+        return index.where("csv_text IS NOT NULL").select(*_INDEX).union(opened)
+
+
+def _identity(delivery: str) -> str:
+    """The part of a delivery's name that stays the same when it is retired or requeued."""
+    return delivery.partition("-")[2]

@@ -1,95 +1,103 @@
-"""Small documents and folder listings on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import json
+import copy
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import SparkSession
 
+from sensorlake.functions.clock import now
 from sensorlake.runtime import scratch_folder
 
+TIMED_NAME = re.compile(r"[0-9]{20}-[0-9a-f]{12}")
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published a change first. Nothing was lost, and the job can be run again."""
+    """Another job changed the same folder. Nothing was lost, and the job can be run again."""
+
+
+def timed_name(identity: str | None = None) -> str:
+    """A folder name that sorts after all earlier ones: the time, then an identity that is new unless it is given."""
+    return f"{now():%Y%m%d%H%M%S%f}-{identity or uuid.uuid4().hex[:12]}"
 
 
 class Folder:
-    """A folder, addressed through Hadoop's file system layer. It need not exist."""
+    """A path, addressed through Hadoop's file system layer. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._path_type = spark._jvm, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_type(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
+    def __truediv__(self, name: str) -> Folder:
+        child = copy.copy(self)
+        child._path = self._path_type(self._path, name)
+        return child
+
     @property
     def uri(self) -> str:
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def has(self, name: str) -> bool:
-        return self._system.exists(self._child(name))
+        return (self / name).exists()
+
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        if not self._system.exists(self._path):
+        """What the folder holds, in order. Like Spark, it passes over names that begin with a dot or an underscore."""
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        # Joined in the JVM, the whole listing takes one call instead of several for each name.
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listed.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
+
+    def uris(self) -> list[str]:
+        return [(self / name).uri for name in self.names()]
+
+    def make(self) -> None:
+        if not self.exists():
+            self._system.mkdirs(self._path)
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the file or folder. Nothing that exists is ever replaced."""
+        if not self._system.exists(target._path.getParent()):
+            self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise ConcurrentWriteError(f"{self.uri} could not become {target.uri}.")
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._child(name))
+        stream = self._system.open((self / name)._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with its whole content at once. An existing file is never replaced."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+    def publish_text(self, name: str, text: str, modified_ms: int | None = None) -> None:
+        """Make a new file appear with its whole content at once."""
+        draft = self / f".{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._child(name)):
-            raise ConcurrentWriteError(f"{self.uri}/{name} was written by another job.")
-
-    def _child(self, name: str):
-        return self._path_type(self._path, name)
-
-
-class Journal:
-    """A JSON document kept as numbered versions. Publishing the next version is what commits a change."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        self._seen = (0, "{}")
-
-    def latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest version and its document, or 0 and an empty one. Probing spares listing a long history."""
-        version, text = self._seen
-        known, step = version, 1
-        while step:
-            if self._folder.has(self._name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != known:
-            text = self._folder.read_text(self._name(version))
-            self._seen = (version, text)
-        return version, json.loads(text)
-
-    def publish(self, version: int, document: dict[str, Any]) -> None:
-        """Commit the version after the latest. If another job got there first, raise a `ConcurrentWriteError`."""
-        text = json.dumps(document)
-        self._folder.publish_text(self._name(version), text)
-        self._seen = (version, text)
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{version:010d}.json"
+        if modified_ms is not None:
+            self._system.setTimes(draft._path, modified_ms, -1)
+        draft.move_to(self / name)
 
 
 @contextmanager

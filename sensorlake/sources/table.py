@@ -1,31 +1,28 @@
-"""Stored tables that change in one step and never lose a file.
+"""Stored tables: plain folders in Spark's partitioned layout, which any reader or catalog can use as they are.
 
-Every write goes to a new folder under `data/`, and the table's journal lists the folders that count. A job that stops
-midway therefore leaves the table as it was, and "replacing" rows only takes their folders off the list.
+Spark's own overwrite deletes the old files before the new ones are in place. So a write goes to a hidden folder first
+and is then moved in, and what it replaces is set aside and kept. If a job stops during those moves, the next use of the
+table completes them.
 """
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections import Counter
+import hashlib
+import json
+import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
+from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import day_of_hour
+from sensorlake.functions.clock import day_number, day_of_hour, is_hour_of
 from sensorlake.model import ddl
 from sensorlake.operators.frames import conform, no_rows
-from sensorlake.sources.storage import Folder, Journal
+from sensorlake.sources.storage import Folder, timed_name
 
-log = logging.getLogger(__name__)
-
-# The most folders that appends may pile up in one partition.
-MAX_PARTS = 100
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,39 +47,11 @@ def by_day_of(timestamp: str) -> Partition:
     return Partition("day", "date", lambda: F.col(timestamp).cast("date"))
 
 
-@dataclass(frozen=True)
-class _Part:
-    """A folder of rows: its partition value, the version that wrote it and the label that it was given."""
-
-    path: str
-    value: str | None
-    version: int
-    label: str | None
-
-
-@dataclass
-class _Contents:
-    """A journal entry. `base` is a Parquet table elsewhere whose rows count too, but for the hidden partitions."""
-
-    version: int = 0
-    parts: list[_Part] = field(default_factory=list)
-    base: str | None = None
-    base_hidden: list[str] = field(default_factory=list)
-    replaced_in: int = 0
-    progress: int | None = None
-    dropped: bool = False
-
-    def swap(self, partitions: Collection[str] | None, added: list[_Part]) -> None:
-        """Take some partitions, or all, off the list, and put new parts on it."""
-        if partitions is None:
-            self.parts, self.base, self.base_hidden = added, None, []
-        else:
-            self.parts = [part for part in self.parts if part.value not in partitions] + added
-            self.base_hidden = sorted({*self.base_hidden, *partitions}) if self.base else []
-
-
 class Table:
-    """A stored table with a declared schema, for one writer at a time. Partition values are given as text."""
+    """A stored table with a declared schema, for one writer at a time. Partition values are given as text.
+
+    A write may be given a `name`, such as a stream's batch id, by which `has_write` later tells that it took place.
+    """
 
     def __init__(
         self,
@@ -93,42 +62,40 @@ class Table:
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        on_change: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.path = path
         self.partition = partition
         self.columns = {**columns, **({partition.name: partition.kind} if partition else {})}
         self._sort_by = [partition.name, *sort_by] if partition else list(sort_by)
-        self._format = file_format
-        self._options = dict(options or {})
+        self._format, self._options, self._on_change = file_format, dict(options or {}), on_change
+        self._borrowed: DataFrame | None = None
+        self._lock = threading.Lock()
 
-    @property
-    def version(self) -> int:
-        """The number of changes so far; 0 if the table has never been written."""
-        return self._contents().version
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     @property
     def exists(self) -> bool:
-        contents = self._contents()
-        return contents.version > 0 and not contents.dropped
+        return self._borrowed is not None or self.folder.exists()
 
-    @property
-    def progress(self) -> int | None:
-        """How far the table's source had been consumed when it was last written, as its writer recorded."""
-        return self._contents().progress
+    def borrow(self, rows: DataFrame) -> None:
+        """For a rehearsal, let this object count rows from elsewhere as stored. Partitions must be days of time_id."""
+        self._borrowed = self._conformed(rows)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later changes. With `partitions`, no other folder is even listed."""
-        contents = self._contents()
-        parts = [part for part in contents.parts if partitions is None or part.value in partitions]
-        frames = [self._read_parts(parts)] if parts else []
-        if contents.base:
-            frames.append(self._read_base(contents, partitions))
-        return reduce(DataFrame.unionByName, frames) if frames else no_rows(self.spark, self.columns)
+        """The rows. With `partitions`, the files of no other folder are even listed."""
+        names = self._entries(partitions)
+        rows = self._load(self.path, names if partitions is not None or not names else [""])
+        if self._borrowed is None:
+            return rows
+        return rows.unionByName(self._borrowed if partitions is None else self._borrowed.where(_on_days(partitions)))
 
     def partitions(self) -> set[str]:
-        """The partitions that the table has written itself."""
-        return {part.value for part in self._contents().parts}
+        """The partitions that have a folder."""
+        return set(map(_value, self._entries()))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which `rows` would fall: one value per folder, however many rows there are."""
@@ -136,136 +103,102 @@ class Table:
         texts = values.select(F.col(self.partition.name).cast("string")).fillna(_NULL_PARTITION)
         return sorted(row[0] for row in texts.collect())
 
-    def partitions_written_since(self, version: int) -> list[str] | None:
-        """The partitions written after a version, or None if the table has since been replaced as a whole."""
-        contents = self._contents()
-        if contents.replaced_in > version:
-            return None
-        return sorted({part.value for part in contents.parts if part.version > version})
+    def signatures(self) -> dict[str, str]:
+        """For each partition, a digest of its file names, which changes with every write to it."""
+        listings = {_value(name): (self.folder / name).names() for name in self._entries()}
+        return {value: hashlib.sha256(" ".join(files).encode()).hexdigest() for value, files in listings.items()}
+
+    def has_write(self, name: str) -> bool:
+        return self._settled().has(f"_written/{name}")
 
     def unused_folders(self) -> list[str]:
-        """The folders that have been replaced, or that a stopped job left. While no job runs, they can be deleted."""
-        listed = {part.path for part in self._contents().parts}
-        partly_listed = {path.partition("/")[0] for path in listed} - listed
-        found = []
-        for name in Folder(self.spark, f"{self.path}/data").names():
-            leaves = Folder(self.spark, f"{self.path}/data/{name}").names() if name in partly_listed else None
-            found += [name] if leaves is None else [f"{name}/{leaf}" for leaf in leaves if "=" in leaf]
-        return [f"{self.path}/data/{path}" for path in found if path not in listed]
-
-    def start_from(self, parquet_path: str | None = None) -> None:
-        """Make the table empty, or a copy of a Parquet table that shares its files and never changes them."""
-        version, base = self.version, parquet_path and Folder(self.spark, parquet_path).uri
-        self._publish(_Contents(version=version, base=base, replaced_in=version + 1))
-
-    def drop(self) -> None:
-        """Take every folder off the list. The table no longer exists until it is started again."""
-        version = self.version
-        self._publish(_Contents(version=version, replaced_in=version + 1, dropped=True))
-
-    def append(self, rows: DataFrame, label: str | None = None, progress: int | None = None) -> DataFrame:
-        """Add rows and return them as stored. A retry with the same `label` takes the place of the earlier attempt."""
-        self._merge_fragments(label)
-        contents = self._contents()
-        added = self._write(self._balanced(rows), contents.version + 1, label)
-        contents.parts = [part for part in contents.parts if label is None or part.label != label] + added
-        self._publish(contents, progress)
-        return self._read_parts(added)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], progress: int | None = None) -> None:
-        """Drop what the given partitions hold and add `rows`, in one step."""
-        contents = self._contents()
-        contents.swap(partitions, self._write(self._balanced(rows), contents.version + 1))
-        self._publish(contents, progress)
-
-    def replace(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Make `rows` the whole table."""
-        version = self.version
-        parts = self._write(self._balanced(rows), version + 1)
-        self._publish(_Contents(version=version, parts=parts, replaced_in=version + 1), progress)
+        """What writes have replaced, or stopped jobs have left. While no job runs, these can be deleted."""
+        written = self._settled() / "_written"
+        replaced = (written / name / "_replaced" for name in written.names())
+        return (self.folder / "_attempts").uris() + [folder.uri for folder in replaced if folder.exists()]
+
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        self._move_in(self._write(self._balanced(rows)), [], name)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, name: str | None = None) -> None:
+        """Set aside what the table holds, or only what some partitions hold, and add `rows`."""
+        self._move_in(self._write(self._balanced(rows)), partitions, name)
+
+    def clear(self) -> None:
+        """Set aside what the table holds."""
+        self._move_in(self.folder / "_attempts" / timed_name(), None, timed_name())
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite the table, or some partitions, as few files with disjoint ranges of the sort columns."""
-        contents = self._contents()
         rows = self.read(partitions)
-        ordered = rows.repartitionByRange(*self._sort_by) if self._sort_by else self._balanced(rows)
-        added = self._write(ordered, contents.version + 1)
-        before, after = rows.count(), self._read_parts(added).count()
+        attempt = self._write(rows.repartitionByRange(*self._sort_by) if self._sort_by else self._balanced(rows))
+        before, after = rows.count(), self._load(attempt.uri, attempt.names()).count()
         if before != after:
             raise RuntimeError(f"Compacting {self.path} turned {before} rows into {after}; the table is unchanged.")
-        # The rows are the same, so the partitions do not count as newly written.
-        written_in = {part.value: part.version for part in contents.parts}
-        contents.swap(partitions, [replace(part, version=written_in.get(part.value, 0)) for part in added])
-        self._publish(contents)
+        self._move_in(attempt, partitions, None)
 
-    @cached_property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/journal")
-
-    def _contents(self) -> _Contents:
-        _, document = self._journal.latest()
-        return _Contents(**{**document, "parts": [_Part(**part) for part in document.get("parts", [])]})
-
-    def _publish(self, contents: _Contents, progress: int | None = None) -> None:
-        contents.version += 1
-        if progress is not None:
-            contents.progress = progress
-        self._journal.publish(contents.version, asdict(contents))
-        log.info("Committed version %d of %s", contents.version, self.path)
-
-    def _merge_fragments(self, label: str | None) -> None:
-        """Compact the partitions that many appends have split up, unless a retry is about to replace one of those."""
-        parts = self._contents().parts
-        fragmented = [value for value, count in Counter(part.value for part in parts).items() if count >= MAX_PARTS]
-        if fragmented and (label is None or all(part.label != label for part in parts)):
-            self.compact(fragmented if self.partition else None)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conform(self.partition.add_to(rows) if self.partition else rows, self.columns)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Size the files evenly: adaptive execution merges small partitions and splits one that is large."""
-        if self.partition:
-            return conform(self.partition.add_to(rows), self.columns).hint("rebalance", self.partition.name)
-        return conform(rows, self.columns).hint("rebalance", next(iter(self.columns)))
+        column = self.partition.name if self.partition else next(iter(self.columns))
+        return self._conformed(rows).hint("rebalance", column)
 
-    def _write(self, rows: DataFrame, version: int, label: str | None = None) -> list[_Part]:
-        name = f"write=v{version:06d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/data/{name}"
-        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-        writer = ordered.write.format(self._format).options(**self._options)
-        if not self.partition:
-            writer.save(target)
-            return [_Part(name, None, version, label)]
-        writer.partitionBy(self.partition.name).save(target)
-        prefix = f"{self.partition.name}="
-        leaves = [leaf for leaf in Folder(self.spark, target).names() if leaf.startswith(prefix)]
-        return [_Part(f"{name}/{leaf}", unquote(leaf.removeprefix(prefix)), version, label) for leaf in leaves]
-
-    def _read_parts(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
+    def _load(self, root: str, names: Sequence[str]) -> DataFrame:
+        if not names:
             return no_rows(self.spark, self.columns)
-        reader = self.spark.read.format(self._format).schema(ddl(self.columns)).options(**self._options)
-        rows = reader.option("basePath", f"{self.path}/data").load([f"{self.path}/data/{part.path}" for part in parts])
-        return rows.select(*self.columns)
-
-    def _read_base(self, contents: _Contents, partitions: Collection[str] | None) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.columns)).parquet(contents.base)
-        if not self.partition:
-            return rows
-
-        def among(values: Collection[str]) -> Column:
-            return F.col(self.partition.name).isin([F.lit(value).try_cast(self.partition.kind) for value in values])
+        reader = self.spark.read.format(self._format).schema(ddl(self.columns)).options(**self._options, basePath=root)
+        return reader.load([f"{root}/{name}" for name in names]).select(*self.columns)
 
-        rows = self.partition.add_to(rows)
-        if partitions is not None:
-            return rows.where(among(set(partitions) - set(contents.base_hidden)))
-        return rows.where(~among(contents.base_hidden)) if contents.base_hidden else rows
+    def _write(self, rows: DataFrame) -> Folder:
+        attempt = self.folder / "_attempts" / timed_name()
+        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        ordered.write.save(attempt.uri, self._format, None, self.partition and self.partition.name, **self._options)
+        return attempt
+
+    def _entries(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [name for name in self._settled().names() if partitions is None or _value(name) in partitions]
+
+    def _move_in(self, attempt: Folder, replacing: Collection[str] | None, name: str | None) -> None:
+        if (replaced := self._entries(replacing)) or name:
+            attempt.publish_text("_moves", json.dumps({"name": name, "replaced": replaced}))
+        attempt.move_to(self.folder / "_incoming")
+        if self._borrowed is not None:
+            self._borrowed = None if replacing is None else self._borrowed.where(~_on_days(replacing))
+        self._settled()
+
+    def _settled(self) -> Folder:
+        """The table's folder, once a complete write that waits there has been moved in."""
+        root, incoming = self.folder, self.folder / "_incoming"
+        with self._lock:
+            if not incoming.exists():
+                return root
+            moves = json.loads(incoming.read_text("_moves")) if incoming.has("_moves") else {}
+            for name in sorted(set(moves.get("replaced", ())) - set((incoming / "_replaced").names())):
+                (root / name).move_to(incoming / "_replaced" / name)
+            for name in incoming.names():
+                for path in [f"{name}/{file}" for file in (incoming / name).names()] if root.has(name) else [name]:
+                    (incoming / path).move_to(root / path)
+            self._on_change()
+            incoming.move_to(root / "_written" / (moves.get("name") or timed_name()))
+        return root
 
 
 class Report(Table):
-    """What each batch of a job found, such as its rejects, with the `batch` in a column of its own."""
+    """What each batch of a job found, such as its rejects, in one partition per `batch`."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
-        super().__init__(spark, path, {**columns, "batch": "string"})
+        super().__init__(spark, path, columns, Partition("batch", "string"))
+
+    def record(self, rows: DataFrame, batch: str) -> None:
+        """Store a batch's rows, in place of any from an earlier attempt at it."""
+        self.replace(rows.withColumn("batch", F.lit(batch)), [batch])
+
+
+def _value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])
+
 
-    def record(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store a batch's rows, in place of any from an earlier attempt at it, and return them as stored."""
-        return self.append(rows.withColumn("batch", F.lit(batch)), label=batch).drop("batch")
+def _on_days(days: Collection[str]) -> Column:
+    return is_hour_of(F.col("time_id"), [day_number(day) for day in days if day != _NULL_PARTITION])

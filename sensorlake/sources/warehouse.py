@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.clock import moment, now
 from sensorlake.model import FACTS, TABLES, TableSpec
 from sensorlake.operators.facts import stack_facts
 from sensorlake.operators.frames import first_per_key, unseen
+from sensorlake.sources.catalog import SqlTables
 from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
 from sensorlake.star import Star
 
 log = logging.getLogger(__name__)
 
-# Stored beside a table's own columns: the table versions that added and last corrected a row, and a fact's source.
-DIMENSION_AUDIT = {"load_no": "int", "correction_no": "int"}
+# Stored beside a table's own columns: when a row was added and last corrected, and a fact's source.
+DIMENSION_AUDIT = {"loaded_at": "timestamp_ntz", "corrected_at": "timestamp_ntz"}
 FACT_AUDIT = {**DIMENSION_AUDIT, "file_name": "string"}
 
 
@@ -30,50 +34,52 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.sql = SqlTables(spark, path)
         self.tables: dict[TableSpec, Table] = {}
         for spec in TABLES:
             audit, partition = (FACT_AUDIT, BY_DAY_OF_HOUR) if spec in FACTS else (DIMENSION_AUDIT, None)
-            self.tables[spec] = Table(spark, f"{path}/{spec.name}", {**spec.columns, **audit}, partition, spec.key)
+            columns, refresh = {**spec.columns, **audit}, partial(self.sql.refresh, spec)
+            self.tables[spec] = Table(spark, f"{path}/{spec.name}", columns, partition, spec.key, on_change=refresh)
 
     def existing_tables(self) -> dict[TableSpec, int]:
         """The tables that exist, with their number of rows."""
         return {spec: table.read().count() for spec, table in self.tables.items() if table.exists}
 
-    def create(self, replace: bool = False) -> None:
-        """Create the five tables empty. Facts go first and come last, so none is ever without its dimensions."""
+    def create(self, replace: bool = False, database: str | None = "default") -> None:
+        """Create the five tables empty, and enter them in a `database` of Spark's catalog unless that is None.
+
+        Facts are dropped first and created last, so none is ever without its dimensions.
+        """
         existing = self.existing_tables()
         if existing and not replace:
             names = ", ".join(f"{spec.name} ({rows} rows)" for spec, rows in existing.items())
             raise TablesExistError(f"These tables exist and are only dropped on request: {names}.")
+        if database:
+            self.sql.require_free(database)
         for spec in reversed(existing):
             log.info("Dropping %s with its %d rows", spec.name, existing[spec])
-            self.tables[spec].drop()
-        for spec in TABLES:
-            self.tables[spec].start_from()
-
-    def versions(self) -> dict[TableSpec, int]:
-        """Where each table stands now, to ask later what a job has changed."""
-        return {spec: table.version for spec, table in self.tables.items()}
+            self.tables[spec].clear()
+        for table in self.tables.values():
+            table.folder.make()
+        if database:
+            self.sql.register(database)
 
     def star(self) -> Star:
         """The tables without their audit columns."""
         return Star(lambda spec: self.tables[spec].read().drop(*FACT_AUDIT))
 
-    def read_since(self, spec: TableSpec, versions: Mapping[TableSpec, int]) -> DataFrame:
-        """All rows of a table with the audit columns, and whether each `is_new` or `is_corrected` since `versions`."""
+    def read_since(self, spec: TableSpec, start: datetime) -> DataFrame:
+        """All rows of a table with the audit columns, and whether each `is_new` or `is_corrected` since `start`."""
 
         def is_later(audit_column: str) -> Column:
-            return F.col(audit_column).isNotNull() & (F.col(audit_column) > versions[spec])
+            return F.col(audit_column).isNotNull() & (F.col(audit_column) >= moment(start))
 
-        flags = {"is_new": is_later("load_no"), "is_corrected": is_later("correction_no")}
+        flags = {"is_new": is_later("loaded_at"), "is_corrected": is_later("corrected_at")}
         return self.tables[spec].read().withColumns(flags)
 
-    def facts_added_since(self, versions: Mapping[TableSpec, int]) -> DataFrame:
-        """The facts inserted after `versions`, with their day and source file. Only days written since are read."""
-        added = {}
-        for spec in FACTS:
-            table, version = self.tables[spec], versions[spec]
-            added[spec] = table.read(table.partitions_written_since(version)).where(F.col("load_no") > version)
+    def facts_added_since(self, start: datetime) -> DataFrame:
+        """The facts inserted since `start`, with their day and source file. Parquet's statistics skip older files."""
+        added = {spec: self.tables[spec].read().where(F.col("loaded_at") >= moment(start)) for spec in FACTS}
         return stack_facts(added, ["day", "file_name"])
 
     def insert_new(
@@ -90,4 +96,4 @@ class Warehouse:
         """
         table = self.tables[spec]
         winners = first_per_key(rows, spec.key, order) if order else rows
-        table.append(unseen(winners, table.read(days), spec.key).withColumn("load_no", F.lit(table.version + 1)))
+        table.append(unseen(winners, table.read(days), spec.key).withColumn("loaded_at", moment(now())))

@@ -1,17 +1,16 @@
 """The transformed zone: warehouse rows as CSV files, on their way from the transformation to the load.
 
-    <delivery>/<folder>/*.csv               files that this library wrote
-    <delivery>/folder=<folder>/*.parquet    files from elsewhere, bundled under the keys that they came with
+    <batch>/<folder>/*.csv               files that this library wrote
+    <batch>/folder=<folder>/*.parquet    files from elsewhere, bundled under the keys that they came with
 
-A journal lists the folders that still wait. Clearing a folder takes it off that list.
+The zone holds exactly what waits, each row once, so other systems can read it as it is. A folder is written beside the
+zone, in `<zone>_store`, and renamed into it when it is complete. It goes back there once it is loaded or replaced.
 """
 
 from __future__ import annotations
 
-import threading
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,116 +22,140 @@ from sensorlake.operators.frames import no_rows, stack
 from sensorlake.operators.table_files import file_columns
 from sensorlake.runtime import spread, together
 from sensorlake.sources.files import CSV_WRITE_OPTIONS, read_csv, read_text_files
-from sensorlake.sources.storage import Folder, Journal
+from sensorlake.sources.storage import Folder, timed_name
 
 _FILE_COLUMNS = {"object_key": "string", "csv_text": "string"}
+_BUNDLE, _OTHER = "folder=", "other"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files that were written together, and those of their `folders` that are not loaded yet."""
+    """The folder of one table in one batch."""
 
-    name: str
-    folders: Sequence[str]
-    bundled: bool = False
-    label: str | None = None
+    root: str
+    batch: str
+    entry: str
+
+    @property
+    def uri(self) -> str:
+        return f"{self.root}/{self.batch}/{self.entry}"
+
+    @property
+    def is_bundled(self) -> bool:
+        return self.entry.startswith(_BUNDLE)
+
+
+def holding(deliveries: Sequence[Delivery], specs: Sequence[TableSpec]) -> list[Delivery]:
+    """Those of the deliveries that are for one of the tables."""
+    return [one for one in deliveries if one.entry.removeprefix(_BUNDLE) in {spec.folder for spec in specs}]
 
 
 class TransformedZone:
-    """Deliveries are named in the order of their writing, so the lowest key of two is that of the earlier file."""
+    """Batches are named in the order of their arrival, so the lowest key of two is that of the earlier file."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._journal = Journal(spark, f"{path}/journal")
-        self._lock = threading.Lock()
+        self._root, self._store = Folder(spark, path), Folder(spark, f"{path}_store")
 
     def waiting(self) -> list[Delivery]:
-        """The deliveries with anything left to load, oldest first."""
-        return [Delivery(**entry) for entry in self._journal.latest()[1].get("waiting", [])]
+        """What is left to load, oldest first."""
+        return holding(_deliveries(self._root), TABLES)
 
-    def deliver(self, tables: Mapping[TableSpec, DataFrame], label: str | None = None) -> Delivery:
-        """Write rows of some tables as CSV. A retry with the same `label` takes the place of the earlier attempt.
+    def unloadable(self) -> list[Delivery]:
+        """What lies outside the five tables' folders."""
+        return [delivery for delivery in _deliveries(self._root) if not holding([delivery], TABLES)]
+
+    def deliver(self, tables: Mapping[TableSpec, DataFrame], batch: str | None = None) -> list[Delivery]:
+        """Write rows of some tables as CSV. A retry with the same `batch` takes the place of the earlier attempt.
 
         Facts also carry their source `file_name`. Those with one key go to one file, lowest name first, so that the
         load's rule of "earliest row wins" picks the same winner as a direct load does.
         """
-        delivery = Delivery(self._new_name(), [spec.folder for spec in tables], label=label)
+        batch = batch or timed_name()
 
-        def write(spec: TableSpec, rows: DataFrame) -> None:
-            order = [*spec.key, "file_name"] if spec in FACTS else spec.key
+        def write(spec: TableSpec, rows: DataFrame) -> Delivery:
+            order, attempt = [*spec.key, "file_name"] if spec in FACTS else spec.key, self._attempt()
             headed = (F.col(name).alias(header_name) for header_name, name in _layout(spec).items())
             ordered = rows.repartition(*spec.key).sortWithinPartitions(*order).select(*headed)
-            ordered.write.options(**CSV_WRITE_OPTIONS).csv(self._folder(delivery, spec))
-
-        together(self.spark, *(partial(write, spec, rows) for spec, rows in tables.items()))
-        self._change(lambda waiting: [*(other for other in waiting if label is None or other.label != label), delivery])
-        return delivery
-
-    def import_files(self, files: DataFrame) -> None:
-        """Take in files (object_key, csv_text) from elsewhere. Those outside the five tables' folders never load."""
-        name, known = self._new_name(), [spec.folder for spec in TABLES]
-        folder = parent_name(F.col("object_key"))
-        filed = files.select(*_FILE_COLUMNS, F.when(folder.isin(known), folder).otherwise("other").alias("folder"))
-        filed.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{self.path}/{name}")
-        written = Folder(self.spark, f"{self.path}/{name}").names()
-        delivery = Delivery(name, [folder for folder in known if f"folder={folder}" in written], bundled=True)
-        self._change(lambda waiting: [*waiting, delivery])
-
-    def files(self, deliveries: Sequence[Delivery], specs: Sequence[TableSpec]) -> DataFrame:
-        """The waiting files (object_key, csv_text) of some tables."""
-        frames = [no_rows(self.spark, _FILE_COLUMNS)]
-        if bundles := self._folders(deliveries, specs, bundled=True):
-            frames.append(spread(self.spark.read.schema(ddl(_FILE_COLUMNS)).parquet(*bundles), "object_key"))
-        if folders := self._folders(deliveries, specs, bundled=False):
-            key = F.substring_index("path", "/", -3).alias("object_key")
-            frames.append(read_text_files(self.spark, folders).select(key, "csv_text"))
+            ordered.write.options(**CSV_WRITE_OPTIONS).csv(attempt.uri)
+            if (target := self._root / batch / spec.folder).exists():
+                target.move_to(self._store / "replaced" / timed_name())
+            attempt.move_to(target)
+            return Delivery(self._root.uri, batch, spec.folder)
+
+        return together(self.spark, *(partial(write, spec, rows) for spec, rows in tables.items()))
+
+    def import_files(self, files: DataFrame, batch: str | None = None) -> None:
+        """Take in files (object_key, csv_text), unless `batch` exists. Those outside the tables' folders never load."""
+        if batch is None or not self._root.has(batch):
+            folder, attempt = parent_name(F.col("object_key")), self._attempt()
+            known = F.when(folder.isin([spec.folder for spec in TABLES]), folder).otherwise(_OTHER)
+            filed = files.select(*_FILE_COLUMNS, known.alias("folder")).hint("rebalance", "folder")
+            filed.write.partitionBy("folder").parquet(attempt.uri)
+            if attempt.names():
+                attempt.move_to(self._root / (batch or timed_name()))
+
+    def files(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """The deliveries' files (object_key, csv_text), and the `path` of each or of the bundle that holds it."""
+        frames = [no_rows(self.spark, {**_FILE_COLUMNS, "path": "string"})]
+        if bundles := [delivery.uri for delivery in deliveries if delivery.is_bundled]:
+            bundled = self.spark.read.schema(ddl(_FILE_COLUMNS)).parquet(*bundles)
+            path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+            frames.append(spread(bundled.withColumn("path", path), "object_key"))
+        if folders := [delivery.uri for delivery in deliveries if not delivery.is_bundled]:
+            key = F.substring_index("path", "/", -3)
+            frames.append(read_text_files(self.spark, folders).withColumn("object_key", key))
         return stack(frames)
 
     def read_rows(self, deliveries: Sequence[Delivery], spec: TableSpec) -> DataFrame:
         """The rows of one table that `deliver` wrote, exactly as they were given."""
         layout, kinds = _layout(spec), {**spec.columns, "file_name": "string"}
         headed = {header_name: kinds[name] for header_name, name in layout.items()}
-        folders = self._folders(deliveries, [spec], bundled=False)
+        folders = [delivery.uri for delivery in holding(deliveries, [spec]) if not delivery.is_bundled]
         rows = read_csv(self.spark, folders, headed) if folders else no_rows(self.spark, headed)
         return rows.toDF(*layout.values()).select(*(name for name in kinds if name in layout.values()))
 
     def named_ids(self, spec: TableSpec) -> DataFrame:
         """The ids of a dimension for which a file called `<id>.csv` waits, whatever that file holds."""
-        name = file_name(F.col("object_key"))
+        files, name = self.files(holding(self.waiting(), [spec])), file_name(F.col("object_key"))
         number = F.substring_index(name, ".", 1).try_cast("bigint")
-        named = self.files(self.waiting(), [spec]).where(name == F.concat(number.cast("string"), F.lit(".csv")))
-        return named.select(number.alias(spec.key[0]))
-
-    def clear(self, deliveries: Sequence[Delivery], specs: Sequence[TableSpec]) -> None:
-        """Record that the deliveries' rows of some tables are stored."""
-        names, loaded = {delivery.name for delivery in deliveries}, {spec.folder for spec in specs}
-
-        def remaining(delivery: Delivery) -> Delivery:
-            left = [folder for folder in delivery.folders if delivery.name not in names or folder not in loaded]
-            return replace(delivery, folders=left)
-
-        self._change(lambda waiting: [delivery for delivery in map(remaining, waiting) if delivery.folders])
-
-    def _new_name(self) -> str:
-        return f"{self._journal.latest()[0] + 1:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _folder(self, delivery: Delivery, spec: TableSpec) -> str:
-        return f"{self.path}/{delivery.name}/{'folder=' if delivery.bundled else ''}{spec.folder}"
-
-    def _folders(self, deliveries: Sequence[Delivery], specs: Sequence[TableSpec], bundled: bool) -> list[str]:
-        return [
-            self._folder(delivery, spec)
-            for delivery in deliveries
-            for spec in specs
-            if delivery.bundled == bundled and spec.folder in delivery.folders
-        ]
-
-    def _change(self, edit: Callable[[list[Delivery]], list[Delivery]]) -> None:
-        with self._lock:
-            version, document = self._journal.latest()
-            waiting = edit([Delivery(**entry) for entry in document.get("waiting", [])])
-            self._journal.publish(version + 1, {"waiting": [asdict(delivery) for delivery in waiting]})
+        return files.where(name == F.concat(number.cast("string"), F.lit(".csv"))).select(number.alias(spec.key[0]))
+
+    def clear(self, deliveries: Sequence[Delivery]) -> None:
+        """Take deliveries whose rows are stored out of the zone. A batch's own folder goes with the last of them."""
+        for delivery in deliveries:
+            source, target = self._root / delivery.batch, self._store / "loaded" / timed_name() / delivery.batch
+            if source.names() != [delivery.entry]:
+                source, target = source / delivery.entry, target / delivery.entry
+            source.move_to(target)
+
+    def begin_review(self) -> tuple[str, list[Delivery]]:
+        """A name for the cleared deliveries that no review has covered, and those deliveries.
+
+        Both stay the same until `end_review`, so a review that was stopped can be done again.
+        """
+        reviews, loaded = self._store / "reviewed", self._store / "loaded"
+        name = next((name for name in reviews.names()[-1:] if not reviews.has(f"{name}/_done")), None)
+        if name is None:
+            name = timed_name()
+            loaded.make()
+            loaded.move_to(reviews / name)
+        return name, [one for cleared in (reviews / name).names() for one in _deliveries(reviews / name / cleared)]
+
+    def end_review(self, name: str) -> None:
+        (self._store / "reviewed" / name).publish_text("_done", "")
+
+    def unused_folders(self) -> list[str]:
+        """What retries have replaced, or stopped jobs have left. While no job runs, these can be deleted."""
+        return (self._store / "attempts").uris() + (self._store / "replaced").uris()
+
+    def _attempt(self) -> Folder:
+        return self._store / "attempts" / timed_name()
+
+
+def _deliveries(root: Folder) -> list[Delivery]:
+    return [Delivery(root.uri, batch, entry) for batch in root.names() for entry in (root / batch).names()]
 
 
 def _layout(spec: TableSpec) -> dict[str, str]:

@@ -42,11 +42,10 @@ class Star:
         return self[TEMPERATURE]
 
     def register_views(self) -> None:
-        """Make the tables, as they are now, available to `spark.sql` under their names and their short labels.
+        """For a single statement: the tables as they are now, as temporary views under their names and short labels.
 
         The view `time` calls its columns timestamp, year and month.
         """
         for spec in TABLES:
-            rows = self[spec].select(*spec.columns)
-            rows.createOrReplaceTempView(spec.name)
-            rows.withColumnsRenamed(SHORT_TIME_NAMES).createOrReplaceTempView(spec.label)
+            self[spec].createOrReplaceTempView(spec.name)
+            self[spec].withColumnsRenamed(SHORT_TIME_NAMES).createOrReplaceTempView(spec.label)

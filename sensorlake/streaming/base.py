@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
 
@@ -38,10 +38,10 @@ class StreamJob(ABC):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries over a streaming source, by name, ready to be started."""
 
-    def run(self, source: DataFrame, every: str | None = None) -> None:
+    def run(self, source: DataFrame, every: str | None = None, meanwhile: Callable[[], None] | None = None) -> None:
         """Process what has arrived and stop, or go on with a batch at an interval such as '1 minute'.
 
-        If one of the job's queries fails, the others are stopped.
+        While it goes on, `meanwhile` is called about once a second. If one query fails, the others are stopped.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with settings(self.spark, self._settings()), ExitStack() as running:
@@ -51,6 +51,8 @@ class StreamJob(ABC):
                 running.callback(queries[-1].stop)
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
+                if every and meanwhile:
+                    meanwhile()
 
     def _settings(self) -> dict[str, str]:
         return {
@@ -75,7 +77,7 @@ class ReadingJob(StreamJob):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Change `output` by one prepared batch, recording `batch_id` as its progress in the same step."""
+        """Change `output` by one prepared batch, in one write that is named by `write_name`."""
 
     def result(self) -> DataFrame:
         """What the output table holds now."""
@@ -84,7 +86,7 @@ class ReadingJob(StreamJob):
 
     def is_done(self, batch_id: int) -> bool:
         """Whether everything that a batch writes has been committed."""
-        return has_applied(self.output, batch_id)
+        return self.output.has_write(write_name(batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless Spark delivers it again after a stop. It is still read then, so that state is saved."""
@@ -103,20 +105,19 @@ class TimelyReadingJob(ReadingJob):
     """A job whose state stays bounded because it takes only timely readings, which must arrive in staged_at order."""
 
     def untimely(self) -> DataFrame:
-        """The side output: every reading that came too late or from the future, whole."""
+        """The side output: every reading that came too late, from the future or without a time, whole."""
         return self.spark.read.schema(ddl(RAW_READING)).parquet(f"{self.path}/untimely")
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         delay = F.col("staged_at") - F.col("ts")
-        is_timely = (F.col("staged_at") >= F.col("ts")) & (delay < F.lit(MAX_DELAY))
+        is_timely = F.coalesce((F.col("staged_at") >= F.col("ts")) & (delay < F.lit(MAX_DELAY)), F.lit(False))
         side_output = source.where(~is_timely).writeStream.format("parquet").option("path", f"{self.path}/untimely")
         return {**super().writers(source.where(is_timely)), "untimely": side_output}
 
 
-def has_applied(table: Table, batch_id: int) -> bool:
-    """Whether a table already reflects a batch."""
-    progress = table.progress
-    return progress is not None and progress >= batch_id
+def write_name(batch_id: int) -> str:
+    """The name of a batch's write to a table, by which the table knows that it reflects the batch."""
+    return f"batch-{batch_id:010d}"
 
 
 def with_event_time(timely: DataFrame, name: str, columns: Sequence[str | Column]) -> DataFrame:

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import time_slice
 from sensorlake.operators.alerts import AlertRule, find_alerts, merge_sessions
 from sensorlake.operators.cleaning import clean_readings_with
-from sensorlake.operators.frames import stack
+from sensorlake.operators.frames import join_summary, stack
 from sensorlake.runtime import pin
-from sensorlake.sources.table import Table
-from sensorlake.streaming.base import BY_SETTLED, UNSETTLED, TimelyReadingJob, has_applied, horizon
+from sensorlake.sources.table import Table, by_day_of
+from sensorlake.streaming.base import BY_SETTLED, MAX_DELAY, UNSETTLED, TimelyReadingJob, horizon, write_name
 
 
 class SensorSessions(TimelyReadingJob):
@@ -48,39 +48,73 @@ class SensorSessions(TimelyReadingJob):
             return
         sessions = merge_sessions(stack([spans, self.output.read(UNSETTLED)]), self._gap)
         settled = F.col("end_ts") + F.lit(self._gap) <= limit
-        self.output.replace_partitions(sessions.withColumn("settled", settled), UNSETTLED, batch_id)
+        self.output.replace(sessions.withColumn("settled", settled), UNSETTLED, write_name(batch_id))
 
 
 class ParticleAlerts(TimelyReadingJob):
-    """Alerts for sensors whose p_1 stays high. Of several values for one instant, the highest counts."""
+    """Alerts for sensors whose p_1 stays high. Of several values for one instant, the highest counts.
+
+    Instants are only ever appended to `recent`. All that matters of a sensor's settled ones is its single row in
+    `carried`: up to `settled_ts`, it is as if the sensor had sent `streak` high values of `p_1`, the last at `ts`.
+    A batch works out only its own sensors again, from that row and the instants after it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = AlertRule()):
         super().__init__(spark, path)
         self._rule = rule
-        period = {"opened_ts": "timestamp_ntz", "closed_ts": "timestamp_ntz"}
-        columns = {"sensor_id": "bigint", **period, "peak_p_1": "double"}
-        self.output = Table(spark, f"{path}/alerts", columns, BY_SETTLED)
-        self.recent = Table(spark, f"{path}/recent", {"sensor_id": "bigint", "ts": "timestamp_ntz", "p_1": "double"})
+        period = {"sensor_id": "bigint", "opened_ts": "timestamp_ntz", "closed_ts": "timestamp_ntz"}
+        instant = {"sensor_id": "bigint", "ts": "timestamp_ntz", "p_1": "double"}
+        self.output = Table(spark, f"{path}/alerts", {**period, "peak_p_1": "double"}, BY_SETTLED)
+        self.recent = Table(spark, f"{path}/recent", instant, by_day_of("ts"), ["sensor_id"])
+        self.carried = Table(spark, f"{path}/carried", {**instant, "streak": "int", "settled_ts": "timestamp_ntz"})
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return clean_readings_with(raw, "p_1").select("sensor_id", "ts", "p_1", "staged_at")
 
     def is_done(self, batch_id: int) -> bool:
-        return has_applied(self.recent, batch_id)
+        return self.carried.has_write(write_name(batch_id))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """`recent` keeps each sensor's instants since its last settled clearing value. It is written last, so after a
-        stop between the two tables the batch is worked out again from the same state."""
-        both = stack([batch, self.recent.read()]).groupBy("sensor_id", "ts")
-        instants = pin(both.agg(F.max("p_1").alias("p_1"), F.max("staged_at").alias("staged_at")))
-        if (limit := horizon(instants)) is None:
+        """`carried` is written last, so after a stop between the tables the batch is worked out from the same state."""
+        highest, name = F.max("p_1").alias("p_1"), write_name(batch_id)
+        arrived = pin(batch.groupBy("sensor_id", "ts").agg(highest, F.max("staged_at").alias("staged_at")))
+        if (limit := horizon(arrived)) is None:
             return
-        if not has_applied(self.output, batch_id):
-            alerts = find_alerts(instants.drop("staged_at"), self._rule)
-            settled = F.col("closed_ts").isNotNull() & (F.col("closed_ts") <= limit)
-            self.output.replace_partitions(alerts.withColumn("settled", settled), UNSETTLED, batch_id)
-        resets = instants.where(self._rule.clears() & (F.col("ts") <= limit))
-        latest_resets = resets.groupBy("sensor_id").agg(F.max("ts").alias("reset_ts"))
-        self.recent.replace(
-            instants.join(latest_resets, "sensor_id", "left").where("reset_ts IS NULL OR ts > reset_ts"), batch_id
+        sensors = pin(arrived.select("sensor_id").distinct().join(self.carried.read(), "sensor_id", "left"))
+        instants = pin(stack([arrived, self._earlier_instants(sensors)]).groupBy("sensor_id", "ts").agg(highest))
+        alerts = pin(find_alerts(instants, self._rule))
+        alerts = alerts.withColumn("settled", F.col("closed_ts").isNotNull() & (F.col("closed_ts") <= limit))
+
+        def with_other_sensors(rows: DataFrame, stored: DataFrame) -> DataFrame:
+            return stack([rows, stored.join(sensors, "sensor_id", "left_anti")])
+
+        if not self.recent.has_write(name):
+            self.recent.append(arrived, name)
+        if not self.output.has_write(name):
+            self.output.replace(with_other_sensors(alerts, self.output.read(UNSETTLED)), UNSETTLED, name)
+        carried = sensors.select("sensor_id", limit.alias("settled_ts"))
+        carried = carried.join(self._streaks(instants, alerts, limit), "sensor_id", "left")
+        self.carried.replace(with_other_sensors(carried, self.carried.read()), name=name)
+
+    def _earlier_instants(self, sensors: DataFrame) -> DataFrame:
+        """What stands for the settled instants of some sensors, and their unsettled ones, which follow within days."""
+        settled_ts = F.col("settled_ts")
+        spans = F.sequence(F.to_date(settled_ts), F.to_date(settled_ts + F.lit(MAX_DELAY)))
+        days = self.recent.partitions_of(sensors.select(F.explode(spans).alias("ts")))
+        unsettled = self.recent.read(days).join(sensors.select("sensor_id", settled_ts), "sensor_id")
+        streaks = sensors.select("sensor_id", "ts", F.posexplode(F.array_repeat("p_1", "streak")).alias("back", "p_1"))
+        streaks = streaks.withColumn("ts", F.col("ts") - F.lit(timedelta.resolution) * F.col("back"))
+        return stack([unsettled.where(F.col("ts") > settled_ts), streaks])
+
+    def _streaks(self, instants: DataFrame, alerts: DataFrame, limit: Column) -> DataFrame:
+        """Per sensor, as of `limit`: the start and peak of its open alert, or else the high values that it ends in."""
+        settled, ts, opened_ts = instants.where(F.col("ts") <= limit), F.col("ts"), F.col("opened_ts")
+        still_open = alerts.where(~F.col("settled") & (opened_ts <= limit))
+        marks = stack([settled.where(F.col("p_1") <= self._rule.high), still_open])
+        marks = marks.groupBy("sensor_id").agg(F.max(ts).alias("calm_ts"), F.max(opened_ts).alias("opened_ts"))
+        tails = join_summary(settled, marks, ["sensor_id"], "left")
+        return tails.where(F.coalesce(ts >= opened_ts, ts > F.col("calm_ts"), F.lit(True))).groupBy("sensor_id").agg(
+            F.coalesce(F.max(opened_ts), F.max(ts)).alias("ts"),
+            F.max("p_1").alias("p_1"),
+            F.when(F.max(opened_ts).isNull(), F.count("*")).otherwise(self._rule.streak).alias("streak"),
         )

@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+import json
+import time
+from dataclasses import asdict
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.model import FACT_KEY
 from sensorlake.operators.facts import route
-from sensorlake.operators.frames import first_per_key
+from sensorlake.operators.frames import every_nth
 from sensorlake.plans.loading import insert_facts
 from sensorlake.plans.star_load import check_parents, store_dimensions
 from sensorlake.plans.transformation import digested
 from sensorlake.runtime import materialize
 from sensorlake.sources.lake import ORPHAN, Lake
-from sensorlake.sources.storage import temporary_folder
+from sensorlake.sources.staging import Batch
+from sensorlake.sources.storage import Folder, temporary_folder, timed_name
 from sensorlake.sources.table import Table
 from sensorlake.streaming.base import StreamJob
 
 FILES_PER_BATCH = 100_000
+_RANGE = "label string, deliveries array<string>, after string, last string"
 
 
 class FileIngest(StreamJob):
-    """Loads each batch by the rules of the direct load. The stream's checkpoint records which files are done.
+    """Loads the staging area by the rules of the direct load, delivery by delivery and in the order of file names.
+
+    Spark's file source would take files in the order in which they happened to be written, finished or not. So each
+    complete delivery is cut into ranges of names, and the stream reads those, one per batch. Its checkpoint records
+    which are done, and a delivery is retired with its last range.
 
     There is no watermark: means never span files, and no file is too old to load. A batch that is delivered twice
     changes nothing, because only new keys are inserted. A fact whose sensor or location is not known yet waits, and
@@ -33,28 +44,47 @@ class FileIngest(StreamJob):
         super().__init__(lake.spark, f"{lake.path}/ingest")
         self._lake = lake
         self._boundaries = boundaries
+        self._last_cut_ms = 0
         self.waiting_facts = Table(lake.spark, f"{self.path}/waiting_facts", ORPHAN)
 
     def ingest(self, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> DataFrame:
-        """Load and retire what has arrived, or keep loading at an interval. Returns the facts that still wait."""
-        staging = self._lake.staging
-        arrived = staging.next_batch()
-        self.run(staging.stream(files_per_batch), every)
-        staging.retire(arrived)
+        """Load and retire what has arrived, or keep doing so at an interval. Returns the facts that still wait."""
+        self._cut_new_deliveries(files_per_batch)
+        ranges = self.spark.readStream.schema(_RANGE).option("maxFilesPerTrigger", 1).json(f"{self.path}/ranges/*")
+        self.run(ranges, every, meanwhile=lambda: self._cut_new_deliveries(files_per_batch))
         return self.waiting_facts.read()
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"load": source.writeStream.foreachBatch(self.load_batch)}
+        return {"load": source.writeStream.foreachBatch(self._load_ranges)}
 
-    def load_batch(self, files: DataFrame, batch_id: int) -> None:
+    def load_batch(self, batch: Batch) -> None:
         """Store a batch's dimensions, then its facts and the waiting ones that they admit, then what still waits."""
         lake = self._lake
-        distinct_files = first_per_key(files, ["file_name"], [F.desc("delivery")]).drop("delivery")
-        with digested(lake, distinct_files) as digest, temporary_folder(lake.spark, "facts") as folder:
-            store_dimensions(lake, digest, self._boundaries, f"ingest-{batch_id:08d}")
+        with digested(lake, lake.staging.files(batch)) as digest, temporary_folder(lake.spark, "facts") as folder:
+            store_dimensions(lake, digest, self._boundaries, batch)
             earlier = self.waiting_facts.read().drop("reason")
             candidates = route(digest.hourly.drop("reading_count")).unionByName(earlier)
             offered = materialize(check_parents(lake, candidates), folder)
             insert_facts(lake.warehouse, offered.where(F.col("reason").isNull()), ["file_name"])
             orphans = offered.where(F.col("reason").isNotNull())
             self.waiting_facts.replace(orphans.dropDuplicates(["fact_table", *FACT_KEY, "file_name"]))
+
+    def _load_ranges(self, ranges: DataFrame, batch_id: int) -> None:
+        for batch in (Batch(**row.asDict()) for row in ranges.collect()):
+            if self._lake.staging.is_waiting(batch):
+                self.load_batch(batch)
+                if batch.last is None:
+                    self._lake.staging.retire(batch)
+
+    def _cut_new_deliveries(self, files_per_batch: int) -> None:
+        staging, folder = self._lake.staging, Folder(self.spark, self.path)
+        for delivery in staging.next_batch().deliveries:
+            if not folder.has(f"ranges/{delivery}"):
+                cuts = every_nth(staging.file_names(Batch(delivery, [delivery])), files_per_batch)
+                draft = folder / "drafts" / timed_name()
+                for number, bounds in enumerate(pairwise([None, *cuts, None])):
+                    batch = Batch(f"{delivery}-{number:08d}", [delivery], *bounds)
+                    # The stream takes the oldest file first.
+                    self._last_cut_ms = max(self._last_cut_ms + 1, time.time_ns() // 1_000_000)
+                    draft.publish_text(f"{number:08d}.json", json.dumps(asdict(batch)), self._last_cut_ms)
+                draft.move_to(folder / "ranges" / delivery)

@@ -1,7 +1,7 @@
 """Live views that accept a reading at any age.
 
 No watermark could ever expire their state, so the state is the output table itself: a batch is reduced first and
-then merged with only those stored days that it touches.
+then merged with only those stored hours or days that it touches.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from sensorlake.functions.clock import hour_key
 from sensorlake.model import FACT_KEY, MEASURE_NAMES
 from sensorlake.operators.cleaning import clean_readings, first_arrivals
 from sensorlake.runtime import pin
-from sensorlake.sources.table import BY_DAY_OF_HOUR, Table, by_day_of
-from sensorlake.streaming.base import ReadingJob
+from sensorlake.sources.table import Partition, Table, by_day_of
+from sensorlake.streaming.base import ReadingJob, write_name
 
 _ORIGIN = {"file_name": "string", "line_no": "bigint"}
 
@@ -32,21 +32,21 @@ class HourlyMeans(ReadingJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         columns = {**dict.fromkeys(FACT_KEY, "bigint"), **self._TOTALS}
-        self.output = Table(spark, f"{path}/hours", columns, BY_DAY_OF_HOUR)
+        self.output = Table(spark, f"{path}/hours", columns, Partition("time_id", "bigint"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return clean_readings(raw).withColumn("time_id", hour_key(F.col("ts"))).select(*FACT_KEY, *MEASURE_NAMES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = pin(batch.groupBy(*FACT_KEY).agg(F.count("*").alias("reading_count"), *partial_means(MEASURE_NAMES)))
-        days = self.output.partitions_of(added)
-        both = added.unionByName(self.output.read(days).drop("day"))
+        hours = self.output.partitions_of(added)
+        both = added.unionByName(self.output.read(hours))
         merged = both.groupBy(*FACT_KEY).agg(*(F.sum(name).alias(name) for name in self._TOTALS))
-        self.output.replace_partitions(merged, days, batch_id)
+        self.output.replace(merged, hours, write_name(batch_id))
 
     def result(self) -> DataFrame:
         means = (F.try_divide(f"sum_{name}", f"n_{name}").alias(name) for name in MEASURE_NAMES)
-        return super().result().select(*FACT_KEY, "reading_count", *means)
+        return self.output.read().select(*FACT_KEY, "reading_count", *means)
 
 
 class DistinctReadings(ReadingJob):
@@ -65,7 +65,7 @@ class DistinctReadings(ReadingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = pin(first_arrivals(batch, list(self._CARRIED)))
         seen = self.output.read(self.output.partitions_of(firsts))
-        self.output.append(firsts.join(seen, ["sensor_id", "ts"], "left_anti"), progress=batch_id)
+        self.output.append(firsts.join(seen, ["sensor_id", "ts"], "left_anti"), write_name(batch_id))
 
 
 class CurrentValues(ReadingJob):
@@ -88,7 +88,7 @@ class CurrentValues(ReadingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = F.max(F.struct(*self._RECENCY, "latest_value", *self._PLACE)).alias("latest")
         winners = batch.unionByName(self.output.read()).groupBy("sensor_id", "measure").agg(latest)
-        self.output.replace(winners.select("sensor_id", "measure", "latest.*"), batch_id)
+        self.output.replace(winners.select("sensor_id", "measure", "latest.*"), name=write_name(batch_id))
 
     def result(self) -> DataFrame:
         return super().result().drop("staged_at", *_ORIGIN)

@@ -13,7 +13,7 @@ from sensorlake.operators.cleaning import clean_readings_with
 from sensorlake.runtime import pin
 from sensorlake.sources.table import Table, by_day_of
 from sensorlake.star import Star
-from sensorlake.streaming.base import TimelyReadingJob, look_up, with_event_time
+from sensorlake.streaming.base import TimelyReadingJob, look_up, with_event_time, write_name
 
 
 class CitySlidingMeans(TimelyReadingJob):
@@ -47,15 +47,19 @@ class CitySlidingMeans(TimelyReadingJob):
         changed = pin(batch.withColumn("window_start", from_instant(F.col("window.start"))).drop("window"))
         days = self.output.partitions_of(changed)
         unchanged = self.output.read(days).drop("day").join(changed, [*CITY, "window_start"], "left_anti")
-        self.output.replace_partitions(unchanged.unionByName(changed), days, batch_id)
+        self.output.replace(unchanged.unionByName(changed), days, write_name(batch_id))
 
 
 class ParticleClimatePairs(TimelyReadingJob):
-    """Every pair of a particle and a climate reading from one location that are at most `tolerance` apart."""
+    """Every pair of a particle and a climate reading from one location that are at most `tolerance` apart.
 
-    def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = timedelta(minutes=5)):
+    The readings of one location and moment are spread over `salts` tasks. Keep that number for the life of the state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = timedelta(minutes=5), salts: int = 8):
         super().__init__(spark, path)
         self._tolerance = tolerance
+        self._salts = salts
         columns = {
             "location_id": "bigint",
             "particle_sensor_id": "bigint",
@@ -69,8 +73,8 @@ class ParticleClimatePairs(TimelyReadingJob):
         self.output = Table(spark, f"{path}/pairs", columns, by_day_of("particle_ts"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        """The join key has a slice of time besides the location. That spreads a crowded site over many tasks, and a
-        reading is compared with its own slice only instead of with three days of its location's state."""
+        """The join key has a slice of time besides the location, so a reading is compared with its own slice only and
+        not with three days of state. It has a salt too: a particle reading picks one, a climate reading has all."""
         ts, tolerance = F.col("ts"), F.lit(self._tolerance)
         width = max(2 * self._tolerance, timedelta(minutes=1))
 
@@ -83,12 +87,15 @@ class ParticleClimatePairs(TimelyReadingJob):
         earliest, latest = F.col("climate_ts") - tolerance, F.col("climate_ts") + tolerance
         reached = F.explode(F.sequence(time_slice(earliest, width), time_slice(latest, width)))
         climate = side("climate", "temperature", "humidity").withColumn("climate_slice", reached)
+        salt = F.pmod(F.hash("particle_sensor_id", "particle_ts"), F.lit(self._salts))
+        climate = climate.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
         matches = (
             (F.col("particle_location") == F.col("climate_location"))
             & (F.col("particle_slice") == F.col("climate_slice"))
+            & (salt == F.col("salt"))
             & F.col("particle_time").between(F.col("climate_time") - tolerance, F.col("climate_time") + tolerance)
         )
         return particles.join(climate, matches).withColumnRenamed("particle_location", "location_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(batch, progress=batch_id)
+        self.output.append(batch, write_name(batch_id))

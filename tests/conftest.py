@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the snapshots sf0.001, sf0.01 and sf0.1.", False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -51,19 +53,33 @@ def loaded_lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def stopped_before(monkeypatch):
-    """A block in which a job is stopped just before it commits a change to the path that contains some text."""
+    """A block in which a job is stopped just before it moves anything to a path that contains some text."""
 
     @contextmanager
     def stop(path_part: str):
-        publish = Folder.publish_text
+        move = Folder.move_to
 
-        def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-            if path_part in folder.uri:
+        def move_or_stop(source: Folder, target: Folder) -> None:
+            if path_part in target.uri:
                 raise InterruptedError("stopped by the test")
-            publish(folder, name, text)
+            move(source, target)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Folder, "publish_text", publish_or_stop)
+            patch.setattr(Folder, "move_to", move_or_stop)
             yield
 
     return stop
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the plans of all that has run since the test began, the writes inside jobs included."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def latest(count: int) -> list:
+        bus.waitUntilEmpty()
+        executions = store.executionsList().takeRight(count)
+        return [executions.apply(at) for at in range(executions.size())]
+
+    before = max((execution.executionId() for execution in latest(1)), default=-1)
+    return lambda: [one.physicalPlanDescription() for one in latest(150) if one.executionId() > before]

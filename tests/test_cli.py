@@ -30,7 +30,8 @@ def test_from_a_folder_of_files_to_an_answer(spark, lake, tmp_path, capsys):
     cli.main(["sql", statement, "--data", lake.path])
     assert "|Germany|2023-04-08 01:00:00|" in capsys.readouterr().out
     cli.main(["unused-folders", "--lake", lake.path])
-    assert len(capsys.readouterr().out.splitlines()) == 5
+    unused = [line.partition("/lake/")[2].partition("/")[0] for line in capsys.readouterr().out.splitlines()]
+    assert unused == ["staging", *["warehouse"] * 5]
 
 
 def test_transformed_files_from_elsewhere_are_loaded_and_exported_once(loaded_lake, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from sensorlake.plans import extraction
 from sensorlake.plans.extraction import DateRange
 from sensorlake.queries import archive, loads, sql
-from sensorlake.sources.archive import Downloader, WebArchive
+from sensorlake.sources.archive import Downloader, WebArchive, read_url
 from tests.examples import KEYS
 from tests.support import assert_same_rows, assert_same_table, connect
 
@@ -23,12 +23,13 @@ def write_listing(folder: Path, *hrefs: str) -> None:
     (folder / "index.html").write_text("".join(f'<a href="{href}">' for href in hrefs))
 
 
-def expected_downloads(connection) -> list[tuple]:
+def expected_downloads(connection, made: dict[str, int] | None = None) -> list[tuple]:
     """The (folder, url, file_name, status, attempts, text) of each manifest entry, one request at a time."""
     responses = connection.sql("SELECT url, attempt, body FROM archive_responses WHERE http_status = 200").fetchall()
     bodies, results = {(url, attempt): body for url, attempt, body in responses}, []
     for folder, url, name in connection.sql(sql.statement("list_folder_files")).fetchall():
-        attempts = next((attempt for attempt in range(1, 6) if (url, attempt) in bodies), 5)
+        tried = range((made or {}).get(url, 0) + 1, (made or {}).get(url, 0) + 6)
+        attempts = next((attempt for attempt in tried if (url, attempt) in bodies), tried[-1])
         body, status, text = bodies.get((url, attempts)), "failed", None
         if body is not None:
             try:
@@ -90,6 +91,46 @@ def test_recorded_extraction(spark, data_dir, indexed):
     assert_same_rows(archive.extract_archive(spark, data_dir), expected)
 
 
+def test_recorded_resumption(spark, data_dir):
+    connection, rows = connect(data_dir), []
+    keys = {key for (key,) in connection.sql("SELECT object_key FROM staged_files").fetchall()}
+    first = expected_downloads(connection)
+    second = expected_downloads(connection, {url: attempts for _, url, _, _, attempts, _ in first})
+    for tries in zip(sorted(first), sorted(second)):
+        run = 2 if tries[0][3] == "failed" else 1
+        folder, url, name, status, attempts, text = tries[run - 1]
+        outcome = (status, run, attempts, text and hashlib.sha256(text.encode()).hexdigest())
+        is_present = keys & {f"files/new/{name}", f"files/processed/{name}"}
+        rows.append((folder, url, *(("present", 0, 0, None) if is_present else outcome)))
+    unfinished = {row[0] for row in rows if row[2] == "failed"}
+    assert {row[3] for row in rows} == {0, 1, 2}
+    assert_same_rows(archive.resume_extraction(spark, data_dir), [(*row, row[0] not in unfinished) for row in rows])
+
+
+def test_after_a_stop_nothing_that_was_stored_is_requested_again(spark, lake, tmp_path, monkeypatch):
+    root, days, log = tmp_path / "mirror", ["2022-03-01", "2022-03-02", "2022-03-03"], tmp_path / "requests"
+    write_listing(root, *(f"{day}/" for day in days))
+    for day in days:
+        write_listing(root / day, "same.csv", *["absent.csv"] * (day == days[1]))
+        (root / day / "same.csv").write_text(f"{KEYS}\n{day}")
+
+    def read_and_log(url: str, timeout: float) -> bytes:
+        with log.open("a") as lines:
+            lines.write(f"{url}\n" * url.endswith(".csv"))
+        return read_url(url, timeout)
+
+    mirror = WebArchive(spark, f"{root.as_uri()}/", 1, Downloader(first_pause=0.0, read=read_and_log))
+    dates, steps = DateRange.parse(days[0], days[-1]), iter([lake.staging.deliver] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(lake.staging, "deliver", lambda *arguments: next(steps)(*arguments))
+        extraction.extract(lake, mirror, dates, bundle=True, folders_per_commit=1)
+    ledger = extraction.extract(lake, mirror, dates, bundle=True).select("folder", "processed")
+    assert_same_rows(ledger, [(f"{day}/", day != days[1]) for day in days])
+    requests = Counter(url.partition("2022-03-")[2] for url in log.read_text().split())
+    assert requests == {"01/same.csv": 1, "02/same.csv": 1, "02/absent.csv": 10, "03/same.csv": 2}
+    assert dict(lake.staging.files().collect()) == {"same.csv": f"{KEYS}\n{days[0]}"}
+
+
 def test_recorded_run_to_the_warehouse(spark, data_dir, indexed, tmp_path):
     files = dict(indexed.sql("SELECT object_key, csv_text FROM staged_files").fetchall())
     lowest_url_last = sorted(expected_downloads(indexed), key=lambda entry: entry[1], reverse=True)

@@ -1,21 +1,36 @@
 """Every route into the warehouse gives the same tables, wherever it is stopped and however often it runs."""
 
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from sensorlake.analytics import integrity
-from sensorlake.model import CONCENTRATION, DIMENSIONS, RAW_READING, SENSOR
-from sensorlake.plans import exports, loading, maintenance, star_load, transformation
-from sensorlake.queries import sql, upkeep
+from sensorlake.model import CONCENTRATION, DIMENSIONS, RAW_READING, SENSOR, TEMPERATURE
+from sensorlake.plans import exports, loading, maintenance, publishing, reclaiming, star_load, transformation
+from sensorlake.queries import loads, sql, upkeep
 from sensorlake.runtime import settings
-from sensorlake.sources.database import embedded_database
+from sensorlake.sources.database import Database, embedded_database
 from sensorlake.star import Star
 from sensorlake.streaming.ingest import FileIngest
 from tests import examples
 from tests.examples import FACT_ROWS, dust_file, stored_facts
 from tests.support import assert_same_rows, connect, frame
 
+PARTICLE_HEADER = "sensor_id,location_id,time_id,P1"
+
+
+def plain_csv_rows(root, folders: str) -> int:
+    """The data rows that a reader finds who knows nothing but the folders."""
+    return sum(len(path.read_text().splitlines()[1:]) for path in Path(root).glob(f"{folders}/*.csv"))
+
+
+def import_files(lake, texts: dict[str, str]) -> None:
+    lake.zone.import_files(frame(lake.spark, "object_key string, csv_text string", texts.items()))
+
 
 def assert_example_is_loaded(lake):
     star, quarantine = lake.warehouse.star(), lake.quarantine
@@ -37,7 +52,7 @@ def test_the_direct_load_completes_after_any_stop(spark, lake, stopped_before):
     with stopped_before("dim_location"):
         star_load.load_waiting_files(lake, boundaries)
     assert stored_facts(lake).count() == 0
-    for step in ("fact_temperature", "staging/journal"):
+    for step in ("fact_temperature", "/loads/"):
         with stopped_before(step):
             star_load.load_waiting_files(lake, boundaries)
     star_load.load_waiting_files(lake, boundaries)
@@ -48,13 +63,14 @@ def test_the_direct_load_completes_after_any_stop(spark, lake, stopped_before):
 
 def test_the_route_through_csv_completes_after_any_stop(spark, lake, stopped_before):
     lake.staging.deliver(examples.files(spark), bundle=True)
-    with stopped_before("staging/journal"):
+    with stopped_before("/loads/"):
         transformation.transform(lake, examples.boundaries(spark))
     assert transformation.transform(lake, examples.boundaries(spark)).count() == len(examples.FILES)
     assert_same_rows(lake.zone.read_rows(lake.zone.waiting(), SENSOR), examples.SENSOR_ROWS)
     assert lake.zone.read_rows(lake.zone.waiting(), CONCENTRATION).count() == 3
+    assert [plain_csv_rows(lake.zone.path, f"*/{name}") for name in ("concentration", "sensors")] == [3, 4]
     assert lake.staging.listing().count() == 4
-    for step in ("transformed/journal", "fact_temperature"):
+    for step in ("_store/loaded", "fact_temperature"):
         with stopped_before(step):
             loading.load(lake)
     loading.load(lake)
@@ -88,9 +104,49 @@ def test_a_streamed_fact_waits_for_its_location_across_restarts(spark, lake, sto
     assert_same_rows(lake.staging.refused.read().select("file_name"), [("b.csv",)])
 
     assert lake.staging.files().count() == 0
-    versions = lake.warehouse.versions()
+    stored = set(Path(lake.path, "warehouse").rglob("*"))
     FileIngest(lake, boundaries).ingest()
-    assert lake.warehouse.versions() == versions
+    assert set(Path(lake.path, "warehouse").rglob("*")) == stored
+
+
+@pytest.mark.parametrize(("files_per_batch", "batches"), [(1, 3), (2, 2), (3, 1)])
+def test_the_stream_loads_in_name_order_however_it_is_cut(spark, lake, files_per_batch, batches):
+    def hours(value: int, *numbers: int) -> list[tuple[str, int]]:
+        return [(f"2015-01-01T0{number}:00:00", value) for number in numbers]
+
+    texts = {"c.csv": dust_file(1, 7, *hours(3, 0, 1, 2)), "b.csv": dust_file(1, 7, *hours(2, 0, 1))}
+    lake.staging.deliver(examples.files(spark, {**texts, "a.csv": dust_file(1, 7, *hours(1, 0), point="0;0")}))
+    FileIngest(lake, examples.boundaries(spark)).ingest(files_per_batch)
+    assert_same_rows(stored_facts(lake).select("time_id", "p_1"), [(0, 1.0), (1, 2.0), (2, 3.0)])
+    assert len(list(Path(lake.path).glob("ingest/checkpoints/load/commits/[0-9]*"))) == batches
+
+
+def test_a_running_stream_retires_its_files_and_a_refused_one_hides_no_good_one(spark, lake, stopped_before):
+    good, boundaries = dust_file(1, 7, ("2015-01-01T00:00:00", 1)), examples.boundaries(spark)
+    lake.staging.deliver(examples.files(spark, {"a.csv": good}), bundle=True, retired=True)
+    with stopped_before("files/new"):
+        lake.staging.deliver(examples.files(spark, {"unfinished.csv": good}))
+    inbox = Path(lake.staging.path, "files/new")
+    inbox.mkdir(exist_ok=True)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(FileIngest(lake, boundaries).ingest, every="1 second")
+
+        def wait_until(condition) -> None:
+            deadline = time.monotonic() + 180
+            while not (condition() or running.done() or time.monotonic() > deadline):
+                time.sleep(0.2)
+
+        wait_until(lambda: spark.streams.active)
+        (inbox / ".draft").write_text(examples.KEYS)
+        (inbox / ".draft").rename(inbox / "a.csv")
+        wait_until(Path(lake.path, "ingest/checkpoints/load/commits/0").exists)
+        for query in spark.streams.active:
+            query.stop()
+        running.result()
+    assert stored_facts(lake).count() == 0
+    assert dict(lake.staging.listing().collect()) == {"files/processed/a.csv": good}
+    star_load.rebuild(lake, boundaries, replace=True)
+    assert stored_facts(lake).count() == 1
 
 
 def test_corrections_replace_whole_rows_and_reach_the_summary(spark, loaded_lake, stopped_before):
@@ -114,11 +170,12 @@ def test_corrections_replace_whole_rows_and_reach_the_summary(spark, loaded_lake
     assert_same_rows(lake.quarantine.orphan_facts.read().select("file_name", "reason"), [("u", "no_sensor")])
     integrity.require_sound_keys(lake.warehouse.star())
 
-    for _ in range(2):
-        maintenance.refresh_daily_summary(lake)
+    maintenance.refresh_daily_summary(lake)
+    written = lake.daily_summary.signatures()
+    maintenance.refresh_daily_summary(lake)
     days = [(328, date(2023, 4, 8), 2, 10.0, 15.0, 5.0, 5.0), (328, date(2023, 4, 20), 1, 7.0, 7.0, None, None)]
     assert_same_rows(lake.daily_summary.read(), days)
-    assert lake.daily_summary.version == 2
+    assert lake.daily_summary.signatures() == written
 
 
 def test_broken_keys_are_found(spark, loaded_lake):
@@ -134,10 +191,12 @@ def test_an_export_rewrites_only_the_days_that_changed(spark, loaded_lake, tmp_p
         export.write(warehouse.star())
     export.write(warehouse.star())
     assert_same_rows(export.read().drop("batch_name"), FACT_ROWS)
+    climate = export.tables[TEMPERATURE].signatures()
     warehouse.insert_new(CONCENTRATION, frame(spark, CONCENTRATION.columns, [(328, 72459, 10, None, 1 / 3)]))
     export.write(warehouse.star())
     assert_same_rows(export.read().drop("batch_name"), stored_facts(loaded_lake))
-    assert [table.version for table in export.tables.values()] == [2, 1]
+    assert export.tables[TEMPERATURE].signatures() == climate
+    assert plain_csv_rows(tmp_path / "export", "*/*") == len(FACT_ROWS) + 1
 
 
 @pytest.fixture
@@ -149,14 +208,72 @@ def database(spark, tmp_path):
 def test_the_database_gets_each_row_once_and_enforces_foreign_keys(spark, loaded_lake, database):
     star = loaded_lake.warehouse.star()
     changed = frame(spark, CONCENTRATION.columns, [(328, 72456, 10, 1 / 3, None)])
-    exports.publish(Star(lambda spec: changed if spec is CONCENTRATION else star[spec]), database)
+    publishing.publish(Star(lambda spec: changed if spec is CONCENTRATION else star[spec]), database)
     with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        exports.publish(star, database)
+        publishing.publish(star, database)
     assert_same_rows(database.read(CONCENTRATION), [(328, 72456, 10, 1 / 3, None), (328, 72457, 10, 1000.0, 0.0)])
     for spec in DIMENSIONS:
         assert_same_rows(database.read(spec), star[spec])
     with pytest.raises(Exception, match="foreign key"):
-        database.insert(CONCENTRATION, frame(spark, CONCENTRATION.columns, [(1, 72456, 10, 1.0, 1.0)]))
+        database.execute("INSERT INTO fact_concentration VALUES (1, 72456, 10, 1.0, 1.0)")
+
+
+def test_a_database_is_filled_day_by_day_and_ignores_known_keys_by_itself(spark, loaded_lake, database, monkeypatch):
+    star, statement_for, sent = loaded_lake.warehouse.star(), Database.insert_statement, []
+    first_day, last_day = 72456 // 24, 72516 // 24
+
+    def watch(action) -> None:
+        def watched(self, spec, staging, part):
+            if spec not in DIMENSIONS:
+                action(spec.label, part)
+            return statement_for(self, spec, staging, part)
+
+        monkeypatch.setattr(Database, "insert_statement", watched)
+
+    watch(lambda label, day: 1 / (day - last_day))
+    with pytest.raises(ZeroDivisionError):
+        publishing.publish(star, database)
+    assert database.read(TEMPERATURE).count() == 2
+    watch(lambda label, day: sent.append((label, day)))
+    for _ in range(2):
+        publishing.publish(star, database)
+    assert sent == [("temperature", first_day), ("temperature", last_day)]
+
+    rows = "10,328,72456,9\n20,328,72456,1\n20,328,72456,2\n20,328,72457,3\n21,328,72456,4\n20,328\n"
+    sensor = "sensor_id,sensor_type,is_indoor\n20,NEW,true"
+    import_files(loaded_lake, {"1/sensors/20.csv": sensor, "1/concentration/a.csv": f"{PARTICLE_HEADER}\n{rows}"})
+    watch(lambda label, day: database.execute("INSERT INTO fact_concentration VALUES (328, 72457, 20, 7.0, NULL)"))
+    assert_same_rows(publishing.load_increment(loaded_lake, database), [("concentration", date(2023, 4, 8), 1)])
+    held = database.read(CONCENTRATION).select("sensor_id", "p_1")
+    assert_same_rows(held, [(10, 15.0), (10, 1000.0), (20, 1.0), (20, 7.0)])
+
+
+def test_reclaiming_saves_each_orphan_once_for_a_later_load(spark, loaded_lake, stopped_before):
+    lake, rows = loaded_lake, "10,328,72456,9\n21,328,72456,1\nbroken\n\n21,328,72456,2\n"
+    texts = {"1/concentration/a.csv": f"{PARTICLE_HEADER}\n{rows}", "1/time/empty.csv": "", "1/notes/ü.txt": "ü\nb"}
+    import_files(lake, texts)
+    with stopped_before("transformed/"):
+        import_files(lake, texts)
+    loading.load(lake)
+    with stopped_before("_done"):
+        reclaiming.reclaim(lake)
+    fates = [("carry_over", 86, 4, 1, 1, 2), ("reclaim", 0, 0, 0, 0, 0), ("keep", 4, 1, 0, 0, 0)]
+    assert_same_rows(reclaiming.reclaim(lake), [(key, *fate) for key, fate in zip(texts, fates)])
+    listed = [Path(row.path.removeprefix("file:")) for row in lake.reclaimable.read().collect()]
+    assert len(listed) == 3 and all(path.exists() and "transformed_store" in path.parts for path in listed)
+
+    import_files(lake, {"2/sensors/21.csv": "sensor_id,sensor_type,is_indoor\n21,LATE,false"})
+    assert lake.zone.files(lake.zone.waiting()).count() == 2
+    loading.load(lake)
+    assert_same_rows(stored_facts(lake), [*FACT_ROWS, ("concentration", 328, 72456, 21, None, None, None, 1.0, None)])
+
+
+def test_a_load_reads_only_the_stored_hours_that_it_touches(spark, data_dir, executed_plans):
+    loads.load_star(spark, data_dir)
+    plans = executed_plans()
+    scans = [node for plan in plans for node in plan.split("\n\n") if re.search(r"/fact_\w+\.parquet", node)]
+    assert len(scans) >= 2 and all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_id", scan) for scan in scans)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 def test_compaction_keeps_every_row_in_few_files(spark, data_dir):

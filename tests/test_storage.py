@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from sensorlake.model import LOCATION, TIME
+from sensorlake.model import CONCENTRATION, LOCATION, TIME
 from sensorlake.runtime import shared_folder
 from sensorlake.sources import staging
-from sensorlake.sources.files import write_text_files
-from sensorlake.sources.storage import ConcurrentWriteError, Journal, temporary_folder
-from sensorlake.sources.table import BY_DAY_OF_HOUR, Table
+from sensorlake.sources.files import HashedFiles
+from sensorlake.sources.lake import Lake
+from sensorlake.sources.storage import ConcurrentWriteError, Folder, temporary_folder
+from sensorlake.sources.table import BY_DAY_OF_HOUR, Report, Table
 from sensorlake.sources.warehouse import TablesExistError
 from tests import examples
 from tests.support import assert_same_rows, frame
@@ -23,59 +24,53 @@ def files_under(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
+def single_files(area: staging.StagingArea) -> dict[str, str]:
+    return {path.name: path.read_bytes().decode() for path in Path(area.path).glob("files/*/*/files/*/*")}
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"), COLUMNS, BY_DAY_OF_HOUR, ["time_id"])
 
 
-def test_a_journal_finds_its_latest_version_and_refuses_to_publish_one_twice(spark, tmp_path):
-    writer = Journal(spark, str(tmp_path))
-    for version in range(1, 12):
-        writer.publish(version, {"name": f"ü{version}"})
-        assert Journal(spark, str(tmp_path)).latest() == (version, {"name": f"ü{version}"})
+def test_a_file_appears_whole_and_is_never_replaced(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path)) / "notes"
+    folder.publish_text("a b", "ü")
     with pytest.raises(ConcurrentWriteError):
-        writer.publish(11, {})
-
+        folder.publish_text("a b", "other")
+    assert folder.names() == ["a b"] and folder.read_text("a b") == "ü"
 
-def test_a_copy_changes_by_day_without_touching_its_original(spark, table, tmp_path):
-    original = tmp_path / "original"
-    frame(spark, COLUMNS, [(0, "kept"), (24, "old")]).write.parquet(str(original))
-    before = files_under(original)
-    table.start_from(str(original))
-    earlier = table.read()
-    table.replace_partitions(frame(spark, COLUMNS, [(25, "new")]), [SECOND_DAY])
 
+def test_borrowed_rows_change_by_day(spark, table):
+    table.borrow(frame(spark, COLUMNS, [(0, "kept"), (24, "old")]))
+    table.replace(frame(spark, COLUMNS, [(25, "new")]), [SECOND_DAY])
     assert_same_rows(table.read().drop("day"), [(0, "kept"), (25, "new")])
     assert_same_rows(table.read([FIRST_DAY]).drop("day"), [(0, "kept")])
-    assert_same_rows(earlier.drop("day"), [(0, "kept"), (24, "old")])
-    assert table.read([]).count() == 0
-    assert table.partitions_written_since(1) == [SECOND_DAY]
-    assert files_under(original) == before
-
-
-def test_retries_and_stopped_writes_leave_no_trace_in_the_rows_and_remove_no_file(spark, table, stopped_before):
-    table.append(frame(spark, COLUMNS, [(0, "first try"), (24, "first try")]), label="batch")
-    before = files_under(Path(table.path))
-    with stopped_before("journal"):
-        table.replace(frame(spark, COLUMNS, [(1, "never")]))
-    assert table.read().count() == 2
-    table.append(frame(spark, COLUMNS, [(0, "retry"), (24, "retry")]), label="batch")
-    table.append(frame(spark, COLUMNS, [(2, "later")]))
-    table.compact([FIRST_DAY])
-
-    assert_same_rows(table.read().drop("day"), [(0, "retry"), (24, "retry"), (2, "later")])
-    assert before <= files_under(Path(table.path))
-    unused = {path for folder in table.unused_folders() for path in Path(folder).rglob("*.parquet")}
+    assert table.read([]).count() == 0 and table.partitions() == {SECOND_DAY}
+
+
+@pytest.mark.parametrize("step", ["_incoming", f"_replaced/day={SECOND_DAY}", f"table/day={SECOND_DAY}", "_written"])
+def test_a_stopped_write_counts_wholly_or_not_at_all_and_loses_no_file(spark, table, stopped_before, step):
+    old, new = [(0, "old"), (24, "old"), (48, "kept")], [(1, "new"), (25, "new"), (49, "added")]
+    table.append(frame(spark, COLUMNS, old))
+    before = {path.name for path in files_under(Path(table.path))}
+    with stopped_before(step):
+        table.replace(frame(spark, COLUMNS, new), [FIRST_DAY, SECOND_DAY], name="second")
+    has_begun = step != "_incoming"
+    assert table.has_write("second") == has_begun
+    assert_same_rows(spark.read.parquet(table.path).drop("day"), [*new, old[2]] if has_begun else old)
+    assert before <= {path.name for path in files_under(Path(table.path))}
+    unused = {path for folder in table.unused_folders() for path in Path(folder[5:]).rglob("*.parquet")}
     in_use = {path.name for path in set(Path(table.path).rglob("*.parquet")) - unused}
-    assert in_use == {path.rpartition("/")[2] for path in table.read().inputFiles()} and len(in_use) == 2
+    assert in_use == {path.rpartition("/")[2] for path in table.read().inputFiles()}
 
 
-def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
-    monkeypatch.setattr("sensorlake.sources.table.MAX_PARTS", 2)
-    for number, label in enumerate("abbc"):
-        table.append(frame(spark, COLUMNS, [(number, label)]), label, progress=number)
-    assert_same_rows(table.read().drop("day"), [(0, "a"), (2, "b"), (3, "c")])
-    assert len(table.read().inputFiles()) == 2 and table.progress == 3
+def test_a_batch_that_is_repeated_after_compaction_is_stored_once(spark, tmp_path):
+    report = Report(spark, str(tmp_path / "report"), COLUMNS)
+    for number, batch in enumerate(["a/1", "b", "a/1"]):
+        report.record(frame(spark, COLUMNS, [(number, "note")]), batch)
+        report.compact()
+    assert_same_rows(report.read(), [(1, "note", "b"), (2, "note", "a/1")])
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed_after_use(spark):
@@ -86,16 +81,34 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed_after_use(spark)
     assert not path.exists()
 
 
-def test_the_schema_is_replaced_only_on_request(spark, lake):
-    spark.range(3).createOrReplaceTempView("someone_elses")
-    lake.warehouse.create()
-    lake.warehouse.insert_new(LOCATION, frame(spark, LOCATION.columns, examples.LOCATION_ROWS))
+def test_sql_follows_loads_and_the_schema_is_replaced_only_on_request(spark, lake):
+    def count(name: str) -> int:
+        return spark.sql(f"SELECT count(*) FROM air.{name}").first()[0]
+
+    spark.sql("CREATE DATABASE air")
+    spark.sql("CREATE VIEW air.sensor AS SELECT 'not ours' AS owner")
+    lake.warehouse.create(database="air")
+    assert count("dim_location") == count("concentration") == 0
+    warehouse = Lake(spark, lake.path).warehouse
+    warehouse.insert_new(LOCATION, frame(spark, LOCATION.columns, examples.LOCATION_ROWS))
+    for total, hour in enumerate((0, 1, 24), start=1):
+        warehouse.insert_new(CONCENTRATION, frame(spark, CONCENTRATION.columns, [(328, hour, 10, 1.0, 1.0)]))
+        assert count("concentration") == total
+    assert count("dim_location") == spark.newSession().table("air.location").count() == 2
+    one_day = spark.sql(f"SELECT time_id FROM air.fact_concentration WHERE day = '{SECOND_DAY}'")
+    assert one_day.collect() == [(24,)] and len(one_day.inputFiles()) == 1
+
     with pytest.raises(TablesExistError, match="dim_location"):
-        lake.warehouse.create()
-    assert lake.warehouse.star().locations.count() == 2
-    lake.warehouse.create(replace=True)
-    lake.warehouse.star().register_views()
-    assert [spark.table(name).count() for name in ("dim_location", "someone_elses")] == [0, 3]
+        warehouse.create(database="air")
+    warehouse.create(replace=True, database="air")
+    assert [count(name) for name in ("dim_location", "fact_concentration", "sensor")] == [0, 0, 1]
+
+
+def test_a_table_of_someone_elses_is_not_dropped(spark, lake):
+    spark.sql("CREATE DATABASE taken")
+    spark.sql("CREATE TABLE taken.dim_time (id int) USING parquet")
+    with pytest.raises(ValueError, match="other tables called dim_time"):
+        lake.warehouse.create(replace=True, database="taken")
 
 
 def test_any_text_is_staged_unchanged_under_any_name(spark, tmp_path):
@@ -105,25 +118,34 @@ def test_any_text_is_staged_unchanged_under_any_name(spark, tmp_path):
     area = staging.StagingArea(spark, str(tmp_path / "staging area"))
     area.deliver(examples.files(spark, texts))
     assert dict(area.files().collect()) == texts
-    loose = {path.name: path.read_bytes().decode() for path in files_under(tmp_path / "staging area" / "files")}
-    assert loose == {name: texts[name] for name in names[:2]}
+    assert single_files(area) == {name: texts[name] for name in [*names[:2], "empty.csv"]}
 
 
 def test_tasks_that_write_files_can_be_repeated(spark, tmp_path):
-    left_over = write_text_files(examples.files(spark), f"file:{tmp_path}")
-    assert left_over.collect() == left_over.collect() == [("2023-04-08_dust_sensor_15.csv", "")]
-    written = {path.name: path.read_bytes().decode() for path in files_under(tmp_path)}
-    assert written == {name: text for name, text in examples.FILES.items() if text}
+    index = HashedFiles(f"file:{tmp_path}").write(examples.files(spark))
+    assert dict(index.collect()) == dict(index.collect()) == dict.fromkeys(examples.FILES)
+    assert {path.name: path.read_bytes().decode() for path in files_under(tmp_path)} == examples.FILES
+
+
+def test_a_place_that_cannot_hold_single_files_is_an_error():
+    with pytest.raises(ValueError, match="ask for bundles"):
+        HashedFiles("unknown://host/folder")
 
 
-def test_too_many_files_are_bundled(spark, lake, monkeypatch):
-    monkeypatch.setattr(staging, "MAX_LOOSE_FILES", 2)
-    lake.staging.deliver(examples.files(spark))
-    assert not Path(lake.staging.path, "files").exists()
-    assert dict(lake.staging.files().collect()) == examples.FILES
+def test_any_producers_plain_files_wait_like_delivered_ones(spark, lake, stopped_before):
+    area, dropped = lake.staging, {"a.csv": "dropped", "odd name%20.csv": "ü", "empty.csv": ""}
+    area.deliver(examples.files(spark, {"a.csv": "delivered", "b.csv": "delivered"}), bundle=True)
+    for name, text in {**dropped, ".unfinished": "half"}.items():
+        Path(area.path, "files/new", name).write_text(text, encoding="utf-8")
+    Path(area.path, "files/new/a folder").mkdir()
+    with stopped_before("intake/index"):
+        area.next_batch()
+    assert dict(area.files().collect()) == {**dropped, "b.csv": "delivered"}
+    area.retire(area.next_batch())
+    assert not area.next_batch().deliveries and single_files(area) == dropped
 
 
-def test_files_are_replaced_retired_and_requeued(spark, lake):
+def test_files_are_replaced_retired_and_requeued(spark, lake, stopped_before):
     area = lake.staging
     area.deliver(examples.files(spark, {"a": "retired", "b": "retired"}), bundle=True, retired=True)
     area.deliver(examples.files(spark, {"a": "first", "b": "first"}))
@@ -132,8 +154,9 @@ def test_files_are_replaced_retired_and_requeued(spark, lake):
     assert dict(area.files(batch).collect()) == {"a": "first", "b": "second"}
 
     area.deliver(examples.files(spark, {"a": "meanwhile", "c": "meanwhile"}), bundle=True)
-    area.refused.record(frame(spark, "file_name string, reason string", [("b", "no_data")]), batch.label)
-    area.retire(batch)
+    area.refuse(frame(spark, "file_name string, reason string", [("b", "no_data")]), batch)
+    with stopped_before("files/processed"):
+        area.retire(batch)
     assert dict(area.listing().collect()) == {
         "files/new/a": "meanwhile",
         "files/new/c": "meanwhile",
@@ -142,7 +165,7 @@ def test_files_are_replaced_retired_and_requeued(spark, lake):
     }
     area.bundle_retired()
     area.requeue()
-    assert not any(delivery.loose for delivery in area.next_batch().deliveries)
+    assert not single_files(area)
     assert dict(area.files().collect()) == {"a": "first", "b": "retired", "c": "meanwhile"}
 
 
@@ -151,6 +174,6 @@ def test_csv_in_the_zone_reads_back_without_loss(spark, lake):
     locations = [(2**62 + n, 0.1 + 0.2, -1e-300, *[text] * 6) for n, text in enumerate(texts)]
     hours = [(71810, datetime(2023, 3, 12, 2), 2023, 3, 6, True)]
     tables = {LOCATION: frame(spark, LOCATION.columns, locations), TIME: frame(spark, TIME.columns, hours)}
-    delivery = lake.zone.deliver(tables)
-    assert sorted(map(tuple, lake.zone.read_rows([delivery], LOCATION).collect())) == locations
-    assert_same_rows(lake.zone.read_rows([delivery], TIME), hours)
+    deliveries = lake.zone.deliver(tables)
+    assert sorted(map(tuple, lake.zone.read_rows(deliveries, LOCATION).collect())) == locations
+    assert_same_rows(lake.zone.read_rows(deliveries, TIME), hours)

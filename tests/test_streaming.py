@@ -4,11 +4,13 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlake.model import RAW_READING
 from sensorlake.sources.snapshot import Snapshot
 from sensorlake.streaming import episodes, feed, readings, windows
 from sensorlake.streaming.base import TimelyReadingJob, look_up
-from tests.support import assert_matches_sql, assert_same_rows, connect, write_snapshot
+from tests.support import assert_matches_sql, assert_same_rows, connect, frame, write_snapshot
 
 START = datetime(2023, 3, 8)
 
@@ -23,6 +25,16 @@ JOBS = {
 }
 
 
+def reading(hours: float, p1: str | None) -> dict:
+    ts = START + timedelta(hours=hours)
+    return {"file_name": "a", "line_no": 1, "sensor_id": 1, "location_id": 1, "ts": ts, "p1": p1, "staged_at": ts}
+
+
+def deliver(job, rows: list[dict]) -> None:
+    frame(job.spark, RAW_READING, rows).write.mode("append").parquet(f"{job.path}/inbox")
+    job.run(feed.reading_stream(job.spark, f"{job.path}/inbox"))
+
+
 @pytest.fixture(scope="module")
 def snapshot(spark, tmp_path_factory) -> Snapshot:
     """Readings arrive once a day. Their values, junk included, are made up for the test."""
@@ -66,23 +78,52 @@ def test_the_result_depends_neither_on_batches_nor_on_stops(spark, snapshot, tmp
                 job.run(feed.reading_stream(spark, inbox))
         job.run(feed.reading_stream(spark, inbox))
 
-    assert job.output.progress == 3 and not spark.streams.active
+    assert job.is_done(3) and not job.is_done(4) and not spark.streams.active
     assert_matches_sql(job.result(), name, snapshot.folder)
     if isinstance(job, TimelyReadingJob):
-        untimely = "FROM raw_readings WHERE staged_at < ts OR staged_at >= ts + INTERVAL 72 HOUR"
+        untimely = "FROM raw_readings WHERE ts IS NULL OR staged_at < ts OR staged_at >= ts + INTERVAL 72 HOUR"
         assert_same_rows(job.untimely(), connect(snapshot.folder).sql(untimely).to_arrow_table())
     if job.output.partition is episodes.BY_SETTLED:
         assert job.output.read(["true"]).count() > job.output.read(["false"]).count()
 
 
-def test_alerts_survive_a_stop_between_their_two_tables(spark, snapshot, tmp_path, stopped_before):
+def test_alerts_survive_a_stop_between_their_tables(spark, snapshot, tmp_path, stopped_before):
     job, inbox = episodes.ParticleAlerts(spark, str(tmp_path)), str(tmp_path / "inbox")
     snapshot.readings.write.parquet(inbox)
-    with stopped_before("recent"):
+    with stopped_before("carried"):
         job.run(feed.reading_stream(spark, inbox))
     job.run(feed.reading_stream(spark, inbox))
     assert_matches_sql(job.result(), "stream_particle_alerts", snapshot.folder)
-    assert job.recent.read().count() < 1000
+    assert job.carried.read().count() == 4
+
+
+def test_a_sensor_that_stays_high_for_a_month_is_worked_out_from_days(spark, tmp_path, monkeypatch):
+    job, sizes, find = episodes.ParticleAlerts(spark, str(tmp_path)), [], episodes.find_alerts
+    monkeypatch.setattr(episodes, "find_alerts", lambda rows, rule: sizes.append(rows.count()) or find(rows, rule))
+    deliver(job, [reading(hours, "99" if hours == 9 else "60") for hours in range(720)])
+    deliver(job, [reading(720, "20")])
+    assert_same_rows(job.result(), [(1, START + timedelta(hours=2), START + timedelta(hours=720), 99.0)])
+    assert sizes == [720, 3 + 72 + 1]
+
+
+def test_a_batch_of_one_hour_rewrites_that_hour_only(spark, tmp_path):
+    job = readings.HourlyMeans(spark, str(tmp_path))
+    deliver(job, [reading(hours, "10") for hours in range(6)])
+    before = job.output.signatures()
+    deliver(job, [reading(3.5, "30")])
+    assert len(before.items() - job.output.signatures().items()) == 1
+    assert sorted(row.p_1 for row in job.result().collect()) == [10] * 5 + [20]
+
+
+def test_one_moment_of_a_crowded_site_is_paired_in_several_tasks(spark, tmp_path, monkeypatch):
+    job, shares = windows.ParticleClimatePairs(spark, str(tmp_path)), []
+
+    def count_per_task(batch, batch_id):
+        shares.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(job, "apply", count_per_task)
+    deliver(job, [reading(0, None) | {"temperature": "5"}, *(reading(0, "9") | {"sensor_id": id} for id in range(800))])
+    assert sum(shares) == 800 and max(shares) < 400
 
 
 def test_a_salted_lookup_equals_a_plain_join(snapshot):
