@@ -15,6 +15,7 @@ import numpy as np
 import regex
 
 _BASE = 0x9E3779B97F4A7C15
+_SPANS_AT_ONCE = 1 << 14
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -41,7 +42,8 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 def ngram_hashes_at(hashes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     """The same hashes as `ngram_hashes`, for only the runs at some positions."""
     powers = np.array([1] + [_BASE] * (n - 1), dtype=np.uint64).cumprod()[::-1]
-    return scramble(hashes[starts[:, None] + np.arange(n)] @ powers)
+    pieces = np.array_split(starts, len(starts) // _SPANS_AT_ONCE + 1)
+    return scramble(np.concatenate([hashes[piece[:, None] + np.arange(n)] @ powers for piece in pieces]))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -53,15 +55,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
 class SpanHasher:
     """Hashes ordered, disjoint spans of an array by their content, from prefix sums of a polynomial."""
 
-    _SPANS_AT_ONCE = 1 << 14
-
     def __init__(self) -> None:
         self._powers = self._inverses = np.empty(0, dtype=np.uint64)
 
     def __call__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes = np.empty(len(starts), dtype=np.uint64)
-        for first in range(0, len(starts), self._SPANS_AT_ONCE):
-            spans, origin = slice(first, first + self._SPANS_AT_ONCE), starts[first]
+        for first in range(0, len(starts), _SPANS_AT_ONCE):
+            spans, origin = slice(first, first + _SPANS_AT_ONCE), starts[first]
             low, high = starts[spans] - origin, ends[spans] - origin
             width = int(high[-1])
             if width >= len(self._powers):

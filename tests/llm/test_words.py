@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlake.llm.batches import SLICE_BYTES, slices, sorted_groups
-from sensorlake.llm.words import WordSplitter, ngram_hashes
+from sensorlake.llm.words import WordSplitter, ngram_hashes, ngram_hashes_at
 from tests.llm.support import plain_words, text
 
 SPLIT = WordSplitter()
@@ -32,6 +32,12 @@ def test_ngrams_depend_on_order_and_need_enough_words():
     assert len(ngram_hashes(hashes, 5)) == 0
 
 
+def test_chosen_ngrams_hash_as_all_do():
+    hashes, starts = SPLIT([text(1, 60_000)]).hashes, np.arange(0, 59_000, 2)
+    assert (ngram_hashes_at(hashes, starts, 50) == ngram_hashes(hashes, 50)[starts]).all()
+    assert len(ngram_hashes_at(hashes, starts[:0], 50)) == 0
+
+
 def test_slices_cover_all_rows_and_never_cut_a_text():
     texts = pa.array(["", "x" * (3 * SLICE_BYTES), "a", "b"])
     assert [(rows.start, rows.stop) for rows in slices(texts)] == [(0, 2), (2, 4)]
