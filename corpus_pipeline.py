@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, pseudonymize and mix.
 
-A stage takes a session, the documents that the stage before it kept, and the folder with the tables `labels` and
-`benchmark`. Its result is written as Parquet under `spark.checkpoint.dir` and read again, so the loss of an executor
-never repeats an earlier stage. All stages but the last return the columns that they were given.
+A stage takes a session, the documents that the stage before it kept, and the folder with the tables `documents`,
+`labels` and `benchmark`. Its result is written as Parquet under `spark.checkpoint.dir` and read again, so the loss of
+an executor never repeats an earlier stage. All stages but the last return the columns that they were given.
 
 Every stage accepts nulls in any column, empty and very long texts, repeated rows, further columns and no rows at all;
 each operator's module says what it makes of them.
@@ -11,15 +11,15 @@ each operator's module says what it makes of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.llm import decontamination, jaccard, mixing, pseudonyms, queries, toxicity
 from sensorlake.runtime import materialize, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores as toxic under a model that is trained on the labelled ones among these documents."""
-    model = toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir))
-    return docs.where(toxicity.toxicity_score(spark, model) < queries.TOXIC_SCORE)
+    """Drop what scores as toxic under a model that is trained on the folder's labelled documents."""
+    return docs.where(toxicity.toxicity_score(spark, queries.toxicity_model(spark, sf_dir)) < queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +38,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document and epoch of the mix, with the columns `epoch` and `taken` added."""
+    """One row per document and epoch of the mix, with `epoch` and `taken` added and `n_chars` counted anew."""
     weights = mixing.repeating_weights(docs, queries.MIX_WEIGHTS)
-    return mixing.mix(docs, weights, queries.MIX_SHARE, queries.MIX_MAX_EPOCHS)
+    mixed = mixing.mix(docs, weights, queries.MIX_SHARE, queries.MIX_MAX_EPOCHS)
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

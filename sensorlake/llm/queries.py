@@ -41,6 +41,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+
+
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.questions_and_answers(read_table(spark, data_dir, "benchmark"))
 
@@ -62,7 +66,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether that rejects it."""
     docs = read_table(spark, data_dir, "documents")
-    score = toxicity.toxicity_score(spark, toxicity.fit_toxicity(docs, training_labels(spark, data_dir)))
+    score = toxicity.toxicity_score(spark, toxicity_model(spark, data_dir))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (scored.score >= TOXIC_SCORE).cast("int"))
 

@@ -31,6 +31,7 @@ def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, fol
     rows += [(202, f"{sentence(202, 90)} {ITEM}", "a"), (203, f"{sentence(203, 90)} {ADDRESS}", "c")]
     rows += [(204, None, "a"), (205, "", None), (None, sentence("long", 50_000), None)]
     docs = with_clashes(documents(spark, rows), "score", "class_id", "pseudonyms", "size", "doc")
+    docs.write.parquet(f"{folder}/documents.parquet")
     columns, dropped = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = {row.doc_id for row in docs.collect()}, materialize(stage(spark, docs, folder))
