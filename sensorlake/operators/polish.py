@@ -7,14 +7,15 @@ to the blocks that need it, where the values are joined and reduced without leav
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.quantiles import SORT_LIMIT, exact_quantiles
-from sensorlake.runtime import broadcast_if_small, bucketed, materialize, pin, settings
+from sensorlake.runtime import broadcast_if_small, bucketed, materialize, pin, settings, together
 
 # Lets a join by block and key use rows that are partitioned by block alone.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -36,11 +37,9 @@ def median_polish(
     Effects start at 0. A sweep sets those of `first` to the exact median of what the others leave, then those of
     `second` likewise.
     """
-    with (
-        settings(values.sparkSession, _JOIN_IN_PLACE),
-        _stored(values, first, second.key, sort_limit) as by_first,
-        _stored(values, second, first.key, sort_limit) as by_second,
-    ):
+    sides = (_stored(values, first, second.key, sort_limit), _stored(values, second, first.key, sort_limit))
+    with settings(values.sparkSession, _JOIN_IN_PLACE), ExitStack() as stored:
+        by_first, by_second = together(values.sparkSession, *(partial(stored.enter_context, side) for side in sides))
         effects = values.groupBy(*second.key).agg(F.count("*").alias("value_count"), F.lit(0.0).alias("effect"))
         for _ in range(sweeps):
             effects = by_second.medians(by_first.medians(effects))
