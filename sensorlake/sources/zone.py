@@ -87,8 +87,9 @@ class TransformedZone:
         return together(self.spark, *(partial(write, spec, rows) for spec, rows in tables.items()))
 
     def import_files(self, files: DataFrame, batch: str | None = None) -> None:
-        """Take in files (object_key, csv_text), unless `batch` exists. Those outside the tables' folders never load."""
-        if batch is None or not self._root.has(batch):
+        """Take in files (object_key, csv_text), once per `batch`. Those outside the tables' folders never load."""
+        loaded = self._store / "loaded"
+        if batch is None or not any(place.has(batch) for place in (self._root, *(loaded / n for n in loaded.names()))):
             folder, attempt = parent_name(F.col("object_key")), self._attempt()
             known = F.when(folder.isin([spec.folder for spec in TABLES]), folder).otherwise(_OTHER)
             filed = files.select(*_FILE_COLUMNS, known.alias("folder")).hint("rebalance", "folder")
