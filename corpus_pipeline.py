@@ -18,27 +18,36 @@ from sensorlake.runtime import materialize, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores as toxic under a model that is trained on the folder's labelled documents."""
+    """Drop what scores as toxic under a model that is trained on the folder's labelled documents.
+
+    Rows are judged one by one on their whole text. A null text is scored as the empty one.
+    """
     return docs.where(toxicity.toxicity_score(spark, queries.toxicity_model(spark, sf_dir)) < queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies.
+
+    The lowest `doc_id` stays, a null one last, and one of repeated rows. Null and empty texts form one group.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item. Rows are judged one by one, and those without text stay."""
     return decontamination.decontaminate(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Texts keep their length, so `n_chars` stays true."""
+    """Replace personal data by pseudonyms. Every row stays, with a text of the same length, or null as before."""
     return docs.withColumn("text", pseudonyms.pseudonymized(docs["text"], queries.pseudonym_key(spark))["text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document and epoch of the mix, with `epoch` and `taken` added and `n_chars` counted anew."""
+    """One row per document and epoch of the mix, with `epoch` and `taken` added and `n_chars` counted anew.
+
+    The null source is a source like any other. Repeated rows each count, and documents without words are not taken.
+    """
     weights = mixing.repeating_weights(docs, queries.MIX_WEIGHTS)
     mixed = mixing.mix(docs, weights, queries.MIX_SHARE, queries.MIX_MAX_EPOCHS)
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
