@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # The arrays made from this much text stay in a core's cache.
 SLICE_BYTES = 1 << 18
+# A batch is held several times outside the JVM's heap, which at Spark's default of 64 MB adds up for every task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 T = TypeVar("T")
 
@@ -23,9 +25,11 @@ class PerWorker(Generic[T]):
     """An object that each Python worker builds once and keeps between tasks.
 
     `build` is broadcast with the data that it refers to. A worker that replaces a lost one simply builds it again.
+    Unless the session has chosen a size for Arrow batches, it gets a small one, as workers cut them up anyway.
     """
 
     def __init__(self, spark: SparkSession, build: Callable[[], T]) -> None:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
         self._broadcast = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def get(self) -> T:

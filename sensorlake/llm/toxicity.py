@@ -60,16 +60,16 @@ def fit_toxicity(
     """
     texts, is_toxic = _independent_examples(labelled_sample(docs, labels, "toxic", max_rows, max_bytes))
     folds = np.arange(len(texts)) % _FOLDS
-    trainers = [_Trainer(texts[folds != fold], is_toxic[folds != fold]) for fold in range(_FOLDS)]
+    trainer = _Trainer(texts, is_toxic, folds)
     held_out = np.concatenate([is_toxic[folds == fold] for fold in range(_FOLDS)])
     trials = []
     for strictness in _STRICTNESS:
-        judges = (_Judge(*trainer.dictionaries(strictness)) for trainer in trainers)
+        judges = (_Judge(*trainer.dictionaries(strictness, without_fold=fold)) for fold in range(_FOLDS))
         gains = [judge.gains(words) for fold, judge in enumerate(judges) for words in texts[folds == fold]]
         for threshold in _GAIN_THRESHOLDS:
             trials.append((*_calibrate(_signals(gains, threshold), held_out), strictness, threshold))
     _, coefficients, strictness, threshold = min(trials, key=lambda trial: trial[0])
-    return ToxicityModel(*_Trainer(texts, is_toxic).dictionaries(strictness), threshold, coefficients)
+    return ToxicityModel(*trainer.dictionaries(strictness), threshold, coefficients)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -101,17 +101,18 @@ def _independent_examples(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Trainer:
-    """Counts in how many texts of each class a word occurs, and fills the dictionaries from that."""
-
-    def __init__(self, texts: Sequence[np.ndarray], is_toxic: np.ndarray) -> None:
-        sets = [distinct(words) for words in texts]
-        words = np.concatenate([np.empty(0, dtype=np.uint64), *sets])
-        self._words, self._texts = np.unique(words, return_counts=True)
-        in_toxic = np.searchsorted(self._words, words[np.repeat(is_toxic, [len(one) for one in sets])])
-        self._toxic_texts = np.bincount(in_toxic, minlength=len(self._words))
-
-    def dictionaries(self, strictness: float) -> tuple[bytes, bytes]:
-        toxic, ordinary = self._toxic_texts, self._texts - self._toxic_texts
+    """Counts in how many texts of each fold and class a word occurs, and fills the dictionaries from that."""
+
+    def __init__(self, texts: np.ndarray, is_toxic: np.ndarray, folds: np.ndarray) -> None:
+        self._words = np.empty(0, dtype=np.uint64)
+        for fold in range(_FOLDS):
+            self._words = distinct(np.concatenate([self._words, *texts[folds == fold]]))
+        self._counts = np.zeros((_FOLDS, 2, len(self._words)), dtype=np.int32)
+        for words, label, fold in zip(texts, is_toxic.astype(int), folds):
+            self._counts[fold, label, np.searchsorted(self._words, distinct(words))] += 1
+
+    def dictionaries(self, strictness: float, without_fold: int | None = None) -> tuple[bytes, bytes]:
+        ordinary, toxic = sum(counts for fold, counts in enumerate(self._counts) if fold != without_fold)
         return self._dictionary(toxic, ordinary, strictness), self._dictionary(ordinary, toxic, strictness)
 
     def _dictionary(self, own: np.ndarray, other: np.ndarray, strictness: float) -> bytes:
