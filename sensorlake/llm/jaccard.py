@@ -7,8 +7,9 @@
    two blocks are a tile of their own. A pair is verified only where the first bucket that it shares belongs.
 4. A tile returns one row per linked node, never its pairs: its number of links, and a node that it is connected to.
 
-No bucket is capped. A crowd of m different but similar texts has m * m / 2 links to count, which its tiles do in
-parallel with matrix products; equal texts cost nothing, however many there are.
+No bucket is capped, and equal texts cost nothing, however many there are. A neighbourhood of more than one block is a
+crowd, which `crowds` thins out before step 3: nodes that can have no link there leave it, and the members of a core,
+which are known to be linked, are not compared with each other. Tiles verify all other pairs with matrix products.
 
 Odd input: every row is a document, also one with a null or repeated `doc_id`. A text with fewer than n words has one
 n-gram, of all its words. A text without words equals only the same text, and a null text is the empty one. Other
@@ -19,23 +20,26 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm import crowds
 from sensorlake.llm.batches import PerWorker, row_key, small_batches, sorted_groups, text_or_empty
 from sensorlake.llm.words import WordSplitter, distinct, ngram_hashes, scramble
 from sensorlake.operators.components import lowest_connected, with_component
 from sensorlake.operators.frames import first_per_key, join_summary, without
-from sensorlake.runtime import broadcast_if_small, materialize
+from sensorlake.runtime import broadcast_if_small, materialize, pin
 
 _COLUMNS_AT_ONCE = 2048
 
+_CoreFinder = Callable[[DataFrame, float], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -60,6 +64,10 @@ class JaccardJoin:
                     return bands, rows
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall} at {self.threshold}.")
 
+    def blocks(self, nodes: Column, ngrams: Column) -> Column:
+        """The number of blocks for so many nodes with so many n-grams in all."""
+        return F.ceil(F.greatest(nodes / self.block_nodes, ngrams / self.block_ngrams))
+
 
 def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per document: (doc_id, class_id, n_links).
@@ -67,12 +75,14 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     `n_links` counts the other documents that it is linked to, copies included. A class is all that links connect, and
     is named after its lowest `doc_id`.
     """
-    return _classified(docs, join).select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
+    classified = _classified(docs, join, crowds.cliques)
+    return classified.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The one row of each class that has the lowest `doc_id`, with all its columns."""
-    verdicts = _classified(docs, join).groupBy("row_key", F.expr("row_key = first.row_key AS stays")).count()
+    classified = _classified(docs, join, crowds.stars)
+    verdicts = classified.groupBy("row_key", F.expr("row_key = first.row_key AS stays")).count()
     verdicts = materialize(verdicts.where("NOT stays OR count > 1"))
     rows = docs.select(row_key(), F.struct("*").alias("doc"))
     kept = without(rows, verdicts.select("row_key"))
@@ -83,8 +93,11 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return kept.select("doc.*")
 
 
-def _classified(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """(doc_id, row_key, n_links, first), the last being the first row of the document's class."""
+def _classified(docs: DataFrame, join: JaccardJoin, find_cores: _CoreFinder) -> DataFrame:
+    """(doc_id, row_key, n_links, first), the last being the first row of the document's class.
+
+    Classes are the same with either kind of core. `n_links` holds only with cliques.
+    """
     join.banding()
     sketcher = PerWorker(docs.sparkSession, lambda: _Sketcher(join))
     rows = docs.select(F.col("doc_id").cast("long"), row_key(), text_or_empty().alias("text"))
@@ -96,9 +109,9 @@ def _classified(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     visits = materialize(_visits(nodes))
     wanted = broadcast_if_small(visits.select("row_key"), visits.count())
     sets = rows.join(wanted, "row_key", "left_semi").select("text")
-    sets = sets.mapInArrow(lambda batches: sketcher.get().full_sets(batches), "node long, ngrams binary")
+    sets = sets.mapInArrow(lambda batches: sketcher.get().full_sets(batches), "node long, ngrams array<long>")
     members = sets.dropDuplicates(["node"]).join(nodes.select("node", "copies", "buckets"), "node")
-    links = materialize(_verified(visits, members, join))
+    links = materialize(_links(visits, members, join, find_cores))
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = with_component(linked, "node", links.select("node", "root"), "component")
@@ -120,15 +133,54 @@ def _visits(nodes: DataFrame) -> DataFrame:
     return visits.join(nodes.select("node", "size", "first.row_key"), "node")
 
 
+def _links(visits: DataFrame, members: DataFrame, join: JaccardJoin, find_cores: _CoreFinder) -> DataFrame:
+    """(node, links, root) from every core and tile. Each link is in just one of them."""
+    sizes = visits.groupBy("anchor").agg(join.blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    crowded = materialize(sizes.where("blocks > 1"))
+    if not (crowd_count := crowded.count()):
+        return _verified(visits.withColumn("core", F.col("node")), members, join)
+
+    members, in_crowds = pin(members), visits.join(broadcast_if_small(crowded, crowd_count), "anchor")
+    homes = first_per_key(in_crowds, ["node"], [F.size("bands").desc(), "anchor"])
+    homes = homes.selectExpr("node", "anchor AS home", "pmod(node, blocks) AS block")
+    sets = members.select("node", "copies", "ngrams").hint("merge")
+    loners = materialize(crowds.loners(sets.join(homes, "node"), join.threshold))
+    cores = materialize(find_cores(pin(sets.join(homes.join(loners, "node", "left_anti"), "node")), join.threshold))
+
+    visits = visits.join(in_crowds.join(loners, "node").select("node", "anchor"), ["node", "anchor"], "left_anti")
+    visits = visits.join(cores.drop("links"), "node", "left").withColumn("core", F.coalesce("core", "node"))
+    return _verified(materialize(visits), members, join).union(cores.select("node", "links", "core"))
+
+
+def _in_blocks(visits: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add each visit's `block`, and `meets`: it shares a tile with each of the first so many blocks.
+
+    A neighbourhood's largest core, if it needs several blocks, gets the last ones to itself, and they never meet.
+    """
+    parts = visits.groupBy("anchor", "core").agg(F.count("*").alias("nodes"), F.sum("size").alias("ngrams"))
+    large = F.when(join.blocks(F.col("nodes"), F.col("ngrams")) > 1, F.struct("nodes", "ngrams", "core"))
+    layouts = parts.groupBy("anchor").agg(F.max(large).alias("main"), *(F.sum(c).alias(c) for c in ("nodes", "ngrams")))
+    nodes, ngrams = F.zeroifnull("main.nodes"), F.zeroifnull("main.ngrams")
+    layouts = layouts.select(
+        "anchor",
+        F.col("main.core").alias("main"),
+        join.blocks(F.col("nodes") - nodes, F.col("ngrams") - ngrams).alias("loose"),
+        join.blocks(nodes, ngrams).alias("settled"),
+    )
+    return join_summary(visits, layouts.where("loose > 0"), ["anchor"]).selectExpr(
+        *visits.columns,
+        "if(core <=> main, loose + pmod(node, settled), pmod(node, loose)) AS block",
+        "if(core <=> main, loose, loose + settled) AS meets",
+    )
+
+
 def _verified(visits: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
     """(node, links, root) from every tile."""
-    fill = F.greatest(F.count("*") / join.block_nodes, F.sum("size") / join.block_ngrams)
-    blocks = visits.groupBy("anchor").agg(F.ceil(fill).alias("blocks"))
-    placed = join_summary(visits, blocks, ["anchor"]).join(members, "node")
-    placed = placed.selectExpr("*", "pmod(node, blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    placed = _in_blocks(visits, join).join(members, "node").selectExpr("*", "explode(sequence(0, meets - 1)) AS other")
     tile = ["anchor", "low", "high"]
     placed = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    placed = placed.select(*tile, "block", "bands", *members.columns).repartition(*tile).sortWithinPartitions(*tile)
+    placed = placed.select(*tile, "block", "bands", "core", *members.columns)
+    placed = placed.repartition(*tile).sortWithinPartitions(*tile)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (_verify_tile(group, join.threshold) for group in sorted_groups(batches, tile))
@@ -147,11 +199,12 @@ def _verify_tile(tile: dict[str, np.ndarray], threshold: float) -> np.ndarray:
         leads_here[member, bands] = True
     same_bucket = buckets[left, None] == buckets[None, right]
     is_due = same_bucket.any(axis=2) & leads_here[left[:, None], same_bucket.argmax(axis=2)]
+    is_due &= tile["core"][left, None] != tile["core"][right]
     if tile["low"][0] == tile["high"][0]:
         is_due = np.triu(is_due, 1)
     if not is_due.any():
         return np.empty((3, 0), dtype=np.int64)
-    sets = [np.frombuffer(ngrams, dtype=np.uint64) for ngrams in tile["ngrams"]]
+    sets = list(tile["ngrams"])
     sizes, shared = np.array([len(one) for one in sets]), _intersection_sizes(sets, left, right)
     rows, columns = np.nonzero(is_due & (shared / (sizes[left, None] + sizes[right] - shared) >= threshold))
     ends, partners = np.append(left[rows], right[columns]), np.append(right[columns], left[rows])
@@ -198,7 +251,7 @@ class _Sketcher:
 
     def full_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in map(self._sets, small_batches(batches)):
-            yield pa.record_batch({"node": _nodes(sets), "ngrams": [one.tobytes() for one in sets]})
+            yield pa.record_batch({"node": _nodes(sets), "ngrams": [one.view(np.int64) for one in sets]})
 
     def _sets(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         texts = batch["text"].to_pylist()

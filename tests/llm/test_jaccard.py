@@ -3,7 +3,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from sensorlake.llm import queries, sql
+from sensorlake.llm import jaccard, queries, sql
 from sensorlake.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, edited, plain_words, prose, text, with_clashes
 from tests.support import assert_same_rows
@@ -29,6 +29,30 @@ def test_links_and_classes_equal_brute_force_however_crowds_are_tiled(spark, joi
     assert_same_rows(near_duplicate_classes(documents(spark, texts), join), brute_force(texts, join.threshold))
 
 
+def test_the_first_of_each_class_stays_in_a_loose_crowd(spark):
+    texts = [" ".join(edited(prose(at % 2, 150), at, at % 9)) for at in range(200)]
+    kept = drop_near_duplicates(documents(spark, texts), JaccardJoin(block_nodes=16))
+    assert_same_rows(kept.select("doc_id"), [(key,) for key, first, _ in brute_force(texts) if key == first])
+
+
+def test_tight_crowds_and_boilerplate_send_sets_to_few_tiles_and_lose_no_link(spark, monkeypatch):
+    variants = [edited(prose("tight", 200), at, 1) for at in range(300)]
+    strays = [edited(prose("tight", 200), f"stray {at}", 4) for at in range(4)]
+    boilerplate = [prose("passage", 100) + prose(at, 30) for at in range(300)]
+    texts = [" ".join(words) for words in [*variants, *strays, *boilerplate, edited(boilerplate[0], 0, 1), variants[0]]]
+    in_blocks, trips = jaccard._in_blocks, []
+
+    def counted(visits, join):
+        placed = in_blocks(visits, join)
+        trips.append(placed.groupBy().sum("meets").first()[0])
+        return placed
+
+    monkeypatch.setattr(jaccard, "_in_blocks", counted)
+    assert_same_rows(near_duplicate_classes(documents(spark, texts), JaccardJoin(block_nodes=8)), brute_force(texts))
+    # Were all blocks of a crowd to meet, each set would travel to some forty tiles.
+    assert trips[0] < 4 * len(texts)
+
+
 def test_link_counts_of_the_given_documents_equal_their_sql(spark, data_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
