@@ -1,11 +1,10 @@
-"""Two exact shortcuts for sets that crowd a MinHash bucket. Both cost time in proportion to the crowd, not to its pairs.
+"""Two exact shortcuts for sets that crowd a MinHash bucket. Their cost follows the crowd's size, not its pairs.
 
 A bucket is crowded for one of two reasons. Either many unrelated texts share some boilerplate, and then most of them
 have too much of their own to be linked to any other. Or they are slight variants of one text, and then their distance
 from that text already proves that they are linked. Only what neither argument settles is compared pair by pair.
 
-The functions take one row per set: (node, copies, ngrams, home, block). `home` names the crowd that the set fits best,
-and `block` a part of that crowd of bounded size.
+`sets` has one row per node, with its `copies`, its `ngrams` and the columns of `homes`.
 """
 
 from __future__ import annotations
@@ -13,50 +12,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.frames import first_per_key, join_summary, top_per_key, with_computed
-from sensorlake.runtime import materialize
+from sensorlake.operators.frames import first_per_key, join_summary, with_computed
+from sensorlake.runtime import BROADCAST_ROW_LIMIT, materialize, pin
 
-# So many members vote on a crowd's centre. Any centre gives right results; a good one leaves fewer pairs to compare.
+# About so many members vote on a crowd's centre. Any centre gives right results; a good one leaves fewer pairs.
 _VOTERS = 31
 _ROUNDING = 1e-9
 
 
-def loners(sets: DataFrame, threshold: float) -> DataFrame:
-    """The nodes that reach `threshold` with none of the others, as too many of their n-grams occur nowhere else."""
-    ngrams = sets.select("node", F.size("ngrams").alias("size"), F.explode("ngrams").alias("ngram"))
-    holders = ngrams.groupBy("ngram").agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("node", "size")))
-    private = holders.where("holders = 1").groupBy("node", "size").count()
+def homes(visits: DataFrame) -> DataFrame:
+    """Per node: `home`, the crowd that most of its bands lead to, a `block` of that crowd, and whether it `votes`."""
+    best = first_per_key(visits, ["node"], [F.size("bands").desc(), "anchor"])
+    best = best.selectExpr("node", "row_key", "anchor AS home", "pmod(node, blocks) AS block")
+    votes = (F.pmod(F.xxhash64("node"), "count") < _VOTERS).alias("votes")
+    return materialize(join_summary(best, best.groupBy("home").count(), ["home"]).select(*best.columns, votes))
+
+
+def majorities(sets: DataFrame) -> DataFrame:
+    """(home, centre): the n-grams that most voters have, which are fewer than twice those of an average voter."""
+    voters = sets.where("votes")
+    tally = voters.selectExpr("home", "explode(ngrams) AS ngram").groupBy("home", "ngram").count()
+    tally = join_summary(tally, voters.groupBy("home").agg(F.count("*").alias("voters")), ["home"])
+    return pin(tally.where("2 * count > voters").groupBy("home").agg(F.collect_list("ngram").alias("centre")))
+
+
+def loners(sets: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Nodes that reach `threshold` with none of the others, as too many of their n-grams occur nowhere else.
+
+    A centre's n-grams count as shared, so a set sends only those in which it departs from its centre.
+    """
+    departures = F.explode(F.array_except("ngrams", "centre")).alias("ngram")
+    ngrams = _with_centre(sets, centres).withColumn("size", F.size("ngrams")).select("node", "size", departures)
+    ngrams = ngrams.unionByName(centres.selectExpr("explode(centre) AS ngram"), allowMissingColumns=True)
+    holder = (F.min(name).alias(name) for name in ("node", "size"))
+    holders = ngrams.groupBy("ngram").agg(F.count("*").alias("holders"), *holder)
+    private = holders.where("holders = 1 AND node IS NOT NULL").groupBy("node", "size").count()
     return private.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("node")
 
 
-def cliques(sets: DataFrame, threshold: float) -> DataFrame:
+def cliques(sets: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
     """(node, core, links) for cores in which every two members are linked. `links` counts the others' documents.
 
     Jaccard distance is a metric, so two sets that each lie within half the allowed distance of a centre are linked.
     """
-    return _cores(_with_similarity(sets, _majorities(sets)), (1 + threshold) / 2 + _ROUNDING)
+    return _cores(_with_similarity(sets, centres), (1 + threshold) / 2 + _ROUNDING)
 
 
-def stars(sets: DataFrame, threshold: float) -> DataFrame:
-    """Like `cliques`, for wider cores that are only connected: all members are linked to the most central one."""
-    scored = _with_similarity(sets, _majorities(sets))
-    central = first_per_key(scored, ["home"], [F.desc("similarity"), "node"])
-    return _cores(_with_similarity(sets, central.select("home", F.col("ngrams").alias("centre"))), threshold)
+def stars(sets: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Like `cliques`, for wider cores that are only connected: all members are linked to the most central voter."""
+    central = first_per_key(_with_similarity(sets.where("votes"), centres), ["home"], [F.desc("similarity"), "node"])
+    return _cores(_with_similarity(sets, pin(central.selectExpr("home", "ngrams AS centre"))), threshold)
 
 
-def _majorities(sets: DataFrame) -> DataFrame:
-    """(home, centre): the n-grams that most voters have, which are fewer than twice those of an average voter."""
-    voters = top_per_key(sets.select("home", "node", "ngrams"), ["home"], ["node"], _VOTERS, "rank")
-    voters = voters.selectExpr("home", "ngrams", "count(*) OVER (PARTITION BY home) AS voters")
-    votes = voters.selectExpr("home", "voters", "explode(ngrams) AS ngram").groupBy("home", "voters", "ngram").count()
-    return votes.where("2 * count > voters").groupBy("home").agg(F.collect_list("ngram").alias("centre"))
+def _with_centre(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    """Centres are broadcast if their n-grams are few. Else each goes to the blocks of its crowd, which stay apart."""
+    if (centres.agg(F.sum(F.size("centre"))).first()[0] or 0) <= BROADCAST_ROW_LIMIT:
+        joined = sets.join(F.broadcast(centres), "home", "left")
+    else:
+        routed = sets.select("home", "block").distinct().join(centres.hint("merge"), "home")
+        joined = sets.join(routed.hint("merge"), ["home", "block"], "left")
+    return joined.withColumn("centre", F.coalesce("centre", F.array()))
 
 
 def _with_similarity(sets: DataFrame, centres: DataFrame) -> DataFrame:
-    """A centre goes to each block of its crowd, so that no task gets a whole crowd."""
-    routed = sets.select("home", "block").distinct().join(centres.hint("merge"), "home")
-    shared = F.size(F.array_intersect("ngrams", "centre"))
-    compared = with_computed(sets.join(routed.hint("merge"), ["home", "block"]), {"shared": shared})
+    compared = with_computed(_with_centre(sets, centres), {"shared": F.size(F.array_intersect("ngrams", "centre"))})
     return compared.selectExpr(*sets.columns, "shared / (size(ngrams) + size(centre) - shared) AS similarity")
 
 

@@ -38,7 +38,7 @@ from sensorlake.runtime import broadcast_if_small, materialize, pin
 
 _COLUMNS_AT_ONCE = 2048
 
-_CoreFinder = Callable[[DataFrame, float], DataFrame]
+_CoreFinder = Callable[[DataFrame, DataFrame, float], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -106,12 +106,13 @@ def _classified(docs: DataFrame, join: JaccardJoin, find_cores: _CoreFinder) ->
     alike = (F.any_value(name).alias(name) for name in ("size", "buckets"))
     nodes = materialize(signed.groupBy("node").agg(first, F.count("*").alias("copies"), *alike))
 
-    visits = materialize(_visits(nodes))
-    wanted = broadcast_if_small(visits.select("row_key"), visits.count())
-    sets = rows.join(wanted, "row_key", "left_semi").select("text")
-    sets = sets.mapInArrow(lambda batches: sketcher.get().full_sets(batches), "node long, ngrams array<long>")
-    members = sets.dropDuplicates(["node"]).join(nodes.select("node", "copies", "buckets"), "node")
-    links = materialize(_links(visits, members, join, find_cores))
+    def members_of(wanted: DataFrame) -> DataFrame:
+        keys = broadcast_if_small(wanted.select("row_key"), wanted.count())
+        texts = rows.join(keys, "row_key", "left_semi").select("text")
+        sets = texts.mapInArrow(lambda batches: sketcher.get().full_sets(batches), "node long, ngrams array<long>")
+        return sets.dropDuplicates(["node"]).join(nodes.select("node", "copies", "buckets"), "node")
+
+    links = materialize(_links(materialize(_visits(nodes)), members_of, join, find_cores))
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = with_component(linked, "node", links.select("node", "root"), "component")
@@ -133,23 +134,25 @@ def _visits(nodes: DataFrame) -> DataFrame:
     return visits.join(nodes.select("node", "size", "first.row_key"), "node")
 
 
-def _links(visits: DataFrame, members: DataFrame, join: JaccardJoin, find_cores: _CoreFinder) -> DataFrame:
+def _links(
+    visits: DataFrame, members_of: Callable[[DataFrame], DataFrame], join: JaccardJoin, find_cores: _CoreFinder
+) -> DataFrame:
     """(node, links, root) from every core and tile. Each link is in just one of them."""
     sizes = visits.groupBy("anchor").agg(join.blocks(F.count("*"), F.sum("size")).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"))
     if not (crowd_count := crowded.count()):
-        return _verified(visits.withColumn("core", F.col("node")), members, join)
-
-    members, in_crowds = pin(members), visits.join(broadcast_if_small(crowded, crowd_count), "anchor")
-    homes = first_per_key(in_crowds, ["node"], [F.size("bands").desc(), "anchor"])
-    homes = homes.selectExpr("node", "anchor AS home", "pmod(node, blocks) AS block")
-    sets = members.select("node", "copies", "ngrams").hint("merge")
-    loners = materialize(crowds.loners(sets.join(homes, "node"), join.threshold))
-    cores = materialize(find_cores(pin(sets.join(homes.join(loners, "node", "left_anti"), "node")), join.threshold))
-
-    visits = visits.join(in_crowds.join(loners, "node").select("node", "anchor"), ["node", "anchor"], "left_anti")
-    visits = visits.join(cores.drop("links"), "node", "left").withColumn("core", F.coalesce("core", "node"))
-    return _verified(materialize(visits), members, join).union(cores.select("node", "links", "core"))
+        return _verified(visits.withColumn("core", F.col("node")), members_of(visits), join)
+
+    in_crowds = visits.join(broadcast_if_small(crowded, crowd_count), "anchor")
+    homes = crowds.homes(in_crowds)
+    sets = pin(members_of(homes).drop("buckets").join(homes, "node"))
+    centres = crowds.majorities(sets)
+    cores = materialize(find_cores(sets, centres, join.threshold))
+    futile = in_crowds.join(crowds.loners(sets, centres, join.threshold), "node").select("node", "anchor")
+
+    visits = visits.join(futile, ["node", "anchor"], "left_anti").join(cores.drop("links"), "node", "left")
+    visits = materialize(visits.withColumn("core", F.coalesce("core", "node")))
+    return _verified(visits, members_of(visits), join).union(cores.select("node", "links", "core"))
 
 
 def _in_blocks(visits: DataFrame, join: JaccardJoin) -> DataFrame:

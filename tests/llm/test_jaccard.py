@@ -3,7 +3,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from sensorlake.llm import jaccard, queries, sql
+from sensorlake.llm import crowds, jaccard, queries, sql
 from sensorlake.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, edited, plain_words, prose, text, with_clashes
 from tests.support import assert_same_rows
@@ -29,7 +29,9 @@ def test_links_and_classes_equal_brute_force_however_crowds_are_tiled(spark, joi
     assert_same_rows(near_duplicate_classes(documents(spark, texts), join), brute_force(texts, join.threshold))
 
 
-def test_the_first_of_each_class_stays_in_a_loose_crowd(spark):
+@pytest.mark.parametrize("broadcast_limit", [crowds.BROADCAST_ROW_LIMIT, 0], ids=["broadcast", "shuffled"])
+def test_the_first_of_each_class_stays_in_a_loose_crowd(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(crowds, "BROADCAST_ROW_LIMIT", broadcast_limit)
     texts = [" ".join(edited(prose(at % 2, 150), at, at % 9)) for at in range(200)]
     kept = drop_near_duplicates(documents(spark, texts), JaccardJoin(block_nodes=16))
     assert_same_rows(kept.select("doc_id"), [(key,) for key, first, _ in brute_force(texts) if key == first])
