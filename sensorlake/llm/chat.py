@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import templates
 from sensorlake.llm.batches import text_or_empty
+from sensorlake.llm.prefix_sums import with_size_before
 from sensorlake.llm.templates import Excerpt, Node, Output
+from sensorlake.runtime import broadcast_if_small, materialize
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RENDERED = pa.struct([("text", pa.string()), ("loss_spans", pa.list_(_SPAN))])
@@ -93,9 +95,9 @@ def format_conversations(
     """Render (conv_id, turn, role, text) rows as (conv_id, part, n_parts, text, loss_spans).
 
     `loss_spans` are the half-open ranges of code points of `text` that the template marks as generated. A conversation
-    has one part per `turns_per_part` turn numbers, so most have one and no task holds a huge one. Its parts, joined in
-    order, are exactly its whole rendering. That needs a template whose only use of `messages` is one outermost loop;
-    for any other, pass `turns_per_part=0` to render conversations whole.
+    has one part per `turns_per_part` turn numbers, so most have one, and no part has more turns than that, however many
+    share a number. Its parts, joined in order, are exactly its whole rendering. That needs a template whose only use of
+    `messages` is one outermost loop; for any other, pass `turns_per_part=0` to render conversations whole.
 
     A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role and text; a repeated
     row is a turn of its own. The rows without `conv_id` form one conversation. Other columns are ignored, and no rows
@@ -114,17 +116,32 @@ def format_conversations(
     stretch = F.expr(f"turn DIV {int(turns_per_part)}") if turns_per_part else F.lit(0)
     order = (F.isnull("turn").alias("unnumbered"), "turn")
     message = F.struct(*order, text_or_empty("role").alias("role"), text_or_empty().alias("content"))
-    keyed = turns.select(F.struct("conv_id", stretch.alias("stretch")).alias("key"), message.alias("message"))
+    key = F.struct("conv_id", stretch.alias("stretch"), F.lit(0).cast("long").alias("piece"))
+    keyed = turns.select(key.alias("key"), message.alias("message"))
+    keyed = _with_crowds_cut(keyed, turns_per_part) if turns_per_part else keyed
     parts = keyed.groupBy("key").agg(F.sort_array(F.collect_list("message")).alias("messages"))
     render = F.arrow_udf(render_parts, "text string, loss_spans array<struct<start: long, end: long>>")
     rendered = parts.join(_places(keyed), "key").withColumn("rendered", render("messages", "offset", "total"))
     return rendered.select("key.conv_id", "part", "n_parts", "rendered.text", "rendered.loss_spans")
 
 
+def _with_crowds_cut(keyed: DataFrame, limit: int) -> DataFrame:
+    """Where equal or null turn numbers put more than `limit` turns in a stretch, cut it into pieces by their rank."""
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > limit).select("key"))
+    if not (count := crowded.count()):
+        return keyed
+    crowded = broadcast_if_small(crowded, count)
+    # The stored ids let repeated rows spread over tasks too, and stay the same if a task runs again.
+    tied = keyed.join(crowded, "key", "left_semi").selectExpr("*", "monotonically_increasing_id() AS id", "1 AS size")
+    ranked = with_size_before(materialize(tied), ["key"], F.struct("message", "id"))
+    key = F.col("key").withField("piece", F.expr(f"before DIV {int(limit)}"))
+    return keyed.join(crowded, "key", "left_anti").union(ranked.select(key, "message"))
+
+
 def _places(keyed: DataFrame) -> DataFrame:
     """Where each part lies in its conversation, worked out from counts alone."""
     whole = Window.partitionBy("key.conv_id")
-    so_far = whole.orderBy(F.col("key.stretch").asc_nulls_last())
+    so_far = whole.orderBy(F.col("key.stretch").asc_nulls_last(), "key.piece")
     sizes = keyed.groupBy("key").count()
     return sizes.select(
         "key",

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.prefix_sums import with_size_before
 from sensorlake.operators.frames import with_computed
 from sensorlake.runtime import broadcast_if_small, materialize
 
@@ -29,7 +30,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """(source, weight): the weights of `pattern` dealt out in turn to the sources in order, the null source last."""
     sources = docs.select("source").distinct().select("source", F.lit(1).alias("size"))
     place = (F.col("before") % len(pattern)).cast("int")
-    ranked = _with_size_before(sources, [], F.col("source").asc_nulls_last())
+    ranked = with_size_before(sources, [], F.col("source").asc_nulls_last())
     return ranked.select("source", F.get(F.lit([float(weight) for weight in pattern]), place).alias("weight"))
 
 
@@ -86,24 +87,6 @@ def _join_on_source(rows: DataFrame, other: DataFrame, how: str = "inner") -> Da
     return rows.join(other, F.expr("source <=> other_source"), how).drop("other_source")
 
 
-def _with_size_before(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
-    """Add `before`, the sum of `size` over the earlier rows of the group, without gathering a group in one task.
-
-    The rows are cut into ranges of equal size. Sums run inside each range, and across the totals of the ranges.
-    """
-    ranged = materialize(rows.repartitionByRange(*group, order).withColumn("range", F.spark_partition_id()))
-
-    def earlier(partition: Sequence[str], by: Column | str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(frame) - F.col("size")
-
-    totals = ranged.groupBy(*group, "range").agg(F.sum("size").alias("size"))
-    cell = F.struct(*group, "range").alias("cell")
-    offsets = totals.select(cell, earlier(group, "range").alias("offset"))
-    placed = ranged.select("*", cell).join(offsets, "cell")
-    return placed.select(*rows.columns, (F.col("offset") + earlier(["cell"], order)).alias("before"))
-
-
 def _targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
     """Add `target` by water filling: raise the size per unit of weight until no further source reaches its limit."""
     limit, weight = F.col("source_size") * float(max_epochs), F.col("weight")
@@ -134,7 +117,7 @@ def _cuts(sized: DataFrame, weights: DataFrame, total_share: float, max_epochs:
         "bigint(round(target)) % greatest(source_size, 1) AS rest",
     )
     keys = sized.groupBy("source", "key").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
-    keys = _with_size_before(keys, ["source"], F.col("key"))
+    keys = with_size_before(keys, ["source"], F.col("key"))
     ends = _join_on_source(keys, broadcast_if_small(budgets, source_count))
     ends = ends.where("before <= rest AND rest < before + size")
     ends = ends.selectExpr("source", "key AS cut_key", "(rest - before) DIV copies AS cut_size")

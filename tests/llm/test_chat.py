@@ -88,6 +88,16 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_whole(spark):
     assert whole.text.endswith("assistant\nt89 <|im_end|>\n<|im_start|>assistant\n")
 
 
+def test_tied_repeated_and_unnumbered_turns_come_in_bounded_parts(spark):
+    rows = [(None, at % 3, "user", f"t{at % 20}") for at in range(70)] + [(None, None, "assistant", "same")] * 50
+    turns = spark.createDataFrame([*rows, (None, 9, "user", "between"), (1, 0, "user", "alone")], TURNS)
+    parts = format_conversations(turns, turns_per_part=8).orderBy("conv_id", "part").collect()
+    assert max(len(list(read_instruct_turns(part.text))) for part in parts) == 8
+    assert [(part.part, part.n_parts) for part in parts] == [*((at, 17) for at in range(17)), (0, 1)]
+    for whole in format_conversations(turns, turns_per_part=0).collect():
+        assert "".join(part.text for part in parts if part.conv_id == whole.conv_id) == whole.text
+
+
 def test_a_template_that_looks_across_turns_needs_whole_conversations(spark):
     template, turns = ChatTemplate("{{ messages[-1].content }}"), spark.createDataFrame([(1, 0, "user", "hi")], TURNS)
     assert format_conversations(turns, template, turns_per_part=0).first().text == "hi"
