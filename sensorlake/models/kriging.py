@@ -3,6 +3,8 @@
 log(1 + p_1) at a grid node is the hour's network-wide level plus a smooth field, whose covariance decays exponentially
 with distance and from hour to hour. What the node's locations report adds a local error, which shrinks with their
 number. Observations are averaged per node first, so every kriging system has a size that the grid alone bounds.
+
+Optical sensors read high in damp air. What local humidity explains is taken out first, so fog is not mapped as smoke.
 """
 
 from __future__ import annotations
@@ -12,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sensorlake.analytics.common import location_levels
+from sensorlake.analytics.common import location_levels, outdoors
 from sensorlake.functions.clock import hour_start
 from sensorlake.functions.sphere import EARTH_RADIUS_M, arc_m, distance_m
 from sensorlake.models.linear import from_log_level
@@ -24,6 +26,7 @@ from sensorlake.star import Star
 
 NODES_PER_DEGREE = 2
 _NODES_AROUND = 360 * NODES_PER_DEGREE
+_NODE_HOUR = ["lat_node", "lon_node", "time_id"]
 # One task maps a tile of nodes for a day, from the observations in the tile and in a margin around it. The margin
 # covers the reach at any latitude, and has at least two nodes, so that a short reach does not worsen the estimates.
 _TILE, _LEAST_MARGIN, _HOURS = 4, 2, 24
@@ -51,13 +54,13 @@ def surface_with_uncertainty(star: Star, reach_km: float) -> DataFrame:
     """Per hour and grid node within `reach_km` of an observed node: the estimate and two 90 percent intervals.
 
     `low_p_1` and `high_p_1` bound what a location there would report. `field_low_p_1` and `field_high_p_1` bound the
-    smooth level of the area, without a location's own error. `log_sd` is the standard deviation behind the first, and
-    `sensor_benefit` the variance of the field that one more sensor there would remove.
+    smooth level of the area, without a location's own error and humidity. `log_sd` is the standard deviation behind the
+    first, and `sensor_benefit` the variance of the field that one more sensor there would remove.
     """
-    observed = node_observations(star)
+    observed, damp_variance = at_mean_humidity(node_observations(star), node_humidity(star))
     covariance = fit_covariance(observed)
     level, variance = F.col("level"), F.col("variance")
-    predictive = variance + covariance.local_variance
+    predictive = variance + covariance.local_variance + damp_variance
     bounds = (
         from_log_level(level + sign * _Z_90 * F.sqrt(spread)).alias(f"{kind}{side}_p_1")
         for kind, spread in (("", predictive), ("field_", variance))
@@ -77,15 +80,10 @@ def surface_with_uncertainty(star: Star, reach_km: float) -> DataFrame:
 
 def node_observations(star: Star) -> DataFrame:
     """Per node and hour with outdoor p_1: the location_count, the network-wide `trend` and the node's `anomaly`."""
-    nearest = star.locations.select(
-        "location_id",
-        F.floor(F.col("latitude") * NODES_PER_DEGREE + 0.5).alias("lat_node"),
-        (F.floor((F.col("longitude") + 180) * NODES_PER_DEGREE + 0.5) % _NODES_AROUND).alias("lon_node"),
-    )
     nodes = pin(
         location_levels(star, "time_id")
-        .join(nearest, "location_id")
-        .groupBy("lat_node", "lon_node", "time_id")
+        .join(_nearest_nodes(star), "location_id")
+        .groupBy(_NODE_HOUR)
         .agg(F.count("*").alias("location_count"), F.avg(F.log1p("p_1")).alias("level"))
     )
     # One row per hour of the calendar.
@@ -93,6 +91,34 @@ def node_observations(star: Star) -> DataFrame:
     return nodes.join(trend, "time_id").withColumn("anomaly", F.col("level") - F.col("trend")).drop("level")
 
 
+def node_humidity(star: Star) -> DataFrame:
+    """Per node and hour, the mean outdoor `humidity` of its locations."""
+    humidity = F.avg("humidity").alias("humidity")
+    locations = outdoors(star.temperature, star).groupBy("location_id", "time_id").agg(humidity)
+    return locations.join(_nearest_nodes(star), "location_id").groupBy(_NODE_HOUR).agg(humidity)
+
+
+def at_mean_humidity(observed: DataFrame, humidity: DataFrame) -> tuple[DataFrame, float]:
+    """The observations as they would be at their hour's mean humidity, and the variance that this takes out.
+
+    An anomaly stays as it is where the humidity is unknown, and all do if they show no rise with humidity.
+    """
+    # The grid bounds the rows of an hour.
+    damp = F.col("humidity") - F.avg("humidity").over(Window.partitionBy("time_id"))
+    rows = pin(observed.join(humidity, _NODE_HOUR, "left").withColumn("damp", damp))
+    slope, spread = rows.agg(F.greatest(F.regr_slope("anomaly", "damp"), F.lit(0.0)), F.var_pop("damp")).first()
+    adjusted = rows.withColumn("anomaly", F.col("anomaly") - slope * F.zeroifnull("damp"))
+    return adjusted.select(observed.columns), slope**2 * (spread or 0.0)
+
+
+def _nearest_nodes(star: Star) -> DataFrame:
+    return star.locations.select(
+        "location_id",
+        F.floor(F.col("latitude") * NODES_PER_DEGREE + 0.5).alias("lat_node"),
+        (F.floor((F.col("longitude") + 180) * NODES_PER_DEGREE + 0.5) % _NODES_AROUND).alias("lon_node"),
+    )
+
+
 def fit_covariance(observed: DataFrame) -> Covariance:
     """Fit the covariance to the mean products of anomalies at a few fixed offsets. Each offset is one equi-join."""
     offsets = F.array(*(F.struct(*map(F.lit, lag)) for lag in _LAGS))
@@ -109,7 +135,7 @@ def fit_covariance(observed: DataFrame) -> Covariance:
         (distance_m(lat, F.lit(0.0), lat + F.col("north") * step, F.col("east") * step) / 1000).alias("km"),
     )
     products = (
-        shifted.join(observed, ["lat_node", "lon_node", "time_id"])
+        shifted.join(observed, _NODE_HOUR)
         .groupBy("north", "east", "hours")
         .agg(
             F.count("*").alias("pairs"),

@@ -165,6 +165,19 @@ def test_kriging_beats_the_hourly_mean_on_held_out_nodes(star):
     assert (error < 1.645 * np.sqrt(rows.variance + covariance.local_variance / rows.location_count)).mean() > 0.8
 
 
+@pytest.mark.parametrize(
+    ("humidities", "left", "variance"),
+    [((40.0, 80.0), (0.0, 0.0), 0.16), ((80.0, 40.0), (-0.4, 0.4), 0.0), ((None, None), (-0.4, 0.4), 0.0)],
+)
+def test_damp_air_is_not_mapped_as_pollution(spark, humidities, left, variance):
+    observed = frame(spark, OBSERVED, [(0, node, 0, 1, 3.0, anomaly) for node, anomaly in enumerate((-0.4, 0.4, 0.7))])
+    columns = "lat_node bigint, lon_node bigint, time_id bigint, humidity double"
+    known = frame(spark, columns, [(0, node, 0, value) for node, value in enumerate(humidities)])
+    adjusted, removed = kriging.at_mean_humidity(observed, known)
+    assert_same_rows(adjusted.select("lon_node", "anomaly"), list(enumerate((*left, 0.7))))
+    assert removed == pytest.approx(variance)
+
+
 @pytest.mark.parametrize(("latitude", "reach_km"), [(70, 60), (50, 200), (-89.5, 60)])
 def test_kriging_maps_every_node_within_reach(spark, latitude, reach_km):
     site, grid = (int(2 * latitude), 1), np.indices((361, 720)).reshape(2, -1).T - (180, 0)
