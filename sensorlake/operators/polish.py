@@ -61,7 +61,12 @@ class _Side:
         routed = self.routes.join(effects.select(*self.other_key, "effect"), list(self.other_key))
         left = self.values.join(routed.hint("merge"), ["block", *self.other_key]).withColumn("y", F.expr("y - effect"))
         groups = left.where("NOT is_crowded").groupBy("block", *self.key)
-        found = groups.agg(F.count("*").alias("value_count"), F.median("y").alias("effect")).drop("block")
+        # Spark's `median` has a high cost per group, and here the groups are many and small.
+        found = groups.agg(F.sort_array(F.collect_list("y")).alias("ys")).selectExpr(
+            *self.key,
+            "bigint(size(ys)) AS value_count",
+            "(ys[(size(ys) - 1) DIV 2] + ys[size(ys) DIV 2]) / 2 AS effect",
+        )
         if not self.has_crowds:
             return found
         crowds = exact_quantiles(left.where("is_crowded"), self.key, "y", {"effect": 0.5}, self.sort_limit)

@@ -81,7 +81,7 @@ def test_gains_ignore_an_outlier_and_hours_with_too_few_sensors(star_of, sort_li
 def test_the_sweeps_of_a_calibration_shuffle_no_facts(spark, data_dir, executed_plans):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         faults.sensor_gains(Snapshot(spark, data_dir).star, 2, 3)
-    sweeps = next(plan for plan in executed_plans() if "percentile" in plan)
+    sweeps = next(plan for plan in executed_plans() if "collect_list" in plan)
     exchanges = [node for node in sweeps.split("\n\n") if node.partition("\n")[0].endswith(") Exchange")]
     assert exchanges and not any(column in node for node in exchanges for column in ("[y#", " y#", "buf#"))
 
