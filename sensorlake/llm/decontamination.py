@@ -1,9 +1,9 @@
 """Find benchmark items in training documents: BM25 retrieval, then a check of the question's and answer's overlap.
 
 Items are indexed in segments, and documents are cut into passages of twice that length, which overlap by half. So a
-copied segment lies whole in some passage, however long the item or the document is. Every passage is a query, and
-retrieves all segments for which it reaches a share of the segment's own BM25 score. Terms are word pairs, which few
-unrelated passages share, so most queries end at WAND's first step.
+copied segment lies whole in some passage, however long the item or the document is. Terms are word pairs. Overlap is
+made of runs of a few words, so every passage that has a run of some item is a query. It retrieves all segments for
+which it reaches the BM25 score of the segment's weakest run, so only the check decides what is a leak.
 
 Spark builds the postings. They are broadcast in shards of bounded size, with one pass over the documents per shard,
 and no document is shuffled. The statistics are those of the whole benchmark, so shards do not change the result.
@@ -22,13 +22,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.llm.batches import PerWorker, row_key, small_batches, text_or_empty
 from sensorlake.llm.wand import BlockMaxIndex
-from sensorlake.llm.words import Words, WordSplitter, ngram_hashes
+from sensorlake.llm.words import Words, WordSplitter, distinct, ngram_hashes
 from sensorlake.operators.frames import join_summary, without
 from sensorlake.runtime import materialize
 
@@ -55,17 +56,22 @@ class LeakSearch:
 
     A word overlaps if it lies in a run of `overlap_words` words that the document has near the passage too. A leak
     needs `min_overlap` of the question's words or of the whole item's, and `min_words` words unless the item is
-    shorter. A shard holds about `shard_bytes` of item text.
+    shorter. A copy of `verbatim_words` words in a row is a leak however long the item is. A shard holds about
+    `shard_bytes` of item text.
     """
 
-    min_bm25_share: float = 0.4
     min_overlap: float = 0.5
     min_words: int = 8
+    verbatim_words: int = 13
     overlap_words: int = 4
     term_words: int = 2
     segment_terms: int = 32
     shard_bytes: int = 8 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.overlap_words - self.term_words <= self.segment_terms:
+            raise ValueError("A run of overlap_words words must hold a term, and fit in a passage.")
+
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
     """(item_id, question, answer) from items that are one `text`.
@@ -109,6 +115,13 @@ def _leaks(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     return reduce(DataFrame.union, map(scan, range(shards)))
 
 
+def _segments(words: np.ndarray, search: LeakSearch) -> list[np.ndarray]:
+    """An item's terms, in pieces of about equal length."""
+    terms = ngram_hashes(words, search.term_words)
+    is_indexed = len(terms) and len(words) >= search.overlap_words
+    return np.array_split(terms, math.ceil(len(terms) / search.segment_terms)) if is_indexed else []
+
+
 def _postings(items: DataFrame, search: LeakSearch) -> DataFrame:
     """(item_key, segment, term, impact), the impact being the term's share of the segment's own BM25 score."""
 
@@ -116,10 +129,8 @@ def _postings(items: DataFrame, search: LeakSearch) -> DataFrame:
         for batch in small_batches(batches):
             found = []
             for key, words in zip(batch["item_key"].to_pylist(), splitter.get()(batch["text"].to_pylist()).by_text()):
-                terms = ngram_hashes(words, search.term_words).view(np.int64)
-                if len(terms) and len(words) >= search.overlap_words:
-                    pieces = np.array_split(terms, math.ceil(len(terms) / search.segment_terms))
-                    found += [{"item_key": key, "segment": at, "terms": piece} for at, piece in enumerate(pieces)]
+                pieces = (piece.view(np.int64) for piece in _segments(words, search))
+                found += [{"item_key": key, "segment": at, "terms": piece} for at, piece in enumerate(pieces)]
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 
@@ -133,6 +144,8 @@ def _postings(items: DataFrame, search: LeakSearch) -> DataFrame:
     tf, df, length = F.col("tf"), F.col("df"), F.col("length") / (mean_length or 1.0)
     weight = F.log1p((count - df + 0.5) / (df + 0.5)) * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * length))
     impact = F.round(_FULL_SCORE * weight / F.sum(weight).over(Window.partitionBy("item_key", "segment")))
+    # A term that every segment has must not round to nothing, or a run of such terms could not be retrieved.
+    impact = F.greatest(impact, F.lit(1))
     return materialize(terms.select("item_key", "segment", "term", impact.cast("long").alias("impact")))
 
 
@@ -145,6 +158,23 @@ class _Scanner:
         item_rows = np.searchsorted(self._items["item_key"].to_numpy(), keys)
         numbers, entries = np.unique(item_rows << 32 | segments, return_inverse=True)
         self._item_of_entry, self._index = numbers >> 32, BlockMaxIndex(terms.view(np.uint64), entries, impacts)
+        self._thresholds, runs = np.full(len(numbers), _FULL_SCORE), [np.empty(0, dtype=np.uint64)]
+        for item, first_entry in zip(*np.unique(self._item_of_entry, return_index=True)):
+            words = self._parts(item).hashes
+            runs.append(ngram_hashes(words, search.overlap_words))
+            np.minimum.at(self._thresholds, *self._run_scores(words, first_entry))
+        runs = distinct(np.concatenate(runs))
+        self._runs = BlockMaxIndex(runs, *np.zeros((2, len(runs)), dtype=np.int64))
+
+    def _parts(self, item: int) -> Words:
+        return self._split([self._items[name][item].as_py() for name in ("question", "answer")])
+
+    def _run_scores(self, words: np.ndarray, first_entry: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of an item, the entry that holds its middle, and what the run alone scores there."""
+        pieces, width = _segments(words, self._search), self._search.overlap_words - self._search.term_words + 1
+        lists = np.sort(sliding_window_view(self._index.lookup(np.concatenate(pieces))[1], width))
+        entries = np.repeat(first_entry + np.arange(len(pieces)), list(map(len, pieces)))[width // 2 :][: len(lists)]
+        return entries, (self._index.impacts(lists, entries[:, None]) * (np.diff(lists, prepend=-1) > 0)).sum(axis=1)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -162,21 +192,27 @@ class _Scanner:
 
     def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """(row, word in the middle of the passage, entry, score). A term lies in the passages on both of its sides."""
-        width, stride = self._search.term_words, self._search.segment_terms
-        positions, lists = self._index.lookup(ngram_hashes(words.hashes, width))
-        rows = np.searchsorted(words.bounds, positions, side="right") - 1
-        is_inside = positions + width <= words.bounds[rows + 1]
+        stride = self._search.segment_terms
         first_passages = np.append(0, np.cumsum(words.counts // stride + 2))
-        passages = (first_passages[rows] + (positions - words.bounds[rows]) // stride)[is_inside]
-        threshold = max(int(self._search.min_bm25_share * _FULL_SCORE) - stride, 1)
-        hits = self._index.search(np.append(passages, passages + 1), np.tile(lists[is_inside], 2), threshold)
-        for passage, entry, score in hits:
-            row = int(np.searchsorted(first_passages, passage, side="right")) - 1
-            yield row, int(passage - first_passages[row]) * stride, entry, score
+
+        def held(index: BlockMaxIndex, width: int) -> tuple[np.ndarray, np.ndarray]:
+            positions, lists = index.lookup(ngram_hashes(words.hashes, width))
+            rows = np.searchsorted(words.bounds, positions, side="right") - 1
+            is_inside = positions + width <= words.bounds[rows + 1]
+            passages = (first_passages[rows] + (positions - words.bounds[rows]) // stride)[is_inside]
+            return np.append(passages, passages + 1), np.tile(lists[is_inside], 2)
+
+        passages, lists = held(self._index, self._search.term_words)
+        has_run = np.isin(passages, held(self._runs, self._search.overlap_words)[0])
+        lowest = max(int(self._thresholds.min(initial=_FULL_SCORE)), 1)
+        for passage, entry, score in self._index.search(passages[has_run], lists[has_run], lowest):
+            if score >= self._thresholds[entry]:
+                row = int(np.searchsorted(first_passages, passage, side="right")) - 1
+                yield row, int(passage - first_passages[row]) * stride, entry, score
 
     def _verify(self, words: Words, row: int, middle: int, item: int) -> tuple | None:
         """(overlapping words, question overlap, answer overlap, start, end), if that is enough for a leak."""
-        search, parts = self._search, self._split([self._items[name][item].as_py() for name in ("question", "answer")])
+        search, parts = self._search, self._parts(item)
         reach = len(parts.hashes) + 2 * search.segment_terms
         first = max(middle - reach, 0)
         nearby = words.of(row)[first : middle + reach]
@@ -184,7 +220,9 @@ class _Scanner:
         question, answer = (count / size if size else None for count, size in zip(counts, parts.counts.tolist()))
         whole = _overlapping(parts.hashes, nearby, search.overlap_words).size
         enough = whole >= min(search.min_words, len(parts.hashes))
-        if not enough or max(question or 0, whole / len(parts.hashes)) < search.min_overlap:
+        is_mostly_there = enough and max(question or 0, whole / len(parts.hashes)) >= search.min_overlap
+        long_runs = (ngram_hashes(side, search.verbatim_words) for side in (parts.hashes, nearby))
+        if not is_mostly_there and not (whole >= search.verbatim_words and np.isin(*long_runs).any()):
             return None
         places = first + _overlapping(nearby, parts.hashes, search.overlap_words)
         return whole, question, answer, *words.characters(row, places[0], places[-1] + 1)

@@ -38,6 +38,11 @@ class BlockMaxIndex:
         is_held = self._vocabulary[lists] == terms[positions]
         return positions[is_held], lists[is_held]
 
+    def impacts(self, lists: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What each list's term adds to the score of an entry, which is 0 if the entry lacks it."""
+        postings = self._seek(lists, entries)
+        return self._impacts[postings] * (self._entries[postings] == entries)
+
     def search(self, queries: np.ndarray, lists: np.ndarray, threshold: int) -> list[tuple[int, int, int]]:
         """Every (query, entry, score) that reaches a positive threshold, given each term's list and query."""
         queries, lists = np.divmod(distinct(queries * len(self._vocabulary) + lists), max(len(self._vocabulary), 1))
@@ -70,8 +75,8 @@ class BlockMaxIndex:
         return _per_query(np.minimum, np.where(reach >= threshold, current, self._end), bounds)
 
     def _score(self, queries: np.ndarray, lists: np.ndarray, pivots: np.ndarray, threshold: int) -> list[tuple]:
-        postings, starts = self._seek(lists, pivots), run_bounds(queries)[:-1]
-        scores = np.add.reduceat(self._impacts[postings] * (self._entries[postings] == pivots), starts)
+        starts = run_bounds(queries)[:-1]
+        scores = np.add.reduceat(self.impacts(lists, pivots), starts)
         hits = starts[scores >= threshold]
         return list(zip(queries[hits].tolist(), pivots[hits].tolist(), scores[scores >= threshold].tolist()))
 

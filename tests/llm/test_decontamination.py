@@ -53,6 +53,23 @@ def test_verification_tells_questions_from_answers_and_from_chance(spark):
     assert leaks[0].bm25_share == pytest.approx((8 * common + 15 * rare) / (8 * common + 23 * rare), abs=1e-5)
 
 
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    questions = [prose(f"question{at}", 8 + at % 5) for at in range(40)]
+    rows = [(at, " ".join(words), text(f"answer{at}", 21 + 5 * at)) for at, words in enumerate(questions)]
+    texts = [prose(at, at) + words + prose("after", 9) for at, words in enumerate(questions)]
+    texts += [prose(at, at) + words[:4] + prose("between", 60) + words[4:] for at, words in enumerate(questions)]
+    leaks = find_leaks(documents(spark, [" ".join(words) for words in texts]), frame(spark, ITEMS, rows))
+    assert_same_rows(leaks.select("doc_id", "item_id", "question_overlap"), [(at, at % 40, 1.0) for at in range(80)])
+
+
+def test_a_long_verbatim_run_is_a_leak_however_long_the_item_is(spark):
+    answer = prose("answer", 200)
+    copies = [answer[at : at + size] for size in (13, 12) for at in range(0, 180, 3)]
+    docs = documents(spark, [f"{text(at, at)} 0 {' '.join(words)} 0" for at, words in enumerate(copies)])
+    leaks = find_leaks(docs, frame(spark, ITEMS, [(1, text("question", 100), " ".join(answer))]))
+    assert_same_rows(leaks.select("doc_id"), [(at,) for at in range(60)])
+
+
 def test_odd_documents_and_items(spark):
     item = text("item", 20)
     items = [(1, item, None), (1, item, None), (None, None, text("answer", 12)), (3, "", ""), (4, "too", "short")]
