@@ -1,15 +1,14 @@
 """Find and remove passages that repeat, word for word or with edits, a passage of an earlier document.
 
-1. Seeds are the minimizers among a text's runs of a few words, so two copies of a passage choose the same ones.
-2. Each seed is joined to its first occurrence in the corpus only. A passage in a million documents thus gives a
-   million matches, not their square, and the join can be split.
-3. A document's matches with each source are chained, and the words along each chain are aligned (see `chaining`).
-4. The seeds of a repeat may each have come first in some other, shorter fragment. Wherever seeds that are not new
-   follow one another and no alignment explains them, every run of `min_words` words is a seed of a second pass.
+1. Every run of a few words is a seed. Seeds are so short that each passage shares some with its source.
+2. Each seed is joined to its first occurrence in the corpus (see `seeds`). A document's matches with each source are
+   chained, and the words along long chains are aligned (see `chaining`). That settles most repeats in linear time.
+3. The seeds that no passage holds yet are open. The words around all occurrences of such a seed meet in one place,
+   and it is extended against the earlier ones until one gives a passage or none is left (see `extension`).
 
-So every run of `min_words` words that an earlier document has verbatim is found, however often its parts occur; only a
-run that repeats its own seeds may be found in part. An edited passage is found if its shared seeds span twice a seed's
-length. Earlier means a lower `doc_id`, and the first occurrence of a passage always stays.
+Every passage holds one of at most `reach` words and edits, and of each of those, all seeds lie in passages that are
+found. Where edits crowd at an end, the words beyond the last seed may be left. Earlier means a lower `doc_id`, and the
+first occurrence of a passage always stays. Step 3 is quadratic in the number of texts that share a line but no passage.
 
 Odd input: null and short texts have no passages, and neither have rows without `doc_id`. Rows that share a `doc_id` are
 one document, whose text is the least of theirs. Other columns play no part, and no rows give no rows.
@@ -17,9 +16,9 @@ one document, whose text is the least of theirs. Other columns play no part, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import islice, pairwise
+from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,36 +28,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.llm.batches import PerWorker, run_bounds, small_batches, sorted_groups, text_or_empty
 from sensorlake.llm.chaining import Match, align, chains, equal_runs
-from sensorlake.llm.words import Words, WordSplitter, ngram_hashes, ngram_hashes_at
-from sensorlake.operators.frames import join_summary
-from sensorlake.runtime import broadcast_if_small, materialize
+from sensorlake.llm.extension import PassageSearch, open_passages
+from sensorlake.llm.seeds import map_shared_seeds
+from sensorlake.llm.words import Words, WordSplitter, scramble
+from sensorlake.operators.frames import join_summary, without
+from sensorlake.runtime import broadcast_if_small, materialize, settings
+
+# Seeds meet if their first occurrences lie in one block of words. A large meeting is split into tiles of two parts.
+_BLOCK_WORDS, _REGION_SEEDS, _PART_WORDS = 64, 256, 1 << 19
+# Each step's result is written out, so Spark need not keep its shuffles beside those of the next.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_SEED = pa.struct({"seed": pa.int64(), "at": pa.int32(), "is_first": pa.bool_()})
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
-_CHAINS = pa.schema({"doc_id": pa.int64(), "source_doc_id": pa.int64(), "matches": pa.list_(_MATCH)})
-_PASSAGE = pa.struct(
-    dict.fromkeys(("source_doc_id", "start", "end", "n_words", "source_word"), pa.int64())
-    | {"similarity": pa.float64()}
+_CHAIN = pa.struct({"source_doc_id": pa.int64(), "matches": pa.list_(_MATCH)})
+_REGION = pa.struct({"meeting": pa.int64()} | dict.fromkeys(("low", "high", "first_seed", "last_seed"), pa.int32()))
+_LEADS = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), "regions": pa.list_(_REGION)})
+_CUT = pa.schema(
+    dict.fromkeys(("doc_id", "meeting", "parts", "low"), pa.int64())
+    | {"open": pa.list_(pa.int32()), "codes": pa.binary()}
 )
-_ALIGNED = pa.schema({"doc_id": pa.int64(), "passages": pa.list_(_PASSAGE), "seeds": pa.list_(_SEED)})
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """A passage has `min_words` words or more, of which a share of `min_similarity` align with its source's.
-
-    Of any `window` consecutive runs of `seed_words` words, one is a seed. No gap in a chain exceeds `max_gap` words.
-    """
-
-    min_words: int = 50
-    min_similarity: float = 0.8
-    seed_words: int = 8
-    window: int = 10
-    max_gap: int = 50
-
-    def __post_init__(self) -> None:
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("A passage of min_words words must hold a whole window of seeds.")
+_IN_WORDS = dict.fromkeys(("source_doc_id", "word", "n_words", "source_word"), pa.int64())
+_IN_WORDS |= {"similarity": pa.float64()}
+_EXTENDED = pa.schema({"doc_id": pa.int64()} | _IN_WORDS)
+_PASSAGE = pa.struct(_IN_WORDS | {"start": pa.int64(), "end": pa.int64()})
+_ALIGNED = pa.schema({"doc_id": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -67,20 +60,20 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     `start` and `end` are a half-open range of the document's code points, and `source_word` is the number of the word
     at which the passage starts in the earlier document. Passages may overlap, but none lies inside another.
     """
-    splitter = PerWorker(docs.sparkSession, WordSplitter)
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    splitter, texts = PerWorker(docs.sparkSession, WordSplitter), _texts(docs)
 
-    def choose_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            rows, *seeds = _minimizers(splitter.get()(batch["text"].to_pylist()), search)
-            yield pa.record_batch([batch["doc_id"].take(rows), *seeds], ["doc_id", *_SEED.names])
+    def leads_of(seeds: np.ndarray) -> dict:
+        found = list(_document_chains(seeds[seeds["source_doc_id"] != seeds["doc_id"]], search))
+        return {"doc_id": seeds["doc_id"][0], "chains": found, "regions": _document_regions(seeds, search)}
 
-    seeds = materialize(texts.mapInArrow(choose_seeds, "doc_id long, seed long, at int, is_first boolean"))
-    first = _aligned(texts, _chains(seeds, search), search, splitter)
-    whole_runs = replace(search, seed_words=search.min_words, window=1)
-    second = _aligned(texts, _chains(first.select("doc_id", F.inline("seeds")), whole_runs), search, splitter)
+    with settings(docs.sparkSession, _SHORT_LIVED_SHUFFLES):
+        leads = materialize(map_shared_seeds(texts, search.seed_words, splitter, leads_of, _LEADS))
+        first = _aligned(texts, leads.select("doc_id", F.inline("chains")), search, splitter)
+        second = _extended(texts, _open_regions(leads, first, search), search, splitter)
     found = first.union(second).select("doc_id", F.inline("passages"))
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id", "source_word")
+    found = found.select("doc_id", "source_doc_id", "start", "end", "n_words", "source_word", "similarity")
+    ties = "source_doc_id", "source_word", F.desc("similarity")
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *ties)
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return found.withColumn("reached", reached).where("reached IS NULL OR reached < end").drop("reached")
 
@@ -104,95 +97,57 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return join_summary(rows, cuts, ["doc_id"], "left").select(doc.alias("doc")).select("doc.*")
 
 
-def _minimizers(words: Words, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """The seeds that are the lowest of some window that lies inside one text."""
-    hashes, owners = ngram_hashes(words.hashes, search.seed_words), words.owners
-    count = max(len(hashes) - search.window + 1, 0)
-    shifted = [slice(offset, offset + count) for offset in range(search.window)]
-    lowest, is_seed = np.minimum.reduce([hashes[places] for places in shifted]), np.zeros(len(hashes), dtype=bool)
-    is_inside = owners[:count] == owners[len(owners) - count :]
-    for places in shifted:
-        is_seed[places] |= is_inside & (hashes[places] == lowest)
-    chosen = np.flatnonzero(is_seed)
-    return _thinned(owners[chosen], hashes[chosen], chosen - words.bounds[owners[chosen]], search)
-
-
-def _thinned(rows: np.ndarray, hashes: np.ndarray, at: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """(row, seed, at, is_first). A text that stutters keeps a seed twice per window, not at every word."""
-    order = np.argsort(hashes, kind="stable")
-    rows, hashes, at = rows[order], hashes[order].view(np.int64), at[order].astype(np.int32)
-    is_first = np.zeros(len(at), dtype=bool)
-    is_first[run_bounds(hashes, rows)[:-1]] = True
-    kept = run_bounds(hashes, rows, at // max(search.window // 2, 1))[:-1]
-    kept = kept[np.argsort(order[kept])]
-    return rows[kept], hashes[kept], at[kept], is_first[kept]
-
-
-def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """The chains that are worth aligning. A document's row with itself as the source lists its familiar stretches."""
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.min_by("at", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_at"),
-        F.max("doc_id").alias("last_doc_id"),
-    )
-    shared = firsts.where("source_doc_id < last_doc_id").drop("last_doc_id")
-    matches = join_summary(seeds, shared, ["seed"]).where("doc_id != source_doc_id OR at != source_at")
-    matches = matches.select("doc_id", "at", "source_doc_id", "source_at").repartition("doc_id")
-
-    def chain_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (row for group in sorted_groups(batches, ["doc_id"]) for row in _document_chains(group, search))
-        while some := list(islice(found, 1024)):
-            yield pa.record_batch([list(column) for column in zip(*some)], _CHAINS)
-
-    return materialize(matches.sortWithinPartitions(matches.columns).mapInArrow(chain_all, from_arrow_schema(_CHAINS)))
-
-
-def _document_chains(seeds: dict[str, np.ndarray], search: PassageSearch) -> Iterator[tuple[int, int, list[Match]]]:
-    doc_id, k, shortest = int(seeds["doc_id"][0]), search.seed_words, min(2 * search.seed_words, search.min_words)
-    places, by_source = seeds["at"].tolist(), {}
-    familiar = list(_familiar_stretches(places, search))
-    if familiar:
-        yield doc_id, doc_id, familiar
-    is_familiar = np.zeros(places[-1] + 1, dtype=bool)
-    for start, _, length in familiar:
-        is_familiar[start : start + length] = True
-    for at, source, source_at in zip(places, seeds["source_doc_id"].tolist(), seeds["source_at"].tolist()):
-        matches = by_source.setdefault(source, [])
-        last = matches[-1] if matches else None
-        if last and at - last.start == source_at - last.source_start <= last.length + search.window:
-            matches[-1] = Match(last.start, last.source_start, at + k - last.start)
-        else:
-            matches.append(Match(at, source_at, k))
-    by_source.pop(doc_id, None)
+def _texts(docs: DataFrame) -> DataFrame:
+    """One text for each `doc_id`. Only those of repeated ids are shuffled."""
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    repeated = materialize(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not (count := repeated.count()):
+        return texts
+    rivals = texts.join(broadcast_if_small(repeated, count), "doc_id", "left_semi")
+    return without(texts, repeated).union(materialize(rivals.groupBy("doc_id").agg(F.min("text").alias("text"))))
+
+
+def _document_chains(seeds: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, list[Match]]]:
+    """The chains that are likely to give a passage, with their sources. The seeds of all others stay open."""
+    k, half = search.seed_words, search.min_words // 2
+    places, by_source, echoes = seeds["at"], {}, Counter()
+    bounds = run_bounds(seeds["source_doc_id"], places - seeds["source_at"], places - np.arange(len(places)))
+    for (_, source, at, source_at), count in zip(seeds[bounds[:-1]].tolist(), np.diff(bounds).tolist()):
+        # A stutter matches one place of its source over and over, and each alignment reaches past the next match.
+        echoes[source, source_at, at // half] += 1
+        if echoes[source, source_at, at // half] == 1:
+            by_source.setdefault(source, []).append(Match(at, source_at, count + k - 1))
     for source, matches in by_source.items():
-        previous = None
-        for chain in sorted(chains(matches, k, search.max_gap)):
-            first = chain[0]
-            # A stutter matches one place of its source over and over, and each alignment reaches past the next match.
-            is_echo = previous and first[1:] == previous[1:] and first.start - previous.start < search.min_words // 2
-            is_long = chain[-1].start + chain[-1].length - first.start >= shortest
-            if (is_long or is_familiar[first.start]) and not (is_echo and len(chain) == 1):
-                previous = first
-                yield doc_id, source, chain
-
-
-def _familiar_stretches(places: Sequence[int], search: PassageSearch) -> Iterator[Match]:
-    """Where a verbatim repeat can lie: stretches of a passage's length in which every window has a seed seen before."""
-    breaks = [at for at in range(1, len(places)) if places[at] - places[at - 1] > search.window]
-    for first, end in pairwise([0, *breaks, len(places)]):
-        start = max(places[first] - search.window + 1, 0)
-        length = places[end - 1] + search.seed_words + search.window - 1 - start
-        if length >= search.min_words:
-            yield Match(start, start, length)
+        for chain in chains(matches, k, search.max_gap) if len(matches) > 1 else [matches]:
+            first, last = chain[0], chain[-1]
+            stutters = echoes[source, first.source_start, first.start // half] > 1
+            if stutters or last.start + last.length - first.start >= half:
+                yield source, chain
+
+
+def _document_regions(seeds: np.ndarray, search: PassageSearch) -> list[tuple]:
+    """The words that passages through a meeting's seeds can span, and the range of those seeds that are not new."""
+    at, k, longest = seeds["at"].astype(np.int64), search.seed_words, search.reach
+    # Few shared seeds allow only a short passage, which has room for fewer still.
+    for _ in range(2):
+        near = np.searchsorted(at, at + longest - k, side="right") - np.searchsorted(at, at + k - longest)
+        longest = search.min_words - 1 + np.searchsorted(search.seeds_by_length, near, side="right")
+    meetings = scramble(seeds["source_doc_id"].astype(np.uint64)).view(np.int64) + seeds["source_at"] // _BLOCK_WORDS
+    kept = np.flatnonzero(longest >= search.min_words)
+    kept = kept[np.argsort(meetings[kept], kind="stable")]
+    at, longest, meetings, is_new = at[kept], longest[kept], meetings[kept], seeds["source_doc_id"] == seeds["doc_id"]
+    starts = run_bounds(meetings, at // _REGION_SEEDS)[:-1]
+    lows, highs = np.minimum.reduceat(at + k - longest, starts), np.maximum.reduceat(at + longest, starts)
+    lasts = np.maximum.reduceat(np.where(is_new[kept], -1, at), starts)
+    return list(zip(*(column.tolist() for column in (meetings[starts], np.maximum(lows, 0), highs, at[starts], lasts))))
 
 
 def _aligned(texts: DataFrame, found: DataFrame, search: PassageSearch, splitter: PerWorker[WordSplitter]) -> DataFrame:
-    """Per document, its passages and its seeds for a second pass. Of a source, only the words around a chain travel."""
+    """Per document, the passages along its chains. Of a source, only the words around a chain travel."""
     count = found.count()
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        chosen = texts.join(broadcast_if_small(ids.toDF("doc_id"), count), "doc_id", "left_semi")
-        return chosen.groupBy("doc_id").agg(F.min("text").alias("text"))
+        return texts.join(broadcast_if_small(ids.toDF("doc_id"), count), "doc_id", "left_semi")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -203,43 +158,102 @@ def _aligned(texts: DataFrame, found: DataFrame, search: PassageSearch, splitter
         for batch in small_batches(batches):
             words = splitter.get()(batch["text"].to_pylist())
             results = (_align_document(words, row, work, search) for row, work in enumerate(batch["work"].to_pylist()))
-            yield pa.record_batch([batch["doc_id"], *map(list, zip(*results))], _ALIGNED)
+            yield pa.record_batch([batch["doc_id"], list(results)], _ALIGNED)
 
-    sources = texts_of(found.where("source_doc_id != doc_id").select("source_doc_id"))
-    work = found.join(sources.mapInArrow(encode, "source_doc_id long, codes binary"), "source_doc_id", "left")
+    sources = texts_of(found.select("source_doc_id"))
+    work = found.join(sources.mapInArrow(encode, "source_doc_id long, codes binary"), "source_doc_id")
     last = F.element_at("matches", -1)
     origin = F.greatest(F.col("matches")[0]["source_start"] - search.min_words, F.lit(0))
     size = last["source_start"] + last["length"] + search.min_words - origin
-    codes = F.when(F.expr("source_doc_id != doc_id"), F.substring("codes", 4 * origin + 1, 4 * size))
+    codes = F.substring("codes", 4 * origin + 1, 4 * size)
     piece = F.struct("source_doc_id", "matches", origin.alias("origin"), codes.alias("codes"))
     work = work.select("doc_id", piece.alias("piece")).groupBy("doc_id").agg(F.collect_list("piece").alias("work"))
     work = work.join(texts_of(found.select("doc_id")), "doc_id")
     return materialize(work.mapInArrow(align_all, from_arrow_schema(_ALIGNED)))
 
 
-def _align_document(words: Words, row: int, work: list[dict], search: PassageSearch) -> tuple[list[tuple], list[tuple]]:
+def _align_document(words: Words, row: int, work: list[dict], search: PassageSearch) -> list[tuple]:
     own, passages = words.of(row).astype(np.uint32).tolist(), []
-    # For each run of `min_words` words: whether it may be a verbatim repeat, and whether it has been found to be one.
-    is_familiar, is_explained = np.zeros((2, max(len(own) - search.min_words + 1, 0)), dtype=bool)
-
-    def mark(flags: np.ndarray, stretches: Sequence[Match]) -> None:
-        for start, _, length in stretches:
-            flags[start : start + max(length - search.min_words + 1, 0)] = True
-
     for piece in work:
         chain = [Match(one["start"], one["source_start"] - piece["origin"], one["length"]) for one in piece["matches"]]
-        if piece["codes"] is None:
-            mark(is_familiar, chain)
-            continue
         source = np.frombuffer(piece["codes"], dtype=np.uint32).tolist()
-        runs = equal_runs(own, source, chain)
-        mark(is_explained, runs)
-        for found in align(own, source, runs, search.min_similarity):
+        for found in align(own, source, equal_runs(own, source, chain), search.min_similarity):
             if found.end - found.start >= search.min_words:
-                place = (*words.characters(row, found.start, found.end), found.end - found.start)
-                source_word = piece["origin"] + found.source_start
-                passages.append((piece["source_doc_id"], *place, source_word, found.similarity))
-    open_runs = np.flatnonzero(is_familiar & ~is_explained)
-    hashes = ngram_hashes_at(words.of(row), open_runs, search.min_words)
-    _, *seeds = _thinned(np.zeros_like(open_runs), hashes, open_runs, search)
-    return passages, list(zip(*(column.tolist() for column in seeds)))
+                place = found.start, found.end - found.start, piece["origin"] + found.source_start
+                characters = words.characters(row, found.start, found.end)
+                passages.append((piece["source_doc_id"], *place, found.similarity, *characters))
+    return passages
+
+
+def _open_regions(leads: DataFrame, aligned: DataFrame, search: PassageSearch) -> DataFrame:
+    """The regions that have `open` seeds or meet a later one that has, with the number of `parts` of their meeting."""
+
+    def is_held(first: str, last: str) -> str:
+        return f"exists(held, one -> one.word <= {first} AND {last} + {search.seed_words} <= one.word + one.n_words)"
+
+    regions = leads.join(aligned, "doc_id", "left")
+    regions = regions.selectExpr("doc_id", "coalesce(passages, array()) AS held", "inline(regions)")
+    places = f"""CASE WHEN last_seed < first_seed OR {is_held("first_seed", "last_seed")} THEN array()
+        ELSE filter(sequence(first_seed, last_seed), seed -> NOT {is_held("seed", "seed")}) END AS open"""
+    regions = materialize(regions.selectExpr("doc_id", "meeting", "low", "high", places))
+    meetings = regions.groupBy("meeting").agg(
+        F.min("doc_id").alias("first_doc_id"),
+        F.max(F.when(F.size("open") > 0, F.col("doc_id"))).alias("last_open"),
+        F.ceil(F.sum(F.col("high") - F.col("low")) / _PART_WORDS).alias("parts"),
+    )
+    regions = join_summary(regions, meetings.where("first_doc_id < last_open"), ["meeting"])
+    return materialize(regions.where("doc_id <= last_open").drop("first_doc_id", "last_open"))
+
+
+def _extended(
+    texts: DataFrame, regions: DataFrame, search: PassageSearch, splitter: PerWorker[WordSplitter]
+) -> DataFrame:
+    """Per document, the passages through its open seeds. Any two regions of a meeting share a tile."""
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        work = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*rows.columns)).alias("work"))
+        return texts.join(broadcast_if_small(work, rows.count()), "doc_id")
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            cut = []
+            for words, work in zip(splitter.get()(batch["text"].to_pylist()).by_text(), batch["work"].to_pylist()):
+                cut += [one | {"codes": words[one["low"] : one["high"]].astype(np.uint32).tobytes()} for one in work]
+            yield pa.RecordBatch.from_pylist(cut, _CUT)
+
+    def extend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for tile in sorted_groups(batches, ["meeting", "tile"]) for row in open_passages(tile, search))
+        while some := list(islice(found, 1024)):
+            yield pa.record_batch([list(column) for column in zip(*some)], _EXTENDED)
+
+    def locate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = splitter.get()(batch["text"].to_pylist())
+            results = [_located(words, row, work) for row, work in enumerate(batch["work"].to_pylist())]
+            yield pa.record_batch([batch["doc_id"], results], _ALIGNED)
+
+    cut = with_texts(regions).mapInArrow(cut_all, from_arrow_schema(_CUT))
+    cut = cut.selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+    tile = "least(part, other) * parts + greatest(part, other) AS tile"
+    tiles = cut.where("part != other OR parts = 1").selectExpr("meeting", tile, "doc_id", "low", "open", "codes")
+    tiles = tiles.repartition("meeting", "tile").sortWithinPartitions("meeting", "tile", "doc_id", "low")
+    found = materialize(tiles.mapInArrow(extend_all, from_arrow_schema(_EXTENDED)))
+    return with_texts(found).mapInArrow(locate_all, from_arrow_schema(_ALIGNED))
+
+
+def _located(words: Words, row: int, pieces: list[dict]) -> list[dict]:
+    """A document's passages with their code points. Verbatim pieces of one longer repeat are joined."""
+
+    def diagonal(piece: dict) -> tuple:
+        return piece["source_doc_id"], piece["source_word"] - piece["word"], piece["similarity"]
+
+    passages: list[dict] = []
+    for piece in sorted(pieces, key=lambda piece: (diagonal(piece), piece["word"])):
+        last = passages[-1] if passages and piece["similarity"] == 1 else None
+        if last and diagonal(last) == diagonal(piece) and piece["word"] <= last["word"] + last["n_words"]:
+            last["n_words"] = max(last["n_words"], piece["word"] + piece["n_words"] - last["word"])
+        else:
+            passages.append(piece)
+    for one in passages:
+        one["start"], one["end"] = words.characters(row, one["word"], one["word"] + one["n_words"])
+    return passages

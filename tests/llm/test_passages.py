@@ -66,6 +66,19 @@ def test_fuzzy_moved_and_widely_shared_passages_are_found(spark):
     assert fuzzy.n_words > 185 and fuzzy.similarity > 0.94
 
 
+def test_passages_with_the_shortest_possible_runs_are_found(spark):
+    # The edits are made up: each copy has new words at these places, and the last has one too many.
+    cases = [(50, range(3, 50, 5)), (60, range(5, 57, 6)), (100, range(3, 100, 5)), (50, range(1, 21, 2))]
+    cases += [(100, range(40, 60)), (50, [1, *range(3, 50, 5)])]
+    parts = []
+    for case, (length, places) in enumerate(cases):
+        passage = prose(f"passage {case}", length)
+        parts += [passage, prose(case, 30) + ["new" if at in places else word for at, word in enumerate(passage)]]
+    passages = repeated_passages(documents(spark, [" ".join(words) for words in parts]))
+    expected = [(2 * at + 1, 2 * at, size, 1 - len(places) / size) for at, (size, places) in enumerate(cases[:-1])]
+    assert_same_rows(passages.select("doc_id", "source_doc_id", "n_words", "similarity"), expected)
+
+
 def test_a_repeat_is_found_though_each_of_its_seeds_came_first_in_some_fragment(spark):
     passage = prose("passage", 70)
     parts = [prose(at, 20) + passage[at : at + 40] + prose(-at, 20) for at in (0, 10, 20, 30)]
