@@ -87,6 +87,18 @@ def test_a_repeat_is_found_though_each_of_its_seeds_came_first_in_some_fragment(
     assert_same_rows(passages.select("doc_id", "source_doc_id", "n_words", "source_word"), [(5, 4, 70, 25)])
 
 
+@pytest.mark.parametrize("part_words", [200, 1 << 19])
+def test_an_edited_repeat_finds_its_source_behind_any_number_of_fragments(spark, monkeypatch, part_words):
+    monkeypatch.setattr("sensorlake.llm.passages._PART_WORDS", part_words, raising=False)
+    passage = prose("passage", 70)
+    fragments = [passage[at : at + 40] for at in (0, 10, 20, 30)] * 5
+    # The edit is made up for the test. It lies in every run of 50 words.
+    copies = [*fragments, passage, [*passage[:35], "changed", *passage[36:]]]
+    texts = [" ".join(prose(f"a{at}", 25) + words + prose(f"b{at}", 25)) for at, words in enumerate(copies)]
+    passages = repeated_passages(documents(spark, texts))
+    assert_same_rows(passages.drop("start", "end"), [(21, 20, 70, 25, 69 / 70)])
+
+
 def test_all_repeats_of_the_given_documents_are_found(spark, data_dir):
     assert_complete_and_sound(given_texts(spark, data_dir), queries.repeated_passages(spark, data_dir).collect())
 
