@@ -22,6 +22,7 @@ from sensorlake.runtime import fixed_task_count
 # Names that every file system can hold and that Spark does not treat as hidden.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}(?<!_)")
 _SUB_FOLDERS = 256
+SUB_FOLDER_NAME = re.compile(r"[0-9a-f]{2}")
 _BYTES_AT_ONCE = 4 << 20
 
 # Sensor files are tiny. At Spark's default of 4 MB for opening a file, a task would read only a few dozen of them.
@@ -99,21 +100,31 @@ class HashedFiles:
         opened = shares.mapInArrow(read_all, "file_name string, content binary")
         return opened.select("file_name", F.col("content").cast("string").alias("csv_text"))
 
-    def move_in(self, names: DataFrame, source_uri: str) -> None:
-        """Move those of the named entries of another folder here that are files. This can be repeated."""
-        source = FileSystem.from_uri(_for_arrow(source_uri))[1]
+    def move_in(self, spark: SparkSession, source_uris: Sequence[str]) -> None:
+        """Move the files of other folders here, unless they are hidden. Tasks list them, and this can be repeated."""
+        sources = [FileSystem.from_uri(_for_arrow(uri))[1] for uri in source_uris]
+
+        def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, _ = FileSystem.from_uri(self._uri)
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                found = system.get_file_info(FileSelector(sources[number], allow_not_found=True))
+                if names := [one.base_name for one in found if one.is_file and one.base_name[0] not in "._"]:
+                    yield pa.record_batch({"source": [number] * len(names), "file_name": names})
 
         def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(self._uri)
             for batch in batches:
-                for name in batch["file_name"].to_pylist():
-                    paths = [f"{source}/{name}", f"{_sub_folder(root, name)}/{name}"]
+                for number, name in zip(*batch.to_pydict().values()):
+                    paths = [f"{sources[number]}/{name}", f"{_sub_folder(root, name)}/{name}"]
                     if [found.type for found in system.get_file_info(paths)] == [FileType.File, FileType.NotFound]:
                         system.create_dir(_sub_folder(root, name))
                         system.move(*paths)
                 yield batch
 
-        names.mapInArrow(move_all, names.schema).write.format("noop").mode("append").save()
+        listed = spark.range(len(sources)).mapInArrow(list_all, "source long, file_name string")
+        # Files of one name go to one task, which moves the first and leaves the others where they are.
+        shares = listed.repartition(fixed_task_count(spark), "file_name")
+        shares.mapInArrow(move_all, listed.schema).write.format("noop").mode("append").save()
 
     def names(self, spark: SparkSession) -> DataFrame:
         """The `file_name` of every file here. Tasks list the sub-folders side by side."""

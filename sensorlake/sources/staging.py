@@ -1,10 +1,14 @@
 """The staging area: downloaded sensor files that wait to be loaded, or have been and are retired.
 
-    files/new/<file name>                         the inbox, into which any producer may put a whole file
+    files/new/<xx>/<file name>                    the inbox, into which any producer may put a whole file
+    files/new/<file name>                         the same, for producers of few files
     files/new/<delivery>/files/<xx>/<file name>   files that arrived together, spread over 256 folders
     files/new/<delivery>/index/*.parquet          their names, and the text of those that are bundled
     files/processed/<delivery>/...                the same, once retired
 
+`<xx>` is the last two hex digits of the CRC-32 of the file's name. Only tasks list those folders, whereas the names
+that lie directly in `files/new` are also read by the job's own process when it looks for deliveries.
+
 Tasks open files by the names in the index, so no process ever lists a delivery, however large it is. A delivery
 appears, and is retired, by one rename, and a load looks only at what waits instead of at the whole history.
 """
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.model import ddl
 from sensorlake.operators.frames import no_rows, outranked, stack, without
-from sensorlake.sources.files import HashedFiles
+from sensorlake.sources.files import SUB_FOLDER_NAME, HashedFiles
 from sensorlake.sources.storage import TIMED_NAME, Folder, timed_name
 from sensorlake.sources.table import Report
 
@@ -151,10 +155,14 @@ class StagingArea:
         if intake.exists():
             self._deliver_intake(intake)
         names = [name for name in self._new.names() if not TIMED_NAME.fullmatch(name)]
+        hashed = (self._new / name for name in names if SUB_FOLDER_NAME.fullmatch(name))
+        sources = [folder.uri for folder in hashed if not folder.is_file()]
         if any(Folder(self.spark, f"{inbox}/{name}").is_file() for name in names):
-            listed = self.spark.createDataFrame([(name,) for name in names], "file_name string")
-            HashedFiles((intake / "files").uri).move_in(listed, inbox)
-            self._deliver_intake(intake)
+            sources.append(inbox)
+        if sources:
+            HashedFiles((intake / "files").uri).move_in(self.spark, sources)
+            if intake.exists():
+                self._deliver_intake(intake)
 
     def _deliver_intake(self, intake: Folder) -> None:
         if not intake.has("index"):

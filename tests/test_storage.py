@@ -1,5 +1,6 @@
 """Stored tables, the staging area and the transformed zone."""
 
+import zlib
 from datetime import datetime
 from pathlib import Path
 
@@ -145,6 +146,20 @@ def test_any_producers_plain_files_wait_like_delivered_ones(spark, lake, stopped
     assert not area.next_batch().deliveries and single_files(area) == dropped
 
 
+def test_only_tasks_list_the_sub_folders_of_the_inbox(lake, monkeypatch):
+    area, dropped = lake.staging, {f"{number}.csv": str(number) for number in range(40)}
+    for name, text in {**dropped, ".unfinished": "half"}.items():
+        folder = Path(area.path, f"files/new/{zlib.crc32(name.encode()) % 256:02x}")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    listed, names = set(), Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.update(names(folder)) or names(folder))
+    batch = area.next_batch()
+    assert dict(area.files(batch).collect()) == dropped and listed.isdisjoint(dropped)
+    area.retire(batch)
+    assert not area.next_batch().deliveries
+
+
 def test_files_are_replaced_retired_and_requeued(spark, lake, stopped_before):
     area = lake.staging
     area.deliver(examples.files(spark, {"a": "retired", "b": "retired"}), bundle=True, retired=True)
