@@ -2,8 +2,8 @@
 
 Such a tokenizer first cuts a text into pre-tokens and never merges across them, so a text's count is the sum of theirs.
 Tasks cut their texts and look the pieces up in two tiers: a broadcast hash table with the lengths of the frequent
-ones, then a cache in each Python worker, which the tokenizer itself fills. Pre-tokens are never shuffled. What the
-tiers hold changes only the speed.
+ones, then a cache in each Python worker, which the tokenizer itself fills. Only a bounded summary from each task
+is shuffled, to choose the frequent ones. What the tiers hold changes only the speed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -32,19 +31,18 @@ def with_token_counts(
     docs: DataFrame,
     tokenizer_file: str,
     table_size: int = 1 << 17,
-    sample_docs: int = 4000,
     cache_size: int = 1 << 18,
 ) -> DataFrame:
     """Add, or replace, `n_tokens`: the tokens of the whole `text`, with none added at its ends.
 
     `tokenizer_file` is a `tokenizers` JSON file that this process can read; executors need no copy. The table takes
-    the `table_size` most frequent pre-tokens of about `sample_docs` documents, and a worker remembers `cache_size`
+    the `table_size` most frequent pre-tokens in summaries of all documents, and a worker remembers `cache_size`
     more. A special token's string in a text counts as that one token. A null or empty text has 0 tokens. Rows are
     counted one by one, so repeated rows and all other columns pass through, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
-    table = _frequent_lengths(docs, definition, table_size, sample_docs)
+    table = _frequent_lengths(docs, definition, table_size)
     counter = PerWorker(docs.sparkSession, lambda: _TokenCounter(definition, table, cache_size))
 
     def count_tokens(texts: pa.Array) -> pa.Array:
@@ -64,26 +62,59 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("Counting by pre-token needs a byte-level tokenizer that does not alter the text first.")
 
 
-def _frequent_lengths(docs: DataFrame, definition: str, table_size: int, sample_docs: int) -> _LengthTable:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, frequencies = _PreTokenizer(definition), Counter()
+def _frequent_lengths(docs: DataFrame, definition: str, table_size: int) -> _LengthTable:
+    cutter = PerWorker(docs.sparkSession, lambda: _PreTokenizer(definition))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = _FrequentPieces(table_size)
         for batch in small_batches(batches):
-            text, starts, ends, keys = cutter.cut(batch["text"].to_pylist())
-            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            for key, start, end, count in zip(*(x.tolist() for x in (keys, starts[first], ends[first], counts))):
-                if end - start <= _LONGEST_REMEMBERED:
-                    frequencies[key, text[start:end]] += count
-            if len(frequencies) > 3 * table_size:
-                frequencies = Counter(dict(frequencies.most_common(table_size)))
-        frequent = dict(entry for entry, _ in frequencies.most_common(table_size))
-        keys = np.fromiter(frequent, dtype=np.uint64).view(np.int64)
-        yield pa.record_batch({"key": keys, "length": pa.array(map(cutter.length, frequent.values()), pa.int16())})
-
-    sample = docs.select(text_or_empty().alias("text")).sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    entries = sample.repartition(1).mapInArrow(measure, "key long, length short").toArrow()
+            summary.add(*cutter.get().cut(batch["text"].to_pylist()))
+        yield summary.entries()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = map(cutter.get().length, batch["piece"].to_pylist())
+            yield pa.record_batch({"key": batch["key"], "length": pa.array(lengths, pa.int16())})
+
+    summaries = docs.select(text_or_empty().alias("text")).mapInArrow(summarize, "key long, piece string, count long")
+    merged = summaries.groupBy("key", "piece").agg(F.sum("count").alias("count"))
+    frequent = merged.orderBy(F.desc("count"), "key").limit(table_size)
+    entries = frequent.mapInArrow(measure, "key long, length short").toArrow()
     return _LengthTable(entries["key"].to_numpy().view(np.uint64), entries["length"].to_numpy())
 
 
+class _FrequentPieces:
+    """A Misra-Gries summary. A count is too low by at most one in `size` + 1 of all pieces, also when added up."""
+
+    def __init__(self, size: int) -> None:
+        self._size, self._keys, self._counts = size, np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        self._pieces = pa.array([], pa.string())
+
+    def add(self, text: str, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
+        short = np.flatnonzero(ends - starts <= _LONGEST_REMEMBERED)
+        keys, first, counts = np.unique(keys[short].view(np.int64), return_index=True, return_counts=True)
+        at = np.searchsorted(self._keys, keys)
+        is_new = at == np.searchsorted(self._keys, keys, side="right")
+        self._counts[at[~is_new]] += counts[~is_new]
+        at, new, held = at[is_new], short[first[is_new]], len(self._keys)
+        pieces = pa.array([text[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())], pa.string())
+        order = np.insert(np.arange(held), at, held + np.arange(len(new)))
+        self._pieces = pa.concat_arrays([self._pieces, pieces]).take(order)
+        self._keys, self._counts = np.insert(self._keys, at, keys[is_new]), np.insert(self._counts, at, counts[is_new])
+        if len(self._keys) > 2 * self._size:
+            self._shrink()
+
+    def entries(self) -> pa.RecordBatch:
+        self._shrink()
+        return pa.record_batch({"key": self._keys, "piece": self._pieces, "count": self._counts})
+
+    def _shrink(self) -> None:
+        if len(self._keys) > self._size:
+            counts = self._counts - np.sort(self._counts)[-self._size - 1]
+            kept = np.flatnonzero(counts > 0)
+            self._keys, self._counts, self._pieces = self._keys[kept], counts[kept], self._pieces.take(kept)
+
+
 class _LengthTable:
     """Token lengths by 64-bit hash, ten bytes a slot. A key has two slots to choose from, and earlier keys go first."""
 

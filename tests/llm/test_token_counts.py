@@ -61,6 +61,14 @@ def test_the_table_finds_nearly_all_of_its_keys_and_no_others():
     assert not found[8192:].any()
 
 
+def test_the_table_holds_what_is_frequent_in_all_documents_together(spark, tokenizer_file, plain_count):
+    definition, frequent = Path(tokenizer_file).read_text(encoding="utf-8"), [f" {text(at, 1)}x" for at in range(8)]
+    texts = [frequent[at // 2500] * 500 if at % 2500 == 0 else text(at, 1) for at in range(20_000)]
+    table = token_counts._frequent_lengths(documents(spark, texts), definition, 256)
+    keys = token_counts._PreTokenizer(definition).cut(frequent)[-1]
+    assert table.get(keys).tolist() == [plain_count(piece) for piece in frequent]
+
+
 def test_no_rows_give_no_counts(spark, tokenizer_file):
     assert with_token_counts(documents(spark, []), tokenizer_file).collect() == []
 
