@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -28,6 +29,7 @@ SESSION_DEFAULTS = {
 }
 
 BROADCAST_ROW_LIMIT = 500_000
+ROWS_PER_TASK = 500_000
 
 
 def start_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -93,6 +95,11 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
 
 
+def hash_side(rows: DataFrame) -> DataFrame:
+    """Narrow rows with distinct keys, for a join that never sorts its other side: broadcast if few, else shuffled."""
+    return rows.hint("broadcast" if rows.count() <= BROADCAST_ROW_LIMIT else "shuffle_hash")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core an even share of a small scan whose rows are costly. One of many splits is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -104,6 +111,11 @@ def fixed_task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def task_count_for(spark: SparkSession, row_count: int) -> int:
+    """For a shuffle whose tasks sort their rows: so many that a task's share does not grow with the input."""
+    return max(fixed_task_count(spark), math.ceil(row_count / ROWS_PER_TASK))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -1,20 +1,26 @@
-"""Live views on Spark's own streaming state, which a watermark keeps bounded: sliding windows and a join in time."""
+"""Live views of timely readings that lie close in time: sliding windows, and a join of two kinds of readings."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import CITY, named_places, outdoor_sensors
-from sensorlake.functions.clock import from_instant, time_slice
+from sensorlake.functions.clock import from_instant, moment, time_slice
 from sensorlake.operators.cleaning import clean_readings_with
-from sensorlake.runtime import pin
+from sensorlake.operators.frames import stack
+from sensorlake.runtime import hash_side, materialize, pin, task_count_for
+from sensorlake.sources.storage import temporary_folder
 from sensorlake.sources.table import Table, by_day_of
 from sensorlake.star import Star
 from sensorlake.streaming.base import TimelyReadingJob, look_up, with_event_time, write_name
 
+# A location's slice of time is crowded if it has more particle readings than this.
+_CROWD = 256
+_CELL = ["location_id", "slice"]
+
 
 class CitySlidingMeans(TimelyReadingJob):
     """Each city's outdoor p_1 over windows of `hours` that start at every whole hour."""
@@ -53,12 +59,16 @@ class CitySlidingMeans(TimelyReadingJob):
 class ParticleClimatePairs(TimelyReadingJob):
     """Every pair of a particle and a climate reading from one location that are at most `tolerance` apart.
 
-    The readings of one location and moment are spread over `salts` tasks. Keep that number for the life of the state.
+    Spark's own join of streams would hold three days of readings in its state store. Here they are appended to
+    `recent`, and a batch is joined with only those that lie near it. A crowded moment is spread over `salts` tasks.
     """
 
+    _SIDES = {"particle": ["p_1"], "climate": ["temperature", "humidity"]}
+
     def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = timedelta(minutes=5), salts: int = 8):
         super().__init__(spark, path)
         self._tolerance = tolerance
+        self._width = max(2 * tolerance, timedelta(minutes=1))
         self._salts = salts
         columns = {
             "location_id": "bigint",
@@ -71,31 +81,73 @@ class ParticleClimatePairs(TimelyReadingJob):
             "humidity": "double",
         }
         self.output = Table(spark, f"{path}/pairs", columns, by_day_of("particle_ts"))
+        reading = {"side": "string", "location_id": "bigint", "sensor_id": "bigint", "ts": "timestamp_ntz"}
+        measures = {name: "double" for names in self._SIDES.values() for name in names}
+        self.recent = Table(spark, f"{path}/recent", {**reading, **measures, "batch_id": "bigint"}, by_day_of("ts"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        """The join key has a slice of time besides the location, so a reading is compared with its own slice only and
-        not with three days of state. It has a salt too: a particle reading picks one, a climate reading has all."""
-        ts, tolerance = F.col("ts"), F.lit(self._tolerance)
-        width = max(2 * self._tolerance, timedelta(minutes=1))
-
-        def side(name: str, measure: str, *others: str) -> DataFrame:
-            own = [F.col("sensor_id").alias(f"{name}_sensor_id"), ts.alias(f"{name}_ts"), measure, *others]
-            clean = clean_readings_with(raw, measure)
-            return with_event_time(clean, f"{name}_time", [F.col("location_id").alias(f"{name}_location"), *own])
-
-        particles = side("particle", "p_1").withColumn("particle_slice", time_slice(F.col("particle_ts"), width))
-        earliest, latest = F.col("climate_ts") - tolerance, F.col("climate_ts") + tolerance
-        reached = F.explode(F.sequence(time_slice(earliest, width), time_slice(latest, width)))
-        climate = side("climate", "temperature", "humidity").withColumn("climate_slice", reached)
-        salt = F.pmod(F.hash("particle_sensor_id", "particle_ts"), F.lit(self._salts))
-        climate = climate.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
-        matches = (
-            (F.col("particle_location") == F.col("climate_location"))
-            & (F.col("particle_slice") == F.col("climate_slice"))
-            & (salt == F.col("salt"))
-            & F.col("particle_time").between(F.col("climate_time") - tolerance, F.col("climate_time") + tolerance)
-        )
-        return particles.join(climate, matches).withColumnRenamed("particle_location", "location_id")
+        def side(name: str, measures: list[str]) -> DataFrame:
+            clean = clean_readings_with(raw, measures[0])
+            return clean.select(F.lit(name).alias("side"), "location_id", "sensor_id", "ts", *measures)
+
+        return stack(side(name, measures) for name, measures in self._SIDES.items())
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's readings and apply the pairs that they complete. After a stop between the two, the stored
+        `batch_id` still tells them from the earlier ones."""
+        if self.is_done(batch_id):
+            return
+        with temporary_folder(self.spark, "readings") as folder:
+            arrived = materialize(batch.withColumn("batch_id", F.lit(batch_id)), f"{folder}/arrived")
+            earlier = self._earlier(arrived, batch_id, folder)
+            if not self.recent.has_write(write_name(batch_id)):
+                self.recent.append(arrived, write_name(batch_id))
+            super().process(self._pairs(arrived, earlier), batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.output.append(batch, write_name(batch_id))
+
+    def _slices(self) -> tuple[Column, Column]:
+        """A reading's own slice of time, and a generator of those in which its partners can lie."""
+        ts, tolerance = F.col("ts"), F.lit(self._tolerance)
+        first, own, last = (time_slice(instant, self._width) for instant in (ts - tolerance, ts, ts + tolerance))
+        return own, F.explode(F.sequence(first, last))
+
+    def _earlier(self, arrived: DataFrame, batch_id: int, folder: str) -> DataFrame:
+        """The readings of earlier batches in the places and slices that a batch reaches. Other days are not read."""
+        first, last = arrived.agg(F.min("ts") - F.lit(self._tolerance), F.max("ts") + F.lit(self._tolerance)).first()
+        days = [day for day in self.recent.partitions() if first and str(first.date()) <= day <= str(last.date())]
+        if not days:
+            return arrived.limit(0)
+        own, reached = self._slices()
+        is_in_span = F.col("ts").between(moment(first), moment(last))
+        stored = self.recent.read(days).where(is_in_span & (F.col("batch_id") < batch_id)).withColumn("slice", own)
+        cells = materialize(arrived.select("location_id", reached.alias("slice")).distinct(), f"{folder}/cells")
+        near = stored.join(hash_side(cells), _CELL, "left_semi")
+        return materialize(near.select(*arrived.columns), f"{folder}/earlier")
+
+    def _pairs(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The pairs of which one reading or both have just arrived. Two earlier readings are never compared.
+
+        The join key has a slice of time besides the location. Where that is crowded, it has a salt too: a particle
+        reading picks one, a climate reading has all.
+        """
+        both, tolerance, (own, reached) = stack([arrived, earlier]), F.lit(self._tolerance), self._slices()
+        tasks = task_count_for(self.spark, both.count())
+        counts = both.where("side = 'particle'").groupBy("location_id", own.alias("slice")).count()
+        crowded = hash_side(pin(counts.where(F.col("count") > _CROWD)))
+        salts = F.when(F.col("count").isNull(), 1).otherwise(self._salts)
+        one_salt, all_salts = F.pmod(F.hash("sensor_id", "ts"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+
+        def side(rows: DataFrame, name: str, slices: Column, salt: Column) -> DataFrame:
+            rows = rows.where(F.col("side") == name).withColumn("slice", slices).join(crowded, _CELL, "left")
+            named = (F.col(column).alias(f"{name}_{column}") for column in ("sensor_id", "ts"))
+            salted = rows.select(*_CELL, salt.alias("salt"), *named, *self._SIDES[name])
+            return salted.repartition(tasks, *_CELL, "salt")
+
+        def joined(particles: DataFrame, climate: DataFrame) -> DataFrame:
+            climate = side(climate, "climate", reached, all_salts).hint("merge")
+            return side(particles, "particle", own, one_salt).join(climate, [*_CELL, "salt"])
+
+        is_near = F.col("particle_ts").between(F.col("climate_ts") - tolerance, F.col("climate_ts") + tolerance)
+        return stack([joined(arrived, both), joined(earlier, arrived)]).where(is_near).drop("slice", "salt")

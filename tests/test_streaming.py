@@ -126,6 +126,20 @@ def test_one_moment_of_a_crowded_site_is_paired_in_several_tasks(spark, tmp_path
     assert sum(shares) == 800 and max(shares) < 400
 
 
+def test_pairing_keeps_each_reading_once_and_survives_a_stop_between_its_tables(spark, tmp_path, stopped_before):
+    job, inbox = windows.ParticleClimatePairs(spark, str(tmp_path)), str(tmp_path / "inbox")
+    late, early = reading(24 - 1 / 60, "7"), reading(24 + 4 / 60, "9") | {"temperature": "5"}
+    deliver(job, [late, reading(24 - 2 / 60, "8")])
+    with stopped_before("/pairs/"):
+        deliver(job, [early])
+    job.run(feed.reading_stream(spark, inbox))
+    deliver(job, [reading(25, None)])
+    expected = [(1, 1, ts, p_1, 1, early["ts"], 5.0, None) for ts, p_1 in [(late["ts"], 7.0), (early["ts"], 9.0)]]
+    assert_same_rows(job.result(), expected)
+    assert not (tmp_path / "checkpoints/output/state").exists()
+    assert_same_rows(job.recent.read().groupBy("side").count(), [("particle", 3), ("climate", 1)])
+
+
 def test_a_salted_lookup_equals_a_plain_join(snapshot):
     sensors = snapshot.star.sensors.where("NOT is_indoor").select("sensor_id")
     salted = look_up(snapshot.readings, sensors, "sensor_id", row_limit=0)
