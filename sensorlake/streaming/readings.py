@@ -13,7 +13,8 @@ from sensorlake.analytics.common import partial_means
 from sensorlake.functions.clock import hour_key
 from sensorlake.model import FACT_KEY, MEASURE_NAMES
 from sensorlake.operators.cleaning import clean_readings, first_arrivals
-from sensorlake.runtime import pin
+from sensorlake.runtime import hash_side, materialize, pin
+from sensorlake.sources.storage import temporary_folder
 from sensorlake.sources.table import Partition, Table, by_day_of
 from sensorlake.streaming.base import ReadingJob, write_name
 
@@ -86,9 +87,14 @@ class CurrentValues(ReadingJob):
         return values.where(F.col("latest_value").isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark sorts all rows for the maximum of a struct, so only those of each key's latest instant get that far."""
+        key = ["sensor_id", "measure"]
         latest = F.max(F.struct(*self._RECENCY, "latest_value", *self._PLACE)).alias("latest")
-        winners = batch.unionByName(self.output.read()).groupBy("sensor_id", "measure").agg(latest)
-        self.output.replace(winners.select("sensor_id", "measure", "latest.*"), name=write_name(batch_id))
+        with temporary_folder(self.spark, "instants") as folder:
+            instants = materialize(batch.groupBy(*key).agg(F.max("ts").alias("ts")), folder)
+            newest = batch.join(hash_side(instants), [*key, "ts"], "left_semi")
+            winners = newest.unionByName(self.output.read()).groupBy(*key).agg(latest)
+            self.output.replace(winners.select(*key, "latest.*"), name=write_name(batch_id))
 
     def result(self) -> DataFrame:
         return super().result().drop("staged_at", *_ORIGIN)

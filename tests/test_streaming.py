@@ -140,6 +140,16 @@ def test_pairing_keeps_each_reading_once_and_survives_a_stop_between_its_tables(
     assert_same_rows(job.recent.read().groupBy("side").count(), [("particle", 3), ("climate", 1)])
 
 
+@pytest.mark.parametrize("row_limit, join", [(10, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_current_values_sort_only_the_latest_instants(spark, tmp_path, monkeypatch, executed_plans, row_limit, join):
+    monkeypatch.setattr("sensorlake.runtime.BROADCAST_ROW_LIMIT", row_limit)
+    job = readings.CurrentValues(spark, str(tmp_path))
+    deliver(job, [reading(0, "9") | {"temperature": "5"}, reading(1, "8"), reading(1, "7") | {"line_no": 2}])
+    [merge] = [plan for plan in executed_plans() if "SortAggregate" in plan]
+    assert f"{join} LeftSemi" in merge.partition("SortAggregate")[2]
+    assert_same_rows(job.result().select("measure", "latest_value"), [("p_1", 7.0), ("temperature", 5.0)])
+
+
 def test_a_salted_lookup_equals_a_plain_join(snapshot):
     sensors = snapshot.star.sensors.where("NOT is_indoor").select("sensor_id")
     salted = look_up(snapshot.readings, sensors, "sensor_id", row_limit=0)
