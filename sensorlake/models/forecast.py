@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import SERIES, outdoor_p_1, timed
 from sensorlake.functions.clock import local_time, moment
+from sensorlake.model import CONCENTRATION
 from sensorlake.models.linear import fit_ridge, from_log_level
-from sensorlake.runtime import materialize
+from sensorlake.runtime import hash_side, materialize, task_count_for
 from sensorlake.star import Star
 
 FEATURES = ("two_hours_ago", "three_hours_ago", "past_day", "usual_step")
@@ -42,10 +43,12 @@ def _steps(star: Star) -> DataFrame:
     def above_previous(level: Column) -> Column:
         return F.coalesce(level - earlier("level", 1), F.lit(0.0))
 
-    facts = timed(outdoor_p_1(star), star, "ts").join(star.locations.select("location_id", "timezone"), "location_id")
+    zones = hash_side(star.locations.select("location_id", "timezone"))
+    facts = timed(outdoor_p_1(star), star, "ts").join(zones, "location_id")
+    tasks = task_count_for(facts.sparkSession, star[CONCENTRATION].count())
     local_hour = F.hour(local_time(F.col("ts"), F.col("timezone")))
     # Left to itself, Spark would keep the partitioning of a shuffled join by location, in which one site can be huge.
-    series = facts.withColumn("local_hour", local_hour).repartition(*SERIES)
+    series = facts.withColumn("local_hour", local_hour).repartition(tasks, *SERIES)
     lagged = series.withColumn("level", F.log1p("p_1")).select(
         *SERIES,
         "time_id",

@@ -12,7 +12,7 @@ from sensorlake.model import CONCENTRATION, LOCATION, SENSOR
 from sensorlake.models import anomalies, forecast, humidity, indoor, kriging, profiles, unmonitored
 from sensorlake.sources.snapshot import Snapshot
 from sensorlake.star import Star
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_snapshot
 
 OBSERVED = "lat_node bigint, lon_node bigint, time_id bigint, location_count bigint, trend double, anomaly double"
 
@@ -30,6 +30,17 @@ def as_pandas(result, *key: str):
     return result.toArrow().to_pandas().sort_values(list(key), ignore_index=True)
 
 
+def test_the_forecast_takes_more_tasks_for_more_facts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorlake.runtime.ROWS_PER_TASK", 100, raising=False)
+    hours = [{"time_id": 72456 + hour, "ts": datetime(2023, 4, 8, hour)} for hour in range(2)]
+    sensors = [(sensor, "DUST", False) for sensor in range(1600)]
+    facts = [{"location_id": 1, "sensor_id": sensor, "p_1": 5.0, **hour} for sensor, *_ in sensors for hour in hours]
+    tables = {"dim_time": hours, "dim_sensor": sensors, "dim_location": [{"location_id": 1}]}
+    steps = forecast._steps(Snapshot(spark, write_snapshot(tmp_path, **tables, fact_concentration=facts)).star)
+    shares = np.bincount([row.task for row in steps.withColumn("task", F.spark_partition_id()).collect()])
+    assert shares.sum() == 1600 and shares.max() <= 100
+
+
 def test_the_forecast_beats_persistence_and_never_looks_ahead(star):
     test_from, key = datetime(2023, 4, 5), ("location_id", "sensor_id", "ts")
     rows = as_pandas(forecast.forecast_next_hour(star, test_from), *key)
