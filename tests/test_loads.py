@@ -18,7 +18,7 @@ from sensorlake.star import Star
 from sensorlake.streaming.ingest import FileIngest
 from tests import examples
 from tests.examples import FACT_ROWS, dust_file, stored_facts
-from tests.support import assert_same_rows, connect, frame
+from tests.support import assert_same_rows, connect, frame, write_snapshot
 
 PARTICLE_HEADER = "sensor_id,location_id,time_id,P1"
 
@@ -285,3 +285,12 @@ def test_compaction_keeps_every_row_in_few_files(spark, data_dir):
     layout = upkeep.compact_fact_tables(spark, data_dir).toArrow()
     assert_same_rows(layout.drop_columns("file_count"), expected.fetchall())
     assert set(layout["file_count"].to_pylist()) <= {1, 2}
+
+
+def test_the_audit_never_broadcasts_the_offered_rows(spark, tmp_path, executed_plans):
+    rows = "10,328,72456,9\n13,328,72456,1\n13,328,72456,2"
+    files = [("1/concentration/a.csv", f"{PARTICLE_HEADER}\n{rows}")]
+    audit = loads.audit_fact_load(spark, write_snapshot(tmp_path, **examples.WAREHOUSE, transformed_files=files))
+    assert_same_rows(audit.select("line_no", "reason"), [(1, "stored_key"), (3, "repeated_key")])
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", "".join(executed_plans()))
+    assert broadcasts and not any("line_no" in columns or "first" in columns for columns in broadcasts)
