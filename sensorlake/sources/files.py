@@ -11,7 +11,6 @@ from itertools import compress
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,10 @@ from sensorlake.runtime import fixed_task_count
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}(?<!_)")
 _SUB_FOLDERS = 256
 SUB_FOLDER_NAME = re.compile(r"[0-9a-f]{2}")
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
+
+# Spark would send Python 10,000 whole files or 64 MB at once, and a worker holds a batch several times over.
+WHOLE_FILE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_ONCE)}
 
 # Sensor files are tiny. At Spark's default of 4 MB for opening a file, a task would read only a few dozen of them.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(64 * 1024)}
@@ -61,7 +63,8 @@ class HashedFiles:
     def write(self, files: DataFrame) -> DataFrame:
         """Write rows (file_name, csv_text) once the result is computed, which keeps a text only if its name is unfit.
 
-        A file gets its name only when it is complete, so a task can be lost and tried again.
+        A file gets its name only when it is complete, so a task can be lost and tried again. Compute the result under
+        `WHOLE_FILE_SETTINGS`.
         """
 
         def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +78,8 @@ class HashedFiles:
                     with system.open_output_stream(f"{folder}/{draft}", compression=None) as stream:
                         stream.write(text.as_buffer())
                     system.move(f"{folder}/{draft}", f"{folder}/{name}")
-                left = pc.if_else(pa.array(is_plain, pa.bool_()), None, batch["csv_text"])
-                yield pa.record_batch({"file_name": batch["file_name"], "csv_text": left})
+                left = pa.array([None if plain else row for row, plain in enumerate(is_plain)], pa.int32())
+                yield pa.record_batch({"file_name": batch["file_name"], "csv_text": batch["csv_text"].take(left)})
 
         return files.mapInArrow(write_all, "file_name string, csv_text string")
 

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.model import ddl
 from sensorlake.operators.frames import no_rows, outranked, stack, without
-from sensorlake.sources.files import SUB_FOLDER_NAME, HashedFiles
+from sensorlake.runtime import settings
+from sensorlake.sources.files import SUB_FOLDER_NAME, WHOLE_FILE_SETTINGS, HashedFiles
 from sensorlake.sources.storage import TIMED_NAME, Folder, timed_name
 from sensorlake.sources.table import Report
 
@@ -68,7 +69,9 @@ class StagingArea:
         With `bundle`, many are kept in one Parquet object. So are, always, those whose name no file can have.
         """
         attempt, index = self._attempt(), files.select(*_INDEX)
-        (index if bundle else HashedFiles((attempt / "files").uri).write(index)).write.parquet((attempt / "index").uri)
+        index = index if bundle else HashedFiles((attempt / "files").uri).write(index)
+        with settings(index.sparkSession, WHOLE_FILE_SETTINGS):
+            index.write.parquet((attempt / "index").uri)
         with self._lock:
             self._take_in_inbox()
             attempt.move_to((self._processed if retired else self._new) / timed_name())

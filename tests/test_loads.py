@@ -11,9 +11,11 @@ import pytest
 from sensorlake.analytics import integrity
 from sensorlake.model import CONCENTRATION, DIMENSIONS, RAW_READING, SENSOR, TEMPERATURE
 from sensorlake.plans import exports, loading, maintenance, publishing, reclaiming, star_load, transformation
+from sensorlake.queries import files as file_queries
 from sensorlake.queries import loads, sql, upkeep
 from sensorlake.runtime import settings
 from sensorlake.sources.database import Database, embedded_database
+from sensorlake.sources.files import HashedFiles
 from sensorlake.star import Star
 from sensorlake.streaming.ingest import FileIngest
 from tests import examples
@@ -294,3 +296,29 @@ def test_the_audit_never_broadcasts_the_offered_rows(spark, tmp_path, executed_p
     assert_same_rows(audit.select("line_no", "reason"), [(1, "stored_key"), (3, "repeated_key")])
     broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", "".join(executed_plans()))
     assert broadcasts and not any("line_no" in columns or "first" in columns for columns in broadcasts)
+
+
+@pytest.fixture
+def large_files_in_small_batches(spark, tmp_path, monkeypatch) -> str:
+    """A snapshot with 48 waiting files of 200 kB. Staging them fails if a worker is sent over 1.5 MB at once."""
+    write = HashedFiles.write
+
+    def check(batches):
+        for batch in batches:
+            if batch.nbytes > 1_500_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def checked_write(self, files):
+        return write(self, files.coalesce(1).mapInArrow(check, files.schema))
+
+    monkeypatch.setattr(HashedFiles, "write", checked_write)
+    # The padding is made up for the test.
+    text = f"{examples.KEYS};P1;note\n1;DUST;7;50.125;8.625;2023-04-08T00:10:00;4;{'x' * 200_000}"
+    files = [{"object_key": f"files/new/{number}.csv", "csv_text": text} for number in range(48)]
+    return write_snapshot(tmp_path, staged_files=files)
+
+
+def test_measurements_are_transformed_from_files_staged_in_small_batches(spark, large_files_in_small_batches):
+    means = file_queries.transform_measurements(spark, large_files_in_small_batches)
+    assert_same_rows(means.select("file_name", "p_1"), [(f"{number}.csv", 4.0) for number in range(48)])
