@@ -322,3 +322,8 @@ def large_files_in_small_batches(spark, tmp_path, monkeypatch) -> str:
 def test_measurements_are_transformed_from_files_staged_in_small_batches(spark, large_files_in_small_batches):
     means = file_queries.transform_measurements(spark, large_files_in_small_batches)
     assert_same_rows(means.select("file_name", "p_1"), [(f"{number}.csv", 4.0) for number in range(48)])
+
+
+def test_files_staged_in_small_batches_are_all_retired(spark, large_files_in_small_batches):
+    outcomes = file_queries.transform_and_retire_files(spark, large_files_in_small_batches)
+    assert_same_rows(outcomes.select("new_key", "kept_rows"), [(f"files/processed/{at}.csv", 1) for at in range(48)])
