@@ -3,6 +3,7 @@ import random
 import pytest
 import regex
 
+from sensorlake.llm import passages as search
 from sensorlake.llm import queries
 from sensorlake.llm.chaining import Match, align, chain_scores, chains, edit_distance, equal_runs
 from sensorlake.llm.passages import remove_passages, repeated_passages
@@ -99,6 +100,43 @@ def test_an_edited_repeat_finds_its_source_behind_any_number_of_fragments(spark,
     assert_same_rows(passages.drop("start", "end"), [(21, 20, 70, 25, 69 / 70)])
 
 
+def test_regions_that_share_too_few_seeds_with_any_one_source_never_get_their_words(spark, monkeypatch):
+    phrases, passage, sent = [prose(f"phrase {at}", 5) for at in range(12)], prose("passage", 50), []
+    parts = [prose(f"head {at}", 30) + phrase + prose(f"tail {at}", 30) for at, phrase in enumerate(phrases)]
+    # The patchworks and the edits are made up for the test. The patchworks share one phrase.
+    for name, some in {"a": phrases[:6], "b": phrases[5:]}.items():
+        parts.append([word for at, phrase in enumerate(some) for word in phrase + prose(f"{name}{at}", 4)])
+    parts += [passage, ["new" if at % 5 == 3 else word for at, word in enumerate(passage)]]
+    extended = search._extended
+
+    def note_regions(texts, regions, *rest):
+        sent.extend(row.doc_id for row in regions.collect())
+        return extended(texts, regions, *rest)
+
+    monkeypatch.setattr(search, "_extended", note_regions)
+    found = repeated_passages(documents(spark, [" ".join(words) for words in parts]))
+    assert_same_rows(found.select("doc_id", "source_doc_id", "n_words"), [(15, 14, 50)])
+    assert set(sent) == {14, 15}
+
+
+def test_regions_that_outgrow_the_corpus_meet_in_several_passes(spark, monkeypatch):
+    parts, counts, passes = [], [], search._passes
+    for passage in (prose(case, 50) for case in range(8)):
+        # The edits are made up for the test. Fragments hold the seeds first, so only a meeting finds the source.
+        parts += [passage[:30], passage[20:], passage, [*passage[:25], "changed", *passage[26:]]]
+
+    def count_passes(*arguments):
+        found = list(passes(*arguments))
+        counts.append(len(found))
+        return found
+
+    monkeypatch.setattr(search, "_LEAST_PASS_BYTES", 8000)
+    monkeypatch.setattr(search, "_passes", count_passes)
+    found = repeated_passages(documents(spark, [" ".join(words) for words in parts]))
+    assert_same_rows(found.drop("start", "end"), [(4 * case + 3, 4 * case + 2, 50, 0, 0.98) for case in range(8)])
+    assert len(counts) == 2 and min(counts) > 1
+
+
 def test_all_repeats_of_the_given_documents_are_found(spark, data_dir):
     assert_complete_and_sound(given_texts(spark, data_dir), queries.repeated_passages(spark, data_dir).collect())
 
