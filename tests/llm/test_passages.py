@@ -137,6 +137,34 @@ def test_regions_that_outgrow_the_corpus_meet_in_several_passes(spark, monkeypat
     assert len(counts) == 2 and min(counts) > 1
 
 
+def test_texts_that_share_only_a_line_are_not_dealt_to_tiles_but_passages_through_it_are_found(spark, monkeypatch):
+    line, dealt, screened = prose("line", 13), [], search._screened
+    parts = [prose(f"head {at}", 60) + line + prose(f"tail {at}", 60) for at in range(120)]
+    # The edits are made up for the test: words are replaced, added or left out, so that only the line has seeds.
+    for source, (step, added, count) in enumerate([(4, ["new"], 10), (3, ["new"], 10), (4, [], 13)], 50):
+        ends = range(73 + step, 74 + step * count, step)
+        parts.append(line + [word for end in ends for word in added + parts[source][end - 3 : end]])
+
+    def note_regions(regions, *rest):
+        dealt.extend(row.doc_id for row in regions.collect())
+        return screened(regions, *rest)
+
+    monkeypatch.setattr(search, "_PART_WORDS", 1000)
+    monkeypatch.setattr(search, "_screened", note_regions)
+    found = repeated_passages(documents(spark, [" ".join(words) for words in parts]))
+    expected = [(120, 50, 53, 60, 43 / 53), (121, 51, 53, 60, 43 / 53), (122, 52, 52, 60, 0.8)]
+    assert_same_rows(found.drop("start", "end"), expected)
+    # The line lies in two blocks, so it has two meetings. Two copies have a third for the same new word after it.
+    assert sorted(dealt) == sorted(2 * [50, 51, 52, 120, 121, 122] + [120, 121])
+
+
+def test_seeds_that_outgrow_a_pass_are_matched_in_several(spark, monkeypatch, executed_plans):
+    monkeypatch.setattr(search, "_LEAST_PASS_BYTES", 1000)
+    found = repeated_passages(documents(spark, [text("passage", 60), text("other", 2000), text("passage", 60)]))
+    assert_same_rows(found.drop("start", "end"), [(2, 0, 60, 0, 1.0)])
+    assert sum("deal(" in plan for plan in executed_plans()) == 2
+
+
 def test_all_repeats_of_the_given_documents_are_found(spark, data_dir):
     assert_complete_and_sound(given_texts(spark, data_dir), queries.repeated_passages(spark, data_dir).collect())
 
