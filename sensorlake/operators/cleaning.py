@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,10 +67,10 @@ def clean_readings(raw: DataFrame, measures: Sequence[Measure] = MEASURES) -> Da
     return with_numbers(keyed, measures).where(is_clean(measures)).drop(*map(text_column, measures))
 
 
-def clean_readings_with(raw: DataFrame, name: str) -> DataFrame:
-    """The clean readings that have the measure `name`. The others are skipped in the scan and never parsed."""
-    raw_name = next(measure.raw_name for measure in MEASURES if measure.name == name)
-    return clean_readings(raw.where(F.col(raw_name).isNotNull()))
+def clean_readings_with(raw: DataFrame, *names: str) -> DataFrame:
+    """The clean readings that have any of the named measures. The others are skipped in the scan and never parsed."""
+    raw_names = {measure.name: measure.raw_name for measure in MEASURES}
+    return clean_readings(raw.where(reduce(or_, (F.col(raw_names[name]).isNotNull() for name in names))))
 
 
 def faulty_readings(raw: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:

@@ -69,11 +69,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Like `pin`, but as Parquet: readers can skip columns, and the optimizer learns the true size."""
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

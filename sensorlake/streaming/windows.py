@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.analytics.common import CITY, named_places, outdoor_sensors
 from sensorlake.functions.clock import from_instant, moment, time_slice
 from sensorlake.operators.cleaning import clean_readings_with
 from sensorlake.operators.frames import stack
-from sensorlake.runtime import hash_side, materialize, pin, task_count_for
+from sensorlake.runtime import hash_side, materialize, pin, settings, task_count_for
 from sensorlake.sources.storage import temporary_folder
 from sensorlake.sources.table import Table, by_day_of
 from sensorlake.star import Star
@@ -86,11 +86,16 @@ class ParticleClimatePairs(TimelyReadingJob):
         self.recent = Table(spark, f"{path}/recent", {**reading, **measures, "batch_id": "bigint"}, by_day_of("ts"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        def side(name: str, measures: list[str]) -> DataFrame:
-            clean = clean_readings_with(raw, measures[0])
-            return clean.select(F.lit(name).alias("side"), "location_id", "sensor_id", "ts", *measures)
-
-        return stack(side(name, measures) for name, measures in self._SIDES.items())
+        """Label each clean reading for every side whose first measure it has, and blank the other side's measures."""
+        clean = clean_readings_with(raw, *(names[0] for names in self._SIDES.values()))
+        sides = F.array(*(F.when(F.col(names[0]).isNotNull(), side) for side, names in self._SIDES.items()))
+        labelled = clean.withColumn("side", F.explode(sides)).where(F.col("side").isNotNull())
+        measures = (
+            F.when(F.col("side") == side, F.col(name)).alias(name)
+            for side, names in self._SIDES.items()
+            for name in names
+        )
+        return labelled.select("side", "location_id", "sensor_id", "ts", *measures)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's readings and apply the pairs that they complete. After a stop between the two, the stored
@@ -98,11 +103,12 @@ class ParticleClimatePairs(TimelyReadingJob):
         if self.is_done(batch_id):
             return
         with temporary_folder(self.spark, "readings") as folder:
-            arrived = materialize(batch.withColumn("batch_id", F.lit(batch_id)), f"{folder}/arrived")
-            earlier = self._earlier(arrived, batch_id, folder)
+            arrived, totals = self._arrived(batch, batch_id, folder)
+            earlier = self._earlier(arrived, totals["first"], totals["last"], batch_id, folder)
             if not self.recent.has_write(write_name(batch_id)):
                 self.recent.append(arrived, write_name(batch_id))
-            super().process(self._pairs(arrived, earlier), batch_id)
+            tasks = task_count_for(self.spark, totals["rows"] + earlier.count())
+            super().process(self._pairs(arrived, earlier, tasks), batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.output.append(batch, write_name(batch_id))
@@ -113,9 +119,21 @@ class ParticleClimatePairs(TimelyReadingJob):
         first, own, last = (time_slice(instant, self._width) for instant in (ts - tolerance, ts, ts + tolerance))
         return own, F.explode(F.sequence(first, last))
 
-    def _earlier(self, arrived: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    def _arrived(self, batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame, dict]:
+        """A batch, stored so that each side can be read alone, and totals taken on the way: its number of `rows`, and
+        the `first` and `last` instant at which a partner can lie."""
+        totals, tolerance = Observation(), F.lit(self._tolerance)
+        reach = (F.min("ts") - tolerance).alias("first"), (F.max("ts") + tolerance).alias("last")
+        observed = batch.withColumn("batch_id", F.lit(batch_id)).observe(totals, F.count("*").alias("rows"), *reach)
+        # Spark sorts a task's rows by folder, unless it may keep more files open than there are folders.
+        with settings(batch.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(self._SIDES) + 1)}):
+            arrived = materialize(observed, f"{folder}/arrived", partition_by="side")
+        return arrived, totals.get
+
+    def _earlier(
+        self, arrived: DataFrame, first: datetime | None, last: datetime | None, batch_id: int, folder: str
+    ) -> DataFrame:
         """The readings of earlier batches in the places and slices that a batch reaches. Other days are not read."""
-        first, last = arrived.agg(F.min("ts") - F.lit(self._tolerance), F.max("ts") + F.lit(self._tolerance)).first()
         days = [day for day in self.recent.partitions() if first and str(first.date()) <= day <= str(last.date())]
         if not days:
             return arrived.limit(0)
@@ -126,14 +144,13 @@ class ParticleClimatePairs(TimelyReadingJob):
         near = stored.join(hash_side(cells), _CELL, "left_semi")
         return materialize(near.select(*arrived.columns), f"{folder}/earlier")
 
-    def _pairs(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _pairs(self, arrived: DataFrame, earlier: DataFrame, tasks: int) -> DataFrame:
         """The pairs of which one reading or both have just arrived. Two earlier readings are never compared.
 
         The join key has a slice of time besides the location. Where that is crowded, it has a salt too: a particle
         reading picks one, a climate reading has all.
         """
         both, tolerance, (own, reached) = stack([arrived, earlier]), F.lit(self._tolerance), self._slices()
-        tasks = task_count_for(self.spark, both.count())
         counts = both.where("side = 'particle'").groupBy("location_id", own.alias("slice")).count()
         crowded = hash_side(pin(counts.where(F.col("count") > _CROWD)))
         salts = F.when(F.col("count").isNull(), 1).otherwise(self._salts)

@@ -83,3 +83,24 @@ def executed_plans(spark):
 
     before = max((execution.executionId() for execution in latest(1)), default=-1)
     return lambda: [one.physicalPlanDescription() for one in latest(150) if one.executionId() > before]
+
+
+@pytest.fixture
+def executed_stages(spark):
+    """A function that gives Spark's record, with its counters, of every stage that has run since the test began."""
+    context = spark._jsc.sc()
+
+    def latest(count: int) -> list:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(count)
+        return [stages.apply(at) for at in range(stages.size())]
+
+    before = max((stage.stageId() for stage in latest(1)), default=-1)
+    return lambda: [stage for stage in latest(300) if stage.stageId() > before]
+
+
+@pytest.fixture
+def rows_read(executed_stages):
+    """A function that gives the number of rows that have been read from files since the test began."""
+    return lambda: sum(stage.inputRecords() for stage in executed_stages())

@@ -140,6 +140,28 @@ def test_pairing_keeps_each_reading_once_and_survives_a_stop_between_its_tables(
     assert_same_rows(job.recent.read().groupBy("side").count(), [("particle", 3), ("climate", 1)])
 
 
+def test_pairing_cleans_a_batch_once_and_reads_each_side_alone(spark, tmp_path, rows_read):
+    job = windows.ParticleClimatePairs(spark, str(tmp_path))
+    particles = [reading(hours, "9") for hours in range(30)]
+    climate = [reading(hours, None) | {"temperature": "5"} for hours in range(20)]
+    deliver(job, particles + climate)
+    # The side output, the cleaning, the copy to `recent` and the join need every row; finding crowds, the particles.
+    assert rows_read() == 4 * len(particles + climate) + len(particles)
+    assert job.result().count() == 20
+
+
+def test_pairing_of_repeated_two_sided_and_unusable_readings(spark, tmp_path):
+    job, both = windows.ParticleClimatePairs(spark, str(tmp_path)), reading(0, "9") | {"temperature": "5"}
+    # The faults are made up for the test.
+    faults = [{"sensor_id": None}, {"location_id": None}, {"ts": None}, {"temperature": ""}, {"pressure": "junk"}]
+    deliver(job, [*(both | fault for fault in faults), reading(0, None) | {"humidity": "40"}])
+    assert job.is_done(0) and job.result().isEmpty() and job.untimely().count() == 1
+    deliver(job, [both, both])
+    assert_same_rows(job.result(), [(1, 1, START, 9.0, 1, START, 5.0, None)] * 4)
+    stored = job.recent.read().select("side", "p_1", "temperature")
+    assert_same_rows(stored, [("particle", 9.0, None), ("climate", None, 5.0)] * 2)
+
+
 @pytest.mark.parametrize("row_limit, join", [(10, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
 def test_current_values_sort_only_the_latest_instants(spark, tmp_path, monkeypatch, executed_plans, row_limit, join):
     monkeypatch.setattr("sensorlake.runtime.BROADCAST_ROW_LIMIT", row_limit)
