stuck_sensor_runs: shuffle each reading once

Symptom: 0.04 GB of readings caused 300 MB of shuffle, written and read.
Evidence: Readings were shuffled by instant to drop repeats (130 MB), and then again as one row per measure to find runs (160 MB).
Fix: One shuffle by sensor and slice of time serves both steps. A count over two columns sizes it, and leaves sensors with a crowded slice on the two shuffles, which spread hot keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 574 s, shuffle 3.77 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.58 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 2533 -> 2393 s, shuffle 24.36 -> 7.65 GB, spill 0.00 -> 0.13 GB, read 2.21 -> 3.45 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 577 -> 665 s, shuffle 3.24 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.02 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -10,21 +10,45 @@ from pyspark.sql import functions as F
 from sensorlake.analytics.common import numbered_cities, outdoor_p_1
 from sensorlake.model import FACT_KEY, MEASURE_NAMES
 from sensorlake.operators.cleaning import clean_readings, clean_readings_with, first_arrivals
-from sensorlake.operators.frames import join_summary, with_computed
+from sensorlake.operators.frames import join_summary, stack, with_computed
 from sensorlake.operators.polish import Grouping, median_polish
 from sensorlake.operators.quantiles import SORT_LIMIT, GroupMedian
-from sensorlake.operators.sequences import long_runs, with_surroundings
-from sensorlake.runtime import materialize
+from sensorlake.operators.sequences import long_runs, with_slice, with_surroundings
+from sensorlake.runtime import ROWS_PER_TASK, broadcast_if_small, materialize, task_count_for
 from sensorlake.star import Star
 
 _CITY_HOUR = ("city_id", "time_id")
 _SENSORS_PER_BLOCK = 64
+_SENSOR_SLICE = ("sensor_id", "slice")
+# A sensor's slice of time is crowded if it has so many readings that their values alone could fill a task.
+_CROWD = ROWS_PER_TASK // len(MEASURE_NAMES)
 
 
-def stuck_runs(raw: DataFrame, min_readings: int, min_span: timedelta) -> DataFrame:
-    """The runs in which a sensor repeated one clean value of a measure often enough and for long enough."""
-    readings = first_arrivals(clean_readings(raw), MEASURE_NAMES)
-    values = readings.unpivot(["sensor_id", "ts"], list(MEASURE_NAMES), "measure", "value").dropna(subset="value")
+def stuck_runs(raw: DataFrame, min_readings: int, min_span: timedelta, crowd: int = _CROWD) -> DataFrame:
+    """The runs in which a sensor repeated one clean value of a measure often enough and for long enough.
+
+    One shuffle by sensor and slice of time serves both to drop repeated readings and to find runs. It would put a
+    slice of more than `crowd` readings into one task, copies and all. So the slices are counted first, and a sensor
+    that has such a slice is left to a shuffle per step, before which each task drops the copies that it has read.
+    """
+    sliced, is_crowded = with_slice(raw), F.col("count") > crowd
+    sizes = materialize(sliced.groupBy(*_SENSOR_SLICE).count())
+    row_count, crowd_count = sizes.agg(F.sum("count"), F.count_if(is_crowded)).first()
+    parts = []
+    if crowd_count:
+        crowded = broadcast_if_small(sizes.where(is_crowded).select("sensor_id"), crowd_count)
+        parts.append(clean_readings(sliced.join(crowded, "sensor_id", "left_semi")))
+        sliced = sliced.join(crowded, "sensor_id", "left_anti")
+    tasks = task_count_for(raw.sparkSession, (row_count or 0) * len(MEASURE_NAMES))
+    parts.append(clean_readings(sliced).repartition(tasks, *_SENSOR_SLICE))
+    return stack(_runs_per_measure(part, min_readings, min_span) for part in parts)
+
+
+def _runs_per_measure(clean: DataFrame, min_readings: int, min_span: timedelta) -> DataFrame:
+    readings = first_arrivals(clean, MEASURE_NAMES, within=["slice"])
+    # After `unpivot`, Spark no longer knows how the rows are partitioned. After a generator it does.
+    per_measure = F.stack(F.lit(len(MEASURE_NAMES)), *(cell for name in MEASURE_NAMES for cell in (F.lit(name), name)))
+    values = readings.select(*_SENSOR_SLICE, "ts", per_measure.alias("measure", "value")).dropna(subset="value")
     return long_runs(values, ["sensor_id", "measure"], "value", min_readings, min_span).select(
         "sensor_id",
         "measure",

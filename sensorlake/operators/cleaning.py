@@ -80,9 +80,12 @@ def faulty_readings(raw: DataFrame, measures: Sequence[Measure] = MEASURES) -> D
     return as_written.withColumnsRenamed({text_column(measure): measure.raw_name for measure in measures})
 
 
-def first_arrivals(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One reading per sensor and instant, the first to arrive, with the given further columns."""
+def first_arrivals(clean: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """One reading per sensor and instant, the first to arrive, with the given further columns.
+
+    `within` names columns that follow from sensor and instant. Readings that are partitioned by them stay in place.
+    """
     arrival = ("staged_at", "file_name", "line_no")
     earliest = F.min(F.struct(*arrival, *(name for name in columns if name not in arrival)))
-    winners = clean.groupBy("sensor_id", "ts").agg(earliest.alias("winner"))
-    return winners.select("sensor_id", "ts", *(f"winner.{name}" for name in columns))
+    winners = clean.groupBy("sensor_id", "ts", *within).agg(earliest.alias("winner"))
+    return winners.select("sensor_id", "ts", *within, *(f"winner.{name}" for name in columns))

@@ -20,11 +20,19 @@ from sensorlake.runtime import pin
 SLICE = timedelta(hours=6)
 
 
+def with_slice(rows: DataFrame, width: timedelta = SLICE) -> DataFrame:
+    """Add the `slice` of time in which each row lies."""
+    return rows.withColumn("slice", time_slice(F.col("ts"), width))
+
+
 def in_slices(rows: DataFrame, key: Sequence[str], width: timedelta) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows with their `slice`, the window in time order within it, and that window framing the whole slice."""
+    """The rows with their `slice`, the window in time order within it, and that window framing the whole slice.
+
+    Rows from `with_slice` keep their slice, so that they are not shuffled again if they are partitioned by it.
+    """
     ordered = Window.partitionBy(*key, "slice").orderBy("ts")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumn("slice", time_slice(F.col("ts"), width)), ordered, whole
+    return (rows if "slice" in rows.columns else with_slice(rows, width)), ordered, whole
 
 
 def with_surroundings(
