@@ -82,5 +82,7 @@ def fingerprints(facts: DataFrame, spec: TableSpec, by: Sequence[str]) -> DataFr
     measures = (F.coalesce(F.floor(F.col(name) * 1e6).cast("string"), F.lit("null")) for name in spec.attributes)
     digest = F.sha2(F.concat_ws("|", *FACT_KEY, *measures), 256)
     number = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint").cast("decimal(28,0)")
-    sums = facts.groupBy(*by).agg(F.count("*").alias("row_count"), F.sum(number).alias("total"))
+    # A decimal sum evaluates its argument twice per row, so it is given a finished column.
+    numbers = facts.select(*by, number.alias("number"))
+    sums = numbers.groupBy(*by).agg(F.count("*").alias("row_count"), F.sum("number").alias("total"))
     return sums.select(*by, "row_count", F.sha2(F.concat_ws(":", "row_count", "total"), 256).alias("fingerprint"))

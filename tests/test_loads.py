@@ -4,6 +4,7 @@ import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -16,10 +17,11 @@ from sensorlake.queries import loads, sql, upkeep
 from sensorlake.runtime import settings
 from sensorlake.sources.database import Database, embedded_database
 from sensorlake.sources.files import HashedFiles
+from sensorlake.sources.snapshot import Snapshot
 from sensorlake.star import Star
 from sensorlake.streaming.ingest import FileIngest
 from tests import examples
-from tests.examples import FACT_ROWS, dust_file, stored_facts
+from tests.examples import FACT_ROWS, HOUR_ROWS, dust_file, stored_facts
 from tests.support import assert_same_rows, connect, frame, write_snapshot
 
 PARTICLE_HEADER = "sensor_id,location_id,time_id,P1"
@@ -201,6 +203,24 @@ def test_an_export_rewrites_only_the_days_that_changed(spark, loaded_lake, tmp_p
     assert plain_csv_rows(tmp_path / "export", "*/*") == len(FACT_ROWS) + 1
 
 
+def test_naming_batches_hashes_each_fact_once(spark, loaded_lake, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        exports.fingerprint_days(loaded_lake.warehouse.star(), CONCENTRATION).explain("codegen")
+    # One call for a row, and one for a day's totals.
+    assert capsys.readouterr().out.count("sha256Hex(") == 2
+
+
+def test_an_export_keeps_nulls_and_copies_and_leaves_out_unknown_hours(spark, tmp_path):
+    kept = [(328, 72456, 10, -0.5, None), (328, 72456, 10, -0.5, None), (None, 72457, None, None, None)]
+    facts = [*kept, (328, 72458, 10, 1.0, 1.0), (328, None, 10, 1.0, 1.0)]
+    folder = write_snapshot(tmp_path / "snapshot", dim_time=HOUR_ROWS, fact_concentration=facts)
+    export = exports.FactExport(spark, str(tmp_path / "export"))
+    export.write(Snapshot(spark, folder).star)
+    texts = [b"328|72456|10|-500000|null", b"328|72456|10|-500000|null", b"72457|null|null"]
+    name = sha256(b"3:%d" % sum(int(sha256(text).hexdigest()[:15], 16) for text in texts)).hexdigest()
+    assert_same_rows(export.read().select(*CONCENTRATION.columns, "batch_name"), [(*row, name) for row in kept])
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     with embedded_database(spark, str(tmp_path / "database")) as opened:
